@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names an existing file rather than a folder."""
+    system, target = _locate(spark, path)
+    return system.isFile(target)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the files and folders that match a glob pattern."""
     system, target = _locate(spark, pattern)

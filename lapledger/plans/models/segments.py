@@ -1,7 +1,6 @@
 """Kinds of career, found by clustering."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +35,17 @@ def driver_segments(
     for index, trait in enumerate(traits):
         figures[f"mean_{index}"] = F.coalesce(F.avg(trait), F.lit(0.0))
         figures[f"spread_{index}"] = F.coalesce(F.stddev_pop(trait), F.lit(0.0))
-    stored = scratch.snapshot(careers, n_drivers=F.count("*"), **figures)
-    if not stored.figures["n_drivers"]:
-        return stored.rows.withColumn("segment", F.lit(0))
-
+    stored = scratch.snapshot(careers, **figures)
     point = [
         _standardized(trait, stored.figures[f"mean_{index}"], stored.figures[f"spread_{index}"])
         for index, trait in enumerate(traits)
     ]
-    points = (
-        stored.rows.groupBy("n_results", "podium_rate", "finish_rate")
-        .count()
-        .select(array_to_vector(F.array(point)).alias("features"), "count")
-    )
-    kmeans = KMeans(k=n_segments, weightCol="count", seed=seed, initSteps=4, maxIter=100)
-    centres = [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]
+    points = stored.rows.groupBy(F.array(point).alias("point")).count()
+    centres = [row.point for row in points.take(n_segments + 1)]
+    if len(centres) > n_segments:
+        kmeans = KMeans(k=n_segments, seed=seed, initSteps=4, maxIter=100)
+        model = kmeans.setFeaturesCol("point").setWeightCol("count").fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     return stored.rows.withColumn("segment", _nearest(point, sorted(centres)))
 
 
@@ -61,5 +56,5 @@ def _standardized(trait: Column, mean: float, spread: float) -> Column:
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(
         [sum((own - other) ** 2 for own, other in zip(point, centre)) for centre in centres]
-    )
+    ).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -39,9 +39,10 @@ def driver_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     driver, shared_place = facts.graph_node("driver_id"), facts.graph_node(*place)
     holders = starts.groupBy(place).agg(F.count("*").alias("n"), F.min("driver_id").alias("holder"))
     receiver = F.when(F.col("n") == 1, facts.graph_node("holder")).otherwise(shared_place)
+    ahead = holders.withColumns({"target": receiver, "position": F.col("position") + 1})
     votes = (
-        attach(starts, holders.withColumn("position", F.col("position") + 1), place)
-        .groupBy(driver.alias("source"), receiver.alias("target"))
+        attach(starts, ahead, place)
+        .groupBy(driver.alias("source"), "target")
         .agg(F.sum("n").alias("n_votes"))
     )
     cast = votes.groupBy("source").agg(F.sum("n_votes").alias("n_cast"))

@@ -38,8 +38,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """
     spark = rows.sparkSession
     n_visible = files.count_matches(spark, f"{folder}/[^._]*")
-    if n_visible != files.count_matches(spark, f"{folder}/part-*.csv"):
-        raise FileExistsError(f"{folder} holds files that are not part of a CSV export")
+    n_parts = files.count_matches(spark, f"{folder}/part-*.csv")
+    if n_visible != n_parts or files.is_file(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than a CSV export")
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder)
 
 

@@ -18,7 +18,12 @@ def has_statement(job: Callable) -> bool:
 
 def statement_for(job: Callable) -> str:
     """Return one self-contained statement over the stored tables."""
-    return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{_statement_path(job).read_text()})"
+    return with_shared_terms(_statement_path(job).read_text(encoding="utf-8"))
+
+
+def with_shared_terms(statement: str) -> str:
+    """Put the terms of ``plans/facts.sql`` in front of a statement that uses them."""
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
 
 
 def _statement_path(job: Callable) -> Path:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.sources.tables import SCHEMAS, table_path
-from lapledger.sql_statements import statement_for
+from lapledger.sql_statements import statement_for, with_shared_terms
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -82,6 +82,11 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(source: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared SQL terms."""
+    return rows_of(run_sql(source, with_shared_terms(statement)))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples in their order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
