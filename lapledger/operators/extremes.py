@@ -29,12 +29,12 @@ def first_per_group(
 
 
 def at_highest(value: ColumnOrName, measure: ColumnOrName, tie_id: str) -> Column:
-    """Aggregate: ``value`` where ``measure`` is highest. Null is lowest; the lowest id wins ties."""
+    """Aggregate: ``value`` at the highest ``measure``. Null is lowest; the lowest id wins ties."""
     return F.max_by(value, F.struct(measure, F.bitwise_not(tie_id)))
 
 
 def at_lowest(value: ColumnOrName, measure: ColumnOrName, tie_id: str) -> Column:
-    """Aggregate: ``value`` where ``measure`` is lowest. Null is lowest; the lowest id wins ties."""
+    """Aggregate: ``value`` at the lowest ``measure``. Null is lowest; the lowest id wins ties."""
     return F.min_by(value, F.struct(measure, tie_id))
 
 

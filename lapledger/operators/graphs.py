@@ -1,7 +1,5 @@
 """Graph algorithms as joins and partial aggregates. No node's neighbours are ever collected."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, named by the lowest node in it, and that one's ``size``.
+    """Give each ``node`` its ``component``, named by its lowest node, and that one's ``size``.
 
     ``links`` has ``source`` and ``target`` and no direction. In each pass every node moves to the
     member of its neighbourhood with the lowest hash, and links between nodes that meet vanish.
@@ -27,20 +25,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     passes = []
-    for seed in count():
-        remaining = scratch.snapshot(_simplified(links), n_links=F.count("*"))
-        if not remaining.figures["n_links"]:
-            break
-        passes.append(_moves(remaining.rows, seed))
-        links = _follow(_follow(remaining.rows, "source", passes[-1]), "target", passes[-1])
+    while (remaining := scratch.snapshot(_simplified(links), n=F.count("*"))).figures["n"]:
+        moves = scratch.snapshot(_moves(remaining.rows, seed=len(passes)))
+        links = _follow(_follow(remaining.rows, "source", moves.rows), "target", moves.rows)
+        passes.append(moves)
 
     # Later passes are smaller, so composing them last to first touches each only once.
     labelled = nodes.withColumn("label", F.col("node"))
     if passes:
-        moves = passes.pop()
+        composed = passes.pop().rows
         while passes:
-            moves = _follow(passes.pop(), "moved_to", moves)
-        labelled = scratch.materialize(_follow(labelled, "label", moves))
+            composed = _follow(passes.pop().rows, "moved_to", composed)
+        labelled = scratch.materialize(_follow(labelled, "label", composed))
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -48,25 +44,26 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return ordered.where(F.col("source") != F.col("target")).distinct()
+    """Each link once, from its lower to its higher end, and none from a node to itself."""
+    ends = "least(source, target) AS source", "greatest(source, target) AS target"
+    return links.where("source <> target").selectExpr(*ends).distinct()
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
-    better_end = F.when(own < other, F.col("source")).otherwise(F.col("target"))
+    """Where each linked node moves: to the member of its neighbourhood with the lowest hash."""
+    ends = F.explode(F.array("source", "target"))
     return (
-        both_ways(links)
-        .groupBy(F.col("source").alias("moved_from"))
-        .agg(F.min_by(better_end, F.least(own, other)).alias("moved_to"))
+        links.withColumn("moved_from", ends)
+        .withColumn("option", ends)
+        .groupBy("moved_from")
+        .agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("moved_to"))
     )
 
 
 def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by where they moved to, if they moved."""
-    joined = rows.join(with_prefix(moves, "_"), F.col(name) == F.col("_moved_from"), "left")
-    return joined.withColumn(name, F.coalesce("_moved_to", name)).select(rows.columns)
+    joined = rows.join(moves.select("moved_from", "moved_to").toDF(name, "_new"), name, "left")
+    return joined.withColumn(name, F.coalesce("_new", name)).drop("_new")
 
 
 def nearest_origins(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -80,27 +77,27 @@ def nearest_origins(nodes: DataFrame, links: DataFrame) -> DataFrame:
     own_links = nodes.select(
         node.alias("source"), node.alias("target"), F.lit(0).alias("length"), "origin"
     )
-    paths = scratch.materialize(links.unionByName(own_links, allowMissingColumns=True))
+    paths = scratch.snapshot(links.unionByName(own_links, allowMissingColumns=True))
     is_own = F.col("length") == 0
 
+    distance = F.col("best.distance") + F.col("length")
+    offer = F.struct(distance.alias("distance"), "best.origin")
+    improved = ~F.min(offer).eqNullSafe(F.min(F.when(is_own, offer)))
+    updates = [F.min(offer).alias("best"), improved.alias("improved")]
+    # Null-safe as in ``attach``, so that a node with very many links can be split.
+    passes_on = F.col("source").eqNullSafe(node) & (is_own | F.col("improved"))
+    by_target = F.col("target").alias("node")
+
     def step(reached: DataFrame) -> DataFrame:
-        offer = F.struct((F.col("distance") + F.col("length")).alias("distance"), "origin")
-        return (
-            paths.drop("origin")
-            .join(reached, (F.col("source") == node) & (is_own | F.col("improved")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min(offer).alias("best"), F.min(F.when(is_own, offer)).alias("held"))
-            .select("node", "best.*", (~F.col("best").eqNullSafe(F.col("held"))).alias("improved"))
-        )
+        return paths.rows.join(reached, passes_on).groupBy(by_target).agg(*updates)
 
-    origins = paths.where(F.col("origin").isNotNull()).select(
-        F.col("source").alias("node"),
-        F.lit(0).alias("distance"),
-        "origin",
+    origins = paths.rows.where(F.col("origin").isNotNull()).select(
+        by_target,
+        F.struct(F.lit(0).alias("distance"), "origin").alias("best"),
         F.lit(True).alias("improved"),
     )
-    reached = iterate(origins, step, F.col("improved"), CHAINED_STEPS).drop("improved")
-    return paths.where(is_own).select(F.col("source").alias("node")).join(reached, "node", "left")
+    reached = iterate(origins, step, F.col("improved"), CHAINED_STEPS).select("node", "best.*")
+    return paths.rows.where(is_own).select(by_target).join(reached, "node", "left")
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:

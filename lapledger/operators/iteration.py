@@ -46,33 +46,27 @@ def solve_linear(
     A ``momentum`` between 0 and 1 speeds up systems whose links have real eigenvalues, as those
     of least-squares problems do. A step is one join and one partially aggregated sum.
     """
-    node = F.col("node")
-    own_terms = unknowns.select(node.alias("source"), node.alias("target"), "constant", "tolerance")
-    terms = scratch.materialize(links.unionByName(own_terms, allowMissingColumns=True))
+    node, guess = F.col("node"), F.col("guess")
+    # A link from each node to itself brings its constant and its own guesses to the sum.
+    own_links = unknowns.select(node.alias("source"), node.alias("target"), "constant", "tolerance")
+    terms = scratch.snapshot(links.unionByName(own_links, allowMissingColumns=True))
     is_own = F.col("constant").isNotNull()
 
+    value = F.sum(F.coalesce("constant", F.col("weight") * guess))
+    own_guess, last_guess = (F.max(F.when(is_own, old)) for old in (guess, F.col("last_guess")))
+    updates = [
+        value.alias("value"),
+        (F.abs(value - own_guess) > F.max("tolerance")).alias("unsettled"),
+        (value + momentum * (value - last_guess) if momentum else value).alias("guess"),
+        own_guess.alias("last_guess"),
+    ]
+    # Null-safe as in ``attach``, so that a node with very many links can be split.
+    from_node, by_target = F.col("source").eqNullSafe(node), F.col("target").alias("node")
+
     def step(state: DataFrame) -> DataFrame:
-        guesses = state.select(node.alias("source"), "guess", "last_guess")
-        value = F.col("value")
-        return (
-            terms.join(guesses, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.sum(F.coalesce("constant", F.col("weight") * F.col("guess"))).alias("value"),
-                F.max(F.when(is_own, F.col("guess"))).alias("guess"),
-                F.max(F.when(is_own, F.col("last_guess"))).alias("last_guess"),
-                F.max("tolerance").alias("tolerance"),
-            )
-            .select(
-                "node",
-                "value",
-                (F.abs(value - F.col("guess")) > F.col("tolerance")).alias("unsettled"),
-                (value + momentum * (value - F.col("last_guess"))).alias("guess"),
-                F.col("guess").alias("last_guess"),
-            )
-        )
+        return terms.rows.join(state, from_node).groupBy(by_target).agg(*updates)
 
-    first = terms.where(is_own).select(
-        F.col("target").alias("node"), F.lit(start).alias("guess"), F.lit(start).alias("last_guess")
+    first = terms.rows.where(is_own).select(
+        by_target, F.lit(start).alias("guess"), F.lit(start).alias("last_guess")
     )
     return iterate(first, step, F.col("unsettled"), CHAINED_STEPS).select("node", "value")

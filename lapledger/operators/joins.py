@@ -40,7 +40,13 @@ def salted_join(
     copied = attach(right, crowded, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    salted = [*keys, "_salt"]
+    return spread(dealt, salted).join(spread(copied, salted).hint("merge"), salted).drop("_salt")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply, so that Spark does not merge tasks by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:

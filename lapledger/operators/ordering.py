@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lapledger import scratch
 from lapledger.functions import ColumnOrName, as_column
 from lapledger.operators.joins import attach
+from lapledger.scratch import Snapshot
 
 _SLICE = "_slice"
 _FROM_END = "_from_end"
@@ -103,30 +104,19 @@ def with_running(
 
     ``order`` must tell all rows of a group apart.
     """
-    sliced = _cut_into_slices(rows, [*keys, *order])
+    slices = _cut_into_slices(rows, [*keys, *order])
+    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = (
-        _at_cuts(sliced, keys)
-        .groupBy(_SLICE, *keys)
-        .agg(*(fold.of_slice().alias(name) for name, fold in folds.items()))
-        .select(
-            _SLICE,
-            *keys,
-            *(
-                fold.of_earlier_slices(F.col(name), across).alias(f"_carried_{name}")
-                for name, fold in folds.items()
-            ),
-        )
-    )
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = sliced.withColumns({name: fold.within_slice(within) for name, fold in folds.items()})
-    return attach(local, F.broadcast(carried), [_SLICE, *keys], "left").select(
-        *rows.columns,
-        *(
-            fold.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
-            for name, fold in folds.items()
-        ),
-    )
+    local, summaries, carries, combined = [], [], [], []
+    for name, fold in folds.items():
+        local.append(fold.within_slice(within).alias(name))
+        summaries.append(fold.of_slice().alias(name))
+        carries.append(fold.of_earlier_slices(F.col(name), across).alias(f"_carried_{name}"))
+        combined.append(fold.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name))
+    piece = [*keys, _SLICE]
+    carried = _at_cuts(slices, keys).groupBy(piece).agg(*summaries).select(*piece, *carries)
+    joined = attach(slices.rows.select("*", *local), F.broadcast(carried), piece, "left")
+    return joined.select(*rows.columns, *combined)
 
 
 def with_row_number(
@@ -147,20 +137,9 @@ def with_places(
     order ``tie_break``. Even one huge tie is spread over the tasks.
     """
     tie = [*keys, value]
-    sliced = _cut_into_slices(rows, [*tie, *tie_break])
-    in_group = Window.partitionBy(_SLICE, *keys).orderBy(value, *tie_break)
-    in_tie = Window.partitionBy(_SLICE, *tie).orderBy(*tie_break)
-
-    placed = sliced
-    for level, columns, window in (("group", keys, in_group), ("tie", tie, in_tie)):
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = placed.withColumns({"_no": F.row_number().over(window), "_n": F.count("*").over(whole)})
-        elsewhere = F.broadcast(_rows_in_other_slices(sliced, columns))
-        placed = attach(local, elsewhere, [_SLICE, *columns], "left").select(
-            *placed.columns,
-            (F.col("_no") + _or_zero("_n_earlier")).alias(f"_{level}_no"),
-            (F.col("_n") + _or_zero("_n_elsewhere")).alias(f"_{level}_size"),
-        )
+    slices = _cut_into_slices(rows, [*tie, *tie_break])
+    placed = _with_number_and_size(slices.rows, slices, keys, [value, *tie_break], "_group")
+    placed = _with_number_and_size(placed, slices, tie, tie_break, "_tie")
     n_lower = F.col("_group_no") - F.col("_tie_no")
     return placed.select(
         *rows.columns,
@@ -184,35 +163,44 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: st
     return sliced.select((first + F.col(name)).alias(name), *rows.columns)
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> Snapshot:
     """Add each row's slice and its distance from that slice's end; the last slice is number 0.
 
     Spark samples anew for every sort, so the result is stored to give all readers the same cuts.
     """
-    backward = rows.orderBy([F.col(name).desc() for name in order])
+    backward = rows.orderBy([F.desc(name) for name in order])
     marks = {_SLICE: -F.spark_partition_id(), _FROM_END: _index_in_partition()}
-    return scratch.materialize(backward.withColumns(marks))
-
-
-def _at_cuts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the groups that may go on in the next slice: at most one per cut."""
-    before_a_cut = (F.col(_FROM_END) == 0) & (F.col(_SLICE) < 0)
-    return attach(sliced, F.broadcast(sliced.where(before_a_cut).select(*keys)), keys, "semi")
-
-
-def _rows_in_other_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    count = F.col("count")
-    return (
-        _at_cuts(sliced, keys)
-        .groupBy(_SLICE, *keys)
-        .count()
-        .select(
-            _SLICE,
-            *keys,
-            (F.sum(count).over(group.orderBy(_SLICE)) - count).alias("_n_earlier"),
-            (F.sum(count).over(group) - count).alias("_n_elsewhere"),
-        )
+    return scratch.snapshot(backward.withColumns(marks), first_slice=F.min(_SLICE))
+
+
+def _at_cuts(slices: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """The rows of the groups that may go on in the next slice: at most one group per cut."""
+    if not slices.figures["first_slice"]:
+        return slices.rows.limit(0)
+    cuts = slices.rows.where((F.col(_FROM_END) == 0) & (F.col(_SLICE) < 0)).select(*keys)
+    return attach(slices.rows, F.broadcast(cuts), keys, "semi")
+
+
+def _with_number_and_size(
+    rows: DataFrame, slices: Snapshot, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add each row's ``<name>_no`` within its group, and that group's ``<name>_size``."""
+    piece = [*keys, _SLICE]
+    within = Window.partitionBy(piece).orderBy(*order)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = rows.withColumns({"_no": F.row_number().over(within), "_n": F.count("*").over(whole)})
+
+    group, size = Window.partitionBy(*keys), F.col("count")
+    sizes = _at_cuts(slices, keys).groupBy(piece).count()
+    other_slices = sizes.select(
+        *piece,
+        (F.sum(size).over(group.orderBy(_SLICE)) - size).alias("_n_earlier"),
+        (F.sum(size).over(group) - size).alias("_n_elsewhere"),
+    )
+    return attach(local, F.broadcast(other_slices), piece, "left").select(
+        *rows.columns,
+        (F.col("_no") + _or_zero("_n_earlier")).alias(f"{name}_no"),
+        (F.col("_n") + _or_zero("_n_elsewhere")).alias(f"{name}_size"),
     )
 
 

@@ -48,3 +48,11 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
     """Return each group's exact median of ``value``, which must come from a fixed range."""
     spread = distribution(tally(rows, keys, value), keys, value)
     return spread.groupBy(*keys).agg(quantile(value, 0.5).alias(name))
+
+
+def median_reaches(value: Column, bound: Column) -> Column:
+    """Aggregate: whether the exact median is at least ``bound``, which takes no sorting."""
+    excess = value - bound
+    balance = F.count_if(excess >= 0) - F.count_if(excess < 0)
+    middle_two = F.min(F.when(excess >= 0, excess)) + F.max(F.when(excess < 0, excess))
+    return F.when(balance == 0, middle_two >= 0).otherwise(balance > 0)

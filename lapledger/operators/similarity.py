@@ -11,7 +11,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import attach
+from lapledger.operators.joins import attach, spread
 
 MAX_EDITS = 2
 
@@ -43,14 +43,15 @@ def near_texts(
         blankings = F.when(F.col("count").isNull(), _blankings(_USUAL_SEGMENTS, growths))
         blankings = blankings.otherwise(_blankings(_CROWDED_SEGMENTS, growths))
         return (
-            attach(texts, crowded, keys, "left")
+            spread(attach(texts, crowded, keys, "left"), [*keys, text])
             .select(*keys, text, F.explode(blankings).alias("blanking"))
             .select(*keys, F.col(text).alias(name), _signature(F.col(text)).alias("signature"))
         )
 
     probes, index = signed(left, _GROWTHS, "left_text"), signed(right, [(0, 0)], "right_text")
+    # Spark would size the index as it was before the signatures multiplied it, and broadcast it.
     return (
-        probes.join(index, ["signature", *keys])
+        probes.join(index.hint("merge"), ["signature", *keys])
         .drop("signature")
         .withColumn("distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
         .where(F.col("distance") >= 0)

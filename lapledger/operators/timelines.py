@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions import ColumnOrName, as_column, known
 from lapledger.functions.dates import floor_div
-from lapledger.operators.joins import attach
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], counter: str) -> GroupedData:
@@ -87,22 +86,23 @@ def with_latest_before(
     return rows.join(timeline.withColumn(state, F.max(state).over(earlier)), [*keys, day], "left")
 
 
-def with_past_means(
+def past_means(
     rows: DataFrame, key: str, day: str, n_days: int, shrink: float, **values: ColumnOrName
 ) -> DataFrame:
-    """Add the mean of each value over the key's last ``n_days`` active days before the row's own.
+    """Per key and day, the mean of each value over the key's ``n_days`` active days before.
 
-    Nothing from the row's day or later leaks in, and the calendar bounds every window. Each mean
+    Nothing from the day itself or later leaks in, and the calendar bounds every window. Each mean
     counts ``shrink`` extra zeros, which tempers a short past. Without any past it is null.
     """
-    parts = [
+    daily = [
         F.struct(F.sum(value).alias("total"), F.count(value).alias("n")).alias(name)
         for name, value in values.items()
     ]
     recent = Window.partitionBy(key).orderBy(day).rowsBetween(-n_days, -1)
-    means = {
-        name: F.try_divide(F.sum(f"{name}.total").over(recent), F.sum(f"{name}.n").over(recent) + shrink)
-        for name in values
-    }
-    daily = rows.where(known(key, day)).groupBy(key, day).agg(*parts).withColumns(means)
-    return rows.join(daily, [key, day], "left")
+
+    def mean(name: str) -> Column:
+        total, n = (F.sum(f"{name}.{part}").over(recent) for part in ("total", "n"))
+        return F.try_divide(total, n + shrink).alias(name)
+
+    days = rows.where(known(key, day)).groupBy(key, day).agg(*daily)
+    return days.select(key, day, *map(mean, values))

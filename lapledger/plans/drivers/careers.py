@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger import scratch
 from lapledger.functions import known
 from lapledger.functions.dates import decade, utc_date
 from lapledger.functions.parsing import whole_number
@@ -95,25 +96,18 @@ def career_survival(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("first_year", "last_year")
         .count()
     )
-    # One row per pair of years is all that is left, whatever the number of drivers.
-    is_open = F.col("last_year") == spans.select(F.max("last_year")).scalar()
+    stored = scratch.snapshot(spans, latest_year=F.max("last_year"))
+    is_open = F.col("last_year") == stored.figures["latest_year"]
+    n_open = F.when(is_open, F.col("count")).otherwise(0)
+    # From here on there is one row per decade and length, whatever the number of drivers.
+    lengths = stored.rows.groupBy(
+        decade("first_year").alias("debut_decade"),
+        (F.col("last_year") - F.col("first_year") + 1).alias("career_years"),
+    ).agg(F.sum(F.col("count") - n_open).alias("n_ended"), F.sum(n_open).alias("n_open"))
+
     cohort = Window.partitionBy("debut_decade")
-    n_at_risk = F.sum(F.col("n_ended") + F.col("n_open")).over(
-        cohort.orderBy(F.desc("career_years"))
-    )
-    survival = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(
-        cohort.orderBy("career_years")
-    )
-    return (
-        spans.withColumn("n_open", F.when(is_open, F.col("count")).otherwise(0))
-        .groupBy(
-            decade("first_year").alias("debut_decade"),
-            (F.col("last_year") - F.col("first_year") + 1).alias("career_years"),
-        )
-        .agg(
-            F.sum(F.col("count") - F.col("n_open")).alias("n_ended"),
-            F.sum("n_open").alias("n_open"),
-        )
-        .select("debut_decade", "career_years", n_at_risk.alias("n_at_risk"), "n_ended", "n_open")
-        .withColumn("survival", survival)
-    )
+    longest_first, shortest_first = (cohort.orderBy(way("career_years")) for way in (F.desc, F.asc))
+    n_at_risk = F.sum(F.col("n_ended") + F.col("n_open")).over(longest_first).alias("n_at_risk")
+    survival = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(shortest_first)
+    at_risk = lengths.select("debut_decade", "career_years", n_at_risk, "n_ended", "n_open")
+    return at_risk.withColumn("survival", survival)

@@ -3,7 +3,8 @@ WITH streaks AS (
     FROM (
         SELECT driver_id, position,
             row_number() OVER (PARTITION BY driver_id ORDER BY race_date, race_id)
-            - row_number() OVER (PARTITION BY driver_id, position ORDER BY race_date, race_id) AS run
+            - row_number() OVER (PARTITION BY driver_id, position ORDER BY race_date, race_id)
+            AS run
         FROM dated_starts
     )
     WHERE position = 1

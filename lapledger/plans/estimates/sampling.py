@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.dates import MEAN_YEAR
-from lapledger.operators.ordering import with_row_number
 from lapledger.operators.joins import attach
+from lapledger.operators.ordering import with_row_number
 from lapledger.operators.quantiles import tally
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY
@@ -15,6 +15,9 @@ from lapledger.sources.tables import Source, read_tables
 
 INTERVAL_PERCENTILES = (2.5, 97.5)
 
+# Below this many drivers per different age, drawing them one by one is quicker than by counts.
+_DRIVERS_PER_AGE = 10
+
 
 def sample_results_by_year(
     spark: SparkSession, source: Source, seed: int = 42, one_in: int = 10
@@ -53,9 +56,13 @@ def mean_age_bootstrap(
         ordered = year_counts.sort_values("age_days")
         days, weights = (ordered[name].to_numpy("int64") for name in ("age_days", "n"))
         n_drivers = weights.sum()
-        shares = weights / n_drivers
         random = np.random.default_rng([seed, *key])
-        totals = [random.multinomial(n_drivers, shares) @ days for _ in range(n_resamples)]
+        if n_drivers < _DRIVERS_PER_AGE * len(days):
+            everyone = np.repeat(days, weights)
+            totals = [random.choice(everyone, n_drivers).sum() for _ in range(n_resamples)]
+        else:
+            shares = weights / n_drivers
+            totals = [random.multinomial(n_drivers, shares) @ days for _ in range(n_resamples)]
         figures = np.array([weights @ days, *np.percentile(totals, INTERVAL_PERCENTILES)])
         return pd.DataFrame([(*key, n_drivers, *(figures / n_drivers / MEAN_YEAR))])
 

@@ -79,7 +79,7 @@ def placed_starts(results: DataFrame) -> DataFrame:
 
 def dated_starts(results: DataFrame, races: DataFrame) -> DataFrame:
     """The starts whose race has a date, with ``position`` and ``race_date``."""
-    return starts(results).join(race_dates(races), "race_id").select(*ENTRY, "position", "race_date")
+    return starts(results).select(*ENTRY, "position").join(race_dates(races), "race_id")
 
 
 def race_dates(races: DataFrame) -> DataFrame:
@@ -153,9 +153,9 @@ def with_stop_laps(entries: DataFrame, pit_stops: DataFrame) -> DataFrame:
     return joined.withColumn("stop_laps", F.coalesce("stop_laps", F.array()))
 
 
-def in_races_with_stops(rows: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Keep the rows of races where stops were recorded, so that no stop really means none."""
-    recorded = pit_stops.where(known(*LAP)).select("race_id").distinct()
+def in_races_of(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Keep the rows of races in which ``reports``, of stops or laps, name a driver and a lap."""
+    recorded = reports.where(known(*LAP)).select("race_id").distinct()
     return attach(rows, recorded, ["race_id"], "semi")
 
 

@@ -74,8 +74,9 @@ def tyre_wear_slopes(spark: SparkSession, source: Source) -> DataFrame:
     lap_times, pit_stops = read_tables(spark, source, "lap_times", "pit_stops")
     lap = F.col("lap")
     stint = [*ENTRY, "stint_no"]
+    laps = facts.timed_laps(lap_times).where(lap > 1)
     return (
-        facts.with_stop_laps(facts.timed_laps(lap_times).where(lap > 1), pit_stops)
+        facts.with_stop_laps(laps, facts.in_races_of(pit_stops, lap_times))
         .where(~F.array_contains("stop_laps", lap))
         .withColumn("stint_no", F.size(F.filter("stop_laps", lambda stop: stop < lap)) + 1)
         .withColumn("best_ms", F.min("ms").over(Window.partitionBy(stint)))

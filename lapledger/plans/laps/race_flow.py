@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger import scratch
 from lapledger.operators.joins import attach
-from lapledger.operators.quantiles import medians
+from lapledger.operators.quantiles import median_reaches, medians
 from lapledger.operators.timelines import consecutive_runs
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY, LAP
@@ -49,7 +50,7 @@ def lead_spells(spark: SparkSession, source: Source) -> DataFrame:
     )
     last_lap = F.col("last_lap").cast("bigint")
     ended_at_stop = F.exists("stop_laps", lambda lap: lap.between(last_lap, last_lap + 1))
-    return facts.with_stop_laps(spells, pit_stops).select(
+    return facts.with_stop_laps(spells, facts.in_races_of(pit_stops, lap_times)).select(
         *ENTRY, "first_lap", "last_lap", "n_laps", ended_at_stop.alias("ended_at_stop")
     )
 
@@ -58,15 +59,17 @@ def caution_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Detect the stretches in which a race's whole field slowed down, with the stops made then."""
     lap_times, pit_stops = read_tables(spark, source, "lap_times", "pit_stops")
     laps = facts.timed_laps(lap_times)
-    slow_laps = (
-        medians(laps, _RACE_LAP, "ms", "lap_pace")
-        .join(medians(laps, ["race_id"], "ms", "usual_pace"), "race_id")
-        .where(
-            F.col("lap_pace") * CAUTION_PACE.denominator
-            >= F.col("usual_pace") * CAUTION_PACE.numerator
-        )
+    is_slow = median_reaches(
+        F.col("ms") * CAUTION_PACE.denominator, F.col("usual_ms") * CAUTION_PACE.numerator
+    )
+    slow_laps = scratch.materialize(
+        attach(laps, medians(laps, ["race_id"], "ms", "usual_ms"), ["race_id"])
+        .groupBy(_RACE_LAP)
+        .agg(is_slow.alias("is_slow"))
+        .where("is_slow")
     )
-    stop_counts = facts.stops(pit_stops).groupBy(_RACE_LAP).count()
+    stops = facts.stops(pit_stops.join(slow_laps, _RACE_LAP, "semi"))
+    stop_counts = stops.groupBy(_RACE_LAP).count()
     return (
         consecutive_runs(slow_laps.join(stop_counts, _RACE_LAP, "left"), ["race_id"], "lap")
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapledger import scratch
 from lapledger.functions import known
 from lapledger.operators.joins import attach
-from lapledger.operators.timelines import with_past_means
+from lapledger.operators.timelines import past_means
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY
 from lapledger.plans.laps.pace import qualifying_gaps
@@ -42,30 +42,15 @@ def podium_forecast(
     A logistic regression weighs grid slot, field size, qualifying gap, and how often driver and
     team have lately made the podium. ``podium`` is the true outcome, for scoring the forecast.
     """
-    results, races, qualifying = read_tables(spark, source, "results", "races", "qualifying")
-    fields = races.where(known("year")).join(results.groupBy("race_id").count(), "race_id")
-    chance = F.least(PODIUM_PLACES / F.col("count"), F.lit(1.0))
-    entries = attach(results, fields, ["race_id"]).withColumns(
-        {"podium": facts.is_podium(facts.position()), "chance": chance}
-    )
-    label = F.col("podium").cast("double")
-    beyond_chance = label - F.col("chance")
-    entries = scratch.materialize(entries.select(
-        "result_id", *ENTRY, "constructor_id", "year", "race_date", "grid", "podium", "chance"
-    ))
-    entries = _with_recent(entries, "driver_id", _SHRINK, driver_form=beyond_chance)
-    entries = _with_recent(entries, "constructor_id", _SHRINK, team_form=beyond_chance)
-    off_pace = F.try_divide("gap_ms", "best_ms").alias("off_pace")
-    entries = entries.join(qualifying_gaps(qualifying).select(*ENTRY, off_pace), ENTRY, "left")
-
-    is_training = (F.col("year") < first_year) & known("podium")
-    stored = scratch.snapshot(
-        entries,
-        n_podiums=F.count_if(is_training & F.col("podium")),
-        n_others=F.count_if(is_training & ~F.col("podium")),
+    podium = F.col("podium")
+    is_training = (F.col("year") < first_year) & known(podium)
+    entries = scratch.snapshot(
+        _entry_features(*read_tables(spark, source, "results", "races", "qualifying")),
+        n_podiums=F.count_if(is_training & podium),
+        n_others=F.count_if(is_training & ~podium),
     )
     probability = F.col("chance")
-    if min(stored.figures.values()) >= MIN_TRAINING_ROWS:
+    if min(entries.figures.values()) >= MIN_TRAINING_ROWS:
         slot = F.when(F.col("grid") >= 1, F.col("grid"))
         features = {
             "log_slot": F.log(slot),
@@ -78,10 +63,29 @@ def podium_forecast(
             "team_form": F.col("team_form"),
         }
         model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=0.01)
-        log_odds = _fitted(model, stored.rows.where(is_training), label, features)
+        log_odds = _fitted(model, entries.rows.where(is_training), podium, features)
         probability = 1 / (1 + F.exp(-log_odds))
-    later = stored.rows.where(F.col("year") >= first_year)
-    return later.select("result_id", *ENTRY, "podium", probability.alias("probability"))
+    later = entries.rows.where(F.col("year") >= first_year)
+    return later.select("result_id", *ENTRY, podium, probability.alias("probability"))
+
+
+def _entry_features(results: DataFrame, races: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Each result with its podium ``chance`` by field size alone, and what speaks for more."""
+    chance = F.least(PODIUM_PLACES / F.count("*"), F.lit(1.0)).alias("chance")
+    fields = races.where(known("year")).join(results.groupBy("race_id").agg(chance), "race_id")
+    entries = attach(results, fields, ["race_id"]).select(
+        *("result_id", *ENTRY, "constructor_id", "year", "race_date", "grid", "chance"),
+        facts.is_podium(facts.position()).alias("podium"),
+    )
+    beyond_chance = F.col("podium").cast("double") - F.col("chance")
+    driver_form = _recent(entries, "driver_id", _SHRINK, driver_form=beyond_chance)
+    team_form = _recent(entries, "constructor_id", _SHRINK, team_form=beyond_chance)
+    off_pace = F.try_divide("gap_ms", "best_ms").alias("off_pace")
+    return (
+        entries.join(driver_form, ["driver_id", "race_date"], "left")
+        .join(team_form, ["constructor_id", "race_date"], "left")
+        .join(qualifying_gaps(qualifying).select(*ENTRY, off_pace), ENTRY, "left")
+    )
 
 
 def pit_time_forecast(
@@ -92,51 +96,58 @@ def pit_time_forecast(
     A linear regression weighs the circuit's earlier pit times and how old they are, the year, and
     how much quicker than the field the team has lately been.
     """
-    pit_stops, races, results = read_tables(spark, source, "pit_stops", "races", "results")
-    actual = F.col("actual_seconds")
-    cases = scratch.materialize(
-        facts.timed_stops(pit_stops.where(known(*ENTRY)))
-        .where(F.col("ms") < ROUTINE_STOP_LIMIT_SECONDS * 1000)
-        .groupBy(ENTRY)
-        .agg(facts.mean_seconds().alias("actual_seconds"))
-        .join(facts.starts(results), ENTRY, "left")
-        .join(races.where(known("year")), "race_id")
-        .select(*ENTRY, "constructor_id", "circuit_id", "year", "race_date", actual)
-    )
-    year = F.col("year").cast("double") - first_year
-    cases = attach(cases, cases.groupBy("race_id").agg(F.avg(actual).alias("field")), ["race_id"])
-    cases = _with_recent(cases, "constructor_id", _SHRINK, team_edge=actual - F.col("field"))
-    cases = _with_recent(cases, "circuit_id", 0, circuit_seconds=actual, circuit_year=year)
-
     is_training = F.col("year") < first_year
-    stored = scratch.snapshot(cases, n_training=F.count_if(is_training))
+    cases = scratch.snapshot(
+        _pit_features(*read_tables(spark, source, "pit_stops", "races", "results")),
+        n_training=F.count_if(is_training),
+    )
     seconds = F.coalesce("circuit_seconds", F.lit(TYPICAL_STOP_SECONDS))
-    if stored.figures["n_training"] >= MIN_TRAINING_ROWS:
-        is_new_circuit = F.col("circuit_seconds").isNull()
+    if cases.figures["n_training"] >= MIN_TRAINING_ROWS:
+        year, is_new_circuit = F.col("year").cast("double"), F.col("circuit_seconds").isNull()
         features = {
             "circuit_seconds": F.col("circuit_seconds"),
             "years_since": year - F.col("circuit_year"),
             "new_circuit": is_new_circuit,
-            "year_if_new": F.when(is_new_circuit, year),
+            "year_if_new": F.when(is_new_circuit, year - first_year),
             "team_edge": F.col("team_edge"),
         }
         model = GeneralizedLinearRegression(regParam=_PENALTY)
-        seconds = _fitted(model, stored.rows.where(is_training), actual, features)
+        seconds = _fitted(model, cases.rows.where(is_training), F.col("actual_seconds"), features)
     predicted = F.least(F.greatest(seconds, F.lit(1.0)), F.lit(ROUTINE_STOP_LIMIT_SECONDS - 1.0))
-    later = stored.rows.where(~is_training)
-    return later.select(*ENTRY, actual, predicted.alias("predicted_seconds"))
+    later = cases.rows.where(~is_training)
+    return later.select(*ENTRY, "actual_seconds", predicted.alias("predicted_seconds"))
+
+
+def _pit_features(pit_stops: DataFrame, races: DataFrame, results: DataFrame) -> DataFrame:
+    """Each entry's mean routine stop, with the recent record of its circuit and of its team."""
+    actual = F.col("actual_seconds")
+    cases = scratch.materialize(
+        facts.timed_stops(pit_stops.where(known(*ENTRY)))
+        .where(F.col("ms") < ROUTINE_STOP_LIMIT_SECONDS * 1000)
+        .groupBy(ENTRY)
+        .agg(facts.mean_seconds().alias("actual_seconds"))
+        .join(facts.starts(results), ENTRY, "left")
+        .join(races.where(known("year")), "race_id")
+        .select(*ENTRY, "constructor_id", "circuit_id", "year", "race_date", actual)
+    )
+    in_field = attach(cases, cases.groupBy("race_id").agg(F.avg(actual).alias("par")), ["race_id"])
+    teams = _recent(in_field, "constructor_id", _SHRINK, team_edge=actual - F.col("par"))
+    circuits = _recent(cases, "circuit_id", 0, circuit_seconds=actual, circuit_year=F.col("year"))
+    with_teams = cases.join(teams, ["constructor_id", "race_date"], "left")
+    return with_teams.join(circuits, ["circuit_id", "race_date"], "left")
 
 
-def _with_recent(rows: DataFrame, key: str, shrink: float, **values: Column) -> DataFrame:
-    return with_past_means(rows, key, "race_date", _RECENT_RACE_DAYS, shrink, **values)
+def _recent(rows: DataFrame, key: str, shrink: float, **values: Column) -> DataFrame:
+    return past_means(rows, key, "race_date", _RECENT_RACE_DAYS, shrink, **values)
 
 
 def _fitted(
     estimator: Estimator, training: DataFrame, label: Column, features: Mapping[str, Column]
 ) -> Column:
     """Fit a linear model and return its linear predictor as an expression. Null features are 0."""
-    terms = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
-    examples = training.select(label.alias("label"), *(terms[name].alias(name) for name in terms))
-    model = estimator.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples))
-    weighted = zip(model.coefficients.toArray().tolist(), terms.values(), strict=True)
+    terms = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()]
+    examples = training.select(label.cast("double"), *terms).toDF("label", *features)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = estimator.fit(assembler.transform(examples))
+    weighted = zip(model.coefficients.toArray().tolist(), terms, strict=True)
     return sum((weight * term for weight, term in weighted), F.lit(model.intercept))

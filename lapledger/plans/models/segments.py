@@ -1,6 +1,7 @@
 """Kinds of career, found by clustering."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def driver_segments(
     points = stored.rows.groupBy(F.array(point).alias("point")).count()
     centres = [row.point for row in points.take(n_segments + 1)]
     if len(centres) > n_segments:
-        kmeans = KMeans(k=n_segments, seed=seed, initSteps=4, maxIter=100)
-        model = kmeans.setFeaturesCol("point").setWeightCol("count").fit(points)
+        kmeans = KMeans(k=n_segments, weightCol="count", seed=seed, initSteps=4, maxIter=100)
+        model = kmeans.fit(points.withColumn("features", array_to_vector("point")))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return stored.rows.withColumn("segment", _nearest(point, sorted(centres)))
 

@@ -24,46 +24,63 @@ RIDGE_PENALTY = 5
 EFFECT_ERROR = 0.0003
 """The largest absolute error that an effect may have."""
 
+# Near the optimum for drivers and teams with some tens of starts. Any value below 1 converges.
 _EFFECT_MOMENTUM = 0.42
 
+_PLACE = ["race_id", "position"]
+_DRIVER_YEAR = ["driver_id", "year"]
+
 
 def driver_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank drivers by whom they finished directly ahead of; the scores average 1.
 
-    Each start votes for every start one place ahead. Votes for a shared place pass through a node
-    for that place, so two large ties are never paired. Drivers who cast no vote would spread their
-    score evenly, which only scales the solution; the final scaling stands in for that.
+    Each start votes for every start one place ahead. Drivers who cast no vote would spread their
+    score evenly, which only scales the solution, so the final scaling stands in for that.
+    """
+    results = read_table(spark, source, "results")
+    starts = scratch.materialize(facts.placed_starts(results).drop("constructor_id"))
+    places = starts.groupBy(_PLACE).agg(
+        F.count("*").alias("n"), F.min("driver_id").alias("first"), F.max("driver_id").alias("last")
+    )
+    # Equations that are off by at most some share of their constant leave every score off by at
+    # most that share. Scaling can double it, and crowded places get an allowance of their own.
+    tolerance = F.lit((1 - DAMPING) * PAGERANK_ERROR / 3).alias("tolerance")
+    drivers = starts.select(facts.graph_node("driver_id").alias("node")).distinct()
+    unknowns = drivers.select("node", F.lit(1 - DAMPING).alias("constant"), tolerance).union(
+        places.where(F.col("n") > 2).select(facts.graph_node(*_PLACE), F.lit(0.0), tolerance)
+    )
+    solution = solve_linear(unknowns, _vote_links(starts, places), start=1.0)
+    scores = solution.where(F.col("node.detail").isNull())
+    score = F.col("value") / scores.select(F.avg("value")).scalar()
+    return scores.select(F.col("node.id").alias("driver_id"), score.alias("score"))
+
+
+def _vote_links(starts: DataFrame, places: DataFrame) -> DataFrame:
+    """The share of its score that each node hands to another.
+
+    Votes for a place with one or two holders go to them. A more crowded place is a node of its
+    own that passes its votes on evenly, so that two large ties are never paired.
     """
-    starts = facts.placed_starts(read_table(spark, source, "results")).drop("constructor_id")
-    place = ["race_id", "position"]
-    driver, shared_place = facts.graph_node("driver_id"), facts.graph_node(*place)
-    holders = starts.groupBy(place).agg(F.count("*").alias("n"), F.min("driver_id").alias("holder"))
-    receiver = F.when(F.col("n") == 1, facts.graph_node("holder")).otherwise(shared_place)
-    ahead = holders.withColumns({"target": receiver, "position": F.col("position") + 1})
+    n = F.col("n")
+    driver, place = facts.graph_node("driver_id"), facts.graph_node(*_PLACE)
+    holders = F.array_distinct(F.array(facts.graph_node("first"), facts.graph_node("last")))
+    ahead = places.select(
+        "race_id",
+        (F.col("position") + 1).alias("position"),
+        F.when(n > 2, F.array(place)).otherwise(holders).alias("targets"),
+        F.when(n > 2, n).otherwise(1).alias("n_votes"),
+    )
     votes = (
-        attach(starts, ahead, place)
-        .groupBy(driver.alias("source"), "target")
-        .agg(F.sum("n").alias("n_votes"))
+        attach(starts, ahead, _PLACE)
+        .select(driver.alias("source"), F.explode("targets").alias("target"), "n_votes")
+        .groupBy("source", "target")
+        .agg(F.sum("n_votes").alias("n_votes"))
     )
     cast = votes.groupBy("source").agg(F.sum("n_votes").alias("n_cast"))
     handed_on = attach(votes, cast, ["source"]).select(
         "source", "target", (DAMPING * F.col("n_votes") / F.col("n_cast")).alias("weight")
     )
-    ties = holders.where(F.col("n") > 1)
-    shared_out = attach(starts, ties, place).select(
-        shared_place.alias("source"), driver.alias("target"), (1 / F.col("n")).alias("weight")
-    )
-
-    # Equations that are off by at most some share of their constant leave every score off by at
-    # most that share. Scaling can double it, and shared places get an allowance of their own.
-    tolerance = F.lit((1 - DAMPING) * PAGERANK_ERROR / 3).alias("tolerance")
-    drivers = starts.select("driver_id").distinct()
-    unknowns = drivers.select(driver.alias("node"), F.lit(1 - DAMPING).alias("constant"), tolerance)
-    unknowns = unknowns.union(ties.select(shared_place, F.lit(0.0), tolerance))
-    solution = solve_linear(unknowns, handed_on.union(shared_out), start=1.0)
-    scores = solution.where(F.col("node.detail").isNull())
-    mean = scores.select(F.avg("value")).scalar()
-    return scores.select(F.col("node.id").alias("driver_id"), (F.col("value") / mean).alias("score"))
+    return handed_on.union(attach(starts, places.where(n > 2), _PLACE).select(place, driver, 1 / n))
 
 
 def driver_and_car_effects(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,30 +89,16 @@ def driver_and_car_effects(spark: SparkSession, source: Source) -> DataFrame:
     A result is the share of the other starters beaten. Ridge regression explains its distance
     from one half as a driver effect plus a team effect; ``rating`` is one half plus the effect.
     """
-    starts = facts.placed_starts(read_table(spark, source, "results"))
-    n_others = F.col("n_lower") + F.col("n_tied") + F.col("n_higher") - 1
-    above_half = (F.col("n_higher") - F.col("n_lower")) / (2 * n_others)
-
-    def entity(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id"))
-
-    pairings = scratch.materialize(
-        both_ways(
-            with_places(starts, ["race_id"], "position", ["driver_id"])
-            .where(known("constructor_id") & (n_others > 0))
-            .groupBy(entity("driver").alias("source"), entity("constructor").alias("target"))
-            .agg(F.count("*").alias("n"), F.sum(above_half).alias("total"))
-        )
-    )
+    pairings = scratch.materialize(both_ways(_pairings(read_table(spark, source, "results"))))
     entities = pairings.groupBy("target").agg(
-        F.sum("n").alias("n_starts"), F.sum("total").alias("entity_total")
+        F.sum("n").alias("n_starts"), F.sum("above_half").alias("total")
     )
     # The normal equations, each divided by its diagonal. That exceeds the rest of its row by the
     # penalty, which bounds the error of the effects by that of the equations.
     diagonal = F.col("n_starts") + RIDGE_PENALTY
     unknowns = entities.select(
         F.col("target").alias("node"),
-        (F.col("entity_total") / diagonal).alias("constant"),
+        (F.col("total") / diagonal).alias("constant"),
         (EFFECT_ERROR * RIDGE_PENALTY / diagonal).alias("tolerance"),
     )
     links = attach(pairings, entities, ["target"]).select(
@@ -107,64 +110,66 @@ def driver_and_car_effects(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _pairings(results: DataFrame) -> DataFrame:
+    """Per driver and team: their ``n`` starts, and by how much these beat one half in all."""
+
+    def entity(kind: str) -> Column:
+        return F.struct(F.col(f"{kind}_id").alias("entity_id"), F.lit(kind).alias("kind"))
+
+    n_others = F.col("n_lower") + F.col("n_tied") + F.col("n_higher") - 1
+    above_half = (F.col("n_higher") - F.col("n_lower")) / (2 * n_others)
+    return (
+        with_places(facts.placed_starts(results), ["race_id"], "position", ["driver_id"])
+        .where(known("constructor_id") & (n_others > 0))
+        .groupBy(entity("driver").alias("source"), entity("constructor").alias("target"))
+        .agg(F.count("*").alias("n"), F.sum(above_half).alias("above_half"))
+    )
+
+
 def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Rate drivers year by year from their duels with teammates, which cancels out the car.
 
     Ratings change only at a year's end. A driver's year can be rated as soon as the previous
     rated years of that driver and of those teammates are, so each step rates all years that are
-    ready. The steps needed follow the longest chain of teammates, not the calendar.
+    ready. The steps needed follow the longest chain of teammates, not the calendar. A step's
+    window holds one row per teammate that a driver had in one year.
     """
-    terms = scratch.materialize(_elo_terms(*read_tables(spark, source, "results", "races")))
-    cell = ["driver_id", "year"]
+    terms = scratch.snapshot(_elo_terms(*read_tables(spark, source, "results", "races")))
+    start = F.when(known("input_year"), F.col("rating")).otherwise(ELO_START)
+    own_start = F.max(F.when(F.col("n") == 0, start)).over(Window.partitionBy(_DRIVER_YEAR))
+    expected = F.col("n") / (1 + F.pow(10, (start - F.col("own_start")) / ELO_SCALE))
+    rating = F.max("own_start") + ELO_STEP * F.sum(F.col("score") - expected)
+    updates = [
+        F.sum("n").alias("n_duels"),
+        F.when(F.count(start) == F.count("*"), rating).alias("rating"),
+    ]
+    as_inputs = [F.col("driver_id").alias("input_id"), F.col("year").alias("input_year")]
 
     def step(ratings: DataFrame) -> DataFrame:
-        inputs = ratings.select(*cell, "rating").toDF("input_id", "input_year", "input")
-        start = F.when(known("input_year"), F.col("input")).otherwise(ELO_START)
-        own, rival = F.col("own"), F.col("rival")
-        surprise = F.col("score") - F.col("n") / (1 + F.pow(10, (rival - own) / ELO_SCALE))
-        is_ready = F.count(surprise) == F.count("*")
-        return (
-            terms.join(inputs, ["input_id", "input_year"], "left")
-            .groupBy(*cell, "rival_id", "n", "score")
-            .agg(
-                F.max(F.when(F.col("input_id") == F.col("driver_id"), start)).alias("own"),
-                F.max(F.when(F.col("input_id") == F.col("rival_id"), start)).alias("rival"),
-            )
-            .groupBy(cell)
-            .agg(
-                F.sum("n").alias("n_duels"),
-                F.when(is_ready, F.max(own) + ELO_STEP * F.sum(surprise)).alias("rating"),
-            )
-        )
-
-    unrated = terms.select(*cell, F.lit(ELO_START).alias("rating")).limit(0)
-    return iterate(unrated, step, F.col("rating").isNull(), CHAINED_STEPS)
+        inputs = terms.rows.join(ratings, ["input_id", "input_year"], "left")
+        return inputs.withColumn("own_start", own_start).groupBy(as_inputs).agg(*updates)
+
+    none_yet = terms.rows.select(*as_inputs, F.lit(ELO_START).alias("rating")).limit(0)
+    ratings = iterate(none_yet, step, F.col("rating").isNull(), CHAINED_STEPS)
+    return ratings.toDF(*_DRIVER_YEAR, "n_duels", "rating")
 
 
 def _elo_terms(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Each driver's ``n`` duels and ``score`` per year and rival, once for each rating needed.
+    """The ratings that each driver's year depends on: of ``input_id`` after ``input_year``.
 
-    That rating is the one of ``input_id`` after ``input_year``, which is null for a newcomer.
+    There is a row per teammate, with the ``n`` duels and the ``score`` against them, and one
+    without duels for the driver's own rating. ``input_year`` is null for a newcomer.
     """
     score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
-    records = (
+    records = scratch.materialize(
         facts.teammate_duels(results)
         .join(facts.race_years(races), "race_id")
-        .groupBy("year", F.col("driver_id").alias("source"), F.col("rival_driver_id").alias("target"))
+        .groupBy("driver_id", F.col("rival_driver_id").alias("input_id"), "year")
         .agg(F.count("*").alias("n"), F.sum(score).alias("score"))
     )
-    is_lower_id = F.col("source") < F.col("target")
-    sides = both_ways(scratch.materialize(records)).select(
-        F.col("source").alias("driver_id"),
-        F.col("target").alias("rival_id"),
-        "year",
-        "n",
-        F.when(is_lower_id, F.col("score")).otherwise(F.col("n") - F.col("score")).alias("score"),
-    )
-    earlier_years = (
-        sides.select(F.col("driver_id").alias("input_id"), "year")
-        .distinct()
-        .withColumn("input_year", F.lag("year").over(Window.partitionBy("input_id").orderBy("year")))
-    )
-    needs = sides.withColumn("input_id", F.explode(F.array("driver_id", "rival_id")))
-    return needs.join(earlier_years, ["input_id", "year"])
+    mirrored = records.select("input_id", "driver_id", "year", "n", F.col("n") - F.col("score"))
+    duels = records.union(mirrored)
+    previous = F.lag("year").over(Window.partitionBy("input_id").orderBy("year"))
+    years = duels.select("input_id", "year").distinct().withColumn("input_year", previous)
+    own = years.withColumns({"driver_id": F.col("input_id"), "n": F.lit(0), "score": F.lit(0.0)})
+    return duels.join(years, ["input_id", "year"]).unionByName(own)

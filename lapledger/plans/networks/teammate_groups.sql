@@ -5,6 +5,7 @@ WITH RECURSIVE linked(driver_id, other_id) AS (
     FROM linked JOIN teammates USING (driver_id)
     WHERE other_id < teammate_id
 )
-SELECT driver_id, min(other_id) AS group_id, count(*) OVER (PARTITION BY min(other_id)) AS group_size
+SELECT driver_id, min(other_id) AS group_id,
+    count(*) OVER (PARTITION BY min(other_id)) AS group_size
 FROM linked
 GROUP BY driver_id

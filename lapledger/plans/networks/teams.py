@@ -70,11 +70,8 @@ def teammate_separation(spark: SparkSession, source: Source) -> DataFrame:
 
     # Among up to three members, every pair includes the first or the last.
     direct = F.array(link(2, "first_id"), link(2, "last_id"))
-    links = (
-        _lineup_members(results)
-        .select(F.inline(F.when(F.col("n_rows") <= 3, direct).otherwise(F.array(link(1, *_LINEUP)))))
-        .where(F.col("source") != F.col("target"))
-    )
+    each_member = F.when(F.col("n_rows") <= 3, direct).otherwise(F.array(link(1, *_LINEUP)))
+    links = _lineup_members(results).select(F.inline(each_member)).where("source <> target")
     return (
         nearest_origins(drivers, both_ways(links).distinct())
         .where(F.col("node.detail").isNull())

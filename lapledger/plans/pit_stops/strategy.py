@@ -14,10 +14,13 @@ UNDERCUT_DELAYS = [1, 2, 3]
 
 
 def stint_lengths(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each driver's race into the runs of laps between pit stops."""
+    """Split each driver's race into the runs of laps between pit stops.
+
+    Races in which no stop was recorded are left out, since their stints are unknown.
+    """
     results, pit_stops = read_tables(spark, source, "results", "pit_stops")
     distance = F.col("distance")
-    runners = facts.starts(facts.in_races_with_stops(results, pit_stops)).where(distance >= 1)
+    runners = facts.starts(facts.in_races_of(results, pit_stops)).where(distance >= 1)
     stops_that_count = F.filter("stop_laps", lambda lap: (lap >= 1) & (lap < distance))
     previous_end = F.coalesce(F.get("ends", F.col("index") - 1), F.lit(0))
     return (
@@ -39,7 +42,7 @@ def stop_strategy_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     results, pit_stops, races, statuses = read_tables(
         spark, source, "results", "pit_stops", "races", "finish_statuses"
     )
-    circuits = facts.in_races_with_stops(races.where(known("circuit_id")), pit_stops)
+    circuits = facts.in_races_of(races.where(known("circuit_id")), pit_stops)
     finishers = (
         results.join(statuses.where(F.col("category") == "finished"), "status_id", "semi")
         .select(*ENTRY, facts.position().alias("position"))
@@ -105,12 +108,12 @@ def undercut_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _charted_stops(spark: SparkSession, source: Source) -> DataFrame:
-    """The stops of entries with a lap chart, with its ``places`` by lap and the ``previous_stop``."""
+    """The stops of entries with a lap chart, with ``places`` by lap and the ``previous_stop``."""
     pit_stops, lap_times = read_tables(spark, source, "pit_stops", "lap_times")
     by_lap = F.map_from_entries(F.collect_list(F.struct(F.col("lap").cast("bigint"), "place")))
     charts = facts.lap_places(lap_times).groupBy(ENTRY).agg(by_lap.alias("places"))
     return (
-        facts.entry_stop_laps(pit_stops)
+        facts.entry_stop_laps(facts.in_races_of(pit_stops, lap_times))
         .join(charts, ENTRY)
         .select("*", F.posexplode("stop_laps").alias("index", "lap"))
         .select(*LAP, "places", F.get("stop_laps", F.col("index") - 1).alias("previous_stop"))

@@ -14,5 +14,6 @@ FROM attempts a
 LEFT JOIN laps own
     ON (own.race_id, own.driver_id, own.lap) = (a.race_id, a.driver_id, a.rival_lap::BIGINT + 1)
 LEFT JOIN laps rival
-    ON (rival.race_id, rival.driver_id, rival.lap) = (a.race_id, a.rival_id, a.rival_lap::BIGINT + 1)
+    ON (rival.race_id, rival.driver_id, rival.lap)
+        = (a.race_id, a.rival_id, a.rival_lap::BIGINT + 1)
 WHERE a.rival_lap::BIGINT - a.lap BETWEEN 1 AND 3

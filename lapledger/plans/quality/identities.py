@@ -95,7 +95,7 @@ def _links_by_birth_date(people: DataFrame) -> DataFrame:
     dated = people.where(known("birth"))
     spellings = dated.groupBy("birth", "text", "nationality").agg(F.min("driver_id").alias("first"))
     pairs = _near_rows(dated, spellings, ["birth"]).where(_same_nation())
-    return pairs.select(F.col("left_driver_id").alias("source"), F.col("right_first").alias("target"))
+    return pairs.select("left_driver_id", "right_first").toDF("source", "target")
 
 
 def _links_by_name_alone(people: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def _links_by_name_alone(people: DataFrame) -> DataFrame:
 
 def _contradicted(candidates: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """The ids of the candidates whose races show them to be someone else than their cluster."""
-    starts = facts.starts(results.join(candidates, "driver_id", "semi")).join(candidates, "driver_id")
+    starts = results.where(known("race_id")).join(candidates, "driver_id")
     meeting = ["cluster", "race_id"]
     earliest = starts.groupBy(meeting).agg(F.min("driver_id").alias("earliest"))
     rivals = attach(starts, earliest, meeting).where(F.col("driver_id") > F.col("earliest"))

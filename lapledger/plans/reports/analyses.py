@@ -14,7 +14,7 @@ from lapledger.functions import known
 from lapledger.functions.dates import COMMON_YEAR, age_in_days, whole_years
 from lapledger.functions.parsing import decimal_number, text_order
 from lapledger.operators.extremes import at_highest, at_lowest, group_bounds, join_back
-from lapledger.operators.joins import attach
+from lapledger.operators.joins import salted_join
 
 NAMED_DRIVER = ["driver_id", "forename", "surname"]
 
@@ -48,8 +48,9 @@ def coded_positions_with_means(
     drivers: DataFrame, results: DataFrame, means: DataFrame
 ) -> DataFrame:
     """The pairs of ``positions_with_means`` for known drivers, unsorted, with the stored code."""
-    coded = attach(results.drop("race_id"), drivers.select("driver_id", "code"), ["driver_id"])
-    return coded.join(means, "driver_id").select(
+    coded_means = means.join(drivers.select("driver_id", "code"), "driver_id")
+    positions = results.withColumnRenamed("race_id", "position_race_id")
+    return salted_join(positions, coded_means, ["driver_id"]).select(
         "driver_id", "code", "position_order", "race_id", "avg_duration"
     )
 

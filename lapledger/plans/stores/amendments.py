@@ -17,7 +17,8 @@ from lapledger.sources.tables import SCHEMAS, Source, read_tables
 
 LATE_RULINGS_START = datetime(2022, 1, 1, tzinfo=UTC)
 
-_RESULT = ["result_id", "race_id", "driver_id", "position_order", "points"]
+_VERSIONED = ["position_order", "points"]
+_RESULT = ["result_id", "race_id", "driver_id", *_VERSIONED]
 _PRECEDENCE = ["issued_at", "amendment_id"]
 _STORED = (
     "result_id bigint, race_id bigint, driver_id bigint, position_order string, points double, "
@@ -33,7 +34,7 @@ class AmendedResults:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/results", _STORED, ["result_id"])
+        self._table = KeyedTable(spark, f"{folder}/results", _STORED, ["result_id"], _PRECEDENCE)
         self.quarantine = quarantine_table(
             spark, f"{folder}/quarantine", SCHEMAS["result_amendments"]
         )
@@ -45,21 +46,18 @@ class AmendedResults:
             "amendment_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self._merge(results.withColumns(unruled))
+        self._table.upsert(results.withColumns(unruled))
 
     def amend(self, amendments: DataFrame) -> None:
         """Apply a batch of rulings, and set aside those that are neither upsert nor delete."""
         set_aside(amendments.where(~_is_usable()), self.quarantine)
-        self._merge(amendments.where(_is_usable()).withColumn("deleted", _is_kind("delete")))
+        self._table.merge(amendments.where(_is_usable()).withColumn("deleted", _is_kind("delete")))
 
     def read(self) -> DataFrame:
         """Return the results that stand; ``amended`` marks those that a ruling decided."""
         standing = self._table.read().where(~F.col("deleted"))
         return standing.select(*_RESULT, known("amendment_id").alias("amended"))
 
-    def _merge(self, rows: DataFrame) -> None:
-        self._table.merge_latest(rows, [F.desc_nulls_last(name) for name in _PRECEDENCE])
-
 
 def results_merge_amendments(
     spark: SparkSession,
@@ -83,49 +81,49 @@ def result_version_history(spark: SparkSession, source: Source) -> DataFrame:
     each ruling, a delete included, ends the one before.
     """
     results, amendments = read_tables(spark, source, "results", "result_amendments")
-    values = ["position_order", "points"]
-    rulings = (
-        amendments.where(_is_usable())
-        .select("result_id", *values, *_PRECEDENCE, _is_kind("upsert").alias("is_upsert"))
-        .distinct()
-    )
-    # Taken from the newest to the oldest, the ruling that ends a version comes just before it.
-    newest_first = {"age": -F.unix_micros("issued_at"), "tie": F.bitwise_not("amendment_id")}
-    rulings = with_running(
-        rulings.withColumns(newest_first),
-        ["result_id"],
-        list(newest_first),
-        valid_to=lowest_before("issued_at"),
-        n_later=count_before(F.col("is_upsert")),
-    )
-    summaries = (
-        amendments.where(_is_usable())
-        .groupBy("result_id")
-        .agg(
-            F.min("issued_at").alias("first_ruled_at"),
-            F.count_distinct(F.when(_is_kind("upsert"), F.col("amendment_id"))).alias("n_upserts"),
-        )
-        .join(results.select("result_id", *values, F.lit(1).alias("n_published")), "result_id", "full")
+    rulings = _chained_rulings(amendments)
+    per_result = rulings.groupBy("result_id").agg(
+        F.min("issued_at").alias("first_ruled_at"), F.count_if("is_upsert").alias("n_upserts")
     )
-    published = summaries.where(known("n_published")).select(
+    published = results.join(per_result, "result_id", "left").select(
         "result_id",
         F.lit(1).alias("version"),
-        *values,
+        *_VERSIONED,
         F.lit(None).cast("timestamp").alias("valid_from"),
         F.col("first_ruled_at").alias("valid_to"),
     )
-    version = F.coalesce("n_published", F.lit(0)) + F.col("n_upserts") - F.col("n_later")
-    ruled = summaries.where(known("n_upserts")).drop(*values)
-    amended = attach(rulings.where("is_upsert"), ruled, ["result_id"]).select(
+    ids = results.select("result_id", F.lit(1).alias("n_published"))
+    n_versions = F.coalesce("n_published", F.lit(0)) + F.col("n_upserts")
+    upserts = attach(
+        rulings.where("is_upsert"), per_result.join(ids, "result_id", "left"), ["result_id"]
+    )
+    amended = upserts.select(
         "result_id",
-        version.cast("int").alias("version"),
-        *values,
+        (n_versions - F.col("n_later_upserts")).cast("int").alias("version"),
+        *_VERSIONED,
         F.col("issued_at").alias("valid_from"),
         "valid_to",
     )
     return published.unionByName(amended)
 
 
+def _chained_rulings(amendments: DataFrame) -> DataFrame:
+    """Each usable ruling once, with the time of the next one and the number of later upserts."""
+    rulings = (
+        amendments.where(_is_usable())
+        .select("result_id", *_VERSIONED, *_PRECEDENCE, _is_kind("upsert").alias("is_upsert"))
+        .distinct()
+    )
+    newest_first = {"age": -F.unix_micros("issued_at"), "tie": F.bitwise_not("amendment_id")}
+    return with_running(
+        rulings.withColumns(newest_first),
+        ["result_id"],
+        list(newest_first),
+        valid_to=lowest_before("issued_at"),
+        n_later_upserts=count_before(F.col("is_upsert")),
+    )
+
+
 def _is_kind(pattern: str) -> Column:
     return matches("kind", f"(?i){pattern}").eqNullSafe(True)
 

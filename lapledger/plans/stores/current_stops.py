@@ -21,6 +21,8 @@ BACKLOG_END = datetime(2021, 11, 20, tzinfo=UTC)
 # The latest report wins. The other columns only make ties come out the same way every time.
 _RECENCY = ["loaded_at", "duration", "lap", "stopped_at"]
 
+_MEANS = "driver_id bigint, race_id bigint, n_stops bigint, avg_duration double, last_run int"
+
 
 class PitStopStore:
     """A stored table with one row per stop, and a quarantine for reports that name no stop."""
@@ -32,7 +34,7 @@ class PitStopStore:
     def merge(self, reports: DataFrame) -> None:
         """Take in a batch of reports. Repeating or reordering batches changes nothing."""
         set_aside(reports.where(~known(*STOP)), self.quarantine)
-        _merge_reports(self.current, reports)
+        self.current.merge(reports.where(known(*STOP)))
 
 
 class MeanPitTimeStore:
@@ -40,8 +42,7 @@ class MeanPitTimeStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._current = _current_stops(spark, folder)
-        schema = "driver_id bigint, race_id bigint, n_stops bigint, avg_duration double, last_run int"
-        self.means = KeyedTable(spark, f"{folder}/means", schema, ENTRY)
+        self.means = KeyedTable(spark, f"{folder}/means", _MEANS, ENTRY)
 
     def refresh(self, pit_stops: DataFrame, until: datetime | None = None) -> None:
         """Take in the rows loaded since the last run and before ``until``, by default all.
@@ -56,8 +57,9 @@ class MeanPitTimeStore:
         if until is None or (since is not None and until <= since):
             return
         arrived = loaded_between(pit_stops, since, until).where(known(*STOP))
-        _merge_reports(self._current, arrived)
-        touched = self._current.read_matching(arrived.select(ENTRY)) if since else self._current.read()
+        stops = self._current
+        stops.merge(arrived)
+        touched = stops.read_matching(arrived.select(ENTRY)) if since else stops.read()
         run = progress.get("run", 0) + 1
         means = facts.entry_pit_times(touched).withColumns(
             {"n_stops": F.col("n_rows"), "last_run": F.lit(run)}
@@ -92,8 +94,4 @@ def avg_pit_stop_incremental(
 
 
 def _current_stops(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/current", SCHEMAS["pit_stops"], STOP)
-
-
-def _merge_reports(current: KeyedTable, reports: DataFrame) -> None:
-    current.merge_latest(reports.where(known(*STOP)), [F.desc_nulls_last(name) for name in _RECENCY])
+    return KeyedTable(spark, f"{folder}/current", SCHEMAS["pit_stops"], STOP, _RECENCY)

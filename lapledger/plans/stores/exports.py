@@ -4,15 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapledger import scratch
+from lapledger.functions import known
 from lapledger.functions.dates import whole_years
 from lapledger.functions.parsing import clock_millis, iso_date
+from lapledger.operators.joins import attach
 from lapledger.operators.ordering import sorted_and_numbered
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY, STOP
 from lapledger.plans.reports.standard import avg_pit_stop
 from lapledger.sources.csv_folders import read_csv, write_csv
+from lapledger.sources.journal import Journal
 from lapledger.sources.tables import Source, read_table, read_tables
 
 OPEN_YEARS = (2021,)
@@ -61,58 +65,59 @@ class EntryTable:
         "result_id bigint, year int, race_id bigint, driver_id bigint, surname string, "
         "position int, age int, n_stops bigint, avg_duration double"
     )
+    _INPUTS = ("results", "drivers", "races", "pit_stops")
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def build(self, source: Source) -> None:
-        """Write all years, unless the table exists already."""
-        self._writer(self._entries(source)).mode("ignore").parquet(self._folder)
+        """Write all years, the rows without a year included."""
+        self._replace_years(_entries(*read_tables(self._spark, source, *self._INPUTS)))
 
     def rebuild_year(self, source: Source, year: int) -> None:
         """Replace one year's partition, aggregating only that year's pit stops."""
-        races = read_table(self._spark, source, "races").where(F.col("year") == year)
-        of_year = {"races": races, "drivers": read_table(self._spark, source, "drivers")}
-        for name in ("results", "pit_stops"):
-            of_year[name] = read_table(self._spark, source, name).join(races, "race_id", "semi")
-        entries = self._entries(of_year)
-        if of_year["results"].isEmpty():
-            # A dynamic overwrite replaces only the partitions that it has rows for.
-            entries.drop("year").write.mode("overwrite").parquet(f"{self._folder}/year={year}")
+        results, drivers, races, pit_stops = read_tables(self._spark, source, *self._INPUTS)
+        races = races.where(F.col("year") == year)
+        results = attach(results, races, ["race_id"], "semi")
+        entries = _entries(results, drivers, races, attach(pit_stops, races, ["race_id"], "semi"))
+        if results.isEmpty():
+            # A dynamic overwrite would leave a year that has lost all its rows as it was.
+            entries.drop("year").write.mode("overwrite").parquet(f"{self._folder}/year={year:d}")
         else:
-            writer = self._writer(entries).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self._folder)
+            self._replace_years(entries)
 
     def read(self) -> DataFrame:
         """Return the stored rows; a filter on ``year`` reads only that year's files."""
-        stored = self._spark.read.schema(self.SCHEMA).parquet(self._folder)
-        return stored.select("result_id", "year", *stored.drop("result_id", "year").columns)
+        schema = StructType.fromDDL(self.SCHEMA)
+        return self._spark.read.schema(schema).parquet(self._folder).select(schema.names)
 
-    def _entries(self, source: Source) -> DataFrame:
-        results, drivers, races, pit_stops = read_tables(
-            self._spark, source, "results", "drivers", "races", "pit_stops"
-        )
-        return (
-            results.join(facts.entry_pit_times(pit_stops), ENTRY, "left")
-            .join(drivers.select("driver_id", "surname", iso_date("dob").alias("born")), "driver_id", "left")
-            .join(races, "race_id", "left")
-            .select(
-                "result_id",
-                "year",
-                *ENTRY,
-                "surname",
-                facts.position().alias("position"),
-                whole_years(F.datediff("race_date", "born")).alias("age"),
-                F.coalesce("n_rows", F.lit(0)).alias("n_stops"),
-                "avg_duration",
-            )
-        )
-
-    @staticmethod
-    def _writer(entries: DataFrame):
+    def _replace_years(self, entries: DataFrame) -> None:
         # Rebalancing gives a small year one file and splits a large one over many tasks.
-        return entries.hint("rebalance", "year").write.partitionBy("year")
+        writer = entries.hint("rebalance", "year").write.partitionBy("year")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+
+
+def _entries(
+    results: DataFrame, drivers: DataFrame, races: DataFrame, pit_stops: DataFrame
+) -> DataFrame:
+    people = drivers.select("driver_id", "surname", iso_date("dob").alias("born"))
+    pit_times = facts.entry_pit_times(pit_stops.where(known(*ENTRY)))
+    return (
+        attach(results, pit_times, ENTRY, "left")
+        .join(people, "driver_id", "left")
+        .join(races, "race_id", "left")
+        .select(
+            "result_id",
+            "year",
+            *ENTRY,
+            "surname",
+            facts.position().alias("position"),
+            whole_years(F.datediff("race_date", "born")).alias("age"),
+            F.coalesce("n_rows", F.lit(0)).alias("n_stops"),
+            "avg_duration",
+        )
+    )
 
 
 def entry_table_by_year(
@@ -121,9 +126,15 @@ def entry_table_by_year(
     folder: str | None = None,
     open_years: Sequence[int] = OPEN_YEARS,
 ) -> DataFrame:
-    """Publish the analysis-ready table of race entries by year, and rebuild its open years."""
-    table = EntryTable(spark, scratch.folder_or_new(spark, folder, "entries"))
-    table.build(source)
+    """Publish an analysis-ready table of race entries, stored by year.
+
+    The whole table is built once. Every run then rebuilds only the ``open_years``.
+    """
+    folder = scratch.folder_or_new(spark, folder, "entries")
+    table, journal = EntryTable(spark, folder), Journal(spark, folder)
+    if not journal.latest():
+        table.build(source)
+        journal.append({"built": True})
     for year in open_years:
         table.rebuild_year(source, year)
     return table.read()

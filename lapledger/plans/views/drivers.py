@@ -52,7 +52,7 @@ def fractional_ages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def age_measures(drivers: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Measure each typed driver's age on ``as_of``, by default the day of the run, in three ways."""
+    """Each typed driver's age on ``as_of``, by default the day of the run, in three ways."""
     days = age_in_days("dob", as_of)
     return drivers.select(
         "driver_id",

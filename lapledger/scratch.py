@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from lapledger.files import OwnedFolder
 
@@ -49,11 +50,17 @@ def release(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows read back from a scratch table, and the figures measured while writing them."""
+    """A scratch table, and the figures that were measured while writing it."""
 
-    rows: DataFrame
-    figures: dict[str, Any]
+    spark: SparkSession
     folder: OwnedFolder
+    schema: StructType
+    figures: dict[str, Any]
+
+    @property
+    def rows(self) -> DataFrame:
+        """A new scan of the table. Separate scans in one plan spare Spark untangling self-joins."""
+        return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
 
 def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
@@ -64,8 +71,7 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     if figures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
     rows.write.parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    return Snapshot(stored, observation.get if figures else {}, folder)
+    return Snapshot(spark, folder, rows.schema, observation.get if figures else {})
 
 
 def materialize(rows: DataFrame) -> DataFrame:

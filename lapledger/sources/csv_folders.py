@@ -4,6 +4,7 @@ import csv
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def scan_csv(
     Columns are bound by each file's own header, so files may differ in order and in extra
     columns. ``multiline`` lets quoted values span lines, at the price of one task per file.
     """
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_header(spark, path, columns)
     scans = []
     for header, paths in layouts.items():
         if absent := [name for name in columns if name not in header]:
@@ -73,17 +74,24 @@ def scan_csv(
     return reduce(DataFrame.unionByName, scans)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(
+    spark: SparkSession, path: str, columns: Sequence[str]
+) -> dict[tuple[str, ...], list[str]]:
     """Group the non-empty files under ``path`` by their header. Only one line per file returns."""
+    # Blanking the lines that name no wanted column lets each task reduce a file to two rows.
+    line = F.col("value")
+    names_a_column = reduce(or_, (line.contains(name) for name in columns))
     first_lines = (
         spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
+        .select(line, "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path", F.when(names_a_column, line).otherwise("").alias("line"))
+        .agg(F.min("place").alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "place"))
+        .agg(F.min_by("line", "place"))
     )
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file_path, line in sorted(first_lines.collect()):
-        header = tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))
+    for file_path, first_line in sorted(first_lines.collect()):
+        header = tuple(next(csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)])))
         layouts.setdefault(header, []).append(unquote(file_path))
     return layouts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger import files
 from lapledger.functions.parsing import iso_date, present, whole_number
+from lapledger.session import side_by_side
 from lapledger.sources.csv_folders import MissingColumnError, scan_csv
 from lapledger.sources.tables import Source, read_table
 
@@ -64,15 +65,16 @@ def scan_csv_dataset(
 
     Raises ``MissingColumnError``, naming dataset and column, if a file lacks a needed header.
     """
-    tables = {}
-    for name, fields in FIELDS.items():
-        path = csv_path(spark, root, name)
+
+    def scan(name: str) -> DataFrame:
+        headers = [field.header for field in FIELDS[name]]
         try:
-            text = scan_csv(spark, path, [field.header for field in fields], multiline)
+            text = scan_csv(spark, csv_path(spark, root, name), headers, multiline)
         except MissingColumnError as error:
             raise MissingColumnError(f"dataset {name}: {error}") from None
-        tables[name] = text.toDF(*(field.name for field in fields))
-    return tables
+        return text.toDF(*(field.name for field in FIELDS[name]))
+
+    return dict(zip(FIELDS, side_by_side(spark, scan, FIELDS), strict=True))
 
 
 def load_csv_dataset(

@@ -23,20 +23,30 @@ _MAX_PUSHED_VALUES = 256
 
 
 class KeyedTable:
-    """Rows stored in parts, where a later part overrides the same keys in earlier ones.
+    """Rows stored in parts. Of a key's rows, the greatest by the ``precedence`` columns is current.
 
-    A merge writes only the rows that change, as a new part, and then names that part in the
-    journal. A merge that stops halfway therefore leaves the table as it was. Files are never
-    changed or removed; folders that the journal no longer names are left to a retention policy.
+    Null loses, and among equals the row merged last wins. With a precedence that tells rows apart,
+    merging a batch twice or the batches in another order gives the same table.
+
+    A merge writes its batch as a new part and then names that part in the journal. Its cost thus
+    follows the batch, not the table, and if it stops halfway the table is as it was. Small parts
+    are folded together as they pile up. Files are never changed or removed; folders that the
+    journal no longer names are left to a retention policy.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
+        self._winner_first = [F.desc_nulls_last(name) for name in precedence]
         self._journal = Journal(spark, folder)
 
     @property
@@ -69,15 +79,9 @@ class KeyedTable:
             parts = self._fold(parts, _first_outweighed(parts))
         self._journal.append({"parts": parts, "progress": progress})
 
-    def merge_latest(self, rows: DataFrame, newest_first: Sequence[Column]) -> None:
-        """Keep for each key whichever comes first in the order: the stored row or a new one.
-
-        Merging rows again, or batches in another order, gives the same table.
-        """
-        stored = self.read_matching(rows.select(self._keys)).withColumn("_is_new", F.lit(False))
-        offered = rows.select(self._schema.names).withColumn("_is_new", F.lit(True))
-        order = [*newest_first, F.col("_is_new").asc()]
-        self.upsert(top_per_group(stored.unionByName(offered), self._keys, order).where("_is_new"))
+    def merge(self, rows: DataFrame) -> None:
+        """Store a batch that may hold several rows per key, of which only the winner is kept."""
+        self.upsert(top_per_group(rows, self._keys, self._winner_first))
 
     def compact(self) -> None:
         """Rewrite the table as one part, which can be read without a shuffle."""
@@ -115,7 +119,7 @@ class KeyedTable:
             return scans[0]
         numbered = (scan.withColumn(_PART, F.lit(number)) for number, scan in enumerate(scans))
         rows = reduce(DataFrame.unionByName, numbered)
-        return top_per_group(rows, self._keys, [F.col(_PART).desc()]).drop(_PART)
+        return top_per_group(rows, self._keys, [*self._winner_first, F.desc(_PART)]).drop(_PART)
 
 
 def quarantine_table(spark: SparkSession, folder: str, schema: str) -> KeyedTable:

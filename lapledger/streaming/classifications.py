@@ -1,7 +1,5 @@
 """Live figures from the feeds of results and standings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +29,11 @@ def stream_wins_extremes(
         .select(*ENTRY, whole_number("wins").alias("wins"), "loaded_at", "standing_id")
         .where(known(*ENTRY, "wins"))
     )
-    current = job.table("current", standings.schema, ENTRY)
+    current = job.table("current", standings.schema, ENTRY, ["loaded_at", "standing_id"])
     extremes = job.table("result", _wins_extremes(standings).schema, ["race_id"])
 
     def merge(batch: DataFrame, _: int) -> None:
-        current.merge_latest(batch, [F.desc("loaded_at"), F.desc("standing_id")])
+        current.merge(batch)
         extremes.upsert(_wins_extremes(current.read_matching(batch.select("race_id"))))
 
     job.for_each_batch(standings, merge)
@@ -82,23 +80,32 @@ def stream_race_ages(
 ) -> DataFrame:
     """Keep each race's highest and lowest age on race day current as results arrive.
 
-    The state holds only birth dates. Races are joined after the aggregate, one row each.
+    A result may come decades late, so no race can ever be dropped from a state store. The stored
+    table serves as the state instead.
     """
     job = StreamJob(spark, folder, pace)
     drivers, races = read_tables(spark, source, "drivers", "races")
-    max_age, min_age = (whole_years(F.datediff("race_date", born)) for born in ("first", "last"))
-    ages = (
-        job.feed(source, "results")
-        .join(facts.birth_dates(drivers), "driver_id")
-        .groupBy("race_id")
-        .agg(F.count("*").alias("n_results"), F.min("born").alias("first"), F.max("born").alias("last"))
-        .join(facts.race_dates(races), "race_id")
-        .select(
-            "race_id",
-            "n_results",
-            max_age.alias("max_age"),
-            min_age.alias("min_age"),
-            (max_age - min_age).alias("age_range"),
+    schema = "race_id bigint, n_results bigint, max_age int, min_age int, age_range int"
+    age = whole_years(F.datediff("race_date", "born"))
+
+    def changed_races(stored: DataFrame, results: DataFrame) -> DataFrame:
+        arrived = (
+            results.join(facts.birth_dates(drivers), "driver_id")
+            .join(facts.race_dates(races), "race_id")
+            .select("race_id", F.lit(1), age, age)
         )
-    )
-    return job.keep_current(ages, ["race_id"])
+        return (
+            stored.drop("age_range")
+            .union(arrived)
+            .groupBy("race_id")
+            .agg(
+                F.sum("n_results").alias("n_results"),
+                F.max("max_age").alias("max_age"),
+                F.min("min_age").alias("min_age"),
+                (F.max("max_age") - F.min("min_age")).alias("age_range"),
+            )
+        )
+
+    results = job.feed(source, "results").select(ENTRY).where(known(*ENTRY))
+    ages = job.table("result", schema, ["race_id"])
+    return job.accumulate(results, ages, "race_id", changed_races)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lapledger import scratch
 from lapledger.functions import ColumnOrName
+from lapledger.session import temporary_settings
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import SCHEMAS, table_path
 
@@ -22,6 +23,9 @@ _CLOCK_SHIFT = timedelta(days=730_000)
 # Spark treats a row that lies exactly on the watermark as late.
 _WATERMARK_SLACK = timedelta(seconds=1)
 
+# No output here waits for a watermark, so old state can be dropped with the next real batch.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -53,9 +57,15 @@ class StreamJob:
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(table_path(source, f"{{{name}}}"))
 
-    def table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+    ) -> KeyedTable:
         """Open one of the job's stored tables."""
-        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys)
+        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys, precedence)
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or changed rows to ``apply``, which must bear being repeated."""
@@ -67,6 +77,27 @@ class StreamJob:
         self.for_each_batch(rows, lambda changed, _: result.upsert(changed))
         return result.read()
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        result: KeyedTable,
+        key: str,
+        changes: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Add each batch exactly once to ``result``, which is all the state there is.
+
+        ``changes`` gets the stored rows of the batch's values of ``key``, and the batch. It
+        returns the rows to store. The batch's number is stored with them, to recognize a replay.
+        """
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > result.progress.get("batch_id", -1):
+                stored = result.read_matching(batch.select(key))
+                result.upsert(changes(stored, batch), batch_id=batch_id)
+
+        self.for_each_batch(rows, add)
+        return result.read()
+
     def append(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Append each stream exactly once to the Parquet table of its name, and return them."""
         paths = {name: f"{self._folder}/{name}" for name in tables}
@@ -87,9 +118,10 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            for name, writer in writers.items():
-                checkpoint = f"{self._folder}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            with temporary_settings(self._spark, _QUERY_SETTINGS):
+                for name, writer in writers.items():
+                    checkpoint = f"{self._folder}/checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
         finally:

@@ -81,24 +81,18 @@ def stream_pit_lane_windows(
 def stream_pit_waves(
     spark: SparkSession, source: str, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Detect waves of cars that pit at most a minute apart; reports over two hours late don't count.
+    """Detect waves of cars that come into the pits at most a minute apart.
 
-    A session window would send a race's every stop to one task and hold back its last wave. Here
-    stops are first reduced to one span per minute, within which no wave can end. Those spans are
-    then chained with the race's stored waves, so a late report can join two waves into one.
+    Reports more than two hours late are ignored. A session window would send a race's every stop
+    to one task and hold back its last wave. Here stops are first reduced to one span per minute,
+    within which no wave can end. Those spans are then chained with the race's stored waves, so a
+    late report can join two waves into one.
     """
     job = StreamJob(spark, folder, pace)
     schema = "race_id bigint, first_at timestamp, last_at timestamp, n_stops bigint"
     waves = job.table("result", schema, ["race_id", "first_at"])
-
-    def merge(stops: DataFrame, batch_id: int) -> None:
-        if batch_id > waves.progress.get("batch_id", -1):
-            stored = waves.read_matching(stops.select("race_id"))
-            waves.upsert(_changed_waves(stored, stops), batch_id=batch_id)
-
     feed = job.feed(source, "pit_stops").where(known("race_id") & is_on_time(MONITORING_LATENESS))
-    job.for_each_batch(feed.select("race_id", "stopped_at"), merge)
-    return waves.read()
+    return job.accumulate(feed.select("race_id", "stopped_at"), waves, "race_id", _changed_waves)
 
 
 def _changed_waves(stored: DataFrame, stops: DataFrame) -> DataFrame:
@@ -123,5 +117,5 @@ def _changed_waves(stored: DataFrame, stops: DataFrame) -> DataFrame:
         )
         .where(~F.col("unchanged"))
     )
-    keys = F.explode(F.array_union(F.array("start"), "absorbed"))
-    return waves.withColumn("first_at", keys).withColumn(REMOVED, F.col("first_at") != F.col("start"))
+    waves = waves.withColumn("first_at", F.explode(F.array_union(F.array("start"), "absorbed")))
+    return waves.withColumn(REMOVED, F.col("first_at") != F.col("start"))

@@ -14,7 +14,8 @@ DRIVER_IDS = [1, 1, 1, 2, 2, *range(3, 20), 0, -3, 5_000_000_002, -(2**63)]
 UNKNOWN_ID = 404
 
 NAMES = [
-    *("Ana", "ana", "Anna", " Ana ", "Åna", "A\N{COMBINING RING ABOVE}na", "Жанна", "ßa", "de Ruy"),
+    *("Ana", "ana", "Anna", " Ana ", "Åna", "A\N{COMBINING RING ABOVE}na"),
+    *("Жанна", "ßa", "de Ruy"),
     *("", " ", "\\N", " \\N", "?", 'Al "Ace"', '"', "Lee, Jr.", "back\\", "#1", "NULL", "𝔄na"),
     *("two\nlines", "cr\rlf\r\n", "\N{BYTE ORDER MARK}Bo", "tab\t", "nul\0", "\\\"", '""'),
 ]
@@ -33,9 +34,12 @@ DURATIONS = [
     *("12345", "21,5", "2e1", "NaN", "21.", ".5", "21\n", "\t21", "1:2:3", "n/a", "", "\\N"),
 ]
 LAP_TIMES = [*["1:30", "90.5", "1:31.000", "92", "1:39"] * 6, "1:48", "99.001", "2:30", "x", "0"]
+RACE_DATES = [*(date(2020, 6, day) for day in (1, 2, 2, 3)), date(1970, 1, 1)]
+KINDS = ["upsert", "upsert", "UPSERT", "delete", "Delete", "note", " upsert"]
 POINTS = [0.0, -0.0, 0.1, 0.2, 0.3, 0.5, 10.0, 25.0, -2.0, float("nan"), float("inf")]
 HEADERS = [
-    *("raceId,driverId,duration", 'duration,"driverId",x,raceId', "raceId,raceId,driverId,duration"),
+    *("raceId,driverId,duration", 'duration,"driverId",x,raceId'),
+    "raceId,raceId,driverId,duration",
     *("raceid,driverId,duration", 'raceId,"driverId,duration', "", "raceId,year,name"),
     *("driverId,code,forename,surname,dob", "dob,surname,driverId,surname", "raceId,driverId,wins"),
 ]
@@ -107,7 +111,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "round_no": pick([1, 2, 2, 3, 10]),
                 "circuit_id": pick([1, 1, 2, 2, 3, 4, 5, UNKNOWN_ID]),
                 "name": pick(NAMES),
-                "race_date": pick([date(2020, 6, day) for day in (1, 2, 2, 3)] + [date(1970, 1, 1)]),
+                "race_date": pick(RACE_DATES),
             }
             for race_id in sorted({*RACE_IDS, *range(12, 18)})
         ],
@@ -149,11 +153,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             ]
         ),
         "qualifying": [
-            {"qualify_id": qualify_id, **entry(), **{q: pick(DURATIONS) for q in ("q1", "q2", "q3")}}
-            for qualify_id in range(200)
+            {"qualify_id": number, **entry(), **{q: pick(DURATIONS) for q in ("q1", "q2", "q3")}}
+            for number in range(200)
         ],
         "constructors": [
-            {"constructor_id": team, "predecessor_id": pick([team - 1, team - 1, rng.randint(1, 30)])}
+            {"constructor_id": team, "predecessor_id": pick([team - 1] * 2 + [rng.randint(1, 30)])}
             for team in range(1, 28)
         ],
         "result_amendments": with_repeats(
@@ -161,7 +165,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 {
                     "amendment_id": amendment_id,
                     "result_id": rng.choice([1, 1, 1, 1, 1, *range(2, 14), 900, 901]),
-                    "kind": pick(["upsert", "upsert", "UPSERT", "delete", "Delete", "note", " upsert"]),
+                    "kind": pick(KINDS),
                     **entry(),
                     "position_order": pick(WHOLE_NUMBERS),
                     "points": pick(POINTS),

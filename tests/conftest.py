@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lapledger.session import build_session
+from lapledger.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables
-from tests.support import LARGE_DATA_PLANS, settings, write_tables
+from tests.support import LARGE_DATA_PLANS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Shuffle every join and keep all partitions, so that small groups are cut into slices too."""
-    with settings(spark, LARGE_DATA_PLANS):
+    with temporary_settings(spark, LARGE_DATA_PLANS):
         yield
 
 

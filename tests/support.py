@@ -1,8 +1,7 @@
 """Building tables for tests, and comparing results with plain rows or with SQL."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -55,22 +54,6 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(source: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
@@ -106,7 +89,8 @@ def assert_matches_sql(actual: DataFrame, source: str, statement: str) -> None:
     expected = run_sql(source, statement)
     types = {**_ARROW_TYPES, "boolean": pa.bool_()}
     found = [(name, types[kind]) for name, kind in actual.dtypes]
-    assert found == [(field.name, field.type) for field in expected.schema], (found, expected.schema)
+    wanted = [(field.name, field.type) for field in expected.schema]
+    assert found == wanted, (found, wanted)
     assert_same_rows(actual, rows_of(expected))
 
 

@@ -60,7 +60,8 @@ def test_sample_holds_a_tenth_of_each_years_races_whole(spark, any_source):
     assert Counter(drawn.values()) == n_drawn
     expected = [(*row, n_races[row[3]] / n_drawn[row[3]]) for row in population if row[1] in drawn]
     assert_same_rows(sample, expected)
-    assert_same_rows(sampling.sample_results_by_year(spark, reshuffled(spark, any_source)), expected)
+    again = sampling.sample_results_by_year(spark, reshuffled(spark, any_source))
+    assert_same_rows(again, expected)
 
 
 def test_sample_favours_no_range_of_ids_and_follows_the_seed(spark, make_source):

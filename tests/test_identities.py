@@ -46,18 +46,19 @@ def test_each_rule_of_merging_and_of_keeping_apart(spark, make_source):
         (50, None, "?", "1980-03-05", "Arland"),
         (51, None, "?", "1980-03-05", "Arland"),
     )
-    source = make_source(
-        drivers=drivers,
-        races=records("race_id year", (1, 2015), (2, 1962)),
-        results=records("result_id race_id driver_id", (1, 1, 20), (2, 1, 21), (3, 2, 41), (4, 1, 4)),
-    )
+    races = records("race_id year", (1, 2015), (2, 1962))
+    results = records("result_id race_id driver_id", (1, 1, 20), (2, 1, 21), (3, 2, 41), (4, 1, 4))
+    source = make_source(drivers=drivers, races=races, results=results)
     assert merged_groups(spark, source) == [[1, 2, 3, 4]]
 
 
 def test_planted_registrations_are_found_and_few_others(spark, sample_source, make_source):
     rng = random.Random(3)
-    raced = "SELECT DISTINCT driver_id FROM results JOIN typed_drivers USING (driver_id)"
-    ids = {row[0] for row in query(sample_source, f"{raced} WHERE born NOT NULL AND len(surname) > 3 AND forename NOT NULL")}
+    complete_and_raced = """
+        SELECT driver_id FROM results JOIN typed_drivers USING (driver_id)
+        WHERE born NOT NULL AND len(surname) > 3 AND forename NOT NULL
+    """
+    ids = {driver_id for (driver_id,) in query(sample_source, complete_and_raced)}
     tables = {
         name: pq.read_table(table_path(sample_source, name)).to_pylist()
         for name in ("drivers", "results", "races")

@@ -3,8 +3,9 @@
 import pytest
 
 from lapledger.catalog import all_jobs
+from lapledger.session import temporary_settings
 from lapledger.sql_statements import has_statement
-from tests.support import assert_job_matches_sql, settings
+from tests.support import assert_job_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if has_statement(job)]
@@ -14,7 +15,7 @@ UNSTATED = [name for name in JOBS if name not in STATED]
 @pytest.mark.parametrize("name", STATED)
 def test_sample_data_in_a_lenient_session_far_from_utc(spark, sample_source, name):
     unusual = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with settings(spark, unusual):
+    with temporary_settings(spark, unusual):
         assert_job_matches_sql(spark, JOBS[name], sample_source)
 
 

@@ -69,8 +69,9 @@ def test_outcomes_from_race_day_on_do_not_affect_a_forecast(
     changed = F.when(is_later, F.translate(outcome, "12345", "45123")).otherwise(F.col(outcome))
     altered = {**tables, table: tables[table].withColumn(outcome, changed)}
 
+    first_race = F.col("race_id") == later[0].race_id
     original, after_change = (
-        job(spark, source).where(F.col("race_id") == later[0].race_id).select("driver_id", prediction)
+        job(spark, source).where(first_race).select("driver_id", prediction)
         for source in (tables, altered)
     )
     assert not original.isEmpty()
@@ -98,7 +99,8 @@ def test_segments_are_tight_and_settled(spark, any_source):
     """
     assert_same_rows(segments.drop("segment"), query(any_source, careers))
 
-    rows = np.array(rows_of(segments.select("podium_rate", "finish_rate", F.log("n_results"), "segment")))
+    traits = segments.select("podium_rate", "finish_rate", F.log("n_results"), "segment")
+    rows = np.array(rows_of(traits))
     points, labels = rows[:, :3], rows[:, 3].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))

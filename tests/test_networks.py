@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, query
 def placed_starts(source: str) -> dict[int, list[tuple]]:
     """Each race's ``(driver, position, team)``."""
     fields = defaultdict(list)
-    statement = "SELECT race_id, driver_id, position, constructor_id FROM starts WHERE position >= 0"
+    statement = "SELECT * EXCLUDE (distance) FROM starts WHERE position NOT NULL"
     for race, *start in query(source, statement):
         fields[race].append(tuple(start))
     return fields
@@ -20,8 +20,8 @@ def placed_starts(source: str) -> dict[int, list[tuple]]:
 
 def test_separation_equals_a_breadth_first_search(spark, any_source):
     links = query(any_source, "FROM teammates")
-    winners = "SELECT driver_id FROM typed_results WHERE position = 1 GROUP BY ALL"
-    frontier = {row[0]: row[0] for row in query(any_source, f"{winners} HAVING count(DISTINCT race_id) >= 5")}
+    winners = "SELECT driver_id FROM starts WHERE position = 1 GROUP BY ALL HAVING count(*) >= 5"
+    frontier = {winner: winner for (winner,) in query(any_source, winners)}
     reached, hops = {}, 0
     while frontier:
         reached.update({driver: (hops, winner) for driver, winner in frontier.items()})
@@ -81,7 +81,8 @@ def test_effects_are_close_to_the_exact_ridge_solution(spark, any_source):
     entities = sorted({entity for *pair, _ in observations for entity in pair})
     design = np.array([[entity in pair for entity in entities] for *pair, _ in observations], float)
     shares = np.array([share for *_, share in observations])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(entities)), design.T @ (shares - 0.5))
+    penalized = design.T @ design + 5 * np.eye(len(entities))
+    effects = np.linalg.solve(penalized, design.T @ (shares - 0.5))
 
     expected = [
         (*entity, int(n_starts), 0.5 + effect)

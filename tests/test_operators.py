@@ -15,8 +15,9 @@ from lapledger.operators.iteration import solve_linear
 from lapledger.operators.joins import attach, salted_join
 from lapledger.operators.quantiles import distribution, quantile, tally, wide_distribution
 from lapledger.operators.similarity import near_texts
-from lapledger.operators.timelines import with_overlap_counts, with_past_means
-from tests.support import assert_same_rows, rows_of, settings
+from lapledger.operators.timelines import past_means, with_overlap_counts
+from lapledger.session import temporary_settings
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -69,7 +70,7 @@ def test_places_hold_when_a_tie_spans_slices(skewed):
 
 
 def test_global_numbers_follow_the_order_and_split_equal_rows(spark):
-    rows = spark.range(0, 4000, numPartitions=8).select(F.greatest("id", F.lit(3000)).alias("value"))
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("greatest(id, 3000) AS value")
     numbered = ordering.sorted_and_numbered(rows, ["value"], "row_no")
     assert rows_of(numbered) == [(index + 1, max(index, 3000)) for index in range(4000)]
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
@@ -109,13 +110,12 @@ def test_overlap_counts_do_not_depend_on_the_blocks(spark, rng, block_length):
 def test_past_means_see_only_recent_earlier_days(spark):
     rows = [(1, 1, 9.0), (1, 2, 1.0), (1, 2, 2.0), (1, 5, 6.0), (1, 6, 0.0), (1, None, 50.0)]
     frame = spark.createDataFrame(rows, "key int, day int, value double")
-    actual = with_past_means(frame, "key", "day", n_days=2, shrink=1, mean="value")
-    means = [None, 4.5, 4.5, 3.0, 2.25, None]
-    assert_same_rows(actual, [(*row, mean) for row, mean in zip(rows, means)])
+    actual = past_means(frame, "key", "day", n_days=2, shrink=1, mean="value")
+    assert_same_rows(actual, [(1, 1, None), (1, 2, 4.5), (1, 5, 3.0), (1, 6, 2.25)])
 
 
 def test_salted_join_equals_a_plain_join_and_spreads_the_pairs(spark):
-    left = spark.range(300).select(F.greatest("id", F.lit(280)).alias("key"), F.col("id").alias("a"))
+    left = spark.range(300).selectExpr("greatest(id, 280) AS key", "id AS a")
     right = left.withColumnRenamed("a", "b")
     salted = salted_join(left, right, ["key"], rows_per_salt=5)
     assert Counter(rows_of(salted)) == Counter(rows_of(left.join(right, "key")))
@@ -132,7 +132,7 @@ def test_spark_can_split_a_hot_key_when_a_group_total_is_attached(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, tiny_thresholds):
+    with temporary_settings(spark, tiny_thresholds):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"))
         assert max(row[1] for row in per_task.collect()) < 20_000

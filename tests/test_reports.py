@@ -120,7 +120,7 @@ def test_resume_after_a_failed_task_redoes_only_the_unfinished_reports(spark, cs
     failing = F.when(F.col("wins") < 10, F.col("wins")).otherwise(F.raise_error("made-up failure"))
     broken = {**tables, "driver_standings": tables["driver_standings"].withColumn("wins", failing)}
     with pytest.raises(PySparkException, match="made-up failure"):
-        ReportExport(spark, output).write(broken, EDITION_DATE)
+        ReportExport(spark, output).write(broken, EDITION_DATE, one_by_one=True)
     finished = [part_files(f"{output}/{name}") for name in REPORT_FOLDERS[:4]]
 
     export = ReportExport(spark, output)
@@ -138,7 +138,7 @@ def test_stopped_rerun_presents_neither_its_unfinished_nor_older_reports(spark,
     tables, export = load_csv_dataset(spark, csv_root), ReportExport(spark, output)
     export.write(tables, date(1999, 1, 1))
     with pytest.raises(InterruptedError):
-        export.write(tables, EDITION_DATE, on_written=stop)
+        export.write(tables, EDITION_DATE, one_by_one=True, on_written=stop)
     for name in REPORT_FOLDERS[1:]:
         with pytest.raises(LookupError, match="not finished"):
             export.read(name)

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lapledger import scratch
+from lapledger.session import temporary_settings
 from lapledger.sources.csv_folders import MissingColumnError, read_csv, scan_csv, write_csv
 from lapledger.sources.journal import Journal
 from lapledger.sources.keyed_table import REMOVED, KeyedTable
-from tests.support import assert_same_rows, instant, rows_of, settings
+from tests.support import assert_same_rows, instant, rows_of
 
 
 def test_csv_round_trip_keeps_every_short_mix_of_special_characters(spark, tmp_path):
@@ -60,7 +61,7 @@ def test_scan_names_the_one_file_that_lacks_a_column(spark, tmp_path):
 
 def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(5000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         scan = scan_csv(spark, str(tmp_path / "large.csv"), ["a"])
         assert scan.rdd.getNumPartitions() > 4
         assert_same_rows(scan, [(str(n),) for n in range(5000)])

@@ -32,9 +32,8 @@ def test_stop_batches_may_come_twice_and_in_any_order(spark, awkward_source, tmp
     store = PitStopStore(spark, str(tmp_path))
     assert_matches_sql(store.current.read(), awkward_source, statement_for(pit_stops_upsert))
     keyless = "FROM pit_stops WHERE race_id IS NULL OR driver_id IS NULL OR stop_no IS NULL"
-    assert_matches_sql(
-        store.quarantine.read(), awkward_source, f"SELECT *, count() AS copies {keyless} GROUP BY ALL"
-    )
+    expected = f"SELECT *, count(*) AS copies {keyless} GROUP BY ALL"
+    assert_matches_sql(store.quarantine.read(), awkward_source, expected)
 
 
 def test_refresh_rewrites_only_touched_means_and_a_repeat_writes_nothing(

@@ -114,7 +114,8 @@ def test_correction_lowers_the_leader_and_an_outdated_row_does_not(spark, landin
         [(4, 1, 1, "3", instant(20))],
         [(3, 1, 1, "12", instant(10))],
     ):
-        landing.deliver("driver_standings", arrow_table("driver_standings", records(columns, *rows)))
+        standings = arrow_table("driver_standings", records(columns, *rows))
+        landing.deliver("driver_standings", standings)
     extremes = classifications.stream_wins_extremes(spark, landing.source, landing.folder, Pace(1))
     assert_same_rows(extremes, [(1, 2, 2, 9, 1, 3)])
 
@@ -126,7 +127,6 @@ def test_bad_lines_are_quarantined_with_their_raw_text(spark, landing):
     landing.deliver("csv_files", arrow_table("csv_files", files))
     ingest_pit_stop_files(spark, landing.source, landing.folder)
     assert_same_rows(spark.read.parquet(f"{landing.folder}/pit_stops"), [(7, 2, 1, 2, "21.5")])
-    assert_same_rows(
-        spark.read.parquet(f"{landing.folder}/quarantine"),
-        [(7, 4, "bad_quoting", '1,"2,3'), (7, 5, "bad_field_count", "1,2"), (7, 6, "bad_id", "x,2,3")],
-    )
+    rejected = [(4, "bad_quoting", '1,"2,3'), (5, "bad_field_count", "1,2"), (6, "bad_id", "x,2,3")]
+    quarantine = spark.read.parquet(f"{landing.folder}/quarantine")
+    assert_same_rows(quarantine, [(7, *line) for line in rejected])
