@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions import ColumnOrName
-from lapledger.operators.joins import with_prefix
+from lapledger.operators.joins import salted_join, with_prefix
 
 
 def top_per_group(
@@ -46,18 +46,17 @@ def group_bounds(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFram
 
 
 def join_back(
-    bounds: DataFrame,
-    rows: DataFrame,
-    *,
-    bound: str,
-    measure: str,
-    prefix: str,
-    keys: Sequence[str] = (),
+    bounds: DataFrame, bound: str, rows: DataFrame, measure: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Put beside each row of ``bounds`` all ``rows`` whose ``measure`` equals its ``bound``.
 
-    Ties all stay, and the added columns get ``prefix``. With ``keys``, only rows of the same group
-    match. The measure is part of the join key, which spreads a hot group over the tasks.
+    Ties all stay. With ``keys``, only rows of the same group match. The measure is part of the
+    join key, which spreads a hot group over the tasks.
     """
-    matching = with_prefix(rows, prefix, keep=keys).withColumn(bound, F.col(prefix + measure))
-    return bounds.join(matching, [*keys, bound])
+    return bounds.withColumn(measure, F.col(bound)).join(rows, [*keys, measure])
+
+
+def pair_roles(keys: Sequence[str], **roles: DataFrame) -> DataFrame:
+    """Put each group's rows of two roles side by side, under ``<role>_`` names; ties multiply."""
+    first, second = (with_prefix(rows, f"{role}_", keep=keys) for role, rows in roles.items())
+    return salted_join(first, second, keys)

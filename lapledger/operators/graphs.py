@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import scratch
-from lapledger.operators.iteration import CHAINED_STEPS, iterate
+from lapledger.functions import known
+from lapledger.operators.iteration import CHAINED_STEPS, StoredLinks, iterate
 from lapledger.operators.joins import attach, with_prefix
 
 
@@ -19,9 +20,9 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component``, named by its lowest node, and that one's ``size``.
 
-    ``links`` has ``source`` and ``target`` and no direction. In each pass every node moves to the
-    member of its neighbourhood with the lowest hash, and links between nodes that meet vanish.
-    The graph shrinks by a constant factor, so even a long chain takes logarithmically many passes
+    ``links`` has ``source`` and ``target`` and no direction. In each pass every node moves toward
+    the nearby node with the lowest hash, and links between nodes that meet vanish. The graph
+    shrinks by a constant factor, so even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     passes = []
@@ -50,14 +51,16 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """Where each linked node moves: to the member of its neighbourhood with the lowest hash."""
+    """Move each linked node twice to the member of its neighbourhood with the lowest hash."""
     ends = F.explode(F.array("source", "target"))
-    return (
+    once = (
         links.withColumn("moved_from", ends)
         .withColumn("option", ends)
+        .where(known("moved_from"))
         .groupBy("moved_from")
         .agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("moved_to"))
     )
+    return _follow(once, "moved_to", once)
 
 
 def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
@@ -77,19 +80,17 @@ def nearest_origins(nodes: DataFrame, links: DataFrame) -> DataFrame:
     own_links = nodes.select(
         node.alias("source"), node.alias("target"), F.lit(0).alias("length"), "origin"
     )
-    paths = scratch.snapshot(links.unionByName(own_links, allowMissingColumns=True))
+    paths = StoredLinks(links.unionByName(own_links, allowMissingColumns=True))
     is_own = F.col("length") == 0
 
     distance = F.col("best.distance") + F.col("length")
     offer = F.struct(distance.alias("distance"), "best.origin")
     improved = ~F.min(offer).eqNullSafe(F.min(F.when(is_own, offer)))
     updates = [F.min(offer).alias("best"), improved.alias("improved")]
-    # Null-safe as in ``attach``, so that a node with very many links can be split.
-    passes_on = F.col("source").eqNullSafe(node) & (is_own | F.col("improved"))
-    by_target = F.col("target").alias("node")
+    passes_on, by_target = is_own | F.col("improved"), F.col("target").alias("node")
 
     def step(reached: DataFrame) -> DataFrame:
-        return paths.rows.join(reached, passes_on).groupBy(by_target).agg(*updates)
+        return paths.with_sources(reached).where(passes_on).groupBy(by_target).agg(*updates)
 
     origins = paths.rows.where(F.col("origin").isNotNull()).select(
         by_target,

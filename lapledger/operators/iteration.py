@@ -10,6 +10,29 @@ from lapledger import scratch
 CHAINED_STEPS = 6
 """How many steps to run as one query where each step reads the state only once."""
 
+# Beyond this, links are streamed past the state instead of being broadcast or sorted in each step.
+_MANY_LINKS = 500_000
+
+
+class StoredLinks:
+    """Links from ``source`` to ``target``, stored once because every step joins them."""
+
+    def __init__(self, links: DataFrame):
+        self._stored = scratch.snapshot(links, n=F.count("*"))
+        # Null-safe as in ``attach``, so that a node with very many links can be split.
+        self._from_node = F.col("source").eqNullSafe(F.col("node"))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The links alone."""
+        return self._stored.rows
+
+    def with_sources(self, state: DataFrame) -> DataFrame:
+        """Each link beside the one row of ``state`` whose ``node`` is its source."""
+        if self._stored.figures["n"] > _MANY_LINKS:
+            state = state.hint("shuffle_hash")
+        return self.rows.join(state, self._from_node)
+
 
 def iterate(
     state: DataFrame,
@@ -49,7 +72,7 @@ def solve_linear(
     node, guess = F.col("node"), F.col("guess")
     # A link from each node to itself brings its constant and its own guesses to the sum.
     own_links = unknowns.select(node.alias("source"), node.alias("target"), "constant", "tolerance")
-    terms = scratch.snapshot(links.unionByName(own_links, allowMissingColumns=True))
+    terms = StoredLinks(links.unionByName(own_links, allowMissingColumns=True))
     is_own = F.col("constant").isNotNull()
 
     value = F.sum(F.coalesce("constant", F.col("weight") * guess))
@@ -60,11 +83,10 @@ def solve_linear(
         (value + momentum * (value - last_guess) if momentum else value).alias("guess"),
         own_guess.alias("last_guess"),
     ]
-    # Null-safe as in ``attach``, so that a node with very many links can be split.
-    from_node, by_target = F.col("source").eqNullSafe(node), F.col("target").alias("node")
+    by_target = F.col("target").alias("node")
 
     def step(state: DataFrame) -> DataFrame:
-        return terms.rows.join(state, from_node).groupBy(by_target).agg(*updates)
+        return terms.with_sources(state).groupBy(by_target).agg(*updates)
 
     first = terms.rows.where(is_own).select(
         by_target, F.lit(start).alias("guess"), F.lit(start).alias("last_guess")

@@ -1,15 +1,18 @@
 """Three ways to rate drivers across series and eras, each by iterating over a graph."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import scratch
 from lapledger.functions import known
 from lapledger.operators.graphs import both_ways
-from lapledger.operators.iteration import CHAINED_STEPS, iterate, solve_linear
+from lapledger.operators.iteration import CHAINED_STEPS, solve_linear
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import with_places
 from lapledger.plans import facts
+from lapledger.scratch import Snapshot
 from lapledger.sources.tables import Source, read_table, read_tables
 
 DAMPING = 0.85
@@ -131,34 +134,49 @@ def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
 
     Ratings change only at a year's end. A driver's year can be rated as soon as the previous
     rated years of that driver and of those teammates are, so each step rates all years that are
-    ready. The steps needed follow the longest chain of teammates, not the calendar. A step's
-    window holds one row per teammate that a driver had in one year.
+    ready. The steps needed follow the longest chain of teammates, not the calendar, and years
+    that are rated drop out of the work.
     """
-    terms = scratch.snapshot(_elo_terms(*read_tables(spark, source, "results", "races")))
-    start = F.when(known("input_year"), F.col("rating")).otherwise(ELO_START)
-    own_start = F.max(F.when(F.col("n") == 0, start)).over(Window.partitionBy(_DRIVER_YEAR))
-    expected = F.col("n") / (1 + F.pow(10, (start - F.col("own_start")) / ELO_SCALE))
+    n_pending = F.count("*")
+    terms = _elo_terms(*read_tables(spark, source, "results", "races"))
+    pending, rated = scratch.snapshot(terms, n=n_pending), []
+    while pending.figures["n"] or not rated:
+        ready = scratch.snapshot(_rate_ready_years(pending))
+        rated.append(ready.rows.toDF(*_DRIVER_YEAR, "n_duels", "rating"))
+        terms = _with_starts(pending.rows.join(rated[-1], _DRIVER_YEAR, "anti"), ready.rows)
+        pending = scratch.snapshot(terms, n=n_pending)
+    return reduce(DataFrame.union, rated)
+
+
+def _rate_ready_years(terms: Snapshot) -> DataFrame:
+    """Take several steps. A window holds one row per teammate that a driver had in one year."""
+    n, start = F.col("n"), F.col("start")
+    own_start = F.max(F.when(n == 0, start)).over(Window.partitionBy(_DRIVER_YEAR))
+    expected = n / (1 + F.pow(10, (start - F.col("own_start")) / ELO_SCALE))
     rating = F.max("own_start") + ELO_STEP * F.sum(F.col("score") - expected)
-    updates = [
-        F.sum("n").alias("n_duels"),
-        F.when(F.count(start) == F.count("*"), rating).alias("rating"),
-    ]
+    is_ready = F.count(start) == F.count("*")
+    figures = [F.sum(n).alias("n_duels"), F.when(is_ready, rating).alias("rating")]
     as_inputs = [F.col("driver_id").alias("input_id"), F.col("year").alias("input_year")]
 
-    def step(ratings: DataFrame) -> DataFrame:
-        inputs = terms.rows.join(ratings, ["input_id", "input_year"], "left")
-        return inputs.withColumn("own_start", own_start).groupBy(as_inputs).agg(*updates)
+    def rate(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("own_start", own_start).groupBy(as_inputs).agg(*figures)
+
+    ratings = rate(terms.rows)
+    for _ in range(CHAINED_STEPS - 1):
+        ratings = rate(_with_starts(terms.rows, ratings))
+    return ratings.where(known("rating"))
+
 
-    none_yet = terms.rows.select(*as_inputs, F.lit(ELO_START).alias("rating")).limit(0)
-    ratings = iterate(none_yet, step, F.col("rating").isNull(), CHAINED_STEPS)
-    return ratings.toDF(*_DRIVER_YEAR, "n_duels", "rating")
+def _with_starts(terms: DataFrame, ratings: DataFrame) -> DataFrame:
+    joined = terms.join(ratings, ["input_id", "input_year"], "left")
+    return joined.withColumn("start", F.coalesce("start", "rating")).drop("n_duels", "rating")
 
 
 def _elo_terms(results: DataFrame, races: DataFrame) -> DataFrame:
     """The ratings that each driver's year depends on: of ``input_id`` after ``input_year``.
 
     There is a row per teammate, with the ``n`` duels and the ``score`` against them, and one
-    without duels for the driver's own rating. ``input_year`` is null for a newcomer.
+    without duels for the driver's own rating. ``start`` is that rating, known only for newcomers.
     """
     score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
     records = scratch.materialize(
@@ -172,4 +190,5 @@ def _elo_terms(results: DataFrame, races: DataFrame) -> DataFrame:
     previous = F.lag("year").over(Window.partitionBy("input_id").orderBy("year"))
     years = duels.select("input_id", "year").distinct().withColumn("input_year", previous)
     own = years.withColumns({"driver_id": F.col("input_id"), "n": F.lit(0), "score": F.lit(0.0)})
-    return duels.join(years, ["input_id", "year"]).unionByName(own)
+    terms = duels.join(years, ["input_id", "year"]).unionByName(own)
+    return terms.withColumn("start", F.when(~known("input_year"), ELO_START))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapledger.functions import known
 from lapledger.functions.dates import COMMON_YEAR, age_in_days, whole_years
 from lapledger.functions.parsing import decimal_number, text_order
-from lapledger.operators.extremes import at_highest, at_lowest, group_bounds, join_back
+from lapledger.operators.extremes import at_highest, at_lowest, group_bounds, join_back, pair_roles
 from lapledger.operators.joins import salted_join
 
 NAMED_DRIVER = ["driver_id", "forename", "surname"]
@@ -73,14 +73,18 @@ def oldest_and_youngest(
 ) -> DataFrame:
     """Each race's extreme entrant ages, with every driver born on those days, entrant or not."""
     ages = named_ages(drivers, as_of)
-    report = entrant_age_bounds(drivers, results.where(known("race_id")), as_of)
-    report = join_back(report, ages, bound="max_age_days", measure="age_days", prefix="oldest_")
-    report = join_back(report, ages, bound="min_age_days", measure="age_days", prefix="youngest_")
-    return report.select(
+    bounds = entrant_age_bounds(drivers, results, as_of)
+    # Requiring both bounds gives the two roles the same aggregate, which Spark computes once.
+    bounds = bounds.where(known(*bounds.columns))
+    oldest, youngest = (
+        join_back(bounds, bound, ages, "age_days").select("race_id", *ages.columns)
+        for bound in ("max_age_days", "min_age_days")
+    )
+    return pair_roles(["race_id"], oldest=oldest, youngest=youngest).select(
         "race_id",
-        whole_years("max_age_days", COMMON_YEAR).alias("max_age"),
+        whole_years("oldest_age_days", COMMON_YEAR).alias("max_age"),
         *(f"oldest_{name}" for name in NAMED_DRIVER),
-        whole_years("min_age_days", COMMON_YEAR).alias("min_age"),
+        whole_years("youngest_age_days", COMMON_YEAR).alias("min_age"),
         *(f"youngest_{name}" for name in NAMED_DRIVER),
     )
 

@@ -76,9 +76,6 @@ def race_age_bounds(spark: SparkSession, source: Source) -> DataFrame:
 
 def drivers_of_highest_age(spark: SparkSession, source: Source) -> DataFrame:
     """Each race's highest entrant age in days, with every driver of exactly that age."""
-    highest = race_age_bounds(spark, source).drop("min_age_days")
-    ages = ages_in_days(spark, source)
-    named = join_back(highest, ages, bound="max_age_days", measure="age_days", prefix="oldest_")
-    return named.select(
-        "race_id", "max_age_days", "oldest_driver_id", "oldest_forename", "oldest_surname"
-    )
+    bounds, ages = race_age_bounds(spark, source), ages_in_days(spark, source)
+    oldest = join_back(bounds, "max_age_days", ages, "age_days")
+    return oldest.select("race_id", "max_age_days", *ages.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import decimal_number, text_order
-from lapledger.operators.extremes import join_back
+from lapledger.operators.extremes import group_bounds, join_back, pair_roles
 from lapledger.operators.ordering import with_row_number
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY
@@ -53,14 +53,12 @@ def race_winners(spark: SparkSession, source: Source) -> DataFrame:
 def first_and_last_finisher(spark: SparkSession, source: Source) -> DataFrame:
     """Put each race's best-placed and last-placed drivers side by side; ties multiply."""
     placed = facts.placed_starts(read_table(spark, source, "results")).select(*ENTRY, "position")
-    pairs = placed.groupBy("race_id").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
+    bounds = group_bounds(placed, ["race_id"], "position")
+    first, last = (
+        join_back(bounds, bound, placed, "position", ["race_id"]).select(placed.columns)
+        for bound in ("min_position", "max_position")
     )
-    for role in ("first", "last"):
-        pairs = join_back(
-            pairs, placed, keys=["race_id"], bound=role, measure="position", prefix=f"{role}_"
-        )
-    return pairs.select(
+    return pair_roles(["race_id"], first=first, last=last).select(
         "race_id", "first_driver_id", "first_position", "last_driver_id", "last_position"
     )
 

@@ -1,8 +1,11 @@
 """Building tables for tests, and comparing results with plain rows or with SQL."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +25,9 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Joins without a key, row-by-row Python, and a sort or window over all rows in one task.
+_UNSCALABLE_STEPS = r"Cartesian|NestedLoop|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+
 LARGE_DATA_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -95,8 +101,17 @@ def assert_matches_sql(actual: DataFrame, source: str, statement: str) -> None:
 
 
 def assert_job_matches_sql(spark: SparkSession, job: Callable, source: str) -> None:
-    """Run a job and hold it to its SQL statement."""
-    assert_matches_sql(job(spark, source), source, statement_for(job))
+    """Run a job, check that its plan can scale, and hold its result to its SQL statement."""
+    result = job(spark, source)
+    assert not re.search(_UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_sql(result, source, statement_for(job))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with the last step first."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
 
 
 def _sort_key(row: tuple) -> tuple:
