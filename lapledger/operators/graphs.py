@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import scratch
-from lapledger.functions import known
 from lapledger.operators.iteration import CHAINED_STEPS, StoredLinks, iterate
 from lapledger.operators.joins import attach, with_prefix
 
+_MOVE_REACH = 5
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Return each link from ``source`` to ``target`` and also the other way round."""
@@ -20,15 +21,16 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component``, named by its lowest node, and that one's ``size``.
 
-    ``links`` has ``source`` and ``target`` and no direction. In each pass every node moves toward
-    the nearby node with the lowest hash, and links between nodes that meet vanish. The graph
-    shrinks by a constant factor, so even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    ``links`` has ``source`` and ``target`` and no direction. In each pass every node moves to the
+    node with the lowest hash within a few links of it, and links between nodes that meet vanish.
+    The graph shrinks by a constant factor, so even a long chain takes logarithmically many passes
+    (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     passes = []
-    while (remaining := scratch.snapshot(_simplified(links), n=F.count("*"))).figures["n"]:
-        moves = scratch.snapshot(_moves(remaining.rows, seed=len(passes)))
-        links = _follow(_follow(remaining.rows, "source", moves.rows), "target", moves.rows)
+    while (remaining := StoredLinks(_neighbourhoods(links))).count:
+        moves = scratch.snapshot(_moves(remaining, seed=len(passes)))
+        one_way = remaining.rows.where("source < target")
+        links = _follow(_follow(one_way, "source", moves.rows), "target", moves.rows)
         passes.append(moves)
 
     # Later passes are smaller, so composing them last to first touches each only once.
@@ -44,28 +46,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return attach(labelled, groups, ["label"]).drop("label")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link once, from its lower to its higher end, and none from a node to itself."""
-    ends = "least(source, target) AS source", "greatest(source, target) AS target"
-    return links.where("source <> target").selectExpr(*ends).distinct()
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Link each node that has a neighbour to itself and, once, to each of its neighbours."""
+    ends = links.where("source <> target").select(F.array("source", "target").alias("ends"))
+    sources = ends.withColumn("source", F.explode("ends"))
+    return sources.select("source", F.explode("ends").alias("target")).distinct()
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    """Move each linked node twice to the member of its neighbourhood with the lowest hash."""
-    ends = F.explode(F.array("source", "target"))
-    once = (
-        links.withColumn("moved_from", ends)
-        .withColumn("option", ends)
-        .where(known("moved_from"))
-        .groupBy("moved_from")
-        .agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("moved_to"))
-    )
-    return _follow(once, "moved_to", once)
+def _moves(neighbourhoods: StoredLinks, seed: int) -> DataFrame:
+    by_target = F.col("target").alias("node")
+    best = F.min_by("moved_to", F.xxhash64(F.lit(seed), "moved_to")).alias("moved_to")
+    moves = neighbourhoods.rows.withColumn("moved_to", F.col("source")).groupBy(by_target).agg(best)
+    for _ in range(_MOVE_REACH - 1):
+        moves = neighbourhoods.with_sources(moves).groupBy(by_target).agg(best)
+    return moves
 
 
 def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by where they moved to, if they moved."""
-    joined = rows.join(moves.select("moved_from", "moved_to").toDF(name, "_new"), name, "left")
+    joined = rows.join(moves.select("node", "moved_to").toDF(name, "_new"), name, "left")
     return joined.withColumn(name, F.coalesce("_new", name)).drop("_new")
 
 

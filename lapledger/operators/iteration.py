@@ -1,6 +1,7 @@
 """Repeating a DataFrame step until it settles, with the state kept in shared storage."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,19 @@ CHAINED_STEPS = 6
 # Beyond this, links are streamed past the state instead of being broadcast or sorted in each step.
 _MANY_LINKS = 500_000
 
+# Huge sums differ by about this share with the order of adding, and can settle no further.
+_ROUNDING_NOISE = 1e-12
+
+# Step n uses a momentum of at least 1 - patience / n, which suits a system that takes n steps.
+_MOMENTUM_PATIENCE = 20
+
 
 class StoredLinks:
     """Links from ``source`` to ``target``, stored once because every step joins them."""
 
     def __init__(self, links: DataFrame):
         self._stored = scratch.snapshot(links, n=F.count("*"))
+        self.count: int = self._stored.figures["n"]
         # Null-safe as in ``attach``, so that a node with very many links can be split.
         self._from_node = F.col("source").eqNullSafe(F.col("node"))
 
@@ -29,7 +37,7 @@ class StoredLinks:
 
     def with_sources(self, state: DataFrame) -> DataFrame:
         """Each link beside the one row of ``state`` whose ``node`` is its source."""
-        if self._stored.figures["n"] > _MANY_LINKS:
+        if self.count > _MANY_LINKS:
             state = state.hint("shuffle_hash")
         return self.rows.join(state, self._from_node)
 
@@ -67,7 +75,8 @@ def solve_linear(
     ``value`` once every equation is off by no more than its tolerance.
 
     A ``momentum`` between 0 and 1 speeds up systems whose links have real eigenvalues, as those
-    of least-squares problems do. A step is one join and one partially aggregated sum.
+    of least-squares problems do; it is raised toward 1 if the system proves slow. A step is one
+    join and one partially aggregated sum.
     """
     node, guess = F.col("node"), F.col("guess")
     # A link from each node to itself brings its constant and its own guesses to the sum.
@@ -77,16 +86,20 @@ def solve_linear(
 
     value = F.sum(F.coalesce("constant", F.col("weight") * guess))
     own_guess, last_guess = (F.max(F.when(is_own, old)) for old in (guess, F.col("last_guess")))
-    updates = [
+    allowed = F.max("tolerance") + _ROUNDING_NOISE * F.abs(value)
+    figures = [
         value.alias("value"),
-        (F.abs(value - own_guess) > F.max("tolerance")).alias("unsettled"),
-        (value + momentum * (value - last_guess) if momentum else value).alias("guess"),
+        (F.abs(value - own_guess) > allowed).alias("unsettled"),
         own_guess.alias("last_guess"),
     ]
-    by_target = F.col("target").alias("node")
+    by_target, step_numbers = F.col("target").alias("node"), count(1)
 
     def step(state: DataFrame) -> DataFrame:
-        return terms.with_sources(state).groupBy(by_target).agg(*updates)
+        next_guess = value
+        if momentum:
+            push = max(momentum, 1 - _MOMENTUM_PATIENCE / next(step_numbers))
+            next_guess = value + push * (value - last_guess)
+        return terms.with_sources(state).groupBy(by_target).agg(*figures, next_guess.alias("guess"))
 
     first = terms.rows.where(is_own).select(
         by_target, F.lit(start).alias("guess"), F.lit(start).alias("last_guess")

@@ -26,8 +26,9 @@ PODIUM_PLACES = 3
 ROUTINE_STOP_LIMIT_SECONDS = 60
 TYPICAL_STOP_SECONDS = 25.0
 
-MIN_TRAINING_ROWS = 50
-"""With fewer rows to learn from, a forecast falls back on a rule of thumb."""
+# With less to learn from, a forecast falls back on a rule of thumb.
+MIN_ROWS_PER_OUTCOME = 50
+MIN_PIT_CASES = 300
 
 _RECENT_RACE_DAYS = 20
 _SHRINK = 3
@@ -50,7 +51,7 @@ def podium_forecast(
         n_others=F.count_if(is_training & ~podium),
     )
     probability = F.col("chance")
-    if min(entries.figures.values()) >= MIN_TRAINING_ROWS:
+    if min(entries.figures.values()) >= MIN_ROWS_PER_OUTCOME:
         slot = F.when(F.col("grid") >= 1, F.col("grid"))
         features = {
             "log_slot": F.log(slot),
@@ -102,7 +103,7 @@ def pit_time_forecast(
         n_training=F.count_if(is_training),
     )
     seconds = F.coalesce("circuit_seconds", F.lit(TYPICAL_STOP_SECONDS))
-    if cases.figures["n_training"] >= MIN_TRAINING_ROWS:
+    if cases.figures["n_training"] >= MIN_PIT_CASES:
         year, is_new_circuit = F.col("year").cast("double"), F.col("circuit_seconds").isNull()
         features = {
             "circuit_seconds": F.col("circuit_seconds"),

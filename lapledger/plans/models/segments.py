@@ -1,6 +1,6 @@
 """Kinds of career, found by clustering."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from lapledger import scratch
 from lapledger.functions import known
 from lapledger.plans import facts
+from lapledger.session import side_by_side
 from lapledger.sources.tables import Source, read_tables
 
+N_RESTARTS = 3
+"""K-means can settle on a poor split, so the tightest of this many runs is kept."""
+
 
 def driver_segments(
     spark: SparkSession, source: Source, n_segments: int = 5, seed: int = 42
@@ -17,11 +21,11 @@ def driver_segments(
     """Sort drivers into five kinds of career by experience, success and reliability.
 
     K-means runs on the standardized podium rate, finish rate and logarithm of the number of
-    results. Drivers with equal figures are one weighted point.
+    results. Segments are numbered by rising podium rate.
     """
     results, statuses = read_tables(spark, source, "results", "finish_statuses")
     n_results = F.count("*")
-    careers = (
+    careers = scratch.materialize(
         results.where(known("driver_id"))
         .join(statuses, "status_id", "left")
         .groupBy("driver_id")
@@ -31,31 +35,37 @@ def driver_segments(
             (F.count_if(F.col("category") == "finished") / n_results).alias("finish_rate"),
         )
     )
-    traits = [F.col("podium_rate"), F.col("finish_rate"), F.log("n_results")]
-    figures = {}
-    for index, trait in enumerate(traits):
-        figures[f"mean_{index}"] = F.coalesce(F.avg(trait), F.lit(0.0))
-        figures[f"spread_{index}"] = F.coalesce(F.stddev_pop(trait), F.lit(0.0))
-    stored = scratch.snapshot(careers, **figures)
-    point = [
-        _standardized(trait, stored.figures[f"mean_{index}"], stored.figures[f"spread_{index}"])
-        for index, trait in enumerate(traits)
+    point = _standardized(careers, [F.col("podium_rate"), F.col("finish_rate"), F.log("n_results")])
+    centres = _centres(careers.groupBy(F.array(point).alias("point")).count(), n_segments, seed)
+    return careers.withColumn("segment", _nearest(point, sorted(centres)))
+
+
+def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
+    """Scale each trait to mean 0 and variance 1; a constant one becomes 0."""
+    moments = rows.select([F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits]).first()
+    return [
+        (trait - mean) / spread if spread else F.lit(0.0)
+        for trait, (mean, spread) in zip(traits, moments, strict=True)
     ]
-    points = stored.rows.groupBy(F.array(point).alias("point")).count()
-    centres = [row.point for row in points.take(n_segments + 1)]
-    if len(centres) > n_segments:
-        kmeans = KMeans(k=n_segments, weightCol="count", seed=seed, initSteps=4, maxIter=100)
-        model = kmeans.fit(points.withColumn("features", array_to_vector("point")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    return stored.rows.withColumn("segment", _nearest(point, sorted(centres)))
 
 
-def _standardized(trait: Column, mean: float, spread: float) -> Column:
-    return (trait - mean) / spread if spread else F.lit(0.0)
+def _centres(points: DataFrame, n_centres: int, seed: int) -> list[list[float]]:
+    """Cluster the different points, weighted by ``count``. If they are few, each is a centre."""
+    few = [row.point for row in points.take(n_centres + 1)]
+    if len(few) <= n_centres:
+        return few
+    features = points.withColumn("features", array_to_vector("point"))
+
+    def fit(run: int) -> KMeansModel:
+        kmeans = KMeans(k=n_centres, weightCol="count", seed=seed + run, initSteps=3, maxIter=100)
+        return kmeans.fit(features)
+
+    models = side_by_side(points.sparkSession, fit, range(N_RESTARTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(
-        [sum((own - other) ** 2 for own, other in zip(point, centre)) for centre in centres]
-    ).cast("array<double>")
+    squares = (sum((a - b) ** 2 for a, b in zip(point, centre, strict=True)) for centre in centres)
+    distances = F.array(*squares).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

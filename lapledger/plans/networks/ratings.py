@@ -144,7 +144,8 @@ def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
         ready = scratch.snapshot(_rate_ready_years(pending))
         rated.append(ready.rows.toDF(*_DRIVER_YEAR, "n_duels", "rating"))
         terms = _with_starts(pending.rows.join(rated[-1], _DRIVER_YEAR, "anti"), ready.rows)
-        pending = scratch.snapshot(terms, n=n_pending)
+        superseded, pending = pending, scratch.snapshot(terms, n=n_pending)
+        superseded.folder.remove()
     return reduce(DataFrame.union, rated)
 
 

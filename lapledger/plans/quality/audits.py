@@ -1,4 +1,4 @@
-"""Audits of what the reports take on trust: references, keys, codes and published totals."""
+"""Audits of what the reports take on trust: ids, keys, codes and published totals."""
 
 from functools import reduce
 
@@ -25,16 +25,16 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         read_table(spark, source, name).select(*ENTRY, F.lit(name).alias("dataset"))
         for name in AUDITED_TABLES
     )
-    references = reduce(DataFrame.unionByName, tables)
+    referring = reduce(DataFrame.unionByName, tables)
     races, drivers = read_tables(spark, source, "races", "drivers")
-    return _orphans(references, races, "race_id").unionByName(
-        _orphans(references, drivers, "driver_id")
+    return _orphans(referring, races, "race_id").unionByName(
+        _orphans(referring, drivers, "driver_id")
     )
 
 
-def _orphans(references: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+def _orphans(referring: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     """Audit one id column. Only one row of counts per id is looked up, not the rows themselves."""
-    counts = references.groupBy(key).agg(
+    counts = referring.groupBy(key).agg(
         *(F.count_if(F.col("dataset") == name).alias(name) for name in AUDITED_TABLES)
     )
     is_orphan = known(key) & F.col("exists").isNull()

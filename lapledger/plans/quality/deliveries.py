@@ -1,10 +1,19 @@
 """Delivered CSV files, each held whole in a row of ``csv_files``, checked and split into fields."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions import known
-from lapledger.functions.csv_text import field_named, split_fields, split_lines, without_bom
+from lapledger.functions.csv_text import (
+    field_named,
+    first_line,
+    split_fields,
+    split_lines,
+    without_bom,
+)
 from lapledger.functions.parsing import matches, present
 from lapledger.sources.dataset import FIELDS
 from lapledger.sources.tables import Source, read_table
@@ -49,24 +58,23 @@ def csv_scan_drivers(spark: SparkSession, source: Source) -> DataFrame:
     return records.where(known("header", "fields")).select("file_id", *values)
 
 
-def judge_pit_stop_lines(csv_files: DataFrame) -> DataFrame:
+def classify_pit_stop_lines(csv_files: DataFrame) -> DataFrame:
     """Give each line of the pit-stop deliveries a ``verdict``, and its values if that is ``ok``.
 
     Works on a stream as well as on a table.
     """
 
-    def named_once(name: str) -> Column:
-        return F.array_size("header") - F.array_size(F.array_remove("header", name)) == 1
-
-    def unless(*conditions: Column) -> Column:
-        return F.least(*(condition.eqNullSafe(True) for condition in conditions)) != F.lit(True)
+    def times_named(name: str) -> Column:
+        return F.array_size("header") - F.array_size(F.array_remove("header", name))
 
-    race_id, driver_id, duration = map(_field, _headers("pit_stops"))
+    needed = _headers("pit_stops")
+    race_id, driver_id, duration = map(_field, needed)
+    good_header = reduce(and_, (times_named(name).eqNullSafe(1) for name in needed))
     verdict = (
-        F.when(unless(*map(named_once, _headers("pit_stops"))), "bad_header")
+        F.when(~good_header, "bad_header")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") != F.size("header"), "bad_field_count")
-        .when(unless(matches(race_id, DELIVERED_ID), matches(driver_id, DELIVERED_ID)), "bad_id")
+        .when(~matches(race_id, DELIVERED_ID) | ~matches(driver_id, DELIVERED_ID), "bad_id")
         .otherwise("ok")
     )
     is_ok = F.col("verdict") == "ok"
@@ -94,8 +102,9 @@ def _field(name: str) -> Column:
 
 
 def _with_lines(csv_files: DataFrame) -> DataFrame:
-    files = csv_files.withColumn("lines", split_lines("body"))
-    return files.withColumn("header", split_fields(F.get("lines", 0)))
+    return csv_files.withColumns(
+        {"header": split_fields(first_line("body")), "lines": split_lines("body")}
+    )
 
 
 def _records(csv_files: DataFrame, dataset: str) -> DataFrame:

@@ -4,7 +4,6 @@ Whatever a job must compute only once is written under ``spark.checkpoint.dir``,
 the loss of any executor. A local session without that setting uses a temporary folder instead.
 """
 
-import re
 import tempfile
 from dataclasses import dataclass
 from typing import Any
@@ -13,17 +12,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.files import OwnedFolder
+from lapledger.session import is_local
 
 _application_folders: dict[str, OwnedFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return a folder that every executor can reach."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 

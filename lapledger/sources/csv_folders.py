@@ -35,7 +35,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Export ``rows`` as part files, replacing an earlier export in ``folder``.
 
     Null is written as an empty field and empty text as ``""``. Sorted rows keep their order when
-    the files are taken in name order. A folder that holds anything but an export is refused.
+    the files, up to 100,000 of them, are taken in name order. A folder that holds anything but an
+    export is refused.
     """
     spark = rows.sparkSession
     n_visible = files.count_matches(spark, f"{folder}/[^._]*")

@@ -135,9 +135,10 @@ def set_aside(rows: DataFrame, quarantine: KeyedTable) -> None:
 def _one_of_few(rows: DataFrame, name: str) -> Column:
     """A filter for the values that column ``name`` has in ``rows``, if there are only a few."""
     values = [row[0] for row in rows.select(name).distinct().take(_MAX_PUSHED_VALUES + 1)]
-    if len(values) > _MAX_PUSHED_VALUES or None in values:
+    if len(values) > _MAX_PUSHED_VALUES:
         return F.lit(True)
-    return F.col(name).isin(values)
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.col(name).isNull() if None in values else listed
 
 
 def _first_outweighed(parts: list[dict]) -> int:

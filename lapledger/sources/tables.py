@@ -2,7 +2,7 @@
 
 Positions, wins, times, birth dates, codes and names are raw CSV text; ``functions.parsing`` reads
 them. A table's own id is unique and never null, except that ``pit_stops`` and ``lap_times`` have
-none and ``result_amendments`` may hold copies. Any reference may be null or match no row.
+none and ``result_amendments`` may hold copies. Any other id may be null or match no row.
 """
 
 from collections.abc import Mapping

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.quality.deliveries import judge_pit_stop_lines
+from lapledger.plans.quality.deliveries import classify_pit_stop_lines
 from lapledger.streaming.job import CATCH_UP, Pace, StreamJob
 
 
@@ -16,7 +16,7 @@ def ingest_pit_stop_files(
     raw text. Returns every line's verdict and values, read from both tables.
     """
     job = StreamJob(spark, folder, pace)
-    lines = judge_pit_stop_lines(job.feed(source, "csv_files"))
+    lines = classify_pit_stop_lines(job.feed(source, "csv_files"))
     origin, values = ["file_id", "line_no"], ["race_id", "driver_id", "duration"]
     is_ok = F.col("verdict") == "ok"
     stored = job.append(

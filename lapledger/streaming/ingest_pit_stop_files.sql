@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT file_id, line_no,
         fields[list_position(header, 'raceId')] AS race,
         fields[list_position(header, 'driverId')] AS driver,
@@ -19,4 +19,4 @@ SELECT file_id, line_no::INT AS line_no, verdict,
     CASE WHEN verdict = 'ok' THEN race::BIGINT END AS race_id,
     CASE WHEN verdict = 'ok' THEN driver::BIGINT END AS driver_id,
     CASE WHEN verdict = 'ok' THEN nullif(nullif(duration, ''), '\N') END AS duration
-FROM judged
+FROM classified

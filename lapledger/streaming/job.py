@@ -1,5 +1,6 @@
 """What the streaming jobs share: feeds, sinks, pacing and watermarks."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lapledger import scratch
 from lapledger.functions import ColumnOrName
-from lapledger.session import temporary_settings
+from lapledger.session import is_local, temporary_settings
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import SCHEMAS, table_path
 
@@ -23,8 +24,11 @@ _CLOCK_SHIFT = timedelta(days=730_000)
 # Spark treats a row that lies exactly on the watermark as late.
 _WATERMARK_SLACK = timedelta(seconds=1)
 
-# No output here waits for a watermark, so old state can be dropped with the next real batch.
-_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A query copies the session's settings as it starts, so jobs take turns to lend it theirs.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            with temporary_settings(self._spark, _QUERY_SETTINGS):
+            with _starting, temporary_settings(self._spark, _query_settings(self._spark)):
                 for name, writer in writers.items():
                     checkpoint = f"{self._folder}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -129,6 +133,15 @@ class StreamJob:
                 query.stop()
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    # No output here waits for a watermark, so old state can be dropped with the next real batch.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # A cluster's state can outgrow the heap, where Spark keeps it by default.
+    if not is_local(spark) and not spark.conf.get(_STATE_STORE, None):
+        settings[_STATE_STORE] = _ROCKSDB
+    return settings
+
+
 def micros(span: timedelta) -> int:
     """A time span in whole microseconds."""
     return span // timedelta(microseconds=1)

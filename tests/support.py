@@ -3,9 +3,7 @@
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -109,9 +107,7 @@ def assert_job_matches_sql(spark: SparkSession, job: Callable, source: str) -> N
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with the last step first."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:

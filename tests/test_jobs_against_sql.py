@@ -1,33 +1,52 @@
-"""Every job that SQL can state returns what its statement returns."""
+"""Every job that SQL can state returns what its statement returns, in three settings."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lapledger.catalog import all_jobs
-from lapledger.session import temporary_settings
 from lapledger.sql_statements import has_statement
-from tests.support import assert_job_matches_sql
+from tests.support import LARGE_DATA_PLANS, assert_job_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if has_statement(job)]
 UNSTATED = [name for name in JOBS if name not in STATED]
 
+SETTINGS_BY_SOURCE = {
+    "sample_source": {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "awkward_source": LARGE_DATA_PLANS,
+    "empty_source": {},
+}
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data_in_a_lenient_session_far_from_utc(spark, sample_source, name):
-    unusual = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with temporary_settings(spark, unusual):
-        assert_job_matches_sql(spark, JOBS[name], sample_source)
 
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
+    """Run the selected comparisons a few at a time, since a small job leaves most cores idle."""
+    sessions = {}
+    for source, settings in SETTINGS_BY_SOURCE.items():
+        sessions[source] = spark.newSession()
+        for key, value in settings.items():
+            sessions[source].conf.set(key, value)
 
-@pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_data_with_the_plans_for_large_data(spark, awkward_source, name):
-    assert_job_matches_sql(spark, JOBS[name], awkward_source)
+    def submit(source: str, name: str) -> Future:
+        folder = request.getfixturevalue(source)
+        return pool.submit(assert_job_matches_sql, sessions[source], JOBS[name], folder)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    yield {item.name: submit(**item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("source", SETTINGS_BY_SOURCE)
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_source, name):
-    assert_job_matches_sql(spark, JOBS[name], empty_source)
+def test_job_matches_its_statement(request, comparisons, source, name):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
