@@ -44,7 +44,7 @@ def comparable_name(forename: ColumnOrName, surname: ColumnOrName) -> Column:
     family = F.lower(present(surname))
     family = plain_letters(F.regexp_replace(family, f"{_PARTICLES}|{_SUFFIX_OR_SECOND_BARREL}", ""))
     name = F.concat(given, F.lit(" "), F.regexp_replace(family, _PATRONYMIC_ENDING, ""))
-    return F.regexp_substr(name, F.lit(".+ .+"))
+    return F.regexp_substr(name, F.lit("^.+ .+"))
 
 
 def comparable_birth_date(dob: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from lapledger import scratch
 from lapledger.operators.iteration import CHAINED_STEPS, StoredLinks, iterate
 from lapledger.operators.joins import attach, with_prefix
 
+# How many links far a node may move in one pass. A longer reach means fewer passes to store.
 _MOVE_REACH = 5
 
 

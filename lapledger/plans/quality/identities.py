@@ -44,8 +44,8 @@ def driver_identity_resolution(spark: SparkSession, source: Source) -> DataFrame
 
     * their birth dates agree up to format, century and swapped day and month, and their plain
       names are at most two edits apart; or
-    * one has no birth date, and all names within one slip of its own have at most one birth date
-      between them, so that there is no doubt who is meant.
+    * one has no birth date, and all names with its initial and within one slip of its own have at
+      most one birth date between them, so that there is no doubt who is meant.
 
     Links are followed through. A registration then stays apart after all if the race records
     contradict the merge: it raced against an earlier one of them, or at an impossible time.
@@ -62,10 +62,10 @@ def driver_identity_resolution(spark: SparkSession, source: Source) -> DataFrame
     named = people.where(known("text"))
     links = _links_by_birth_date(named).unionByName(_links_by_name_alone(named))
     clusters = connected_components(people.select(F.col("driver_id").alias("node")), links)
-    members = people.join(clusters, F.col("driver_id") == F.col("node")).select(
-        "driver_id", "birth", F.when(F.col("size") > 1, F.col("component")).alias("cluster")
+    candidates = scratch.materialize(
+        people.join(clusters.where(F.col("size") > 1), F.col("driver_id") == F.col("node"))
+        .select("driver_id", "birth", F.col("component").alias("cluster"))
     )
-    candidates = scratch.materialize(members.where(known("cluster")))
     merged = candidates.join(_contradicted(candidates, results, races), "driver_id", "anti")
     identities = merged.groupBy("cluster").agg(
         F.min("driver_id").alias("identity_id"), F.count("*").alias("n_registrations")

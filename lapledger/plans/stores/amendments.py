@@ -34,7 +34,7 @@ class AmendedResults:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/results", _STORED, ["result_id"], _PRECEDENCE)
+        self.table = KeyedTable(spark, f"{folder}/results", _STORED, ["result_id"], _PRECEDENCE)
         self.quarantine = quarantine_table(
             spark, f"{folder}/quarantine", SCHEMAS["result_amendments"]
         )
@@ -46,16 +46,16 @@ class AmendedResults:
             "amendment_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self._table.upsert(results.withColumns(unruled))
+        self.table.upsert(results.withColumns(unruled))
 
     def amend(self, amendments: DataFrame) -> None:
         """Apply a batch of rulings, and set aside those that are neither upsert nor delete."""
         set_aside(amendments.where(~_is_usable()), self.quarantine)
-        self._table.merge(amendments.where(_is_usable()).withColumn("deleted", _is_kind("delete")))
+        self.table.merge(amendments.where(_is_usable()).withColumn("deleted", _is_kind("delete")))
 
     def read(self) -> DataFrame:
         """Return the results that stand; ``amended`` marks those that a ruling decided."""
-        standing = self._table.read().where(~F.col("deleted"))
+        standing = self.table.read().where(~F.col("deleted"))
         return standing.select(*_RESULT, known("amendment_id").alias("amended"))
 
 
@@ -71,6 +71,7 @@ def results_merge_amendments(
     store.load(results)
     for batch in split_by_arrival(amendments, cutoffs):
         store.amend(batch)
+    store.table.compact()
     return store.read()
 
 

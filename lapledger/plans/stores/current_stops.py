@@ -77,6 +77,7 @@ def pit_stops_upsert(
     store = PitStopStore(spark, scratch.folder_or_new(spark, folder, "pit-stops"))
     for batch in split_by_arrival(read_table(spark, source, "pit_stops"), cutoffs):
         store.merge(batch)
+    store.current.compact()
     return store.current.read()
 
 

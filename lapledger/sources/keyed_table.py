@@ -30,8 +30,8 @@ class KeyedTable:
 
     A merge writes its batch as a new part and then names that part in the journal. Its cost thus
     follows the batch, not the table, and if it stops halfway the table is as it was. Small parts
-    are folded together as they pile up. Files are never changed or removed; folders that the
-    journal no longer names are left to a retention policy.
+    are folded together as they pile up. Files are never changed or removed; parts that are not
+    among ``folders_in_use`` are left to a retention policy.
     """
 
     def __init__(
@@ -54,6 +54,11 @@ class KeyedTable:
         """The notes that were stored together with the latest merge."""
         return self._journal.latest().get("progress", {})
 
+    @property
+    def folders_in_use(self) -> list[str]:
+        """The parts that make up the table now. Others may be expired once no one reads them."""
+        return [f"{self._folder}/{part['name']}" for part in self._parts()]
+
     def read(self) -> DataFrame:
         """Return the current rows. Later merges do not affect the returned frame."""
         return self._resolve([self._scan(part) for part in self._parts()])

@@ -24,8 +24,8 @@ _CLOCK_SHIFT = timedelta(days=730_000)
 # Spark treats a row that lies exactly on the watermark as late.
 _WATERMARK_SLACK = timedelta(seconds=1)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A query copies the session's settings as it starts, so jobs take turns to lend it theirs.
 _starting = threading.Lock()
@@ -137,8 +137,8 @@ def _query_settings(spark: SparkSession) -> dict[str, str]:
     # No output here waits for a watermark, so old state can be dropped with the next real batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     # A cluster's state can outgrow the heap, where Spark keeps it by default.
-    if not is_local(spark) and not spark.conf.get(_STATE_STORE, None):
-        settings[_STATE_STORE] = _ROCKSDB
+    if not is_local(spark) and not spark.conf.get(STATE_STORE, None):
+        settings[STATE_STORE] = ROCKSDB
     return settings
 
 

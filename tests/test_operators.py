@@ -198,3 +198,15 @@ def test_linear_solver_agrees_with_a_direct_solution(spark, momentum):
     )
     expected = np.linalg.solve(np.eye(3) - weights, constants).tolist()
     assert_same_rows(actual, enumerate(expected), tolerance=1e-3)
+
+
+def test_distances_follow_a_chain_longer_than_one_batch_of_steps(spark):
+    origins = {0: 0, 14: 14}
+    nodes = [(node, origins.get(node)) for node in (*range(15), 99)]
+    links = [(node, node + 1, 1) for node in range(14)]
+    actual = graphs.nearest_origins(
+        spark.createDataFrame(nodes, "node int, origin int"),
+        graphs.both_ways(spark.createDataFrame(links, "source int, target int, length int")),
+    )
+    expected = [(node, *min((node, 0), (14 - node, 14))) for node in range(15)]
+    assert_same_rows(actual, [*expected, (99, None, None)])

@@ -2,6 +2,8 @@
 
 import json
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,11 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lapledger.session import temporary_settings
 from lapledger.sources.tables import SCHEMAS, table_path
 from lapledger.sql_statements import statement_for
 from lapledger.streaming import classifications, pit_lane
 from lapledger.streaming.ingest import ingest_pit_stop_files
-from lapledger.streaming.job import Pace
+from lapledger.streaming.job import ROCKSDB, STATE_STORE, Pace
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, instant, records
 
 FEEDS = {
@@ -39,7 +42,8 @@ class Landing:
     def deliver(self, name: str, rows: pa.Table) -> None:
         table = Path(table_path(self.source, name))
         table.mkdir(exist_ok=True)
-        pq.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(rows, table / ".arriving")
+        (table / ".arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
     def deliver_stops(self, *rows: tuple) -> None:
         stops = records("race_id stopped_at loaded_at", *rows)
@@ -88,6 +92,26 @@ def test_watermark_moves_with_arrivals_and_not_with_a_misdated_stop(spark, landi
     assert third - second == 4 * 3_600_000
 
 
+def test_live_job_takes_in_files_that_arrive_while_it_runs(spark, landing):
+    def deliver_and_wait(query) -> None:
+        landing.deliver_stops((1, instant(), instant()))
+        query.processAllAvailable()
+
+    landing.deliver_stops((1, instant(), instant()))
+    live = Pace(interval="200 milliseconds")
+    with temporary_settings(spark, {STATE_STORE: ROCKSDB}), ThreadPoolExecutor() as pool:
+        run = pool.submit(pit_lane.stream_avg_pit_stop, spark, landing.source, landing.folder, live)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                deliver_and_wait(query)
+                deliver_and_wait(query)
+            finally:
+                query.stop()
+    assert_same_rows(run.result(), [(None, 1, 3, 0, None)])
+
+
 def test_late_report_joins_two_waves(spark, landing):
     def waves():
         return pit_lane.stream_pit_waves(spark, landing.source, landing.folder)
