@@ -1,5 +1,6 @@
 """Repeating a DataFrame step until it settles, with the state kept in shared storage."""
 
+import logging
 from collections.abc import Callable
 from itertools import count
 
@@ -7,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import scratch
+from lapledger.functions import is_finite
+
+_log = logging.getLogger(__name__)
 
 CHAINED_STEPS = 6
 """How many steps to run as one query where each step reads the state only once."""
@@ -58,6 +62,7 @@ def iterate(
         for _ in range(steps_per_save):
             state = step(state)
         saved = scratch.snapshot(state, n_unsettled=F.count_if(unsettled))
+        _log.info("%d rows are unsettled", saved.figures["n_unsettled"])
         if previous:
             previous.folder.remove()
         if not saved.figures["n_unsettled"]:
@@ -87,8 +92,9 @@ def solve_linear(
     value = F.sum(F.coalesce("constant", F.col("weight") * guess))
     own_guess, last_guess = (F.max(F.when(is_own, old)) for old in (guess, F.col("last_guess")))
     allowed = F.max("tolerance") + _ROUNDING_NOISE * F.abs(value)
+    diverged = F.raise_error("The links do not shrink errors, so the iteration diverged.")
     figures = [
-        value.alias("value"),
+        F.when(is_finite(value), value).otherwise(diverged).alias("value"),
         (F.abs(value - own_guess) > allowed).alias("unsettled"),
         own_guess.alias("last_guess"),
     ]

@@ -6,6 +6,7 @@ the loss of any executor. A local session without that setting uses a temporary
 
 import tempfile
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,13 +18,19 @@ from lapledger.session import is_local
 _application_folders: dict[str, OwnedFolder] = {}
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lapledger-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return a folder that every executor can reach."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if is_local(spark):
-        return f"file://{tempfile.gettempdir()}"
+        return f"file://{_local_root().name}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 

@@ -7,6 +7,7 @@ from statistics import median, quantiles
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -200,6 +201,13 @@ def test_linear_solver_agrees_with_a_direct_solution(spark, momentum):
     assert_same_rows(actual, enumerate(expected), tolerance=1e-3)
 
 
+def test_linear_solver_stops_when_it_diverges(spark):
+    unknowns = spark.sql("SELECT 0 AS node, 1d AS constant, 1e-4 AS tolerance")
+    links = spark.sql("SELECT 0 AS source, 0 AS target, 1e100 AS weight")
+    with pytest.raises(PySparkException, match="diverged"):
+        solve_linear(unknowns, links, start=1.0)
+
+
 def test_distances_follow_a_chain_longer_than_one_batch_of_steps(spark):
     origins = {0: 0, 14: 14}
     nodes = [(node, origins.get(node)) for node in (*range(15), 99)]
