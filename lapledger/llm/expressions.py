@@ -1,5 +1,6 @@
 """Built-in expressions over one text. None takes more than n log n steps, however long the text."""
 
+import codecs
 import json
 import operator
 from collections.abc import Callable
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import ColumnOrName
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 """A run of characters between ASCII white space, as ``bytes.split`` cuts them too."""
 
 
@@ -23,9 +24,9 @@ def utf8(text: ColumnOrName) -> Column:
     return or_empty(text).cast("binary")
 
 
-def words_of(text: ColumnOrName, word: str = WORD) -> Column:
-    """The matches of the pattern ``word`` in a text; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+def words_of(text: ColumnOrName) -> Column:
+    """The words of a text; none for null."""
+    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
 def constant(value: list, schema: str) -> Column:
@@ -98,4 +99,4 @@ def excerpt(wide_text: Column, start: Column, end: Column) -> Column:
     """The characters from ``start`` up to ``end`` of a ``fixed_width`` text."""
     piece = F.substring(wide_text, 4 * start + 1, 4 * (end - start))
     # Decoding swallows one leading byte-order mark, which must not be the text's own.
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lapledger.llm.expressions import constant, find_matches, let, running, with_once, words_of
 from lapledger.llm.license_rules import NOT_A_LICENSE, RULES, Rule
 
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of digits, letters and everything beyond ASCII.
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 _RULES = (
     "array<struct<rule: int, label: string, keyword: string, pattern: string, priority: int, "
@@ -34,8 +34,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     sorted labels of the others, and ``score`` is their highest confidence. Null and empty texts
     have no words, no detections and score 0. Repeated rows are scanned alike.
     """
-    words = words_of(F.translate("text", ascii_uppercase, ascii_lowercase), _WORD)
-    rows = with_once(docs.select("doc_id", "text"), words=words)
+    blanks = " " * len(_SEPARATORS)
+    plain = F.translate("text", ascii_uppercase + _SEPARATORS, ascii_lowercase + blanks)
+    rows = with_once(docs.select("doc_id", "text"), words=words_of(plain))
     rows = with_once(rows, n_words=F.size("words").cast("bigint"), found=_detect(rules))
     rows = with_once(rows, detections=_resolve(F.col("found")))
     standing = F.filter("detections", lambda d: ~d["suppressed"] & (d["label"] != NOT_A_LICENSE))

@@ -103,7 +103,7 @@ class Kind:
     cues: str = ""
 
 
-GATE_MARKS = "0-9@+=:"
+GATE_MARKS = "0123456789@+=:_I-"
 """The characters that the kinds' gates look at."""
 
 KINDS = (
@@ -128,17 +128,17 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
-        gate="[0-9]{14}",
+        gate="(?:[0-9]-?){14}",
         certain=True,
         plausible=_has_digits(14, 19),
         check=_passes_luhn,
-        usual_form=r"[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})",
+        usual_form=r"[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})",
         cues="card visa mastercard amex credit debit karte kreditkarte carte tarjeta",
     ),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        gate=r"\+[0-9]{10}",
+        gate=r"\+[0-9]",
         certain=True,
         plausible=_has_digits(10, 15),
         usual_form=r"\+[1-9][0-9]*+(?:[ .-]?\([0-9]++\))?(?:[ .-]?[0-9]++){0,6}",
@@ -147,27 +147,29 @@ KINDS = (
     Kind(
         "local_phone",
         r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}(?![\w-])",
-        gate="[0-9]{9}",
+        gate="(?:[0-9]-?){9}",
         usual_form=r"\([0-9]+\).*|[2-9][0-9]{2}([.-])[0-9]{3}\1[0-9]{4}|0[1-9].*",
         cues="phone tel call mobile fax telefon téléphone teléfono",
     ),
     Kind(
         "national_id",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        gate="[0-9]{9}",
+        gate="(?:[0-9]-?){9}",
         usual_form=r"(?!000|666|9)...-(?!00)..-(?!0000)....",
         cues="ssn social security taxpayer",
     ),
     Kind(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-        gate="[0-9]{8}",
+        gate="[0-9]{2}",
         check=_passes_mod_97,
         cues="iban account bank konto compte cuenta",
     ),
     Kind(
         "access_key",
         r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{12,}+|(?:gh[pos]_|xox[bp]-|[sr]k_live_|AIza)[\w-]{16,}+)",
+        gate="[I_-]",
+        check=lambda value: ~value.rlike(r"(.)\1{7}|EXAMPLE"),
         usual_form=r"A[KS]IA.{16}|gh._.{36}|xox.*[0-9].*|.k_live_.{24,}|AIza.{35}",
         cues="key token secret credential credentials",
     ),

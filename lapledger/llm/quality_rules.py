@@ -9,6 +9,7 @@ Everything is a built-in expression within the document's row.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,15 +39,15 @@ class Limits:
     """When a document is rejected.
 
     It fails outright with fewer than ``min_words`` words or more than ``max_repeat_percent`` of
-    them in repeated windows. A distance counts only from its guard's length on. Since a sample of
-    n items strays from its source by chance, the squared limit is widened by ``slack`` / n.
+    them in repeated windows. A distance counts only from its guard's length on. Since a text of
+    n words strays from its language by chance, the squared limits are widened by ``slack`` / n.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.3
+    max_char_distance: float = 0.16
     char_guard: int = 50
-    max_word_distance: float = 0.32
+    max_word_distance: float = 0.25
     word_guard: int = 50
     slack: float = 3.0
 
@@ -112,8 +113,8 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
         shares = F.transform(f"{kind}_counts", lambda count: count / size)
         return F.when(is_judged & (size > 0), jensen_shannon(shares, F.col(f"{kind}_shares")))
 
-    def strays(kind: str, size: Column, limit: float) -> Column:
-        allowed = limit**2 + F.try_divide(F.lit(limits.slack), size)
+    def strays(kind: str, limit: float) -> Column:
+        allowed = limit**2 + F.try_divide(F.lit(limits.slack), n_words)
         return F.coalesce(F.col(f"{kind}_distance") ** 2 > allowed, F.lit(False))
 
     n_chars, has_language = F.col("n_chars"), F.col("lang").isNotNull()
@@ -125,8 +126,8 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
     )
     repeats = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repeats
-    odd_chars = strays("char", n_chars, limits.max_char_distance)
-    odd_words = strays("word", n_words, limits.max_word_distance)
+    odd_chars = strays("char", limits.max_char_distance)
+    odd_words = strays("word", limits.max_word_distance)
     return rows.select(
         "doc",
         "n_words",
@@ -155,28 +156,33 @@ def _word_references(texts: DataFrame, n_common_words: int) -> DataFrame:
     copies = hashed.groupBy("digest").agg(F.count("*").alias("copies"))
     most_copied = copies.orderBy(F.desc("copies"), "digest").limit(_MOST_COPIED_TEXTS)
     rows = hashed.join(F.broadcast(most_copied), "digest", "left")
-    rows = rows.select("lang", "copies", words_of("text").alias("words"))
-    vote = F.ceil(_VOTE / (F.size("words") * F.coalesce("copies", F.lit(1))))
-    rows = rows.withColumn("votes", vote).select("lang", "votes", F.explode("words").alias("word"))
-    votes = rows.groupBy("lang", "word").agg(F.sum("votes").alias("votes"))
-
-    # Words with anything but letters count toward the whole, but are never common.
-    other = ~F.col("word").rlike(r"\A[\p{L}\p{M}']+\z")
-    order = Window.partitionBy("lang").orderBy("other", F.desc("votes"), "word")
-    ranked = votes.withColumn("other", other).withColumn("place", F.row_number().over(order))
-    top = F.sort_array(F.collect_list(F.when(~F.col("other"), F.struct("place", "word", "votes"))))
-    common = ranked.where(F.col("place") <= n_common_words).groupBy("lang").agg(top.alias("top"))
-    wholes = votes.groupBy("lang").agg(F.sum("votes").alias("whole"))
+    rows = with_once(rows, words=words_of("text")).withColumn("n_words", F.size("words"))
+    vote = F.ceil(_VOTE / (F.col("n_words") * F.coalesce("copies", F.lit(1))))
+
+    # The empty word stands for all words. Words with anything but letters count only toward that.
+    word = F.col("word")
+    rows = rows.withColumn("vote", vote).withColumn("word", F.explode(F.array_append("words", "")))
+    votes = F.sum(F.col("vote") * F.when(word == "", F.col("n_words")).otherwise(1))
+    plain = rows.where(word.rlike(r"\A(?:\p{L}++|[\p{M}'])*+\z"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
+    ranked = plain.groupBy("lang", "word").agg(votes.alias("votes")).withColumn("place", place)
+    entries = F.collect_list(F.when(word != "", F.struct("place", "word", "votes")))
+    common = (
+        ranked.where(F.col("place") <= n_common_words + 1)
+        .groupBy("lang")
+        .agg(F.sort_array(entries).alias("top"), F.max("votes").alias("whole"))
+    )
     listed, whole = F.col("top.votes"), F.col("whole")
     shares = F.transform(F.array_append(listed, whole - total(listed)), lambda part: part / whole)
-    return attach(common, wholes, ["lang"]).select(
+    return common.select(
         "lang", F.col("top.word").alias("common_words"), shares.alias("word_shares")
     )
 
 
 def _rare_characters(text: Column) -> Column:
     """What is left without blanks and a to z, which is little: the other counts read only this."""
-    return F.regexp_replace(text, "[a-z ]+", "")
+    # Java tests listed characters with one lookup, which is much faster than a union of ranges.
+    return F.regexp_replace(text, f"[{ascii_lowercase} ]+", "")
 
 
 def _count(text: Column, characters: str) -> Column:
