@@ -11,7 +11,6 @@ Only ids and sizes take part in the planning. The texts move once it is done.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.corpus import boxed, fetch, save
 from lapledger.llm.expressions import words_of
-from lapledger.llm.tasks import map_groups
+from lapledger.llm.tasks import as_columns, map_groups
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import total_before, with_running
 
@@ -154,7 +153,7 @@ def _take(
     )
 
 
-def _split_node(shard_blocks: int, seed: int, node: pa.Table) -> Iterator[tuple]:
+def _split_node(shard_blocks: int, seed: int, node: pa.Table) -> list:
     """Share one node's draws among its descendants, each of which gets a range per source."""
     node = node.sort_by("source")
     sources = node["source"].to_pylist()
@@ -172,4 +171,4 @@ def _split_node(shard_blocks: int, seed: int, node: pa.Table) -> Iterator[tuple]
 
     shards = (node[name][0].as_py() for name in ("first_shard", "end_shard"))
     draws = (node[name].to_numpy() for name in ("first_draw", "n_draws"))
-    return descend(*shards, *draws, _LEVELS_PER_TASK)
+    return as_columns(descend(*shards, *draws, _LEVELS_PER_TASK))

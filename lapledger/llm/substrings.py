@@ -6,14 +6,14 @@ until no candidate is left. A window is known by a 64-bit name, made from the na
 (after Karp, Miller and Rosenberg, 1972), so that later levels never read the text.
 
 The corpus is stored in blocks of a few megabytes. At each level a block sends its distinct names
-to the shards that own them and gets back one bit per name. A passage that fills a third of the
+to the shards that own them and gets back a flag per name. A passage that fills a third of the
 corpus therefore reaches its shard only once per block. Every level is saved to the shared folder.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields, replace
 from functools import cached_property, partial
-from itertools import compress, pairwise
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,14 @@ from xxhash import xxh3_64_intdigest
 from lapledger.llm.corpus import save
 from lapledger.llm.expressions import utf8
 from lapledger.llm.tasks import (
+    as_columns,
+    contents,
     map_batches,
     map_groups,
-    map_rows,
     pack,
+    parcels,
     run_starts,
-    shard_slices,
+    shard_runs,
     text_blocks,
     unpack,
 )
@@ -43,7 +45,8 @@ _CANDIDATES = (
     "names binary, longest binary, cuts binary"
 )
 _QUESTIONS = "block bigint, shard bigint, names binary, doc_ids binary, starts binary"
-_ANSWERS = "block bigint, shard bigint, n_names bigint, elsewhere binary, earlier binary"
+_ANSWERS = "block bigint, shard bigint, flags binary"
+_ELSEWHERE, _EARLIER = np.uint8(1), np.uint8(2)
 _RESULT = (
     "doc_id bigint, text binary, n_words bigint, n_removed bigint, "
     "removed array<struct<start: bigint, end: bigint>>, longest_repeat bigint"
@@ -82,7 +85,7 @@ def remove_repeated_passages(
     while True:
         n_shards = (level.figures["n"] or 0) // shard_windows + 1
         decisive = length == window_words
-        questions = map_rows(level.rows, partial(_ask, load, n_shards, decisive), _QUESTIONS)
+        questions = map_batches(level.rows, partial(_ask, load, n_shards, decisive), _QUESTIONS)
         answers = map_groups([questions], ["shard"], partial(_answer, decisive), _ANSWERS)
         double = partial(_double, load, length, decisive)
         candidates = map_groups([level.rows, answers], ["block"], double, _CANDIDATES)
@@ -179,84 +182,72 @@ def _earliest(names: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tup
     return order[runs], (doc_ids != doc_ids[first]) | (starts != starts[first])
 
 
-def _ask(load: _Loader, n_shards: int, decisive: bool, row: dict) -> Iterator[tuple]:
+def _ask(load: _Loader, n_shards: int, decisive: bool, blocks: pa.RecordBatch) -> Iterator[list]:
     """Send a block's distinct names to their shards; at the decisive length, with their origins."""
-    windows = load(row)
-    names = windows.names.view(np.uint64)
-    if decisive:
-        origins = windows.origins()
-        firsts, _ = _earliest(names, *origins)
-        columns = [values[firsts] for values in (names, *origins)]
-    else:
-        names = np.sort(names)
-        columns = [names[run_starts(names)], names[:0], names[:0]]
-    for shard, part in shard_slices(columns[0], n_shards, 64):
-        yield row["block"], shard, *(pack(values[part]) for values in columns)
-
-
-def _answer(decisive: bool, questions: pa.Table) -> Iterator[tuple]:
+    for number in range(blocks.num_rows):
+        (row,) = blocks.slice(number, 1).to_pylist()
+        windows = load(row)
+        names = windows.names.view(np.uint64)
+        if decisive:
+            origins = windows.origins()
+            firsts, _ = _earliest(names, *origins)
+            names, origins = names[firsts], [values[firsts] for values in origins]
+        else:
+            names = np.sort(names)
+            names, origins = names[run_starts(names)], []
+        shards, edges = shard_runs(names, n_shards, 64)
+        told = [parcels(values, edges) for values in origins] or [pa.nulls(len(shards))] * 2
+        yield [np.full(len(shards), row["block"]), shards, parcels(names, edges), *told]
+
+
+def _answer(decisive: bool, questions: pa.Table) -> list:
     """Tell each block which of its names other blocks have too, and which they have earlier."""
-
-    def column(name: str) -> list[np.ndarray]:
-        return [unpack(packed.as_py(), np.int64) for packed in questions[name]]
-
-    parts = column("names")
-    edges = np.cumsum([0, *map(len, parts)])
-    names = np.concatenate(parts)
+    names, edges = contents(questions["names"], np.uint64)
     _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
-    elsewhere, earlier = (counts > 1)[which], np.zeros(0, bool)
+    flags = (counts > 1)[which] * _ELSEWHERE
     if decisive:
-        origins = (np.concatenate(column(name)) for name in ("doc_ids", "starts"))
-        _, earlier = _earliest(names, *origins)
-    shard = questions["shard"][0].as_py()
-    for block, (first, end) in zip(questions["block"].to_pylist(), pairwise(edges)):
-        flags = (np.packbits(bits[first:end]).tobytes() for bits in (elsewhere, earlier))
-        yield block, shard, end - first, *flags
+        origins = (contents(questions[name], np.int64)[0] for name in ("doc_ids", "starts"))
+        flags |= _earliest(names, *origins)[1] * _EARLIER
+    return [questions["block"], questions["shard"], parcels(flags, edges)]
 
 
-def _double(
-    load: _Loader, length: int, decisive: bool, block: pa.Table, answers: pa.Table
-) -> Iterator[tuple]:
+def _double(load: _Loader, length: int, decisive: bool, block: pa.Table, answers: pa.Table) -> list:
     """Note a block's repeated windows, and join those that adjoin into the next candidates."""
     (row,) = block.to_pylist()
-    windows, answers = load(row), answers.sort_by("shard").to_pylist()
+    windows = load(row)
     names = windows.names.view(np.uint64)
     _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
-
-    def answered(question: str) -> np.ndarray:
-        bits = (
-            np.unpackbits(np.frombuffer(answer[question], np.uint8), count=answer["n_names"])
-            for answer in answers
-        )
-        return np.concatenate([np.zeros(0, np.uint8), *bits]).view(bool)
+    flags, _ = contents(answers.sort_by("shard")["flags"], np.uint8)
 
     cuts = windows.cuts
     if decisive:
         _, later = _earliest(names, *windows.origins())
-        cuts = windows.places[later | answered("earlier")[which]]
-    repeats = ((counts > 1) | answered("elsewhere"))[which]
+        cuts = windows.places[later | (flags & _EARLIER > 0)[which]]
+    repeats = ((counts > 1) | (flags > 0))[which]
     repeated = replace(windows, places=windows.places[repeats], names=windows.names[repeats])
     longest = windows.longest.copy()
     longest[repeated.owners] = length
 
-    places, names = repeated.places, repeated.names
+    places, names, owners = repeated.places, repeated.names, repeated.owners
     following = np.searchsorted(places, places + length).clip(max=len(places) - 1)
-    adjoins = places[following] == places + length
+    adjoins = (places[following] == places + length) & (owners[following] == owners)
     names = _joined_name(names[adjoins], names[following[adjoins]])
     doubled = replace(windows, places=places[adjoins], names=names, longest=longest, cuts=cuts)
-    yield row["block"], len(names), *doubled.packed()
+    return as_columns([(row["block"], len(names), *doubled.packed())])
 
 
-def _cut(window_words: int, block: pa.Table, findings: pa.Table) -> Iterator[tuple]:
+def _cut(window_words: int, block: pa.Table, findings: pa.Table) -> list:
     """Take the words of the marked windows out of a block's texts."""
     docs, windows = _documents(*block.to_pylist()), _Windows.of_row(*findings.to_pylist())
     depth = np.zeros(windows.doc_starts[-1] + 1, np.int32)
     depth[windows.cuts] += 1
     depth[windows.cuts + window_words] -= 1
-    stays = np.cumsum(depth) == 0
-    by_document = np.split(stays, windows.doc_starts[1:])
-    for doc, kept, longest in zip(docs.to_pylist(), by_document, windows.longest):
+    by_document = np.split(np.cumsum(depth) == 0, windows.doc_starts[1:])
+
+    def shortened(doc: dict, kept: np.ndarray, longest: int) -> tuple:
         edges = np.flatnonzero(np.diff(kept, prepend=True, append=True)).tolist()
         text = b" ".join(compress(doc["text"].split(), kept.tolist()))
         removed = list(zip(edges[::2], edges[1::2]))
-        yield doc["doc_id"], text, len(kept), len(kept) - kept.sum(), removed, longest
+        return doc["doc_id"], text, len(kept), len(kept) - kept.sum(), removed, longest
+
+    return as_columns(map(shortened, docs.to_pylist(), by_document, windows.longest))

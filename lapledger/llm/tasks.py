@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lapledger
+from lapledger.session import shuffle_partitions
 
 MAX_BLOCK_ROWS = 1 << 16
 """No block of ``text_blocks`` has more rows."""
@@ -44,7 +45,7 @@ def map_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: s
         for first in range(0, batch.num_rows, step):
             made = [out for row in batch.slice(first, step).to_pylist() for out in work(row)]
             if made:
-                yield list(zip(*made))
+                yield as_columns(made)
 
     return map_batches(rows, run, schema)
 
@@ -52,20 +53,21 @@ def map_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: s
 def map_groups(
     sides: Sequence[DataFrame],
     keys: Sequence[str],
-    work: Callable[..., Iterable[tuple]],
+    work: Callable[..., Sequence],
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on each key's rows, given as one Arrow table for each of one or two sides.
 
-    The caller must have bounded the groups' sizes. Packed rows stand for far more work than their
-    bytes suggest, so the number of tasks is fixed rather than left to adaptive execution.
+    It returns the result's columns. The caller must have bounded the groups' sizes. Packed rows
+    stand for far more work than their bytes suggest, so the number of tasks is fixed rather than
+    left to adaptive execution.
     """
     spark_schema, arrow_schema = _prepare(sides[0], schema)
-    n_tasks = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(sides[0].sparkSession)
 
     def run(*tables: pa.Table) -> pa.Table:
-        made = [dict(zip(arrow_schema.names, row)) for row in work(*tables)]
-        return pa.Table.from_pylist(made, arrow_schema)
+        columns = dict(zip(arrow_schema.names, work(*tables)))
+        return pa.table(columns, arrow_schema) if columns else arrow_schema.empty_table()
 
     first, *second = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
     if second:
@@ -73,6 +75,11 @@ def map_groups(
     return first.applyInArrow(lambda table: run(table), spark_schema)
 
 
+def as_columns(rows: Iterable[tuple]) -> list[tuple]:
+    """Turn rows into columns."""
+    return list(zip(*rows))
+
+
 def text_blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into blocks with about ``block_bytes`` of ``text`` each."""
     sizes = pc.binary_length(batch["text"]).to_numpy() + block_bytes // MAX_BLOCK_ROWS + 1
@@ -88,11 +95,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def shard_slices(keys: np.ndarray, n_shards: int, key_bits: int) -> Iterator[tuple[int, slice]]:
-    """Cut sorted, evenly spread keys into ranges, and yield each shard that gets any."""
-    shards = keys // np.uint64(min(-(-(1 << key_bits) // n_shards), 2**64 - 1))
-    for first, end in pairwise([*run_starts(shards), len(keys)]):
-        yield int(shards[first]), slice(first, end)
+def shard_runs(keys: np.ndarray, n_shards: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sorted, evenly spread keys into ranges: the shards that get any, and their edges."""
+    shards = (keys // np.uint64(min(-(-(1 << key_bits) // n_shards), 2**64 - 1))).view(np.int64)
+    firsts = run_starts(shards)
+    return shards[firsts], np.append(firsts, len(keys))
+
+
+def parcels(values: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """One binary value for each range of ``values`` between ``edges``, without a copy or a loop."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def contents(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of type ``kind`` in a column of ``parcels``, and the edges between these."""
+    edges = np.append(0, np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64))
+    whole = pa.LargeListArray.from_arrays([0, len(column)], column.combine_chunks())
+    values = np.frombuffer(pc.binary_join(whole, b"")[0].as_buffer(), kind)
+    return values, edges // values.itemsize
 
 
 def pack(values: np.ndarray) -> bytes:

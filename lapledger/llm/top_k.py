@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lapledger.functions import ColumnOrName, as_column, is_finite
 from lapledger.llm.corpus import save
 from lapledger.llm.expressions import total
-from lapledger.llm.tasks import map_batches, map_groups, map_rows, pack, unpack
+from lapledger.llm.tasks import as_columns, map_batches, map_groups, map_rows, pack, unpack
 from lapledger.operators.joins import spread, with_prefix
 from lapledger.operators.ordering import sorted_and_numbered
 from lapledger.scratch import Snapshot
@@ -145,13 +145,14 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 def _blocks(vectors: DataFrame, rotation: _Rotation, n_rows: int) -> Snapshot:
     """Sort by descending length, cut into numbered blocks, and rotate each."""
 
-    def store(rows: pa.Table) -> Iterator[tuple]:
+    def store(rows: pa.Table) -> list:
         rows = rows.sort_by("place")
         exact = _matrix(rows["vector"].combine_chunks(), len(rotation.axes))
         heads, tails = np.hsplit(exact @ rotation.axes, [rotation.n_head])
         longest, residuals = np.linalg.norm(exact, axis=1).max(), np.linalg.norm(tails, axis=1)
         block, ids = rows["block"][0].as_py(), rows["vec_id"].to_numpy()
-        yield block, longest, pack(ids), pack(exact), heads.tobytes(), residuals.tobytes()
+        arrays = pack(ids), pack(exact), heads.tobytes(), residuals.tobytes()
+        return as_columns([(block, longest, *arrays)])
 
     squares = F.transform(F.col("vector").cast("array<double>"), lambda x: x * x)
     measured = vectors.withColumn("square", total(squares, "double"))

@@ -39,6 +39,11 @@ def test_removal_matches_all_windows_across_blocks_and_shards(spark, length, len
     assert_same_rows(found.drop("removed"), plain_removal(rows, length, lengths))
 
 
+def test_a_window_never_spans_two_documents(spark):
+    found = remove_repeated_passages(frame(spark, numbered([prose(3, 10)] * 12)).coalesce(1))
+    assert rows_of(found.select("n_removed", "longest_repeat")) == [(0, 10)] * 12
+
+
 def test_removed_ranges_are_listed(spark):
     rows = numbered(["a b c", "x a b c y a b c"])
     found = remove_repeated_passages(frame(spark, rows), 3).orderBy("doc_id")
