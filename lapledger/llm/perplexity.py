@@ -10,6 +10,7 @@ n-gram is spread over tasks, because each shard is copied to as many lanes as it
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,12 @@ from lapledger.llm.kneser_ney import (
 )
 from lapledger.llm.tasks import (
     MAX_BLOCK_ROWS,
+    as_columns,
     map_batches,
     map_groups,
     pack,
     run_starts,
-    shard_slices,
+    shard_runs,
     unpack,
 )
 from lapledger.operators.joins import attach
@@ -60,44 +62,63 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = 0.9, shard_grams: int = 1 << 17
+    docs: DataFrame,
+    model: LanguageModel,
+    quantiles: tuple[float, float] = (0.25, 0.75),
+    reach: float = 5.0,
+    shard_grams: int = 1 << 22,
 ) -> DataFrame:
-    """Return each row's ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
+    """Return each row's ``doc_id``, ``lang``, ``perplexity``, ``bucket``, ``threshold``, ``kept``.
 
-    Perplexity is per byte, the end mark included. The threshold is the exact ``keep_quantile`` of
-    all texts of the language, and rows up to it are kept, ties too. Null and empty texts have no
-    perplexity and are not kept. A null language is the empty one. Under a language without
-    trusted text all texts tie, and are kept. Repeated rows each count, and are judged alike.
+    Perplexity is per byte, the end mark included. The two exact ``quantiles`` of each language's
+    different texts part its ``head``, ``middle`` and ``tail``. On a log scale, the threshold lies
+    ``reach`` times their distance above the upper one, so a clean corpus loses next to nothing;
+    with ``reach`` 0 the whole tail goes. Rows up to the threshold are kept, ties too.
+
+    Null and empty texts have no perplexity and are not kept. A null language is the empty one.
+    Under a language without trusted text all texts tie, and are kept. Copies are judged alike.
     """
-    digest = F.xxhash64("doc_id", "lang", "text").alias("digest")
+    digest = F.xxhash64(or_empty("lang"), "text").alias("digest")
     n_symbols = (F.octet_length(or_empty("text")) + 1).alias("n_symbols")
-    rows = save(docs.select("doc_id", "lang", digest, n_symbols), n=F.sum("n_symbols"))
+    rows = save(
+        docs.select("doc_id", "lang", digest, n_symbols),
+        n_docs=F.count("*"),
+        n_symbols=F.sum("n_symbols"),
+    )
     texts = model_input(docs, digest).where("length(text) > 0")
-    bits = _bits_per_symbol(texts, model, rows.figures["n"] or 0, shard_grams)
-    scored = save(rows.rows.join(bits, "digest", "left").withColumn("group", or_empty("lang")))
-
-    # Rounded bits take few enough values for the exact quantile to be summed up in parts.
-    quantile = F.expr(f"percentile_disc({keep_quantile:f}) WITHIN GROUP (ORDER BY bits)")
-    limits = scored.rows.groupBy("group").agg(quantile.alias("limit"))
-    return attach(scored.rows, limits, ["group"]).select(
+    scored = save(_bits_per_symbol(texts, model, shard_grams, **rows.figures))
+
+    # Rounded bits take few enough values for exact quantiles to be summed up in parts.
+    marks = scored.rows.groupBy("lang").agg(F.percentile("bits", list(quantiles)).alias("marks"))
+    bits, (lower, upper) = F.col("bits"), (F.col("marks")[index] for index in range(2))
+    limit = upper + reach * (upper - lower)
+    bucket = F.when(bits <= lower, "head").when(bits <= upper, "middle").when(bits > upper, "tail")
+    marked = attach(scored.rows, marks, ["lang"]).drop("lang")
+    return attach(rows.rows, marked, ["digest"], "left").select(
         *("doc_id", "lang"),
-        F.pow(2, "bits").alias("perplexity"),
-        F.pow(2, "limit").alias("threshold"),
-        F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False)).alias("kept"),
+        F.pow(2, bits).alias("perplexity"),
+        bucket.alias("bucket"),
+        F.pow(2, limit).alias("threshold"),
+        F.coalesce(bits <= limit, F.lit(False)).alias("kept"),
     )
 
 
 def _bits_per_symbol(
-    texts: DataFrame, model: LanguageModel, n_symbols: int, shard_grams: int
+    texts: DataFrame, model: LanguageModel, shard_grams: int, n_docs: int, n_symbols: int | None
 ) -> DataFrame:
-    """Each ``digest``'s mean cost in ``bits``, to four decimals."""
+    """The mean cost in ``bits``, to four decimals, of each ``lang`` and ``digest``."""
     order = model.order
     known = model.probabilities(count_grams(texts, order))
     cost = F.round(-F.log2("probability") * _UNITS_PER_BIT).cast("bigint").alias("cost")
     costs = save(known.select("lang", "gram", cost)).rows
-    (most_grams,) = costs.groupBy("lang").count().agg(F.max("count")).first()
-    n_shards = (most_grams or 0) // shard_grams + 1
-    n_lanes = max(1, math.ceil(n_symbols / n_shards / _SYMBOLS_PER_TASK))
+    n_grams = costs.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+
+    # Each shard costs a partial sum per document, and each lane a copy of the costs, of which one
+    # takes a quarter of the bytes. The total is least where the two are equal.
+    n_tasks = (n_symbols or 0) // _SYMBOLS_PER_TASK + 1
+    balanced = math.isqrt(n_tasks * n_grams // (4 * n_docs + 1))
+    n_shards = max(n_grams // shard_grams + 1, min(balanced, n_tasks))
+    n_lanes = math.ceil(n_tasks / n_shards)
 
     schema = "lang string, shard bigint, key bigint, cost bigint"
     keyed = map_batches(costs, partial(_with_shard, order, n_shards), schema)
@@ -105,10 +126,9 @@ def _bits_per_symbol(
     shards = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     postings = map_batches(texts, partial(_postings, order, n_shards), _POSTINGS)
     postings = postings.withColumn("lane", F.spark_partition_id() % n_lanes)
-    schema = "digests array<bigint>, costs array<bigint>, counts array<bigint>"
+    schema = "lang string, digest bigint, costs bigint, counts bigint"
     sums = map_groups([shards, postings], ["lang", "shard", "lane"], _partial_sums, schema)
-    sums = sums.select(F.inline(F.arrays_zip("digests", "costs", "counts")))
-    return sums.groupBy(F.col("digests").alias("digest")).agg(_mean_bits().alias("bits"))
+    return sums.groupBy("lang", "digest").agg(_mean_bits().alias("bits"))
 
 
 def _mean_bits() -> Column:
@@ -126,16 +146,15 @@ def _scrambled(grams: np.ndarray, order: int) -> np.ndarray:
 def _with_shard(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[list]:
     keys = _scrambled(batch["gram"].to_numpy().astype(np.uint64), order)
     by_key = np.argsort(keys)
-    for shard, part in shard_slices(keys[by_key], n_shards, 8 * order):
-        rows = batch.take(by_key[part])
-        shards = np.full(rows.num_rows, shard)
-        yield [rows["lang"], shards, keys[by_key[part]].view(np.int64), rows["cost"]]
+    shards, edges = shard_runs(keys[by_key], n_shards, 8 * order)
+    rows = batch.take(by_key)
+    yield [rows["lang"], shards.repeat(np.diff(edges)), keys[by_key].view(np.int64), rows["cost"]]
 
 
-def _pack_shard(rows: pa.Table) -> Iterator[tuple]:
+def _pack_shard(rows: pa.Table) -> list:
     rows = rows.sort_by("key")
     arrays = (pack(rows[name].to_numpy()) for name in ("key", "cost"))
-    yield rows["lang"][0].as_py(), rows["shard"][0].as_py(), *arrays
+    return as_columns([(rows["lang"][0].as_py(), rows["shard"][0].as_py(), *arrays)])
 
 
 def _postings(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[list]:
@@ -153,7 +172,8 @@ def _postings(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[list
             uses.sort()
             owners = uses.astype(np.uint16)
             uses >>= _DOC_BITS
-            for shard, part in shard_slices(uses, n_shards, 8 * order):
+            shards, edges = shard_runs(uses, n_shards, 8 * order)
+            for shard, part in zip(shards, starmap(slice, pairwise(edges))):
                 firsts = run_starts(uses[part])
                 steps = np.diff(uses[part][firsts].view(np.int64), prepend=0)
                 present = np.bincount(owners[part], minlength=n_docs) > 0
@@ -164,12 +184,18 @@ def _postings(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[list
                 yield [[lang], [shard], *([pack(values)] for values in arrays)]
 
 
-def _partial_sums(shard: pa.Table, postings: pa.Table) -> Iterator[tuple]:
+def _partial_sums(shard: pa.Table, postings: pa.Table) -> list:
     """Join postings to the shard's costs, and add up each document's."""
+    if not postings.num_rows:
+        return []
     keys, costs = (unpack(shard[name][0].as_py(), np.int64) for name in ("keys", "costs"))
-    for number in range(postings.num_rows):
+
+    def of_block(number: int) -> np.ndarray:
         (row,) = postings.slice(number, 1).to_pylist()
         digests, steps, sizes = (unpack(row[n], np.int64) for n in ("digests", "steps", "sizes"))
         owners = np.cumsum(unpack(row["gaps"], np.uint16), dtype=np.int64) % len(digests)
         paid = np.repeat(costs[np.searchsorted(keys, np.cumsum(steps))].astype(float), sizes)
-        yield digests, np.bincount(owners, paid).astype(np.int64), np.bincount(owners)
+        return np.stack([digests, np.bincount(owners, paid).astype(np.int64), np.bincount(owners)])
+
+    sums = np.hstack([of_block(number) for number in range(postings.num_rows)])
+    return [pa.repeat(shard["lang"][0], sums.shape[1]), *sums]

@@ -62,14 +62,17 @@ def test_sharded_perplexities_match_the_recursion(spark, order):
     assert rows_of(found.where("perplexity IS NULL AND kept")) == []
 
 
-def test_each_language_drops_its_own_worst_tenth(spark):
+def test_each_language_is_judged_by_its_own_quantiles(spark):
     # Deliberately corrupted text, made up for the test. In "up", capitals are the norm.
-    junk = [prose(40, 80).upper(), prose(41, 80).replace(" ", " | ")]
-    texts = [*(prose(seed, 200) for seed in range(18)), *junk]
-    rows = numbered(texts) + [(20 + i, text.swapcase(), "up", None) for i, text in enumerate(texts)]
+    junk = [prose(40, 80).upper(), *[prose(41, 80).replace(" ", " | ")] * 11]
+    texts = [*(prose(seed, 600) for seed in range(38)), *junk]
+    rows = numbered(texts) + [(50 + i, text.swapcase(), "up", None) for i, text in enumerate(texts)]
     docs = frame(spark, rows)
-    found = classify_by_perplexity(docs, train_language_model(docs.where("doc_id % 20 < 9"), 3))
-    assert_same_rows(found.where("NOT kept").select("doc_id"), [(18,), (19,), (38,), (39,)])
+    found = classify_by_perplexity(docs, train_language_model(docs.where("doc_id % 50 < 19"), 3))
+    rejected = [(doc_id,) for doc_id in range(100) if doc_id % 50 >= 38]
+    assert_same_rows(found.where("NOT kept").select("doc_id"), rejected)
+    sizes = found.where("doc_id < 40").groupBy("bucket").count()
+    assert_same_rows(sizes, [("head", 10), ("middle", 20), ("tail", 10)])
 
 
 def test_only_documents_without_any_bad_label_are_trusted(spark):
