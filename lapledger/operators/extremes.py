@@ -45,15 +45,12 @@ def group_bounds(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFram
     )
 
 
-def join_back(
-    bounds: DataFrame, bound: str, rows: DataFrame, measure: str, keys: Sequence[str] = ()
-) -> DataFrame:
+def join_back(bounds: DataFrame, bound: str, rows: DataFrame, measure: str) -> DataFrame:
     """Put beside each row of ``bounds`` all ``rows`` whose ``measure`` equals its ``bound``.
 
-    Ties all stay. With ``keys``, only rows of the same group match. The measure is part of the
-    join key, which spreads a hot group over the tasks.
+    Ties all stay, so a value that many groups and many rows share multiplies.
     """
-    return bounds.withColumn(measure, F.col(bound)).join(rows, [*keys, measure])
+    return salted_join(bounds.withColumn(measure, F.col(bound)), rows, [measure])
 
 
 def pair_roles(keys: Sequence[str], **roles: DataFrame) -> DataFrame:

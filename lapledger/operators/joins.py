@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions import known
+from lapledger.session import shuffle_partitions
+
+_COPIES = "_copies"
+_SALTS = ["_left_salt", "_right_salt"]
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,35 +27,99 @@ def attach(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_salt: int = 256,
+    may_repeat: tuple[bool, bool] = (True, True),
 ) -> DataFrame:
     """Inner join for results that multiply: m left and n right rows of a key give m times n.
 
-    Such a key can swamp a task while its input still looks small. So a key's left rows are dealt
-    out over as many salts as their number calls for, and its right rows are copied to each.
+    Such a key can swamp a task while its input still looks small. So each side deals a key's rows
+    out over as many salts as their number calls for, and every two salts meet in a tile of their
+    own. Equal rows would share a salt, so they are counted and the count is dealt out instead.
+    ``may_repeat`` spares that shuffle to a side whose rows are known to differ.
     """
+    sides = [
+        _with_copies(rows.where(known(*keys)), repeats)
+        for rows, repeats in zip((left, right), may_repeat, strict=True)
+    ]
+    first, second = (
+        rows.select(*keys, F.col(_COPIES).alias(salt)) for rows, salt in zip(sides, _SALTS)
+    )
     crowded = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
+        first.unionByName(second, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.sum(salt) / rows_per_salt).alias(f"_n{salt}") for salt in _SALTS))
+        .where("_n_left_salt * _n_right_salt > 1")
     )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = attach(left, crowded, keys, "left").select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), n_salts).alias("_salt")
+    first, second = (
+        _in_tiles(attach(rows, crowded, keys, "left"), keys, *salts)
+        for rows, salts in zip(sides, (_SALTS, _SALTS[::-1]))
     )
-    copied = attach(right, crowded, keys, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    return first.join(second.hint("merge"), [*keys, *_SALTS]).drop(*_SALTS)
+
+
+def pairs_within(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+    """Form every two of a group's different rows once, as the structs ``lower`` and ``higher``.
+
+    A large group is dealt out over salts, and every two salts, a salt and itself included, meet in
+    a tile of their own.
+    """
+    member = F.struct(*(name for name in rows.columns if name not in keys))
+    crowded = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salt"))
+    salted = attach(rows, crowded.where("_n_salt > 1"), keys, "left").select(
+        *keys,
+        member.alias("_member"),
+        F.pmod(F.xxhash64(member), _number_of("_salt")).alias("_salt"),
+        _each_below(_number_of("_salt")).alias("_other_salt"),
+    )
+    tile = dict(zip(_SALTS, (F.least("_salt", "_other_salt"), F.greatest("_salt", "_other_salt"))))
+    lists = (F.collect_list(F.when(F.col("_salt") == F.col(s), F.col("_member"))) for s in _SALTS)
+    tiles = spread(salted.withColumns(tile), [*keys, *_SALTS]).groupBy(*keys, *_SALTS).agg(*lists)
+    n_passed = F.when(F.col(_SALTS[0]) == F.col(_SALTS[1]), F.col("_place") + 1).otherwise(0)
+    return (
+        tiles.toDF(*keys, *_SALTS, "_lefts", "_rights")
+        .select("*", F.posexplode("_lefts").alias("_place", "_a"))
+        .withColumn("_b", F.explode(F.slice("_rights", n_passed + 1, F.size("_rights"))))
+        .select(*keys, F.least("_a", "_b").alias("lower"), F.greatest("_a", "_b").alias("higher"))
     )
-    salted = [*keys, "_salt"]
-    return spread(dealt, salted).join(spread(copied, salted).hint("merge"), salted).drop("_salt")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to multiply, so that Spark does not merge tasks by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Name all columns but ``keep`` for the role they play, so a table can be joined twice."""
     renamed = [F.col(name).alias(name if name in keep else prefix + name) for name in rows.columns]
     return rows.select(renamed)
+
+
+def _with_copies(rows: DataFrame, may_repeat: bool) -> DataFrame:
+    if may_repeat:
+        return rows.groupBy(rows.columns).agg(F.count("*").alias(_COPIES))
+    return rows.withColumn(_COPIES, F.lit(1))
+
+
+def _in_tiles(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Deal each row's copies in turn to the side's ``own`` salts, for each of the ``other`` ones."""
+    columns = rows.drop(_COPIES, f"_n{own}", f"_n{other}").columns
+    n_salts, turn = _number_of(own), F.col("_turn")
+    dealt = rows.withColumn("_turn", _each_below(F.least(_COPIES, n_salts))).select(
+        *columns,
+        ((F.pmod(F.xxhash64(*columns), n_salts) + turn) % n_salts).alias(own),
+        _each_below(_number_of(other)).alias(other),
+        F.ceil((F.col(_COPIES) - turn) / n_salts).alias(_COPIES),
+    )
+    tiled = spread(dealt, [*keys, *_SALTS])
+    return tiled.withColumn(_COPIES, _each_below(F.col(_COPIES))).drop(_COPIES)
+
+
+def _number_of(salt: str) -> Column:
+    return F.coalesce(f"_n{salt}", F.lit(1))
+
+
+def _each_below(end: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), end - 1))

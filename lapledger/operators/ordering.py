@@ -1,9 +1,10 @@
 """Row numbers, ranks and running totals for groups of any size.
 
-A window partitioned by a key sends each group to one task. Here the rows are instead sorted and
-cut into slices of about equal size, wherever the cuts may fall. Windows then run within a slice,
-and the few groups that cross a cut are corrected from one summary row per slice. The number of
-such rows is bounded by the number of shuffle partitions, so they can be broadcast.
+A window partitioned by a key sends each group to one task. Here the sort order is instead cut at
+the quantiles of a sample into slices of about equal size, wherever the cuts may fall. One shuffle
+sends each slice to its task, windows run within a slice, and the few groups that cross a cut are
+corrected from one summary row per slice. The numbers of cuts and of such rows are bounded by the
+number of shuffle partitions, so they can be broadcast.
 
 Orders are ascending with nulls first, and a null key is a group like any other.
 """
@@ -19,26 +20,27 @@ from pyspark.sql import functions as F
 from lapledger import scratch
 from lapledger.functions import ColumnOrName, as_column
 from lapledger.operators.joins import attach
-from lapledger.scratch import Snapshot
+from lapledger.session import shuffle_partitions
 
 _SLICE = "_slice"
 _FROM_END = "_from_end"
+_SAMPLED_PER_SLICE = 32
 
 
 class Fold(Protocol):
-    """A summary of the rows before the current one that can be put together from slices."""
+    """A summary of a group's rows, mostly the earlier ones, that can be put together from slices."""
 
     def within_slice(self, window: WindowSpec) -> Column:
-        """Summarize the group's earlier rows in the current slice."""
+        """Summarize those of the rows that lie in the current slice."""
 
     def of_slice(self) -> Column:
         """Aggregate all of a group's rows in one slice."""
 
-    def of_earlier_slices(self, summary: Column, window: WindowSpec) -> Column:
-        """Merge the summaries of the slices before the current one."""
+    def across_slices(self, summary: Column, window: WindowSpec) -> Column:
+        """Merge the summaries of slices into what is carried into the current one."""
 
-    def combine(self, earlier: Column, local: Column) -> Column:
-        """Join what earlier slices carry in, which may be null, to the local summary."""
+    def combine(self, carried: Column, local: Column) -> Column:
+        """Join what is carried in, which may be null, to the local summary."""
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,32 @@ class _Reduction:
     combine: Callable[[Column, Column], Column]
 
     def within_slice(self, window: WindowSpec) -> Column:
-        return self.of_earlier_slices(self.value, window)
+        return self.across_slices(self.value, window)
 
     def of_slice(self) -> Column:
         return self.aggregate(self.value)
 
-    def of_earlier_slices(self, summary: Column, window: WindowSpec) -> Column:
+    def across_slices(self, summary: Column, window: WindowSpec) -> Column:
         return self.aggregate(summary).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+@dataclass(frozen=True)
+class _GroupTotal:
+    value: Column
+
+    def within_slice(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(_whole(window))
+
+    def of_slice(self) -> Column:
+        return F.sum(self.value)
+
+    def across_slices(self, summary: Column, window: WindowSpec) -> Column:
+        return F.sum(summary).over(_whole(window))
+
+    def combine(self, carried: Column, local: Column) -> Column:
+        return F.coalesce(carried, local)
+
+
 @dataclass(frozen=True)
 class _Latest:
     value: Column
@@ -69,11 +88,11 @@ class _Latest:
         tail = F.when(F.col(_FROM_END) < self.count, F.struct(_FROM_END, self.value.alias("value")))
         return F.sort_array(F.collect_list(tail), asc=False)["value"]
 
-    def of_earlier_slices(self, summary: Column, window: WindowSpec) -> Column:
+    def across_slices(self, summary: Column, window: WindowSpec) -> Column:
         return F.flatten(F.collect_list(summary).over(window.rowsBetween(-self.count, -1)))
 
-    def combine(self, earlier: Column, local: Column) -> Column:
-        newest_first = F.reverse(F.concat(earlier, local))
+    def combine(self, carried: Column, local: Column) -> Column:
+        newest_first = F.reverse(F.concat(carried, local))
         return F.coalesce(F.reverse(F.slice(newest_first, 1, self.count)), local)
 
 
@@ -82,6 +101,11 @@ def total_before(value: ColumnOrName) -> Fold:
     return _Reduction(as_column(value), F.sum, lambda a, b: _or_zero(a) + _or_zero(b))
 
 
+def group_total(value: ColumnOrName) -> Fold:
+    """The sum of ``value`` over all rows of the group."""
+    return _GroupTotal(as_column(value))
+
+
 def count_before(condition: Column | None = None) -> Fold:
     """The number of earlier rows, or of those among them that meet ``condition``."""
     return total_before(F.lit(1) if condition is None else condition.cast("int"))
@@ -104,17 +128,20 @@ def with_running(
 
     ``order`` must tell all rows of a group apart.
     """
-    slices = _cut_into_slices(rows, [*keys, *order])
+    slices = _Slices(rows, [*keys, *order])
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     local, summaries, carries, combined = [], [], [], []
     for name, fold in folds.items():
         local.append(fold.within_slice(within).alias(name))
         summaries.append(fold.of_slice().alias(name))
-        carries.append(fold.of_earlier_slices(F.col(name), across).alias(f"_carried_{name}"))
+        carries.append(fold.across_slices(F.col(name), across).alias(f"_carried_{name}"))
         combined.append(fold.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name))
     piece = [*keys, _SLICE]
-    carried = _at_cuts(slices, keys).groupBy(piece).agg(*summaries).select(*piece, *carries)
+    # Spark drops this window unless a fold asks for the last rows of a slice.
+    from_end = F.row_number().over(Window.partitionBy(piece).orderBy(*map(F.desc, order))) - 1
+    crossing = slices.at_cuts(keys).withColumn(_FROM_END, from_end)
+    carried = crossing.groupBy(piece).agg(*summaries).select(*piece, *carries)
     joined = attach(slices.rows.select("*", *local), F.broadcast(carried), piece, "left")
     return joined.select(*rows.columns, *combined)
 
@@ -137,7 +164,7 @@ def with_places(
     order ``tie_break``. Even one huge tie is spread over the tasks.
     """
     tie = [*keys, value]
-    slices = _cut_into_slices(rows, [*tie, *tie_break])
+    slices = _Slices(rows, [*tie, *tie_break])
     placed = _with_number_and_size(slices.rows, slices, keys, [value, *tie_break], "_group")
     placed = _with_number_and_size(placed, slices, tie, tie_break, "_tie")
     n_lower = F.col("_group_no") - F.col("_tie_no")
@@ -163,35 +190,56 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: st
     return sliced.select((first + F.col(name)).alias(name), *rows.columns)
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> Snapshot:
-    """Add each row's slice and its distance from that slice's end; the last slice is number 0.
+class _Slices:
+    """Stored rows, each with the number of its slice. The cuts affect only the balance."""
 
-    Spark samples anew for every sort, so the result is stored to give all readers the same cuts.
-    """
-    backward = rows.orderBy([F.desc(name) for name in order])
-    marks = {_SLICE: -F.spark_partition_id(), _FROM_END: _index_in_partition()}
-    return scratch.snapshot(backward.withColumns(marks), first_slice=F.min(_SLICE))
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        self._n_slices = shuffle_partitions(rows.sparkSession)
+        self._stored = scratch.snapshot(rows, n=F.count("*"))
+        place = F.struct(*order)
+        self._cuts = self._quantiles(place)
+
+        def halve(n_below: Column, stride: Column) -> Column:
+            is_past = F.get(self._cuts, n_below + stride - 1) < place
+            return F.when(is_past, n_below + stride).otherwise(n_below)
 
+        strides = [1 << power for power in reversed(range(self._n_slices.bit_length()))]
+        self._slice = F.aggregate(F.lit(strides), F.lit(0), halve)
 
-def _at_cuts(slices: Snapshot, keys: Sequence[str]) -> DataFrame:
-    """The rows of the groups that may go on in the next slice: at most one group per cut."""
-    if not slices.figures["first_slice"]:
-        return slices.rows.limit(0)
-    cuts = slices.rows.where((F.col(_FROM_END) == 0) & (F.col(_SLICE) < 0)).select(*keys)
-    return attach(slices.rows, F.broadcast(cuts), keys, "semi")
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with each slice in a task of its own."""
+        sliced = self._stored.rows.withColumn(_SLICE, self._slice)
+        return sliced.repartitionById(self._n_slices, _SLICE)
+
+    def at_cuts(self, keys: Sequence[str]) -> DataFrame:
+        """The rows of the groups that may go on in another slice: at most one group per cut."""
+        cuts = self._stored.spark.range(0, 1, numPartitions=1).select(F.inline(self._cuts))
+        crossing = attach(self._stored.rows, F.broadcast(cuts.select(*keys)), keys, "semi")
+        return crossing.withColumn(_SLICE, self._slice)
+
+    def _quantiles(self, place: Column) -> Column:
+        """A sorted array literal of fewer places than there are slices."""
+        share = min(1.0, _SAMPLED_PER_SLICE * self._n_slices / max(1, self._stored.figures["n"]))
+        places = F.sort_array(F.collect_list(place)).alias("places")
+        sample = self._stored.rows.sample(share, seed=0).agg(places)
+        step = F.ceil(F.size("places") / self._n_slices)
+        cuts = F.filter("places", lambda _, index: (index > 0) & (index % step == 0))
+        (listed,) = sample.select(F.to_json(cuts)).first()
+        return F.sort_array(F.from_json(F.lit(listed), sample.schema["places"].dataType))
 
 
 def _with_number_and_size(
-    rows: DataFrame, slices: Snapshot, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, slices: _Slices, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add each row's ``<name>_no`` within its group, and that group's ``<name>_size``."""
     piece = [*keys, _SLICE]
     within = Window.partitionBy(piece).orderBy(*order)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole(within)
     local = rows.withColumns({"_no": F.row_number().over(within), "_n": F.count("*").over(whole)})
 
     group, size = Window.partitionBy(*keys), F.col("count")
-    sizes = _at_cuts(slices, keys).groupBy(piece).count()
+    sizes = slices.at_cuts(keys).groupBy(piece).count()
     other_slices = sizes.select(
         *piece,
         (F.sum(size).over(group.orderBy(_SLICE)) - size).alias("_n_earlier"),
@@ -204,6 +252,10 @@ def _with_number_and_size(
     )
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _index_in_partition() -> Column:
     # The lower 33 bits of this id count the rows of a partition from 0.
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import attach
-from lapledger.operators.ordering import total_before, with_running
+from lapledger.operators.ordering import group_total, total_before, with_running
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,22 +14,8 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def distribution(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare a tally for ``quantile``, for values from a fixed range such as clock times.
-
-    A group's window holds one row per different value, however many rows the group has.
-    """
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"n_lower": F.sum("n").over(so_far) - F.col("n"), "n_total": F.sum("n").over(whole)}
-    )
-
-
-def wide_distribution(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Like ``distribution``, for values whose variety grows with the data."""
-    running = with_running(counts, keys, [value], n_lower=total_before("n"))
-    return attach(running, running.groupBy(*keys).agg(F.sum("n").alias("n_total")), keys)
+    """Prepare a tally for ``quantile``. A group with many different values spans many tasks."""
+    return with_running(counts, keys, [value], n_lower=total_before("n"), n_total=group_total("n"))
 
 
 def quantile(value: str, fraction: float) -> Column:
@@ -45,7 +30,7 @@ def quantile(value: str, fraction: float) -> Column:
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Return each group's exact median of ``value``, which must come from a fixed range."""
+    """Return each group's exact median of ``value``."""
     spread = distribution(tally(rows, keys, value), keys, value)
     return spread.groupBy(*keys).agg(quantile(value, 0.5).alias(name))
 

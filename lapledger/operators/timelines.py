@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions import ColumnOrName, as_column, known
-from lapledger.functions.dates import floor_div
+from lapledger.operators.joins import attach
+from lapledger.operators.ordering import total_before, with_running
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], counter: str) -> GroupedData:
@@ -32,36 +33,32 @@ def chained_spans(
     return marked.withColumn("chain", F.sum("chain").over(ordered))
 
 
-def with_overlap_counts(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, block_length: int
-) -> DataFrame:
-    """Count for each of the distinct, non-empty spans ``[start, end)`` the others in its group.
+def with_overlap_counts(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Count for each of the non-empty spans ``[start, end)`` the others in its group.
 
     Adds ``n_open``, those under way at its start, and ``n_overlapping``, those that share any
-    instant with it. No pairs are formed. Time is cut into blocks and every span into one piece
-    per block it touches; a sweep through each block counts the starts and ends so far. A hot
-    group is thus spread over as many tasks as it has blocks.
+    instant with it. No pairs are formed: both follow from the running totals of starts and ends
+    per instant, which are spread over the tasks however dense a group is.
     """
-    first, last = floor_div(start, block_length), floor_div(F.col(end) - 1, block_length)
-    pieces = spans.withColumn("_block", F.explode(F.sequence(first, last)))
-    edges = pieces.withColumn("_opens", F.explode(F.lit([True, False])))
-
-    opens = F.col("_opens")
-    is_start = opens & (F.col("_block") == first)
-    # Edges outside the block sort before or after all others in it, which is all that matters.
-    # At one instant, ends come before starts, and equal edges see each other.
-    instant = F.when(opens, F.col(start)).otherwise(F.col(end))
-    sweep = Window.partitionBy("_block", *keys).orderBy(instant, opens)
-    swept = edges.withColumns(
-        {
-            "_n_started": F.count_if(is_start).over(sweep),
-            "_n_under_way": F.sum(F.when(opens, 1).otherwise(-1)).over(sweep),
-        }
+    edges = spans.select(*keys, F.posexplode(F.array(start, end)).alias("_is_end", "_at"))
+    instants = edges.groupBy(*keys, "_at").agg(
+        F.sum(1 - F.col("_is_end")).alias("_starts"), F.sum("_is_end").alias("_ends")
+    )
+    totals = with_running(
+        instants, keys, ["_at"], _started=total_before("_starts"), _ended=total_before("_ends")
     )
-    n_open = F.max(F.when(is_start, F.col("_n_under_way") - 1))
-    n_starting_later = F.sum(F.when(opens, -F.col("_n_started")).otherwise(F.col("_n_started")))
-    return swept.groupBy(spans.columns).agg(
-        n_open.alias("n_open"), (n_open + n_starting_later).alias("n_overlapping")
+    started, ended = F.col("_started"), F.col("_ended")
+    so_far = F.array(started, started + F.col("_starts"), ended + F.col("_ends"))
+    totals = totals.select(*keys, "_at", so_far)
+    counted = spans
+    for edge, name in ((start, "_at_start"), (end, "_at_end")):
+        counted = attach(counted, totals.toDF(*keys, edge, name), [*keys, edge])
+    started_by_start, ended_by_start = (F.col("_at_start")[index] for index in (1, 2))
+    started_before_end = F.col("_at_end")[0]
+    return counted.select(
+        *spans.columns,
+        (started_by_start - ended_by_start - 1).alias("n_open"),
+        (started_before_end - ended_by_start - 1).alias("n_overlapping"),
     )
 
 

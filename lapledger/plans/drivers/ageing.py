@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import known
 from lapledger.functions.dates import MEAN_YEAR, decade, whole_years
-from lapledger.operators.quantiles import quantile, tally, wide_distribution
+from lapledger.operators.quantiles import distribution, quantile, tally
 from lapledger.plans import facts
 from lapledger.sources.tables import Source, read_tables
 
@@ -29,7 +29,7 @@ def performance_by_age(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     places = (
-        wide_distribution(tally(starts, group, "position"), group, "position")
+        distribution(tally(starts, group, "position"), group, "position")
         .groupBy(group)
         .agg(
             F.sum("n").alias("n_starts"),

@@ -21,7 +21,7 @@ from lapledger.functions.parsing import (
     matches,
     whole_number,
 )
-from lapledger.operators.joins import attach, salted_join, with_prefix
+from lapledger.operators.joins import attach, pairs_within
 
 ENTRY = ["race_id", "driver_id"]
 LAP = [*ENTRY, "lap"]
@@ -177,9 +177,10 @@ def teammate_duels(results: DataFrame) -> DataFrame:
     The pairs are the result here. A team with a huge line-up is spread over many tasks.
     """
     team = ["race_id", "constructor_id"]
-    cars = placed_starts(results).where(known("constructor_id"))
-    pairs = salted_join(cars, with_prefix(cars, "rival_", keep=team), team)
-    return pairs.where(F.col("driver_id") < F.col("rival_driver_id"))
+    car = ["driver_id", "position"]
+    cars = placed_starts(results).where(known("constructor_id")).select(*team, *car)
+    rival = (F.col("higher")[name].alias(f"rival_{name}") for name in car)
+    return pairs_within(cars, team).select(*team, "lower.*", *rival)
 
 
 def graph_node(main: ColumnOrName, detail: ColumnOrName | None = None) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger import scratch
 from lapledger.functions import known
-from lapledger.operators.joins import attach
+from lapledger.operators.joins import attach, salted_join
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY, LAP
 from lapledger.sources.tables import Source, read_tables
@@ -80,10 +81,13 @@ def undercut_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     Every stop is also listed as the possible answer to a stop one to three laps earlier. Attempt
     and answer then meet on race, lap and place, so a race's stops are never paired at large.
     """
-    stops = _charted_stops(spark, source)
+    reach = max(UNDERCUT_DELAYS) + 1
+    nearby = F.map_filter("places", lambda lap, _: F.abs(lap - F.col("lap")) <= reach)
+    stops = scratch.materialize(_charted_stops(spark, source).withColumn("places", nearby))
     delay = F.col("delay")
     attempts = stops.select(
         *LAP,
+        F.col("lap").cast("bigint").alias("attempt_lap"),
         (_place_after(-1).cast("bigint") - 1).alias("place_ahead"),
         F.array([_place_after(laps + 1) for laps in UNDERCUT_DELAYS]).alias("later_places"),
     )
@@ -93,8 +97,8 @@ def undercut_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("previous_stop").isNull() | (F.col("previous_stop") < attempt_lap))
         .select(
             "race_id",
-            attempt_lap.alias("lap"),
-            _place_after(-delay - 1).alias("place_ahead"),
+            attempt_lap.alias("attempt_lap"),
+            _place_after(-delay - 1).cast("bigint").alias("place_ahead"),
             F.col("driver_id").alias("rival_id"),
             F.col("lap").alias("rival_lap"),
             _place_after(1).alias("rival_place"),
@@ -102,7 +106,8 @@ def undercut_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     passed = F.get("later_places", F.col("delay_index")) < F.col("rival_place")
-    return attempts.join(answers, ["race_id", "lap", "place_ahead"]).select(
+    meeting = ["race_id", "attempt_lap", "place_ahead"]
+    return salted_join(attempts, answers, meeting, may_repeat=(False, False)).select(
         *LAP, "rival_id", "rival_lap", passed.alias("passed")
     )
 

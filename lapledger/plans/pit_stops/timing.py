@@ -16,9 +16,6 @@ from lapledger.sources.tables import Source, read_table, read_tables
 MIN_DRIVERS_FOR_CORRELATION = 3
 FENCE_IN_QUARTILE_RANGES = 3
 
-# Long enough that few visits straddle two blocks, short enough to spread one race widely.
-_TRAFFIC_BLOCK_SECONDS = 300
-
 
 def pit_time_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each race's drivers by mean pit time, beside where they finished; ties share a rank."""
@@ -141,8 +138,7 @@ def pit_lane_traffic(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("ms") > 0)
         .select(*ENTRY, entered.alias("entered"), (entered + F.col("ms") * 1000).alias("left"))
     )
-    block = _TRAFFIC_BLOCK_SECONDS * MICROS_PER_SECOND
-    return with_overlap_counts(visits, ["race_id"], "entered", "left", block).select(
+    return with_overlap_counts(visits, ["race_id"], "entered", "left").select(
         *ENTRY,
         F.timestamp_micros("entered").alias("stopped_at"),
         ((F.col("left") - F.col("entered")) / MICROS_PER_SECOND).alias("seconds"),

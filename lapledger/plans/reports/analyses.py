@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from lapledger.functions import known
 from lapledger.functions.dates import COMMON_YEAR, age_in_days, whole_years
 from lapledger.functions.parsing import decimal_number, text_order
-from lapledger.operators.extremes import at_highest, at_lowest, group_bounds, join_back, pair_roles
-from lapledger.operators.joins import salted_join
+from lapledger.operators.extremes import at_highest, at_lowest, group_bounds, join_back
+from lapledger.operators.joins import salted_join, with_prefix
+from lapledger.session import shuffle_partitions
 
 NAMED_DRIVER = ["driver_id", "forename", "surname"]
 
-_PACK_BITS = 10
+# A driver's means are gathered for 1,024 race ids at a time, and then cut into packs of 64.
+_RACE_ID_BITS = 10
+_PACK_SIZE = 64
 
 
 def mean_pit_times(pit_stops: DataFrame) -> DataFrame:
@@ -31,26 +34,38 @@ def positions_with_means(results: DataFrame, means: DataFrame) -> DataFrame:
     """Pair each of a driver's results with each of their means, sorted by position as text.
 
     The pairs outnumber the input many times over, so they are formed only after the sort. Until
-    then a driver's means travel in packs, each covering at most 1,024 race ids.
+    then a driver's means travel in small packs.
     """
-    packs = means.groupBy("driver_id", F.shiftright("race_id", _PACK_BITS).alias("pack")).agg(
-        F.collect_list(F.struct("race_id", "avg_duration")).alias("means")
-    )
-    # There are few positions; the further sort keys let each be cut into many tasks.
+    positions = results.select("driver_id", "position_order")
+    packed = salted_join(positions, _packs(means), ["driver_id"], may_repeat=(True, False))
+    # There are few positions; the further keys let even a run of equal rows be cut into tasks.
+    order = [text_order("position_order"), "driver_id", "first_race_id", "tile"]
     return (
-        results.join(packs, "driver_id")
-        .orderBy(text_order("position_order"), "driver_id", "pack", "race_id")
+        packed.withColumn("tile", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(results.sparkSession), *order)
+        .sortWithinPartitions(*order)
         .select("driver_id", "position_order", F.inline("means"))
     )
 
 
+def _packs(means: DataFrame) -> DataFrame:
+    gathered = means.groupBy("driver_id", F.shiftright("race_id", _RACE_ID_BITS)).agg(
+        F.sort_array(F.collect_list(F.struct("race_id", "avg_duration"))).alias("means")
+    )
+    firsts = F.sequence(F.lit(0), F.size("means") - 1, F.lit(_PACK_SIZE))
+    return gathered.withColumn("first", F.explode(firsts)).select(
+        "driver_id",
+        F.get("means", "first")["race_id"].alias("first_race_id"),
+        F.slice("means", F.col("first") + 1, _PACK_SIZE).alias("means"),
+    )
+
+
 def coded_positions_with_means(
     drivers: DataFrame, results: DataFrame, means: DataFrame
 ) -> DataFrame:
     """The pairs of ``positions_with_means`` for known drivers, unsorted, with the stored code."""
-    coded_means = means.join(drivers.select("driver_id", "code"), "driver_id")
-    positions = results.withColumnRenamed("race_id", "position_race_id")
-    return salted_join(positions, coded_means, ["driver_id"]).select(
+    positions = results.join(drivers, "driver_id").select("driver_id", "code", "position_order")
+    return salted_join(positions, means, ["driver_id"], may_repeat=(True, False)).select(
         "driver_id", "code", "position_order", "race_id", "avg_duration"
     )
 
@@ -74,13 +89,10 @@ def oldest_and_youngest(
     """Each race's extreme entrant ages, with every driver born on those days, entrant or not."""
     ages = named_ages(drivers, as_of)
     bounds = entrant_age_bounds(drivers, results, as_of)
-    # Requiring both bounds gives the two roles the same aggregate, which Spark computes once.
-    bounds = bounds.where(known(*bounds.columns))
-    oldest, youngest = (
-        join_back(bounds, bound, ages, "age_days").select("race_id", *ages.columns)
-        for bound in ("max_age_days", "min_age_days")
-    )
-    return pair_roles(["race_id"], oldest=oldest, youngest=youngest).select(
+    pairs = bounds.where(known(*bounds.columns))
+    for role, bound in (("oldest", "max_age_days"), ("youngest", "min_age_days")):
+        pairs = join_back(pairs, bound, with_prefix(ages, f"{role}_"), f"{role}_age_days")
+    return pairs.select(
         "race_id",
         whole_years("oldest_age_days", COMMON_YEAR).alias("max_age"),
         *(f"oldest_{name}" for name in NAMED_DRIVER),

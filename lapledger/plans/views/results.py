@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import decimal_number, text_order
-from lapledger.operators.extremes import group_bounds, join_back, pair_roles
+from lapledger.operators.extremes import group_bounds, pair_roles
+from lapledger.operators.joins import attach
 from lapledger.operators.ordering import with_row_number
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY
@@ -54,8 +55,9 @@ def first_and_last_finisher(spark: SparkSession, source: Source) -> DataFrame:
     """Put each race's best-placed and last-placed drivers side by side; ties multiply."""
     placed = facts.placed_starts(read_table(spark, source, "results")).select(*ENTRY, "position")
     bounds = group_bounds(placed, ["race_id"], "position")
+    place = ["race_id", "position"]
     first, last = (
-        join_back(bounds, bound, placed, "position", ["race_id"]).select(placed.columns)
+        attach(placed, bounds.select("race_id", bound).toDF(*place), place, "semi")
         for bound in ("min_position", "max_position")
     )
     return pair_roles(["race_id"], first=first, last=last).select(

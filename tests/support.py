@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.sources.tables import SCHEMAS, table_path
 from lapledger.sql_statements import statement_for, with_shared_terms
@@ -101,10 +102,22 @@ def assert_matches_sql(actual: DataFrame, source: str, statement: str) -> None:
 def assert_job_matches_sql(spark: SparkSession, job: Callable, source: str) -> None:
     """Run a job, check that its plan can scale, and hold its result to its SQL statement."""
     result = job(spark, source)
-    assert not re.search(_UNSCALABLE_STEPS, plan_of(result))
+    assert_plan_can_scale(result)
     assert_matches_sql(result, source, statement_for(job))
 
 
+def assert_plan_can_scale(rows: DataFrame) -> None:
+    """Check that a plan has no step that is bound to fail on large data."""
+    assert not re.search(_UNSCALABLE_STEPS, plan_of(rows))
+
+
+def assert_spread_over_tasks(rows: DataFrame, n_rows: int) -> None:
+    """Check the number of rows, and that no task makes a third of them."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == n_rows
+    assert max(counts) < n_rows / 3, counts
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with the last step first."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -6,9 +6,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from lapledger import scratch
 from lapledger.catalog import all_jobs
 from lapledger.sql_statements import has_statement
-from tests.support import LARGE_DATA_PLANS, assert_job_matches_sql
+from tests.support import LARGE_DATA_PLANS, assert_job_matches_sql, assert_plan_can_scale
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if has_statement(job)]
@@ -24,6 +25,20 @@ SETTINGS_BY_SOURCE = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def intermediate_plans_can_scale() -> Iterator[None]:
+    """Inspect the plan of every table that a job stores on its way, not only that of its result."""
+    snapshot = scratch.snapshot
+
+    def inspected(rows, **figures):
+        assert_plan_can_scale(rows)
+        return snapshot(rows, **figures)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "snapshot", inspected)
+        yield
+
+
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
     """Run the selected comparisons a few at a time, since a small job leaves most cores idle."""

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from statistics import median, quantiles
 
 import numpy as np
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from lapledger.operators import graphs, ordering
 from lapledger.operators.iteration import solve_linear
-from lapledger.operators.joins import attach, salted_join
-from lapledger.operators.quantiles import distribution, quantile, tally, wide_distribution
+from lapledger.operators.joins import attach, pairs_within, salted_join
+from lapledger.operators.quantiles import distribution, quantile, tally
 from lapledger.operators.similarity import near_texts
 from lapledger.operators.timelines import past_means, with_overlap_counts
 from lapledger.session import temporary_settings
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, assert_spread_over_tasks, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -70,6 +70,13 @@ def test_places_hold_when_a_tie_spans_slices(skewed):
     assert_same_rows(actual, [(*row, *place(*row)) for row in rows])
 
 
+def test_one_large_group_is_numbered_by_many_tasks_after_one_shuffle_of_its_rows(spark):
+    rows = spark.range(20_000).selectExpr("1 AS key", "timestamp_micros(id * 997) AS at", "id")
+    numbered = ordering.with_row_number(rows, ["key"], ["at"], "row_no")
+    assert_spread_over_tasks(numbered.where("row_no = id + 1"), 20_000)
+    assert plan_of(numbered).partition("BroadcastExchange")[0].count("Exchange") == 1
+
+
 def test_global_numbers_follow_the_order_and_split_equal_rows(spark):
     rows = spark.range(0, 4000, numPartitions=8).selectExpr("greatest(id, 3000) AS value")
     numbered = ordering.sorted_and_numbered(rows, ["value"], "row_no")
@@ -77,12 +84,11 @@ def test_global_numbers_follow_the_order_and_split_equal_rows(spark):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
 
 
-@pytest.mark.parametrize("prepare", [distribution, wide_distribution])
-def test_quantiles_are_exact(spark, rng, prepare):
+def test_quantiles_are_exact(spark, rng):
     groups = {key: [rng.randrange(30) for _ in range(size)] for key, size in enumerate([2, 5, 200])}
     rows = [(key, value) for key, values in groups.items() for value in values]
     counts = tally(spark.createDataFrame(rows, "key int, value int"), ["key"], "value")
-    actual = prepare(counts, ["key"], "value").groupBy("key")
+    actual = distribution(counts, ["key"], "value").groupBy("key")
     expected = [
         (key, quantiles(values, method="inclusive")[0], float(median(values)))
         for key, values in groups.items()
@@ -90,8 +96,7 @@ def test_quantiles_are_exact(spark, rng, prepare):
     assert_same_rows(actual.agg(quantile("value", 0.25), quantile("value", 0.5)), expected)
 
 
-@pytest.mark.parametrize("block_length", [1, 7, 1000])
-def test_overlap_counts_do_not_depend_on_the_blocks(spark, rng, block_length):
+def test_overlap_counts_equal_those_of_all_pairs(spark, rng):
     starts = [rng.randrange(-20, 20) for _ in range(120)]
     spans = [
         (index % 2, index, start, start + rng.choice([1, 2, 7, 30]))
@@ -104,7 +109,7 @@ def test_overlap_counts_do_not_depend_on_the_blocks(spark, rng, block_length):
         return n_open - 1, sum(a < end and start < b for a, b in others) - 1
 
     rows = spark.createDataFrame(spans, "key int, id int, start bigint, end bigint")
-    actual = with_overlap_counts(rows, ["key"], "start", "end", block_length)
+    actual = with_overlap_counts(rows, ["key"], "start", "end")
     assert_same_rows(actual, [(*span, *counts(*span)) for span in spans])
 
 
@@ -115,13 +120,26 @@ def test_past_means_see_only_recent_earlier_days(spark):
     assert_same_rows(actual, [(1, 1, None), (1, 2, 4.5), (1, 5, 3.0), (1, 6, 2.25)])
 
 
-def test_salted_join_equals_a_plain_join_and_spreads_the_pairs(spark):
-    left = spark.range(300).selectExpr("greatest(id, 280) AS key", "id AS a")
-    right = left.withColumnRenamed("a", "b")
-    salted = salted_join(left, right, ["key"], rows_per_salt=5)
-    assert Counter(rows_of(salted)) == Counter(rows_of(left.join(right, "key")))
-    per_task = [row[1] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < sum(per_task) / 3
+@pytest.mark.parametrize("n_left, n_right", [(280, 280), (3, 2000), (2000, 3)])
+@pytest.mark.parametrize("n_values", [1, 3, 5000], ids=["all-equal", "three-kinds", "all-differ"])
+def test_salted_join_equals_a_plain_join_and_spreads_the_pairs(spark, n_left, n_right, n_values):
+    def side(n_rows: int, name: str):
+        key = f"nullif(greatest(id - {n_rows}, 0), 5) AS key"
+        return spark.range(n_rows + 20).selectExpr(key, f"nullif(id % {n_values}, 1) AS {name}")
+
+    left, right = side(n_left, "a"), side(n_right, "b")
+    salted, plain = salted_join(left, right, ["key"], rows_per_salt=20), left.join(right, "key")
+    assert Counter(rows_of(salted)) == Counter(rows_of(plain))
+    assert_spread_over_tasks(salted, plain.count())
+
+
+def test_pairs_within_a_group_are_formed_once_and_spread(spark):
+    groups = {1: range(150), 2: range(2), 3: range(1), 4: range(11)}
+    rows = [(key, member) for key, members in groups.items() for member in members]
+    pairs = pairs_within(spark.createDataFrame(rows, "key int, id int"), ["key"], rows_per_salt=10)
+    expected = [(key, *pair) for key, members in groups.items() for pair in combinations(members, 2)]
+    assert_same_rows(pairs.select("key", "lower.id", F.col("higher.id").alias("other")), expected)
+    assert_spread_over_tasks(pairs, len(expected))
 
 
 def test_spark_can_split_a_hot_key_when_a_group_total_is_attached(spark):
