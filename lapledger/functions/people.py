@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions import ColumnOrName
+from lapledger.functions import ColumnOrName, as_column
 from lapledger.functions.parsing import present
 
 # Plain spellings of the Russian alphabet, and of Latin letters that do not decompose.
@@ -15,7 +15,8 @@ _SPECIAL_LATIN = {"ß": "ss", "æ": "ae", "ð": "d", "ø": "o", "þ": "th", "ł"
 
 _NICKNAME = r'"[^"]*"|\([^)]*\)'
 _PARTICLES = r"\A\s*(?:(?:da|de|del|der|di|du|la|le|van|von)\s+)+"
-_SUFFIX_OR_SECOND_BARREL = r"(?<=\p{L}|\p{M})(?:[,-].*|\s+[js]r\.?\s*)\z"
+_SUFFIX = r"(?<=\p{L}|\p{M})[,\s]+(?:[js]r|ii|iii)\.?\s*\z"
+_SECOND_BARREL = r"(?<=\p{L}|\p{M})[,-].*"
 _PATRONYMIC_ENDING = r"(?<=..)s?s[eo]n\z"
 
 
@@ -39,14 +40,19 @@ def plain_letters(text: Column) -> Column:
 
 
 def comparable_name(forename: ColumnOrName, surname: ColumnOrName) -> Column:
-    """The core of a name: no nickname, particle, second barrel or ending. Null if a part lacks."""
+    """The core of a name: no nickname, particle, suffix or ending. Null if a part lacks."""
     given = plain_letters(F.regexp_replace(F.lower(present(forename)), _NICKNAME, ""))
     family = F.lower(present(surname))
-    family = plain_letters(F.regexp_replace(family, f"{_PARTICLES}|{_SUFFIX_OR_SECOND_BARREL}", ""))
+    family = plain_letters(F.regexp_replace(family, f"{_PARTICLES}|{_SUFFIX}", ""))
     name = F.concat(given, F.lit(" "), F.regexp_replace(family, _PATRONYMIC_ENDING, ""))
     return F.regexp_substr(name, F.lit("^.+ .+"))
 
 
+def first_barrel(surname: ColumnOrName) -> Column:
+    """A double surname as someone writes it who leaves out its second part."""
+    return F.regexp_replace(surname, _SECOND_BARREL, "")
+
+
 def comparable_birth_date(dob: ColumnOrName) -> Column:
     """A yyyy-MM-dd or dd/MM/yyyy date as a number that ignores the commonest slips.
 
@@ -62,6 +68,13 @@ def comparable_birth_date(dob: ColumnOrName) -> Column:
     return F.when(smaller > 0, year * 10_000 + smaller * 100 + larger)
 
 
-def age_in_year(birth_key: ColumnOrName, year: Column) -> Column:
-    """The age, 0 to 99, that someone with this ``comparable_birth_date`` reaches in ``year``."""
-    return F.pmod(year - F.floor(F.try_divide(birth_key, F.lit(10_000))), F.lit(100))
+def birth_year(birth_key: ColumnOrName) -> Column:
+    """The year within its century of a ``comparable_birth_date``."""
+    return F.floor(as_column(birth_key) / 10_000)
+
+
+def is_possible(birth_key: ColumnOrName) -> Column:
+    """Tell whether a ``comparable_birth_date`` is that of a day in the calendar."""
+    key = as_column(birth_key)
+    day = F.concat_ws("-", 2000 + birth_year(key), F.floor(key / 100) % 100, key % 100)
+    return day.try_cast("date").isNotNull()

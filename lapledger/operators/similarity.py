@@ -34,16 +34,19 @@ def near_texts(
 
     Returns ``keys``, ``left_text``, ``right_text`` and their ``distance`` in code points, each
     pair once and equal texts included. Keys with more than ``crowded_above`` different texts on
-    the right get the more selective signatures.
+    the right get the more selective signatures, as do all texts if there are no keys.
     """
     left, right = (rows.select(*keys, text).distinct() for rows in (left, right))
     crowded = right.groupBy(*keys).count().where(F.col("count") > crowded_above)
 
     def signed(texts: DataFrame, growths: list[tuple[int, int]], name: str) -> DataFrame:
-        blankings = F.when(F.col("count").isNull(), _blankings(_USUAL_SEGMENTS, growths))
-        blankings = blankings.otherwise(_blankings(_CROWDED_SEGMENTS, growths))
+        blankings = _blankings(_CROWDED_SEGMENTS, growths)
+        if keys:
+            texts = attach(texts, crowded, keys, "left")
+            usual = F.when(F.col("count").isNull(), _blankings(_USUAL_SEGMENTS, growths))
+            blankings = usual.otherwise(blankings)
         return (
-            spread(attach(texts, crowded, keys, "left"), [*keys, text])
+            spread(texts, [*keys, text])
             .select(*keys, text, F.explode(blankings).alias("blanking"))
             .select(*keys, F.col(text).alias(name), _signature(F.col(text)).alias("signature"))
         )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from lapledger import scratch
 from lapledger.functions import known
 from lapledger.functions.parsing import present
-from lapledger.functions.people import age_in_year, comparable_birth_date, comparable_name
+from lapledger.functions.people import (
+    birth_year,
+    comparable_birth_date,
+    comparable_name,
+    first_barrel,
+    is_possible,
+)
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.joins import attach, with_prefix
 from lapledger.operators.similarity import near_texts
@@ -16,6 +22,8 @@ from lapledger.sources.tables import Source, read_table, read_tables
 RACING_AGES = (14, 65)
 LONGEST_CAREER_YEARS = 35
 
+_SPELLING = ["text", "n_shortened", "nationality"]
+
 
 def duplicate_driver_records(spark: SparkSession, source: Source) -> DataFrame:
     """Find pairs of registrations with one birth date and full names at most two edits apart."""
@@ -44,33 +52,41 @@ def driver_identity_resolution(spark: SparkSession, source: Source) -> DataFrame
 
     * their birth dates agree up to format, century and swapped day and month, and their plain
       names are at most two edits apart; or
-    * one has no birth date, and all names with its initial and within one slip of its own have at
-      most one birth date between them, so that there is no doubt who is meant.
-
-    Links are followed through. A registration then stays apart after all if the race records
-    contradict the merge: it raced against an earlier one of them, or at an impossible time.
+    * one has no birth date, and all names within one slip of its own have at most one birth date
+      between them, so that there is no doubt who is meant. An impossible date such as 30 February
+      counts as giving only the year.
+
+    Whole names are compared, except that one of the two may lack a second surname. Links are
+    followed through, and then the race records have their say. A registration stays apart if it
+    raced against an earlier one of them, or has no date and would have raced at an impossible age.
+    Those whose debuts lie more than a career apart are different people.
     """
     drivers, results, races = read_tables(spark, source, "drivers", "results", "races")
+    written = comparable_birth_date("dob")
     people = scratch.materialize(
-        drivers.select(
-            "driver_id",
-            comparable_name("forename", "surname").alias("text"),
-            comparable_birth_date("dob").alias("birth"),
+        drivers.withColumn("written", written).select(
+            *("driver_id", "written"),
+            comparable_name("forename", "surname").alias("whole_name"),
+            comparable_name("forename", first_barrel("surname")).alias("short_name"),
+            F.when(is_possible("written"), F.col("written")).alias("birth"),
+            birth_year("written").alias("year_born"),
             present("nationality").alias("nationality"),
         )
     )
-    named = people.where(known("text"))
+    forms = F.posexplode(F.array_distinct(F.array("whole_name", "short_name")))
+    named = people.select("*", forms.alias("n_shortened", "text")).where(known("text"))
     links = _links_by_birth_date(named).unionByName(_links_by_name_alone(named))
     clusters = connected_components(people.select(F.col("driver_id").alias("node")), links)
+    clustered = people.join(clusters.where("size > 1"), F.col("driver_id") == F.col("node"))
     candidates = scratch.materialize(
-        people.join(clusters.where(F.col("size") > 1), F.col("driver_id") == F.col("node"))
-        .select("driver_id", "birth", F.col("component").alias("cluster"))
+        clustered.select("driver_id", "birth", F.col("component").alias("cluster"))
     )
-    merged = candidates.join(_contradicted(candidates, results, races), "driver_id", "anti")
-    identities = merged.groupBy("cluster").agg(
+    merged = _confirmed(candidates, results, races)
+    person = ["cluster", "generation"]
+    identities = merged.groupBy(person).agg(
         F.min("driver_id").alias("identity_id"), F.count("*").alias("n_registrations")
     )
-    return people.join(attach(merged, identities, ["cluster"]), "driver_id", "left").select(
+    return people.join(attach(merged, identities, person), "driver_id", "left").select(
         "driver_id",
         F.coalesce("identity_id", "driver_id").alias("identity_id"),
         F.coalesce("n_registrations", F.lit(1)).alias("n_registrations"),
@@ -86,22 +102,26 @@ def _near_rows(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _same_nation() -> Column:
-    return F.coalesce(F.col("left_nationality") == F.col("right_nationality"), F.lit(True))
+def _agree(name: str) -> Column:
+    return F.coalesce(F.col(f"left_{name}") == F.col(f"right_{name}"), F.lit(True))
+
+
+def _compatible() -> Column:
+    one_is_whole = F.col("left_n_shortened") + F.col("right_n_shortened") < 2
+    return one_is_whole & _agree("nationality")
 
 
 def _links_by_birth_date(people: DataFrame) -> DataFrame:
     """Link each dated registration to the first registration of every spelling near its own."""
-    dated = people.where(known("birth"))
-    spellings = dated.groupBy("birth", "text", "nationality").agg(F.min("driver_id").alias("first"))
-    pairs = _near_rows(dated, spellings, ["birth"]).where(_same_nation())
+    dated = people.where(known("written"))
+    spellings = dated.groupBy("written", *_SPELLING).agg(F.min("driver_id").alias("first"))
+    pairs = _near_rows(dated, spellings, ["written"]).where(_compatible())
     return pairs.select("left_driver_id", "right_first").toDF("source", "target")
 
 
 def _links_by_name_alone(people: DataFrame) -> DataFrame:
     """Link each undated registration to its namesakes, unless these are several people."""
-    people = people.withColumn("initial", F.substring("text", 1, 1))
-    namesakes = people.groupBy("initial", "text", "nationality").agg(
+    namesakes = people.groupBy(*_SPELLING, "year_born").agg(
         F.min("birth").alias("earliest"),
         F.max("birth").alias("latest"),
         F.min(F.when(known("birth"), F.col("driver_id"))).alias("first_dated"),
@@ -111,21 +131,23 @@ def _links_by_name_alone(people: DataFrame) -> DataFrame:
         F.sort_array(F.split(name, "")) for name in ("left_text", "right_text")
     )
     one_slip = (F.col("distance") <= 1) | (left_letters == right_letters)
+    one_birth = F.min("right_earliest").eqNullSafe(F.max("right_latest"))
+    one_year = F.min("right_year_born").eqNullSafe(F.max("right_year_born"))
     return (
-        _near_rows(people.where(~known("birth")), namesakes, ["initial"])
-        .where(one_slip & _same_nation())
+        _near_rows(people.where(~known("birth")), namesakes, [])
+        .where(one_slip & _compatible() & _agree("year_born"))
         .groupBy(F.col("left_driver_id").alias("source"))
         .agg(
             F.coalesce(F.min("right_first_dated"), F.min("right_first")).alias("target"),
-            F.min("right_earliest").eqNullSafe(F.max("right_latest")).alias("is_one_person"),
+            (one_birth & one_year).alias("is_one_person"),
         )
         .where("is_one_person")
         .drop("is_one_person")
     )
 
 
-def _contradicted(candidates: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
-    """The ids of the candidates whose races show them to be someone else than their cluster."""
+def _confirmed(candidates: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """The candidates that their races do not contradict, with their cluster's ``generation``."""
     starts = results.where(known("race_id")).join(candidates, "driver_id")
     meeting = ["cluster", "race_id"]
     earliest = starts.groupBy(meeting).agg(F.min("driver_id").alias("earliest"))
@@ -136,14 +158,13 @@ def _contradicted(candidates: DataFrame, results: DataFrame, races: DataFrame) -
         .groupBy("driver_id")
         .agg(F.min("year").cast("bigint").alias("debut"))
     )
-    lives = candidates.join(debuts, "driver_id", "left")
-    clusters = lives.groupBy("cluster").agg(
-        F.min("birth").alias("cluster_birth"), F.min("debut").alias("cluster_debut")
-    )
-    debut = F.col("debut")
-    plausible = F.coalesce(
-        age_in_year("cluster_birth", debut).between(*RACING_AGES),
-        debut - F.col("cluster_debut") <= LONGEST_CAREER_YEARS,
-    )
-    untimely = attach(lives.where(~known("birth")), clusters, ["cluster"]).where(~plausible)
-    return rivals.select("driver_id").union(untimely.select("driver_id")).distinct()
+    lives = candidates.join(rivals, "driver_id", "anti").join(debuts, "driver_id", "left")
+    births = candidates.groupBy("cluster").agg(F.min("birth").alias("cluster_birth"))
+    age = F.pmod(F.col("debut") - birth_year("cluster_birth"), F.lit(100))
+    plausible = known("birth") | F.coalesce(age.between(*RACING_AGES), F.lit(True))
+    lives = scratch.materialize(attach(lives, births, ["cluster"]).where(plausible))
+
+    eldest = lives.groupBy("cluster").agg(F.min("debut").alias("cluster_debut"))
+    years_later = F.coalesce(F.col("debut") - F.col("cluster_debut"), F.lit(0))
+    generation = F.floor(years_later / (LONGEST_CAREER_YEARS + 1)).alias("generation")
+    return attach(lives, eldest, ["cluster"]).select("driver_id", "cluster", generation)

@@ -52,6 +52,32 @@ def test_each_rule_of_merging_and_of_keeping_apart(spark, make_source):
     assert merged_groups(spark, source) == [[1, 2, 3, 4]]
 
 
+def test_whole_names_impossible_dates_and_distant_careers(spark, make_source):
+    drivers = records(
+        "driver_id forename surname dob",
+        # The slip is in the first letter.
+        (1, "Katrin", "Morelund", "1980-03-05"),
+        (2, "Catrin", "Morelund", None),
+        # An impossible date gives the year, which tells the two namesakes apart.
+        (10, "Edda", "Pekorin", "1979-02-15"),
+        (11, "Edda", "Pekorin", "1979-02-30"),
+        (12, "Edda", "Pekorin", "1951-08-01"),
+        # Alike up to century and a swap, but with debuts 78 years apart.
+        (20, "Jan", "Holm", "1910-03-05"),
+        (21, "Ian", "Holt", "2010-05-03"),
+        (22, "Ian", "Holt", "2010-05-03"),
+        # Two different double surnames, and one that was registered without its second part.
+        (30, "Lio", "Varga-Brandt", "1985-04-04"),
+        (31, "Lio", "Varga-Okonkwo", "1985-04-04"),
+        (40, "Nia", "Tessel-Roux", "1970-10-11"),
+        (41, "Nia", "Tessel", "1970-10-11"),
+    )
+    races = records("race_id year", (1, 1950), (2, 2028), (3, 2029))
+    results = records("result_id race_id driver_id", (1, 1, 20), (2, 2, 21), (3, 3, 22))
+    source = make_source(drivers=drivers, races=races, results=results)
+    assert merged_groups(spark, source) == [[1, 2], [10, 11], [21, 22], [40, 41]]
+
+
 def test_planted_registrations_are_found_and_few_others(spark, sample_source, make_source):
     rng = random.Random(3)
     complete_and_raced = """
