@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lapledger
-from lapledger.session import shuffle_partitions
+from lapledger.operators.joins import spread
 
 MAX_BLOCK_ROWS = 1 << 16
 """No block of ``text_blocks`` has more rows."""
@@ -63,13 +63,14 @@ def map_groups(
     left to adaptive execution.
     """
     spark_schema, arrow_schema = _prepare(sides[0], schema)
-    n_tasks = shuffle_partitions(sides[0].sparkSession)
 
     def run(*tables: pa.Table) -> pa.Table:
         columns = dict(zip(arrow_schema.names, work(*tables)))
         return pa.table(columns, arrow_schema) if columns else arrow_schema.empty_table()
 
-    first, *second = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
+    # Naming the columns anew lets Spark tell apart two sides that share an ancestor.
+    renewed = (side.toDF(*side.columns) for side in sides)
+    first, *second = (spread(side, keys).groupBy(*keys) for side in renewed)
     if second:
         return first.cogroup(*second).applyInArrow(lambda a, b: run(a, b), spark_schema)
     return first.applyInArrow(lambda table: run(table), spark_schema)

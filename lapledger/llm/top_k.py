@@ -6,8 +6,9 @@ Cauchy-Schwarz a score is at most the product of two lengths, so a query stops a
 too short to beat its k-th best. Before that, the sum over the leading coordinates plus the product
 of the residual lengths rules out most candidates. The rest are scored exactly, in integers.
 
-Queries and vectors meet in blocks. A first round against the longest vectors gives each query a
-floor, and a block of queries is joined only to the blocks that can still reach one of its floors.
+Queries and vectors meet block by block, in waves that reach ever further down the order. After each
+wave a query's k-th best score is its floor, and a block of queries meets only those blocks of the
+next wave that can still reach one of its floors.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions import ColumnOrName, as_column, is_finite
 from lapledger.llm.corpus import save
 from lapledger.llm.expressions import total
-from lapledger.llm.tasks import as_columns, map_batches, map_groups, map_rows, pack, unpack
-from lapledger.operators.joins import spread, with_prefix
+from lapledger.llm.tasks import as_columns, map_batches, map_groups, pack, unpack
+from lapledger.operators.extremes import first_per_group
+from lapledger.operators.joins import attach
 from lapledger.operators.ordering import sorted_and_numbered
 from lapledger.scratch import Snapshot
 
@@ -34,12 +36,20 @@ _HEAD_ENERGY = 0.8
 # Bounds are widened by this share of the product of lengths, far more than rounding can move them.
 _ROUNDING = 1e-9
 
-_STRIP_ROWS = 256
+_WAVE_GROWTH = 16
+_STRIP_ROWS = 128
 _COMPONENTS_AT_ONCE = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
 
-_BLOCKS = "block bigint, longest double, ids binary, exact binary, heads binary, residuals binary"
-_MATCHES = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
+_TILE = ["query_block", "block"]
+_BLOCKS = (
+    "block bigint, n_rows bigint, longest double, ids binary, exact binary, heads binary, "
+    "residuals binary"
+)
+_MATCHES = (
+    "query_block bigint, slot bigint, query_id bigint, query_length double, vec_id bigint, "
+    "score bigint"
+)
 
 
 def quantized(vector: ColumnOrName, scale: float) -> Column:
@@ -49,51 +59,55 @@ def quantized(vector: ColumnOrName, scale: float) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int,
-    query_rows: int = 512,
-    block_components: int = 1 << 19,
+    queries: DataFrame, vectors: DataFrame, k: int, block_components: int = 1 << 19
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query never meets its own id, and ties
     go to the smaller id. Rows with a null id, vector or component take no part. Shorter vectors
     count as padded with zeros. Repeated rows are separate queries and candidates. It is an error
-    if a score could leave the 64-bit range.
+    if a score could leave the 64-bit range. A task holds two blocks of ``block_components``.
     """
     if k < 1:
         raise ValueError("k must be positive")
     stored = save(_usable(vectors), width=F.max(F.size("vector")))
     width = stored.figures["width"] or 1
     rotation = _Rotation.of(stored.rows, width)
-    blocks = _blocks(stored.rows, rotation, max(k + 1, block_components // width))
-    asked = _blocks(_usable(queries), rotation, query_rows)
-    asked = with_prefix(asked.rows, "query_")
-
-    first_round = asked.withColumn("block", F.explode(F.array(F.lit(0)))).join(
-        blocks.rows.where("block < 1"), "block"
-    )
-    floors = map_rows(
-        spread(first_round, ["query_block"]),
-        partial(_floors, k),
-        "query_block bigint, floors binary, shortest_useful double",
+    n_rows = max(k + 1, block_components // width)
+    blocks, asked = (_blocks(rows, rotation, n_rows) for rows in (stored.rows, _usable(queries)))
+    n_blocks = blocks.figures["n"]
+
+    best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, rank int").limit(0)
+    wave = range(min(1, n_blocks))
+    while wave:
+        asking = _with_floors(asked.rows.withColumnRenamed("block", "query_block"), best, k)
+        found = best.drop("rank").union(_search_wave(asking, blocks, wave, k))
+        order = [F.desc("score"), "vec_id"]
+        best = save(first_per_group(found, ["query_block", "slot"], order, k, "rank")).rows
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_blocks))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add each block's ``floors``, and the least length that reaches any if all queries have one."""
+    needed = F.col("score") / F.greatest("query_length", F.lit(1)) / (1 + _ROUNDING)
+    floors = (
+        best.where(F.col("rank") == k)
+        .groupBy("query_block")
+        .agg(F.collect_list(F.array("slot", "score")).alias("floors"), F.min(needed).alias("least"))
     )
-    floors = save(floors).rows
-
-    numbers = F.sequence(F.lit(0), F.lit(blocks.figures["last"] or 0))
-    useful = (
-        floors.select("query_block", "shortest_useful", F.explode(numbers).alias("block"))
-        .join(blocks.rows.select("block", "longest"), "block")
-        .where("longest >= shortest_useful")
-        .select("query_block", "block")
-    )
-    tiles = useful.join(asked.join(floors, "query_block"), "query_block")
-    tiles = spread(tiles, ["block"]).join(blocks.rows, "block")
-    found = map_batches(tiles, partial(_matches, k, query_rows), _MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    least = F.when(F.size("floors") == F.col("n_rows"), F.col("least")).otherwise(0.0)
+    return asked.join(floors, "query_block", "left").withColumn("least", least)
+
+
+def _search_wave(asking: DataFrame, blocks: Snapshot, wave: range, k: int) -> DataFrame:
+    """Send the two blocks of each tile that can matter to a task, and search there."""
+    numbers = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]).cast("bigint")))
+    offered = asking.select("query_block", "least", numbers.alias("block"))
+    measured = attach(offered, blocks.rows.select("block", "longest"), ["block"])
+    tiles = measured.where("longest >= least").select(_TILE)
+    sides = [attach(tiles, asking, ["query_block"]), attach(tiles, blocks.rows, ["block"])]
+    return map_groups(sides, _TILE, partial(_matches, k), _MATCHES)
 
 
 @dataclass(frozen=True)
@@ -123,11 +137,11 @@ class _Rotation:
 class _Block:
     """The vectors of one stored block, by descending length."""
 
-    def __init__(self, row: dict, prefix: str = ""):
-        self.ids = unpack(row[f"{prefix}ids"], np.int64)
-        self.exact = unpack(row[f"{prefix}exact"], np.int64).reshape(len(self.ids), -1)
-        self.heads = np.frombuffer(row[f"{prefix}heads"]).reshape(len(self.ids), -1)
-        self.residuals = np.frombuffer(row[f"{prefix}residuals"])
+    def __init__(self, row: dict):
+        self.ids = unpack(row["ids"], np.int64)
+        self.exact = unpack(row["exact"], np.int64).reshape(len(self.ids), -1)
+        self.heads = np.frombuffer(row["heads"]).reshape(len(self.ids), -1)
+        self.residuals = np.frombuffer(row["residuals"])
         self.lengths = np.linalg.norm(self.exact, axis=1)
 
 
@@ -152,32 +166,24 @@ def _blocks(vectors: DataFrame, rotation: _Rotation, n_rows: int) -> Snapshot:
         longest, residuals = np.linalg.norm(exact, axis=1).max(), np.linalg.norm(tails, axis=1)
         block, ids = rows["block"][0].as_py(), rows["vec_id"].to_numpy()
         arrays = pack(ids), pack(exact), heads.tobytes(), residuals.tobytes()
-        return as_columns([(block, longest, *arrays)])
+        return as_columns([(block, len(ids), longest, *arrays)])
 
     squares = F.transform(F.col("vector").cast("array<double>"), lambda x: x * x)
     measured = vectors.withColumn("square", total(squares, "double"))
     placed = sorted_and_numbered(measured, [F.desc("square"), "vec_id"], "place")
     placed = placed.withColumn("block", F.expr(f"(place - 1) DIV {n_rows}"))
-    return save(map_groups([placed], ["block"], store, _BLOCKS), last=F.max("block"))
-
-
-def _floors(k: int, tile: dict) -> Iterator[tuple]:
-    """Each query's k-th best score, and the least length that reaches any of these."""
-    queries = _Block(tile, "query_")
-    scores, _ = _search(queries, _Block(tile), np.full(len(queries.ids), _NO_SCORE), k)
-    floors = scores[:, -1]
-    needed = floors / np.maximum(queries.lengths, 1) / (1 + _ROUNDING)
-    yield tile["query_block"], pack(floors), needed.min()
+    return save(map_groups([placed], ["block"], store, _BLOCKS), n=F.count("*"))
 
 
-def _matches(k: int, query_rows: int, tiles: pa.RecordBatch) -> Iterator[list]:
-    for number in range(tiles.num_rows):
-        (tile,) = tiles.slice(number, 1).to_pylist()
-        queries = _Block(tile, "query_")
-        scores, ids = _search(queries, _Block(tile), unpack(tile["floors"], np.int64), k)
-        found = np.nonzero(scores > _NO_SCORE)
-        query_no = tile["query_block"] * query_rows + found[0]
-        yield [query_no, queries.ids[found[0]], ids[found], scores[found]]
+def _matches(k: int, asking: pa.Table, block: pa.Table) -> list:
+    (asked,), (stored,) = asking.to_pylist(), block.to_pylist()
+    queries, floors = _Block(asked), np.full(asked["n_rows"], _NO_SCORE)
+    known = np.array(asked["floors"] or [], np.int64).reshape(-1, 2)
+    floors[known[:, 0]] = known[:, 1]
+    scores, ids = _search(queries, _Block(stored), floors, k)
+    slots, _ = found = np.nonzero(scores > _NO_SCORE)
+    about_query = [slots, queries.ids[slots], queries.lengths[slots]]
+    return [np.full(len(slots), asked["query_block"]), *about_query, ids[found], scores[found]]
 
 
 def _search(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tuple:
@@ -198,9 +204,13 @@ def _search(queries: _Block, block: _Block, floors: np.ndarray, k: int) -> tuple
         rows, columns = np.nonzero(bounds >= needed[active, None])
         rows, columns = active[rows], first + columns
         exact = _exact_scores(queries, block, rows, columns)
-        enters = exact >= np.maximum(floors, scores[:, -1])[rows]
-        enters &= queries.ids[rows] != block.ids[columns]
-        scores, ids = _merge(scores, ids, rows[enters], exact[enters], block.ids[columns[enters]])
+        found_ids, last = block.ids[columns], scores[rows, -1]
+        enters = (exact > last) | ((exact == last) & (found_ids < ids[rows, -1]))
+        enters &= (exact >= floors[rows]) & (queries.ids[rows] != found_ids)
+        touched, rows = np.unique_inverse(rows[enters])
+        scores[touched], ids[touched] = _merge(
+            scores[touched], ids[touched], rows, exact[enters], found_ids[enters]
+        )
     return scores, ids
 
 

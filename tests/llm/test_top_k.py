@@ -25,14 +25,15 @@ def assert_exact(spark, queries, rows, k, **options):
     assert_same_rows(top_inner_products(asked, stored, k, **options), plain_search(queries, rows, k))
 
 
-@pytest.mark.parametrize("length_spread", [0.0, 1.5])
-def test_search_is_exact_with_even_and_uneven_lengths(spark, large_data_plans, length_spread):
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize("length_spread, block_rows", [(0.0, 600), (1.5, 30)])
+def test_search_is_exact_with_even_and_uneven_lengths(spark, length_spread, block_rows):
     chance = np.random.default_rng(7)
     shape = chance.normal(size=(2000, 8)) * [9, 6, 3, 1, 1, 1, 1, 1] @ chance.normal(size=(8, 8))
     matrix = (shape * chance.lognormal(-2, length_spread, (2000, 1))).astype(int)
     matrix[::3] = matrix[1]
     rows = list(zip(chance.permutation(2000).tolist(), matrix.tolist()))
-    assert_exact(spark, rows[:70], rows, 5, query_rows=16, block_components=8 * 600)
+    assert_exact(spark, rows[:70], rows, 5, block_components=8 * block_rows)
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
