@@ -1,6 +1,6 @@
 """Mixing sources to target weights, in shards that each look like the whole mix.
 
-Each source's documents are put in a seeded order, once per epoch, and taken up to the source's
+A source gives whole epochs of its documents, and a seeded choice of them for the rest of its
 target. That stream is cut into blocks of words, whose number is the source's quota. A binary tree
 over the output shards then splits all quotas at once: each node draws its left half's share from
 the multivariate hypergeometric distribution. Shards thus get what one global shuffle of the blocks
@@ -22,14 +22,11 @@ from lapledger.llm.corpus import boxed, fetch, save
 from lapledger.llm.expressions import words_of
 from lapledger.llm.tasks import as_columns, map_groups
 from lapledger.operators.joins import attach
-from lapledger.operators.ordering import total_before, with_running
+from lapledger.operators.ordering import count_before, total_before, with_running
 
 # NumPy draws from fewer than a billion items, so a huge mix gets larger blocks.
 _MOST_BLOCKS = 500_000_000
 
-# A prime above every quota: multiplying by it permutes the remainders modulo the quota.
-_STRIDE = 2_654_435_761
-
 # One task expands this many levels of the tree, to at most 64 nodes.
 _LEVELS_PER_TASK = 6
 
@@ -102,19 +99,21 @@ def deal_blocks(quotas: DataFrame, n_blocks: int, shard_blocks: int, seed: int)
     The quotas add up to ``n_blocks``. All shards but the last get ``shard_blocks`` blocks.
     """
     n_shards = max(1, -(-n_blocks // shard_blocks))
-    shares = quotas.where("quota > 0").selectExpr(
-        "0L AS first_shard", f"{n_shards}L AS end_shard", "source", "0L AS first_draw",
-        "quota AS n_draws",
+    quotas = quotas.where("quota > 0")
+    root = {"first_shard": 0, "end_shard": n_shards, "first_draw": 0}
+    shares = quotas.select("source", F.col("quota").alias("n_draws")).withColumns(
+        {name: F.lit(value).cast("bigint") for name, value in root.items()}
     )
     split = partial(_split_node, shard_blocks, seed)
     for _ in range(0, (n_shards - 1).bit_length(), _LEVELS_PER_TASK):
         shares = map_groups([shares], ["first_shard"], split, _SHARES)
-    draws = attach(shares, quotas.select("source", "quota"), ["source"]).withColumn(
-        "draw", F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))")
-    )
-    shift = F.pmod(F.xxhash64(F.lit(seed), "source"), "quota")
-    block = F.pmod(F.col("draw") * _STRIDE + shift, "quota")
-    return draws.select("source", block.alias("block"), F.col("first_shard").alias("shard"))
+    own_range = F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))")
+    draws = shares.select("source", own_range.alias("draw"), F.col("first_shard").alias("shard"))
+
+    blocks = quotas.select("source", F.expr("explode(sequence(0, quota - 1))").alias("block"))
+    lots = blocks.withColumn("lot", F.xxhash64(F.lit(seed), "source", "block"))
+    permuted = with_running(lots, ["source"], ["lot", "block"], draw=count_before())
+    return attach(permuted, draws, ["source", "draw"]).select("source", "block", "shard")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, n_words: float, max_epochs: int) -> DataFrame:
@@ -139,12 +138,24 @@ def _targets(sizes: DataFrame, weights: DataFrame, n_words: float, max_epochs: i
 def _take(
     sizes: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, seed: int
 ) -> DataFrame:
-    """One row per use of a document whose middle lies within its source's target."""
+    """One row per use of a document whose middle lies within its source's target.
+
+    Lots choose the documents of the last, partial epoch, except that one too long for the smaller
+    side goes to the larger. The stream then has the chosen ones first and the shortest on both
+    sides of their end, so that it can stop very near to the target.
+    """
     lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "key"))
-    stream = with_running(lots, ["source"], ["lot", "row_no"], before=total_before("size"))
-    uses = attach(stream, sources, ["source"]).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
+    size, words_before = F.col("size"), total_before("size")
+    drawn = with_running(lots, ["source"], ["lot", "row_no"], before=words_before)
+    wanted = F.col("target") % F.col("source_size")
+    unwanted = F.col("source_size") - wanted
+    is_chosen = F.when(size > F.least(wanted, unwanted), wanted > unwanted).otherwise(
+        F.col("before") + size / 2 < wanted
     )
+    place = F.when(is_chosen, -size).otherwise(size)
+    placed = attach(drawn, sources, ["source"]).withColumn("place", place).drop("before")
+    stream = with_running(placed, ["source"], ["place", "lot", "row_no"], before=words_before)
+    uses = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     start = F.col("epoch") * F.col("source_size") + F.col("before")
     return uses.where(start + F.col("size") / 2 < F.col("target")).select(
         *("key", "row_no", "source", "size", "epoch"),

@@ -51,6 +51,13 @@ def test_documents_follow_the_usage_whatever_the_partitions(spark):
     assert sorted(again, key=lambda row: row.shard) == sorted(mixed, key=lambda row: row.shard)
 
 
+def test_a_very_long_document_does_not_make_its_source_miss_the_target(spark):
+    rows = [(n, "w " * (1000 if n % 101 == 0 else 10), "en", str(n // 101)) for n in range(606)]
+    weights = spark.range(6).selectExpr("string(id) AS source", "1 AS weight")
+    usage = mixing.Mix(frame(spark, rows), weights, size_factor=0.6).usage()
+    assert {taken for _, taken in rows_of(usage.groupBy("source").sum("taken"))} == {1200}
+
+
 def test_tree_meets_every_quota_and_gives_each_shard_a_fair_share(spark):
     quotas = {"hot": 6000, "small": 7, None: 3000, "none": 0}
     given = spark.createDataFrame(list(quotas.items()), "source string, quota bigint")
