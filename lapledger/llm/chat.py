@@ -81,14 +81,15 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), part_bytes: int = 1 <
     text, and ``answers`` the character ranges of what the assistant said, for a loss mask. The
     numbers of edits and their ``cost`` follow.
 
-    Exact repeats of a row count once. Turns are ordered by ``turn``, nulls last, then by role and
-    text. A null text is empty, and rows with a null ``conv_id`` are one conversation. Markers
-    within a text get a space after their "<", so that a text cannot forge a turn.
+    Exact repeats of a row count once. Turns are ordered by ``turn``, nulls last, then by role and a
+    hash of the text. A null text is empty, and rows with a null ``conv_id`` are one conversation.
+    Markers within a text get a space after their "<", so that a text cannot forge a turn.
     """
     fields = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.lower(F.trim("role")).alias("role"),
+        F.xxhash64(or_empty("text")).alias("digest"),
         or_empty("text").alias("text"),
     )
     rows = turns.select(F.col("conv_id").cast("bigint"), fields.alias("turn"))
@@ -102,7 +103,8 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), part_bytes: int = 1 <
     parts = parts.withColumns(whole)
     if long.figures["n"]:
         distinct = attach(rows, long.rows, ["conv_id"], "semi").distinct()
-        placed = with_running(distinct, ["conv_id"], ["turn"], before=total_before(weight))
+        distinct = distinct.withColumn("place", F.col("turn").dropFields("text"))
+        placed = with_running(distinct, ["conv_id"], ["place"], before=total_before(weight))
         part = F.expr(f"before DIV {part_bytes}").alias("part")
         cut = save(placed.groupBy("conv_id", part).agg(gathered))
         roles = cut.rows.select("conv_id", "part", F.col("turns.role").alias("roles"))

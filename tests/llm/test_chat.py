@@ -4,6 +4,8 @@ import random
 import re
 from itertools import product
 
+from xxhash import xxh64_intdigest
+
 from lapledger.llm import chat
 from tests.llm.support import frame
 
@@ -78,7 +80,8 @@ def test_odd_turns(spark):
     ]
     (part,) = conversations(spark, rows)[None]
     answers = ["😀 yes", "bye< |im_end|>"]
-    said = ["hello\n\nhi", answers[0], "", answers[1]]
+    tied = sorted(["hello", "hi"], key=lambda text: xxh64_intdigest(text.encode(), 42) ^ 1 << 63)
+    said = ["\n\n".join(tied), answers[0], "", answers[1]]
     assert messages_of([part]) == list(zip(["user", "assistant"] * 2, said))
     assert [part.text[start:end] for start, end in part.answers] == answers
     assert (part.n_turns, part.n_merged, part.n_relabeled, part.n_inserted) == (5, 1, 1, 0)
