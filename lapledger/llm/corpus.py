@@ -29,6 +29,16 @@ def save(rows: DataFrame, **figures: Column) -> scratch.Snapshot:
         return scratch.snapshot(rows, **figures)
 
 
+def with_originals(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Select ``names`` to work on. All columns ride along, under names that cannot clash.
+
+    Also returns the columns as they were, by their old names.
+    """
+    hidden = {name: f"_original_{place}" for place, name in enumerate(docs.columns)}
+    originals = {name: F.col(alias).alias(name) for name, alias in hidden.items()}
+    return docs.toDF(*hidden.values()).select("*", *(originals[name] for name in names)), originals
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """Put each row into the struct ``doc``, where its names cannot clash with working columns.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm import weak_supervision
-from lapledger.llm.corpus import boxed
+from lapledger.llm.corpus import with_originals
 from lapledger.llm.expressions import (
     constant,
     excerpt,
@@ -34,7 +34,7 @@ _CONTEXT_CHARS = 24
 
 def train_span_classifier(docs: DataFrame) -> Classifier:
     """Learn from every candidate in ``text``. Without any, the labelers count alike."""
-    candidates = _with_candidates(docs.select("text"), F.col("text")).select(F.inline("candidates"))
+    candidates = _with_candidates(docs.select("text")).select(F.inline("candidates"))
     # At most one row per combination of a kind, three-valued votes and two-valued traits.
     tally = sorted(candidates.groupBy("kind", "evidence").count().collect())
     kinds = np.eye(len(KINDS))[[row["kind"] for row in tally]]
@@ -51,8 +51,7 @@ def find_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
     kinds may overlap; an added span within an earlier one is left out. Null and empty texts have
     no spans, and repeated rows the same.
     """
-    rows = _with_spans(docs.select("doc_id", "text"), F.col("text"), classifier)
-    return rows.select("doc_id", "spans")
+    return _with_spans(docs.select("doc_id", "text"), classifier).select("doc_id", "spans")
 
 
 def redact_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -60,8 +59,8 @@ def redact_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     All rows and other columns stay. Texts without spans, null included, are unchanged.
     """
-    text, spans = F.col("doc.text"), F.col("spans")
-    rows = _with_spans(boxed(docs).select("doc"), text, classifier)
+    text, spans = F.col("text"), F.col("spans")
+    texts, columns = with_originals(docs, "text")
 
     def redacted(wide: Column, reach: Column) -> Column:
         def up_to(span: Column, place: Column) -> Column:
@@ -75,13 +74,13 @@ def redact_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     ends = running(spans["end"], F.greatest)
     new_text = let(fixed_width(text), lambda wide: let(ends, lambda reach: redacted(wide, reach)))
-    new_text = F.when(F.size(spans) > 0, new_text).otherwise(text)
-    return rows.select(F.col("doc").withField("text", new_text).alias("doc")).select("doc.*")
+    columns["text"] = F.when(F.size(spans) > 0, new_text).otherwise(text).alias("text")
+    return _with_spans(texts, classifier).select(*columns.values())
 
 
-def _with_candidates(rows: DataFrame, text: Column) -> DataFrame:
+def _with_candidates(rows: DataFrame) -> DataFrame:
     """Add the ``candidates`` of ``text``, each with its votes and traits as ``evidence``."""
-    text = or_empty(text)
+    text = or_empty("text")
     rows = with_once(rows, marks=F.regexp_replace(text, f"[^{GATE_MARKS}]+", ""))
     gates = (F.when(F.col("marks").rlike(kind.gate), number) for number, kind in enumerate(KINDS))
     patterns = constant([kind.pattern for kind in KINDS], "array<string>")
@@ -118,7 +117,7 @@ def _with_candidates(rows: DataFrame, text: Column) -> DataFrame:
     return with_once(rows, candidates=F.sort_array(F.transform(described, judge)))
 
 
-def _with_spans(rows: DataFrame, text: Column, classifier: Classifier) -> DataFrame:
+def _with_spans(rows: DataFrame, classifier: Classifier) -> DataFrame:
     names = constant([kind.name for kind in KINDS], "array<string>")
     weights = constant(list(classifier.weights), "array<double>")
 
@@ -139,5 +138,5 @@ def _with_spans(rows: DataFrame, text: Column, classifier: Classifier) -> DataFr
 
     scored = F.transform("candidates", score)
     accepted = F.filter(scored, lambda span: span["certain"] | (span["probability"] > 0.5))
-    rows = with_once(_with_candidates(rows, text), accepted=accepted)
+    rows = with_once(_with_candidates(rows), accepted=accepted)
     return with_once(rows, spans=let(running(F.col("accepted.end"), F.greatest), outermost))

@@ -177,6 +177,7 @@ KINDS = (
         "secret",
         rf"""(?<=[=: "'])(?=[^\s"',;]{{6}})(?<={_SECRET_NAME}["']? ?[=:] ?["']?)[^\s"',;]++""",
         gate="[=:]",
+        check=lambda value: F.when(value.rlike(r"^(.)\1++$"), False),
         usual_form=r"(?=.*[0-9])(?=.*[A-Za-z])[^(){}<>]++",
         cues="password passwd pwd",
     ),
@@ -226,7 +227,8 @@ def _usual_form(candidate: Column) -> Column:
     def has_form(kind: Kind) -> Column | None:
         return candidate["value"].rlike(f"^(?:{kind.usual_form})$") if kind.usual_form else None
 
-    return _either_way(by_kind(candidate, has_form))
+    # A bare run of digits has no form to speak for or against it.
+    return _either_way(F.when(candidate["value"].rlike("[^0-9]"), by_kind(candidate, has_form)))
 
 
 def _checksum(candidate: Column) -> Column:

@@ -14,7 +14,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.corpus import boxed, save
+from lapledger.llm.corpus import save, with_originals
 from lapledger.llm.expressions import WORD, let, or_empty, total, with_once, words_of
 from lapledger.operators.joins import attach
 
@@ -73,15 +73,15 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     guard or without a reference; rows of a null ``lang`` are judged by their characters alone.
     Repeated rows are judged alike.
     """
-    judged = _judged(docs.select("doc_id", "text", "lang"), references, limits)
-    return judged.select("doc.doc_id", *judged.drop("doc").columns)
+    return _judged(docs.select("doc_id", "text", "lang"), references, limits)
 
 
 def drop_poor_quality(
     docs: DataFrame, references: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """Keep the rows that ``judge_quality`` keeps, with all their columns."""
-    return _judged(docs, references, limits).where("kept").select("doc.*")
+    texts, columns = with_originals(docs, "text", "lang")
+    return _judged(texts, references, limits).where("kept").select(*columns.values())
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
@@ -95,8 +95,9 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
-    text, words, n_words = or_empty("doc.text"), F.col("words"), F.col("n_words")
-    rows = attach(boxed(docs).select("doc", "doc.lang"), references, ["lang"], "left")
+    """Put the counts, distances and verdicts in place of ``text`` and ``lang``."""
+    text, words, n_words = or_empty("text"), F.col("words"), F.col("n_words")
+    rows = attach(docs, references, ["lang"], "left")
     rows = with_once(rows, words=words_of(text), rare=_rare_characters(text))
     rows = with_once(
         rows,
@@ -129,7 +130,7 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
     odd_chars = strays("char", limits.max_char_distance)
     odd_words = strays("word", limits.max_word_distance)
     return rows.select(
-        "doc",
+        *docs.drop("text", "lang").columns,
         "n_words",
         (n_chars - F.col("char_counts")[0]).cast("bigint").alias("word_chars"),
         *("n_symbols", "n_dup_lines", "n_repeat_words"),
