@@ -11,11 +11,12 @@ Everything is a built-in expression within the document's row.
 from dataclasses import dataclass
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.corpus import save, with_originals
 from lapledger.llm.expressions import WORD, let, or_empty, total, with_once, words_of
+from lapledger.operators.extremes import first_per_group
 from lapledger.operators.joins import attach
 
 # With "a to z" and "anything else", these are the classes of the character histogram.
@@ -29,9 +30,8 @@ _N_CLASSES = 7
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
 
-# A document's vote on the common words, shared among its words. Whole numbers add up exactly.
-_VOTE = 1 << 26
-_MOST_COPIED_TEXTS = 1000
+# In such steps, a share has few enough values for its exact median to be summed up in parts.
+_SHARE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -52,16 +52,39 @@ class Limits:
     slack: float = 3.0
 
 
-def fit_references(docs: DataFrame, n_common_words: int = 20) -> DataFrame:
+def fit_references(
+    docs: DataFrame, n_common_words: int = 20, min_words: int = Limits.word_guard
+) -> DataFrame:
     """Describe each ``lang`` by ``char_shares``, ``common_words`` and their ``word_shares``.
 
-    All documents with a word take part, and junk among them has little say: character shares are
-    medians, word shares weigh each document alike whatever its length, and the most copied texts
-    weigh once. The result is stored, so that Spark knows whether it is small enough to broadcast.
+    All documents with a word give their characters, and all with ``min_words`` their words. A word
+    is common only if most of these have it, and shares are medians over the documents. So neither
+    junk nor copies can carry a reference away unless they are half of the language. The result is
+    stored, so that Spark knows whether it is small enough to broadcast.
     """
-    texts = docs.select("lang", "text").where(F.col("text").rlike(WORD))
-    words = _word_references(texts, n_common_words)
-    return save(attach(_char_references(texts), words, ["lang"], "left")).rows
+    text, words = F.col("text"), F.col("words")
+    texts = docs.select("lang", "text").where(text.rlike(WORD))
+    is_long = F.size(words) >= min_words
+    worded = with_once(texts, words=words_of(text)).where(is_long)
+    common = save(_common_words(worded, n_common_words))
+
+    rows = attach(texts, common.rows, ["lang"], "left")
+    rows = with_once(rows, words=words_of(text), rare=_rare_characters(text))
+    rows = with_once(
+        rows,
+        n_chars=F.length(text),
+        n_words=F.size(words),
+        char_counts=_char_counts(text, F.col("rare")),
+        word_counts=F.when(is_long, _word_counts(words, F.col("common_words"))),
+    )
+    # A text without any common word is not of the language, and has no say in their shares.
+    n_words = F.nullif(F.col("n_words"), F.element_at("word_counts", -1))
+    typical = rows.groupBy("lang").agg(
+        _median_shares("char_counts", F.col("n_chars"), _N_CLASSES).alias("char_shares"),
+        _median_shares("word_counts", n_words, n_common_words + 1).alias("word_shares"),
+    )
+    scaled = {name: _scaled_to_one(F.col(name)) for name in ("char_shares", "word_shares")}
+    return save(attach(typical.withColumns(scaled), common.rows, ["lang"], "left")).rows
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -140,44 +163,29 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
     )
 
 
-def _char_references(texts: DataFrame) -> DataFrame:
-    text = F.col("text")
-    rows = with_once(texts, rare=_rare_characters(text))
-    rows = with_once(rows, counts=_char_counts(text, F.col("rare")), n_chars=F.length(text))
-    # In thousandths, a share has few enough values for its exact median to be summed up in parts.
-    shares = (F.rint(1000.0 * F.col("counts")[i] / F.col("n_chars")) for i in range(_N_CLASSES))
-    medians = rows.groupBy("lang").agg(F.array(*map(F.median, shares)).alias("medians"))
-    whole = total(F.col("medians"), "double")
-    char_shares = F.when(whole > 0, F.transform("medians", lambda median: median / whole))
-    return medians.select("lang", char_shares.alias("char_shares"))
-
-
-def _word_references(texts: DataFrame, n_common_words: int) -> DataFrame:
-    hashed = texts.withColumn("digest", F.xxhash64("lang", "text"))
-    copies = hashed.groupBy("digest").agg(F.count("*").alias("copies"))
-    most_copied = copies.orderBy(F.desc("copies"), "digest").limit(_MOST_COPIED_TEXTS)
-    rows = hashed.join(F.broadcast(most_copied), "digest", "left")
-    rows = with_once(rows, words=words_of("text")).withColumn("n_words", F.size("words"))
-    vote = F.ceil(_VOTE / (F.col("n_words") * F.coalesce("copies", F.lit(1))))
-
-    # The empty word stands for all words. Words with anything but letters count only toward that.
-    word = F.col("word")
-    rows = rows.withColumn("vote", vote).withColumn("word", F.explode(F.array_append("words", "")))
-    votes = F.sum(F.col("vote") * F.when(word == "", F.col("n_words")).otherwise(1))
-    plain = rows.where(word.rlike(r"\A(?:\p{L}++|[\p{M}'])*+\z"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
-    ranked = plain.groupBy("lang", "word").agg(votes.alias("votes")).withColumn("place", place)
-    entries = F.collect_list(F.when(word != "", F.struct("place", "word", "votes")))
-    common = (
-        ranked.where(F.col("place") <= n_common_words + 1)
-        .groupBy("lang")
-        .agg(F.sort_array(entries).alias("top"), F.max("votes").alias("whole"))
-    )
-    listed, whole = F.col("top.votes"), F.col("whole")
-    shares = F.transform(F.array_append(listed, whole - total(listed)), lambda part: part / whole)
-    return common.select(
-        "lang", F.col("top.word").alias("common_words"), shares.alias("word_shares")
-    )
+def _common_words(rows: DataFrame, count: int) -> DataFrame:
+    """Per language, the up to ``count`` words of letters alone that the most rows have."""
+    # Every row has the empty word, which thus counts the rows.
+    word = F.explode(F.array_append(F.array_distinct("words"), "")).alias("word")
+    plain = rows.select("lang", word).where(F.col("word").rlike(r"\A(?:\p{L}++|[\p{M}'])*+\z"))
+    order = [F.desc("count"), "word"]
+    top = first_per_group(plain.groupBy("lang", "word").count(), ["lang"], order, count + 1, "place")
+    entries = F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("entries")
+    n_rows = F.col("entries")[0]["count"]
+    common = F.filter("entries", lambda entry, place: (place > 0) & (2 * entry["count"] > n_rows))
+    return top.groupBy("lang").agg(entries).select("lang", common["word"].alias("common_words"))
+
+
+def _median_shares(counts: str, whole: Column, most_bins: int) -> Column:
+    """Aggregate: each bin's median share of the ``whole``."""
+    shares = (F.get(counts, place) / whole for place in range(most_bins))
+    return F.array(*(F.median(F.rint(_SHARE_STEPS * share)) for share in shares))
+
+
+def _scaled_to_one(medians: Column) -> Column:
+    known = F.array_compact(medians)
+    whole = total(known, "double")
+    return F.when(whole > 0, F.transform(known, lambda median: median / whole))
 
 
 def _rare_characters(text: Column) -> Column:

@@ -53,6 +53,13 @@ def test_junk_goes_and_clean_text_stays_even_if_a_third_are_copies_of_junk(spark
     assert sorted(row[0] for row in rows_of(kept)) == list(range(len(CLEAN)))
 
 
+def test_clean_text_stays_even_if_a_third_are_near_copies_of_one_odd_text(spark):
+    near_copies = [f"{'best cheap deals of the day ' * 10}{number}" for number in range(22)]
+    docs = frame(spark, numbered([*CLEAN, *near_copies, "one", "Two words"]))
+    kept = quality_rules.drop_poor_quality(docs, quality_rules.fit_references(docs))
+    assert sorted(row[0] for row in rows_of(kept)) == list(range(len(CLEAN)))
+
+
 def test_guards_and_missing_references_leave_distances_null(spark):
     references = quality_rules.fit_references(frame(spark, numbered(CLEAN)))
     rows = [(0, "A B C D E F G H I J", "en", None), (1, JUNK[0], "fi", None)]
