@@ -26,10 +26,6 @@ PODIUM_PLACES = 3
 ROUTINE_STOP_LIMIT_SECONDS = 60
 TYPICAL_STOP_SECONDS = 25.0
 
-# With less to learn from, a forecast falls back on a rule of thumb.
-MIN_ROWS_PER_OUTCOME = 50
-MIN_PIT_CASES = 300
-
 _RECENT_RACE_DAYS = 20
 _SHRINK = 3
 _PENALTY = 0.001
@@ -42,6 +38,7 @@ def podium_forecast(
 
     A logistic regression weighs grid slot, field size, qualifying gap, and how often driver and
     team have lately made the podium. ``podium`` is the true outcome, for scoring the forecast.
+    Unless the earlier years show both outcomes, no model exists and field size alone decides.
     """
     podium = F.col("podium")
     is_training = (F.col("year") < first_year) & known(podium)
@@ -51,7 +48,7 @@ def podium_forecast(
         n_others=F.count_if(is_training & ~podium),
     )
     probability = F.col("chance")
-    if min(entries.figures.values()) >= MIN_ROWS_PER_OUTCOME:
+    if all(entries.figures.values()):
         slot = F.when(F.col("grid") >= 1, F.col("grid"))
         features = {
             "log_slot": F.log(slot),
@@ -95,7 +92,8 @@ def pit_time_forecast(
     """Predict what a routine pit stop should take for each entrant from ``first_year`` on.
 
     A linear regression weighs the circuit's earlier pit times and how old they are, the year, and
-    how much quicker than the field the team has lately been.
+    how much quicker than the field the team has lately been. Without any earlier year to learn
+    from, the forecast is the circuit's recent mean.
     """
     is_training = F.col("year") < first_year
     cases = scratch.snapshot(
@@ -103,7 +101,7 @@ def pit_time_forecast(
         n_training=F.count_if(is_training),
     )
     seconds = F.coalesce("circuit_seconds", F.lit(TYPICAL_STOP_SECONDS))
-    if cases.figures["n_training"] >= MIN_PIT_CASES:
+    if cases.figures["n_training"]:
         year, is_new_circuit = F.col("year").cast("double"), F.col("circuit_seconds").isNull()
         features = {
             "circuit_seconds": F.col("circuit_seconds"),

@@ -14,6 +14,9 @@ from lapledger.sources.tables import Source, read_tables
 N_RESTARTS = 3
 """K-means can settle on a poor split, so the tightest of this many runs is kept."""
 
+# Every step lowers the cost, so a run always ends by its centres coming to rest.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def driver_segments(
     spark: SparkSession, source: Source, n_segments: int = 5, seed: int = 42
@@ -57,8 +60,8 @@ def _centres(points: DataFrame, n_centres: int, seed: int) -> list[list[float]]:
     features = points.withColumn("features", array_to_vector("point"))
 
     def fit(run: int) -> KMeansModel:
-        kmeans = KMeans(k=n_centres, weightCol="count", seed=seed + run, initSteps=3, maxIter=100)
-        return kmeans.fit(features)
+        kmeans = KMeans(k=n_centres, weightCol="count", seed=seed + run, initSteps=3)
+        return kmeans.setMaxIter(_UNTIL_SETTLED).fit(features)
 
     models = side_by_side(points.sparkSession, fit, range(N_RESTARTS))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

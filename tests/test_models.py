@@ -88,6 +88,19 @@ def test_forecasts_work_without_training_rows(spark, make_source):
     assert_same_rows(pit_time_forecast(spark, source), [(1, 1, 21.0, 25.0)])
 
 
+def test_forecasts_learn_from_a_handful_of_rows(spark, make_source):
+    field = [(race, slot) for race in (1, 2) for slot in range(1, 7)]
+    results = ((10 * race + slot, race, slot, slot, str(slot)) for race, slot in field)
+    source = make_source(
+        races=records("race_id year", (1, 2005), (2, 2015)),
+        results=records("result_id race_id driver_id grid position_order", *results),
+        pit_stops=records("race_id driver_id duration", (1, 1, "39"), (1, 2, "41"), (2, 1, "21")),
+    )
+    chances = dict(podium_forecast(spark, source).select("driver_id", "probability").collect())
+    assert chances[1] > 0.8 and chances[6] < 0.2
+    assert_same_rows(pit_time_forecast(spark, source), [(2, 1, 21.0, 40.0)], tolerance=1e-3)
+
+
 def test_segments_are_tight_and_settled(spark, any_source):
     segments = driver_segments(spark, any_source)
     careers = """
