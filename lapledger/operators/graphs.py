@@ -29,7 +29,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     passes = []
     while (remaining := StoredLinks(_neighbourhoods(links))).count:
-        moves = scratch.snapshot(_moves(remaining, seed=len(passes)))
+        with remaining:
+            moves = scratch.snapshot(_moves(remaining, seed=len(passes)))
         one_way = remaining.rows.where("source < target")
         links = _follow(_follow(one_way, "source", moves.rows), "target", moves.rows)
         passes.append(moves)
@@ -97,7 +98,8 @@ def nearest_origins(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.struct(F.lit(0).alias("distance"), "origin").alias("best"),
         F.lit(True).alias("improved"),
     )
-    reached = iterate(origins, step, F.col("improved"), CHAINED_STEPS).select("node", "best.*")
+    with paths:
+        reached = iterate(origins, step, F.col("improved"), CHAINED_STEPS).select("node", "best.*")
     return paths.rows.where(is_own).select(by_target).join(reached, "node", "left")
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from lapledger import scratch
 from lapledger.functions import is_finite
+from lapledger.operators.joins import spread
+from lapledger.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
 CHAINED_STEPS = 6
 """How many steps to run as one query where each step reads the state only once."""
 
-# Beyond this, links are streamed past the state instead of being broadcast or sorted in each step.
-_MANY_LINKS = 500_000
+MANY_LINKS = 500_000
+"""More links than this are shuffled and sorted once, rather than joined anew in each step."""
 
 # Huge sums differ by about this share with the order of adding, and can settle no further.
 _ROUNDING_NOISE = 1e-12
@@ -26,13 +29,28 @@ _MOMENTUM_PATIENCE = 20
 
 
 class StoredLinks:
-    """Links from ``source`` to ``target``, stored once because every step joins them."""
+    """Links from ``source`` to ``target``, stored once because every step joins them.
+
+    Within a ``with`` block, many links are also cached by source, so that a step shuffles only the
+    state. A lost part of the cache is read again from storage.
+    """
 
     def __init__(self, links: DataFrame):
         self._stored = scratch.snapshot(links, n=F.count("*"))
         self.count: int = self._stored.figures["n"]
-        # Null-safe as in ``attach``, so that a node with very many links can be split.
-        self._from_node = F.col("source").eqNullSafe(F.col("node"))
+        self._by_source: DataFrame | None = None
+
+    def __enter__(self) -> "StoredLinks":
+        if self.count > MANY_LINKS:
+            salt = F.pmod(F.xxhash64("target"), F.coalesce("n_salts", F.lit(1)))
+            salted = self._beside_hubs(self.rows, "source").withColumn("salt", salt).drop("n_salts")
+            key = ["source", "salt"]
+            self._by_source = spread(salted, key).sortWithinPartitions(key).persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._by_source is not None:
+            self._by_source.unpersist()
 
     @property
     def rows(self) -> DataFrame:
@@ -41,9 +59,23 @@ class StoredLinks:
 
     def with_sources(self, state: DataFrame) -> DataFrame:
         """Each link beside the one row of ``state`` whose ``node`` is its source."""
-        if self.count > _MANY_LINKS:
-            state = state.hint("shuffle_hash")
-        return self.rows.join(state, self._from_node)
+        if self._by_source is None:
+            # Null-safe as in ``attach``, so that Spark can split a node with very many links.
+            return self.rows.join(state, F.expr("source <=> node"))
+        salts = F.expr("explode(sequence(0L, coalesce(n_salts, 1) - 1))")
+        copies = self._beside_hubs(state, "node").withColumn("node_salt", salts).hint("merge")
+        joined = self._by_source.join(copies, F.expr("source = node AND salt = node_salt"))
+        return joined.drop("salt", "node_salt", "n_salts")
+
+    def _beside_hubs(self, rows: DataFrame, node: str) -> DataFrame:
+        return rows.join(F.broadcast(self._hubs.toDF(node, "n_salts")), node, "left")
+
+    @cached_property
+    def _hubs(self) -> DataFrame:
+        """The nodes with over a quarter of a task's links: at most four per shuffle partition."""
+        share = self.count / shuffle_partitions(self._stored.spark) / 4
+        degrees = self.rows.groupBy("source").agg(F.ceil(F.count("*") / share).alias("n_salts"))
+        return scratch.materialize(degrees.where("n_salts > 1"))
 
 
 def iterate(
@@ -110,4 +142,5 @@ def solve_linear(
     first = terms.rows.where(is_own).select(
         by_target, F.lit(start).alias("guess"), F.lit(start).alias("last_guess")
     )
-    return iterate(first, step, F.col("unsettled"), CHAINED_STEPS).select("node", "value")
+    with terms:
+        return iterate(first, step, F.col("unsettled"), CHAINED_STEPS).select("node", "value")

@@ -1,8 +1,9 @@
 """Three ways to rate drivers across series and eras, each by iterating over a graph."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger import scratch
@@ -12,7 +13,6 @@ from lapledger.operators.iteration import CHAINED_STEPS, solve_linear
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import with_places
 from lapledger.plans import facts
-from lapledger.scratch import Snapshot
 from lapledger.sources.tables import Source, read_table, read_tables
 
 DAMPING = 0.85
@@ -22,6 +22,7 @@ PAGERANK_ERROR = 0.001
 ELO_START = 1500.0
 ELO_STEP = 16
 ELO_SCALE = 400
+_ELO_RESULT = "driver_id bigint, year int, n_duels bigint, rating double"
 
 RIDGE_PENALTY = 5
 EFFECT_ERROR = 0.0003
@@ -31,7 +32,7 @@ EFFECT_ERROR = 0.0003
 _EFFECT_MOMENTUM = 0.42
 
 _PLACE = ["race_id", "position"]
-_DRIVER_YEAR = ["driver_id", "year"]
+_PAIR = ["driver_id", "rival_driver_id"]
 
 
 def driver_pagerank(spark: SparkSession, source: Source) -> DataFrame:
@@ -132,64 +133,68 @@ def _pairings(results: DataFrame) -> DataFrame:
 def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Rate drivers year by year from their duels with teammates, which cancels out the car.
 
-    Ratings change only at a year's end. A driver's year can be rated as soon as the previous
-    rated years of that driver and of those teammates are, so each step rates all years that are
-    ready. The steps needed follow the longest chain of teammates, not the calendar, and years
-    that are rated drop out of the work.
+    Ratings change only at a year's end, so the years are rated in turn and each duel is read for
+    its own year alone. A few years are rated per saved step, among the drivers who race in them.
     """
-    n_pending = F.count("*")
-    terms = _elo_terms(*read_tables(spark, source, "results", "races"))
-    pending, rated = scratch.snapshot(terms, n=n_pending), []
-    while pending.figures["n"] or not rated:
-        ready = scratch.snapshot(_rate_ready_years(pending))
-        rated.append(ready.rows.toDF(*_DRIVER_YEAR, "n_duels", "rating"))
-        terms = _with_starts(pending.rows.join(rated[-1], _DRIVER_YEAR, "anti"), ready.rows)
-        superseded, pending = pending, scratch.snapshot(terms, n=n_pending)
-        superseded.folder.remove()
+    results, races = read_tables(spark, source, "results", "races")
+    score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
+    records = scratch.snapshot(
+        facts.teammate_duels(results)
+        .join(facts.race_years(races), "race_id")
+        .groupBy(*_PAIR, "year")
+        .agg(F.count("*").alias("n"), F.sum(score).alias("score"))
+        .orderBy("year", *_PAIR),
+        years=F.collect_set("year"),
+    )
+    years, rate_year = sorted(records.figures["years"]), _elo_step()
+    rated = [spark.createDataFrame([], _ELO_RESULT).limit(0)]
+    for first in range(0, len(years), CHAINED_STEPS):
+        period = years[first : first + CHAINED_STEPS]
+        duels = records.rows.where(F.col("year").between(period[0], period[-1]))
+        start = scratch.materialize(_latest_ratings(duels, reduce(DataFrame.union, rated)))
+        state, alone = start, start.select("node", "node").toDF(*_PAIR)
+        for year in period:
+            pairs = duels.where(F.col("year") == year).unionByName(alone, allowMissingColumns=True)
+            state = rate_year(state, pairs)
+        rated.append(scratch.materialize(state.select("node", F.inline("history"))))
     return reduce(DataFrame.union, rated)
 
 
-def _rate_ready_years(terms: Snapshot) -> DataFrame:
-    """Take several steps. A window holds one row per teammate that a driver had in one year."""
-    n, start = F.col("n"), F.col("start")
-    own_start = F.max(F.when(n == 0, start)).over(Window.partitionBy(_DRIVER_YEAR))
-    expected = n / (1 + F.pow(10, (start - F.col("own_start")) / ELO_SCALE))
-    rating = F.max("own_start") + ELO_STEP * F.sum(F.col("score") - expected)
-    is_ready = F.count(start) == F.count("*")
-    figures = [F.sum(n).alias("n_duels"), F.when(is_ready, rating).alias("rating")]
-    as_inputs = [F.col("driver_id").alias("input_id"), F.col("year").alias("input_year")]
-
-    def rate(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("own_start", own_start).groupBy(as_inputs).agg(*figures)
-
-    ratings = rate(terms.rows)
-    for _ in range(CHAINED_STEPS - 1):
-        ratings = rate(_with_starts(terms.rows, ratings))
-    return ratings.where(known("rating"))
-
-
-def _with_starts(terms: DataFrame, ratings: DataFrame) -> DataFrame:
-    joined = terms.join(ratings, ["input_id", "input_year"], "left")
-    return joined.withColumn("start", F.coalesce("start", "rating")).drop("n_duels", "rating")
+def _latest_ratings(duels: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each driver of ``duels`` as a ``node`` with the ``rating`` so far and an empty ``history``."""
+    drivers = duels.select(F.explode(F.array(_PAIR)).alias("driver_id"))
+    rating = F.coalesce(F.max_by("rating", "year"), F.lit(ELO_START)).alias("rating")
+    history = F.array().cast(f"array<{rated.drop('driver_id').schema.simpleString()}>")
+    return (
+        rated.unionByName(drivers, allowMissingColumns=True)
+        .groupBy(F.col("driver_id").alias("node"))
+        .agg(rating, F.bool_or(~known("year")).alias("races_now"))
+        .where("races_now")
+        .select("node", "rating", history.alias("history"))
+    )
 
 
-def _elo_terms(results: DataFrame, races: DataFrame) -> DataFrame:
-    """The ratings that each driver's year depends on: of ``input_id`` after ``input_year``.
+def _elo_step() -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Make the step that rates one year: a join and two partially aggregated sums.
 
-    There is a row per teammate, with the ``n`` duels and the ``score`` against them, and one
-    without duels for the driver's own rating. ``start`` is that rating, known only for newcomers.
+    Besides the year's pairs of teammates, each driver is paired with themselves, which carries
+    their state to the sum. So a step reads the state only once.
     """
-    score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
-    records = scratch.materialize(
-        facts.teammate_duels(results)
-        .join(facts.race_years(races), "race_id")
-        .groupBy("driver_id", F.col("rival_driver_id").alias("input_id"), "year")
-        .agg(F.count("*").alias("n"), F.sum(score).alias("score"))
-    )
-    mirrored = records.select("input_id", "driver_id", "year", "n", F.col("n") - F.col("score"))
-    duels = records.union(mirrored)
-    previous = F.lag("year").over(Window.partitionBy("input_id").orderBy("year"))
-    years = duels.select("input_id", "year").distinct().withColumn("input_year", previous)
-    own = years.withColumns({"driver_id": F.col("input_id"), "n": F.lit(0), "score": F.lit(0.0)})
-    terms = duels.join(years, ["input_id", "year"]).unionByName(own)
-    return terms.withColumn("start", F.when(~known("input_year"), ELO_START))
+    sides = F.posexplode(F.array_distinct(F.array(_PAIR))).alias("side", "node")
+    sign = 1 - 2 * F.col("side")
+    lead = F.sum(sign * F.col("rating"))
+    surprise = F.max("score") - F.max("n") / (1 + F.pow(10, -lead / ELO_SCALE))
+    own = F.first(F.when(~known("n"), F.struct("rating", "history"))).alias("own")
+    per_pair = [surprise.alias("surprise"), F.max("n").alias("n"), F.max("year").alias("year"), own]
+
+    before, n_duels = F.first("own", ignorenulls=True), F.sum("n")
+    rating = before["rating"] + ELO_STEP * F.coalesce(F.sum(sign * F.col("surprise")), F.lit(0))
+    entry = F.struct(F.max("year").alias("year"), n_duels.alias("n_duels"), rating.alias("rating"))
+    history = F.when(n_duels > 0, F.array_append(before["history"], entry))
+    per_driver = [rating.alias("rating"), history.otherwise(before["history"]).alias("history")]
+
+    def rate_year(state: DataFrame, pairs: DataFrame) -> DataFrame:
+        outcomes = attach(pairs.select("*", sides), state, ["node"]).groupBy(_PAIR).agg(*per_pair)
+        return outcomes.select("*", sides).groupBy("node").agg(*per_driver)
+
+    return rate_year

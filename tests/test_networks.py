@@ -1,12 +1,21 @@
 """The iterative graph jobs against direct solutions that form all pairs."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pytest
 
+from lapledger.operators import iteration
 from lapledger.plans.networks import ratings, teams
-from tests.support import assert_same_rows, query
+from tests.support import (
+    assert_job_matches_sql,
+    assert_same_rows,
+    assert_spread_over_tasks,
+    plan_of,
+    query,
+)
 
 
 def placed_starts(source: str) -> dict[int, list[tuple]]:
@@ -90,3 +99,22 @@ def test_effects_are_close_to_the_exact_ridge_solution(spark, any_source):
     ]
     actual = ratings.driver_and_car_effects(spark, any_source)
     assert_same_rows(actual, expected, tolerance=0.0003)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_graph_jobs_are_also_right_with_links_laid_out_by_source(spark, awkward_source, monkeypatch):
+    monkeypatch.setattr(iteration, "MANY_LINKS", 0)
+    assert_job_matches_sql(spark, teams.teammate_groups, awkward_source)
+    test_separation_equals_a_breadth_first_search(spark, awkward_source)
+    test_pagerank_is_within_a_thousandth_of_the_exact_solution(spark, awkward_source)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_step_shuffles_only_the_state_and_splits_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(iteration, "MANY_LINKS", 0)
+    star = spark.range(9000).selectExpr("greatest(id, 6000) AS source", "id AS target")
+    with iteration.StoredLinks(star) as links:
+        joined = links.with_sources(spark.range(9000).toDF("node"))
+        assert_spread_over_tasks(joined, 9000)
+        shuffled = re.findall(r"hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan_of(joined))
+        assert shuffled == ["node"]
