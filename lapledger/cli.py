@@ -13,7 +13,7 @@ from lapledger.catalog import all_jobs, purpose
 from lapledger.plans.reports.export import run_report_job
 from lapledger.session import build_session
 from lapledger.sources.csv_folders import write_csv
-from lapledger.sources.dataset import profile_dataset, scan_csv_dataset
+from lapledger.sources.dataset import CsvTables, profile_dataset, scan_csv_dataset
 from lapledger.streaming.job import Pace
 
 
@@ -42,25 +42,27 @@ def _parser() -> argparse.ArgumentParser:
     )
     common.add_argument("--save", help="folder to write the result to, instead of showing it")
     common.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    common.add_argument("--multiline", action="store_true", help="CSV values may span lines")
     from_csv = argparse.ArgumentParser(add_help=False, parents=[common])
     from_csv.add_argument("input", help="folder that holds the five CSV datasets")
-    from_csv.add_argument("--multiline", action="store_true", help="values may span lines")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=date.fromisoformat, help="day of the ages (default: today)")
 
     parser = argparse.ArgumentParser(prog="lapledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run a job over Parquet tables")
+    run = commands.add_parser("run", parents=[common, dated], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("source", help="folder that holds the tables")
+    run.add_argument("source", help="folder that holds the Parquet tables")
+    run.add_argument("--csv", action="store_true", help="it holds the five CSV datasets instead")
     run.add_argument("--folder", help="where an export, a stored table or a stream keeps its files")
     run.add_argument("--files-per-batch", type=int, help="streams: limit on the files per batch")
     run.add_argument("--interval", help="streams: keep running, with a batch this often")
     run.set_defaults(compute=_run)
 
-    report = commands.add_parser("report", parents=[from_csv], help="export the six reports")
+    report = commands.add_parser("report", parents=[from_csv, dated], help="export the six reports")
     report.add_argument("output", help="folder to write the six reports to")
-    report.add_argument("--as-of", type=date.fromisoformat, help="day of the ages (default: today)")
     report.add_argument("--resume", action="store_true", help="keep the finished reports")
     report.set_defaults(compute=_report)
 
@@ -76,14 +78,13 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.job]
-    given = {}
-    if options.folder:
-        given["folder"] = options.folder
+    given = {name: value for name in ("folder", "as_of") if (value := getattr(options, name))}
     if options.files_per_batch or options.interval:
         given["pace"] = Pace(options.files_per_batch, options.interval)
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"{options.job} takes no {' or '.join(sorted(unused))}")
-    return job(spark, options.source, **given)
+    source = CsvTables(spark, options.source, options.multiline) if options.csv else options.source
+    return job(spark, source, **given)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The published edition of the six standard reports, whose ages are those of 1 March 2022."""
+"""The six standard reports. Ages are measured on ``as_of``, by default the day of the run.
+
+The ``published_`` jobs reproduce the edition that earlier figures are compared with.
+"""
 
 from datetime import date
 
@@ -28,10 +31,10 @@ def pit_stops_with_codes(spark: SparkSession, source: Source) -> DataFrame:
     return analyses.coded_positions_with_means(drivers, results, avg_pit_stop(spark, source))
 
 
-def age_extremes(spark: SparkSession, source: Source) -> DataFrame:
+def age_extremes(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Report 4: each race's highest and lowest entrant age, with all drivers of those ages."""
     drivers, results = (read_typed(spark, source, name) for name in ("drivers", "results"))
-    return analyses.oldest_and_youngest(drivers, results, EDITION_DATE)
+    return analyses.oldest_and_youngest(drivers, results, as_of)
 
 
 def wins_extremes(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,7 +43,17 @@ def wins_extremes(spark: SparkSession, source: Source) -> DataFrame:
     return analyses.most_and_fewest_wins(drivers, read_typed(spark, source, "driver_standings"))
 
 
-def age_range(spark: SparkSession, source: Source) -> DataFrame:
+def age_range(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Report 6: the highest age, the lowest age and their range per race."""
     names = ("drivers", "races", "results", "pit_stops")
-    return analyses.age_ranges(*(read_typed(spark, source, name) for name in names), EDITION_DATE)
+    return analyses.age_ranges(*(read_typed(spark, source, name) for name in names), as_of)
+
+
+def published_age_extremes(spark: SparkSession, source: Source) -> DataFrame:
+    """Report 4 as published on 1 March 2022."""
+    return age_extremes(spark, source, EDITION_DATE)
+
+
+def published_age_range(spark: SparkSession, source: Source) -> DataFrame:
+    """Report 6 as published on 1 March 2022."""
+    return age_range(spark, source, EDITION_DATE)

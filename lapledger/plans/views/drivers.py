@@ -1,4 +1,7 @@
-"""Drivers and their ages. Unless stated otherwise, ages are those of the published edition."""
+"""Drivers and their ages.
+
+Jobs with ``as_of`` default to the day of the run. The others show steps of the published edition.
+"""
 
 from datetime import date
 
@@ -63,19 +66,29 @@ def age_measures(drivers: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-def driver_ages(spark: SparkSession, source: Source) -> DataFrame:
+def driver_ages(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each driver's age in days and in whole years by both year lengths, which can disagree."""
-    return age_measures(read_typed(spark, source, "drivers"), EDITION_DATE)
+    return age_measures(read_typed(spark, source, "drivers"), as_of)
+
+
+def published_driver_ages(spark: SparkSession, source: Source) -> DataFrame:
+    """The drivers' ages as published on 1 March 2022."""
+    return driver_ages(spark, source, EDITION_DATE)
 
 
-def race_age_bounds(spark: SparkSession, source: Source) -> DataFrame:
+def race_age_bounds(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The highest and lowest entrant age in days for each race."""
     drivers, results = (read_typed(spark, source, name) for name in ("drivers", "results"))
-    return entrant_age_bounds(drivers, results, EDITION_DATE)
+    return entrant_age_bounds(drivers, results, as_of)
+
+
+def published_race_age_bounds(spark: SparkSession, source: Source) -> DataFrame:
+    """Each race's highest and lowest entrant age as published on 1 March 2022."""
+    return race_age_bounds(spark, source, EDITION_DATE)
 
 
 def drivers_of_highest_age(spark: SparkSession, source: Source) -> DataFrame:
     """Each race's highest entrant age in days, with every driver of exactly that age."""
-    bounds, ages = race_age_bounds(spark, source), ages_in_days(spark, source)
+    bounds, ages = published_race_age_bounds(spark, source), ages_in_days(spark, source)
     oldest = join_back(bounds, "max_age_days", ages, "age_days")
     return oldest.select("race_id", "max_age_days", *ages.columns)

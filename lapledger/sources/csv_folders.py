@@ -1,18 +1,21 @@
 """CSV files with a header, read and written by the executors."""
 
 import csv
+import json
+import threading
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger import files
 from lapledger.functions.csv_text import BYTE_ORDER_MARK
+from lapledger.session import temporary_settings
 
 # RFC 4180 with nothing lost. Spark's defaults escape with a backslash, trim on writing and can
 # swallow NUL characters.
@@ -26,6 +29,15 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "4t",
+    "spark.sql.files.openCostInBytes": "4t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
+# Threads must take turns at changing those settings, or one would restore the other's.
+_reading_headers = threading.Lock()
+
 
 class MissingColumnError(ValueError):
     """A CSV file's header lacks a column that is needed."""
@@ -59,9 +71,10 @@ def scan_csv(
     """Read ``columns`` as text from a CSV file or a folder of them; an empty field is null.
 
     Columns are bound by each file's own header, so files may differ in order and in extra
-    columns. ``multiline`` lets quoted values span lines, at the price of one task per file.
+    columns. Empty files are skipped, but some file must have a header. ``multiline`` lets quoted
+    values span lines, at the price of one task per file.
     """
-    layouts = _files_by_header(spark, path, columns)
+    layouts = _files_by_header(spark, path, columns) or {(): [path]}
     scans = []
     for header, paths in layouts.items():
         if absent := [name for name in columns if name not in header]:
@@ -70,29 +83,34 @@ def scan_csv(
         reader = spark.read.schema(by_position).options(**_DIALECT, multiLine=multiline)
         scan = reader.csv(paths if len(layouts) > 1 else path)
         scans.append(scan.select([F.col(f"_{header.index(name)}").alias(name) for name in columns]))
-    if not scans:
-        return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in columns])
     return reduce(DataFrame.unionByName, scans)
 
 
+def count_open_quotes(spark: SparkSession, path: str) -> int:
+    """Count the lines with an odd number of quotes, as a value that spans lines leaves them."""
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).count()
+
+
 def _files_by_header(
     spark: SparkSession, path: str, columns: Sequence[str]
 ) -> dict[tuple[str, ...], list[str]]:
-    """Group the non-empty files under ``path`` by their header. Only one line per file returns."""
-    # Blanking the lines that name no wanted column lets each task reduce a file to two rows.
+    """Group the non-empty files under ``path`` by their header, reading one line of each."""
     line = F.col("value")
     names_a_column = reduce(or_, (line.contains(name) for name in columns))
-    first_lines = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
-        .select(line, "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path", F.when(names_a_column, line).otherwise("").alias("line"))
-        .agg(F.min("place").alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place"))
-    )
+    noted = F.array("_metadata.file_path", F.when(names_a_column, line).otherwise(""))
+    lines = spark.read.text(path).where(F.trim(line) != "").select(noted.alias("noted"))
+    if lines.isEmpty():
+        return {}
+
+    # The limit stops every task after its first line, which has been observed by then.
+    seen = Observation()
+    observed = lines.observe(seen, F.to_json(F.collect_list("noted")).alias("lines"))
+    with _reading_headers, temporary_settings(spark, _ONE_TASK_PER_FILE):
+        observed.limit(1).write.format("noop").mode("overwrite").save()
+    first_lines = dict(reversed(json.loads(seen.get["lines"])))
+
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file_path, first_line in sorted(first_lines.collect()):
+    for file_path, first_line in sorted(first_lines.items()):
         header = tuple(next(csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)])))
         layouts.setdefault(header, []).append(unquote(file_path))
     return layouts

@@ -1,17 +1,24 @@
 """The five tables behind the standard reports, typed, from CSV files or from stored tables."""
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapledger import files
 from lapledger.functions.parsing import iso_date, present, whole_number
 from lapledger.session import side_by_side
-from lapledger.sources.csv_folders import MissingColumnError, scan_csv
-from lapledger.sources.tables import Source, read_table
+from lapledger.sources.csv_folders import MissingColumnError, count_open_quotes, scan_csv
+from lapledger.sources.tables import SCHEMAS, Source, read_table
+
+_log = logging.getLogger(__name__)
+
+# Only these two small datasets hold text that may contain line breaks.
+_WITH_FREE_TEXT = ("drivers", "races")
 
 
 class Field(NamedTuple):
@@ -58,23 +65,47 @@ def csv_path(spark: SparkSession, root: str, name: str) -> str:
     raise FileNotFoundError(f"dataset {name} is not under {root}")
 
 
+def scan_csv_table(spark: SparkSession, root: str, name: str, multiline: bool = False) -> DataFrame:
+    """Open one CSV dataset under ``root`` as text.
+
+    Raises ``MissingColumnError``, naming dataset and column, if a file lacks a needed header or
+    the dataset has no header at all. Warns if values seem to span lines without ``multiline``.
+    """
+    path, headers = csv_path(spark, root, name), [field.header for field in FIELDS[name]]
+    try:
+        text = scan_csv(spark, path, headers, multiline)
+    except MissingColumnError as error:
+        raise MissingColumnError(f"dataset {name}: {error}") from None
+    if name in _WITH_FREE_TEXT and not multiline and (n_open := count_open_quotes(spark, path)):
+        _log.warning("dataset %s: %d lines have an open quote; use multiline", name, n_open)
+    return text.toDF(*(field.name for field in FIELDS[name]))
+
+
 def scan_csv_dataset(
     spark: SparkSession, root: str, multiline: bool = False
 ) -> dict[str, DataFrame]:
-    """Open the five CSV datasets under ``root`` as text. The result can serve as a ``Source``.
+    """Open the five CSV datasets under ``root`` as text, checking all their headers at once."""
+    scans = side_by_side(spark, lambda name: scan_csv_table(spark, root, name, multiline), FIELDS)
+    return dict(zip(FIELDS, scans, strict=True))
 
-    Raises ``MissingColumnError``, naming dataset and column, if a file lacks a needed header.
-    """
 
-    def scan(name: str) -> DataFrame:
-        headers = [field.header for field in FIELDS[name]]
-        try:
-            text = scan_csv(spark, csv_path(spark, root, name), headers, multiline)
-        except MissingColumnError as error:
-            raise MissingColumnError(f"dataset {name}: {error}") from None
-        return text.toDF(*(field.name for field in FIELDS[name]))
+class CsvTables(Mapping):
+    """The CSV datasets under ``root`` as a ``Source``. Only those that a job reads must exist."""
+
+    def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
+        self._scan = cache(lambda name: scan_csv_table(spark, root, name, multiline))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in FIELDS:
+            raise ValueError(f"{name} is not among the CSV datasets")
+        text, stored = self._scan(name), StructType.fromDDL(SCHEMAS[name])
+        return text.withColumns({c: F.col(c).try_cast(stored[c].dataType) for c in text.columns})
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(FIELDS)
 
-    return dict(zip(FIELDS, side_by_side(spark, scan, FIELDS), strict=True))
+    def __len__(self) -> int:
+        return len(FIELDS)
 
 
 def load_csv_dataset(

@@ -18,7 +18,12 @@ from lapledger.plans.reports.export import REPORT_FOLDERS, ReportExport, run_rep
 from lapledger.plans.reports.standard import EDITION_DATE
 from lapledger.plans.views.results import results_by_position
 from lapledger.sources.csv_folders import MissingColumnError
-from lapledger.sources.dataset import load_csv_dataset, profile_dataset, scan_csv_dataset
+from lapledger.sources.dataset import (
+    load_csv_dataset,
+    profile_dataset,
+    scan_csv_dataset,
+    scan_csv_table,
+)
 from tests.support import assert_same_rows, rows_of
 
 DATASET = {
@@ -160,6 +165,24 @@ def test_missing_column_is_reported_with_its_dataset(spark, csv_root, output):
     assert not Path(output).exists()
 
 
+def test_a_dataset_without_a_header_stops_the_job_before_it_replaces_reports(
+    spark, csv_root, output
+):
+    run_report_job(spark, csv_root, output, EDITION_DATE)
+    Path(csv_root, "drivers.csv").write_text("")
+    with pytest.raises(MissingColumnError, match="dataset drivers: no column driverId"):
+        run_report_job(spark, csv_root, output, EDITION_DATE)
+    assert_all_reports_right(ReportExport(spark, output))
+
+
+def test_a_quoted_line_break_is_reported_unless_values_may_span_lines(spark, csv_root, caplog):
+    Path(csv_root, "races.csv").write_text('raceId,year,name\n10,2020,"Alpha\nGP"\n')
+    assert scan_csv_table(spark, csv_root, "races", multiline=True).count() == 1
+    assert "open quote" not in caplog.text
+    scan_csv_table(spark, csv_root, "races")
+    assert "dataset races: 2 lines have an open quote" in caplog.text
+
+
 def test_header_only_file_loads_as_an_empty_typed_table(spark, csv_root):
     Path(csv_root, "drivers.csv").write_text("driverId,code,forename,surname,dob\n")
     drivers = load_csv_dataset(spark, csv_root)["drivers"]
@@ -209,3 +232,15 @@ def test_command_line_runs_the_report_job(spark, csv_root, output, capsys):
     assert main(["report", csv_root, output, "--as-of", "2022-03-01"]) == 0
     assert REPORT_FOLDERS[-1] in capsys.readouterr().out
     assert_all_reports_right(ReportExport(spark, output))
+
+
+def test_command_line_runs_one_report_from_csv_for_another_day(spark, csv_root, output):
+    options = ["--csv", "--as-of", "2030-07-01", "--save", output]
+    assert main(["run", "age_range", csv_root, *options]) == 0
+    expected = [(10, 2020, "Alpha GP", 50, 35, 15), (11, 2021, "Beta GP", 40, 35, 5)]
+    assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_command_line_says_which_table_the_csv_datasets_lack(spark, csv_root, capsys):
+    assert main(["run", "gap_to_leader", csv_root, "--csv"]) == 1
+    assert "lap_times is not among the CSV datasets" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """CSV folders, the journal, keyed tables and scratch space."""
 
+import gzip
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -59,6 +60,18 @@ def test_scan_names_the_one_file_that_lacks_a_column(spark, tmp_path):
         scan_csv(spark, str(tmp_path), ["a", "b"])
 
 
+def test_a_folder_without_files_has_no_header(spark, tmp_path):
+    with pytest.raises(MissingColumnError, match="no column a, b in"):
+        scan_csv(spark, str(tmp_path), ["a", "b"])
+
+
+def test_headers_are_found_without_reading_files_to_their_end(spark, tmp_path):
+    # The end of this file is cut off on purpose, so reading all of it would fail.
+    lines = "a,b\n" + "".join(f"{n},x\n" for n in range(2_000_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(lines.encode(), 1)[:-100])
+    assert scan_csv(spark, str(tmp_path), ["b", "a"]).first() == ("x", "0")
+
+
 def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(5000)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
