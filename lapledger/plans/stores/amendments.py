@@ -1,8 +1,5 @@
 """Later rulings on results: the amended table, and the history of each result."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +8,10 @@ from lapledger.functions import known
 from lapledger.functions.parsing import matches
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import count_before, lowest_before, with_running
-from lapledger.plans.stores.batches import split_by_arrival
+from lapledger.plans.stores.batches import next_batch
 from lapledger.sources.keyed_table import KeyedTable, quarantine_table, set_aside
 from lapledger.sources.tables import SCHEMAS, Source, read_tables
 
-LATE_RULINGS_START = datetime(2022, 1, 1, tzinfo=UTC)
-
 _VERSIONED = ["position_order", "points"]
 _RESULT = ["result_id", "race_id", "driver_id", *_VERSIONED]
 _PRECEDENCE = ["issued_at", "amendment_id"]
@@ -41,18 +36,23 @@ class AmendedResults:
 
     def load(self, results: DataFrame) -> None:
         """Take in results as first published. They never override a ruling."""
-        unruled = {
-            "issued_at": F.lit(None).cast("timestamp"),
-            "amendment_id": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
-        self.table.upsert(results.withColumns(unruled))
+        self.table.upsert(results.withColumns(_unruled()))
 
     def amend(self, amendments: DataFrame) -> None:
         """Apply a batch of rulings, and set aside those that are neither upsert nor delete."""
         set_aside(amendments.where(~_is_usable()), self.quarantine)
         self.table.merge(amendments.where(_is_usable()).withColumn("deleted", _is_kind("delete")))
 
+    def catch_up(self, results: DataFrame, amendments: DataFrame) -> None:
+        """Take in the results and rulings that arrived since the last run, if any."""
+        table = self.table
+        if batch := next_batch(results, table.progress.get("results")):
+            table.upsert(batch.news_for(table, F.lit(True), **_unruled()), results=batch.mark)
+        if batch := next_batch(amendments, table.progress.get("rulings")):
+            set_aside(batch.rows.where(~_is_usable()), self.quarantine)
+            rulings = batch.news_for(table, _is_usable(), deleted=_is_kind("delete"))
+            table.merge(rulings, rulings=batch.mark)
+
     def read(self) -> DataFrame:
         """Return the results that stand; ``amended`` marks those that a ruling decided."""
         standing = self.table.read().where(~F.col("deleted"))
@@ -60,18 +60,11 @@ class AmendedResults:
 
 
 def results_merge_amendments(
-    spark: SparkSession,
-    source: Source,
-    folder: str | None = None,
-    cutoffs: Sequence[datetime] = (LATE_RULINGS_START,),
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
-    """Apply the rulings, batch by batch, to the stored results as inserts, updates and deletes."""
-    results, amendments = read_tables(spark, source, "results", "result_amendments")
+    """Apply newly arrived rulings to the stored results as inserts, updates and deletes."""
     store = AmendedResults(spark, scratch.folder_or_new(spark, folder, "amended-results"))
-    store.load(results)
-    for batch in split_by_arrival(amendments, cutoffs):
-        store.amend(batch)
-    store.table.compact()
+    store.catch_up(*read_tables(spark, source, "results", "result_amendments"))
     return store.read()
 
 
@@ -125,6 +118,14 @@ def _chained_rulings(amendments: DataFrame) -> DataFrame:
     )
 
 
+def _unruled() -> dict[str, Column]:
+    return {
+        "issued_at": F.lit(None).cast("timestamp"),
+        "amendment_id": F.lit(None).cast("bigint"),
+        "deleted": F.lit(False),
+    }
+
+
 def _is_kind(pattern: str) -> Column:
     return matches("kind", f"(?i){pattern}").eqNullSafe(True)
 

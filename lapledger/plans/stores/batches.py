@@ -1,30 +1,53 @@
-"""Cutting a table into the batches in which it arrived."""
+"""Finding the rows that have arrived since a stored table last took any in."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
-from itertools import pairwise
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
-
-def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The rows loaded from ``start`` until just before ``end``; ``None`` leaves that side open."""
-    if start is not None:
-        rows = rows.where(F.col("loaded_at") >= start)
-    if end is not None:
-        rows = rows.where(F.col("loaded_at") < end)
-    return rows
-
-
-def split_by_arrival(rows: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """Split the rows at the ascending ``cutoffs``, into one batch more than there are cutoffs."""
-    return [loaded_between(rows, start, end) for start, end in pairwise([None, *cutoffs, None])]
-
-
-def after_last_arrival(rows: DataFrame) -> datetime | None:
-    """The first instant after all rows were loaded; ``None`` if there is no row."""
-    micros = rows.select(F.unix_micros(F.max("loaded_at"))).first()[0]
-    return None if micros is None else EPOCH + timedelta(microseconds=micros + 1)
+from lapledger.sources.keyed_table import KeyedTable
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The rows to take in, and the ``mark`` to store in the progress once they are in.
+
+    ``later`` were loaded after the newest instant seen before. More rows of that very instant may
+    have landed since. They cannot be told from the earlier ones, so ``again`` then has them all.
+    """
+
+    later: DataFrame
+    again: DataFrame | None
+    mark: dict[str, int]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, some of which may have been taken in before."""
+        return self.later if self.again is None else self.later.unionByName(self.again)
+
+    def news_for(self, table: KeyedTable, usable: Column, **added: Column) -> DataFrame:
+        """The ``usable`` rows with the ``added`` columns, less those that ``table`` has had."""
+        later = self.later.where(usable).withColumns(added)
+        if self.again is None:
+            return later
+        missed = table.changes(self.again.where(usable).withColumns(added))
+        return later.select(missed.columns).union(missed)
+
+
+def next_batch(rows: DataFrame, mark: dict[str, Any] | None) -> Batch | None:
+    """What is new since ``mark``, if anything. Rows must not land with an earlier ``loaded_at``."""
+    loaded_at = F.col("loaded_at")
+    later, again = rows, None
+    if mark:
+        since = F.timestamp_micros(F.lit(mark["newest"]))
+        later, again = rows.where(loaded_at > since), rows.where(loaded_at == since)
+        if again.count() == mark["n_newest"]:
+            again = None
+    pending = Batch(later, again, {}).rows
+    (newest,) = pending.select(F.unix_micros(F.max(loaded_at))).first()
+    if newest is None:
+        return None
+    until = F.timestamp_micros(F.lit(newest))
+    n_newest = rows.where(loaded_at == until).count()
+    return Batch(later.where(loaded_at <= until), again, {"newest": newest, "n_newest": n_newest})

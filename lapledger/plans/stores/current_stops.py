@@ -1,8 +1,5 @@
 """The current report of every pit stop, and mean pit times that follow its corrections."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +7,10 @@ from lapledger import scratch
 from lapledger.functions import known
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY, STOP
-from lapledger.plans.stores.batches import after_last_arrival, loaded_between, split_by_arrival
+from lapledger.plans.stores.batches import next_batch
 from lapledger.sources.keyed_table import KeyedTable, quarantine_table, set_aside
 from lapledger.sources.tables import SCHEMAS, Source, read_table
 
-# Where the history is cut when it is loaded in batches.
-ARCHIVE_END = datetime(2010, 1, 1, tzinfo=UTC)
-BACKLOG_END = datetime(2021, 11, 20, tzinfo=UTC)
-
 # The latest report wins. The other columns only make ties come out the same way every time.
 _RECENCY = ["loaded_at", "duration", "lap", "stopped_at"]
 
@@ -36,6 +29,12 @@ class PitStopStore:
         set_aside(reports.where(~known(*STOP)), self.quarantine)
         self.current.merge(reports.where(known(*STOP)))
 
+    def catch_up(self, pit_stops: DataFrame) -> None:
+        """Take in the reports that arrived since the last run. Without any, nothing is written."""
+        if batch := next_batch(pit_stops, self.current.progress.get("mark")):
+            set_aside(batch.rows.where(~known(*STOP)), self.quarantine)
+            self.current.merge(batch.news_for(self.current, known(*STOP)), mark=batch.mark)
+
 
 class MeanPitTimeStore:
     """A stored table of mean pit times over current reports, refreshed where new rows arrive."""
@@ -44,53 +43,36 @@ class MeanPitTimeStore:
         self._current = _current_stops(spark, folder)
         self.means = KeyedTable(spark, f"{folder}/means", _MEANS, ENTRY)
 
-    def refresh(self, pit_stops: DataFrame, until: datetime | None = None) -> None:
-        """Take in the rows loaded since the last run and before ``until``, by default all.
+    def catch_up(self, pit_stops: DataFrame) -> None:
+        """Refresh the means that new reports touch. Without any, nothing is written.
 
-        While the table is still being loaded, pass an ``until`` up to which it is complete. The
-        progress is stored together with the means, so a run that stops is simply run again, and
-        a run that would not advance does nothing.
+        The reports and the progress are stored last, so a run that stops is simply run again.
         """
-        progress = self.means.progress
-        since = datetime.fromisoformat(progress["until"]) if progress else None
-        until = until or after_last_arrival(loaded_between(pit_stops, since, None))
-        if until is None or (since is not None and until <= since):
-            return
-        arrived = loaded_between(pit_stops, since, until).where(known(*STOP))
         stops = self._current
-        stops.merge(arrived)
-        touched = stops.read_matching(arrived.select(ENTRY)) if since else stops.read()
-        run = progress.get("run", 0) + 1
-        means = facts.entry_pit_times(touched).withColumns(
-            {"n_stops": F.col("n_rows"), "last_run": F.lit(run)}
-        )
-        self.means.upsert(means, run=run, until=until.isoformat())
-
-
-def pit_stops_upsert(
-    spark: SparkSession,
-    source: Source,
-    folder: str | None = None,
-    cutoffs: Sequence[datetime] = (ARCHIVE_END, BACKLOG_END),
-) -> DataFrame:
-    """Merge repeated, late and corrected reports, batch by batch, into a table of current stops."""
+        progress = stops.progress
+        if batch := next_batch(pit_stops, progress.get("mark")):
+            arrived = batch.news_for(stops, known(*STOP))
+            earlier = stops.read_matching(arrived.select(ENTRY))
+            touched = stops.winners(earlier.union(arrived.select(earlier.columns)))
+            run = progress.get("run", 0) + 1
+            counted = {"n_stops": F.col("n_rows"), "last_run": F.lit(run)}
+            self.means.upsert(facts.entry_pit_times(touched).withColumns(counted))
+            stops.merge(arrived, run=run, mark=batch.mark)
+
+
+def pit_stops_upsert(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Merge newly arrived reports, late and corrected ones too, into a table of current stops."""
     store = PitStopStore(spark, scratch.folder_or_new(spark, folder, "pit-stops"))
-    for batch in split_by_arrival(read_table(spark, source, "pit_stops"), cutoffs):
-        store.merge(batch)
-    store.current.compact()
+    store.catch_up(read_table(spark, source, "pit_stops"))
     return store.current.read()
 
 
 def avg_pit_stop_incremental(
-    spark: SparkSession,
-    source: Source,
-    folder: str | None = None,
-    cutoffs: Sequence[datetime] = (BACKLOG_END,),
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
-    """Refresh stored mean pit times up to each cutoff and then to the end; corrections replace."""
+    """Refresh stored mean pit times from newly arrived reports; corrections replace."""
     store = MeanPitTimeStore(spark, scratch.folder_or_new(spark, folder, "mean-pit-times"))
-    for until in (*cutoffs, None):
-        store.refresh(read_table(spark, source, "pit_stops"), until)
+    store.catch_up(read_table(spark, source, "pit_stops"))
     return store.means.read()
 
 

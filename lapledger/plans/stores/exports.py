@@ -1,6 +1,6 @@
 """Results written out for other tools: CSV folders, and a Parquet table partitioned by year."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from lapledger.sources.csv_folders import read_csv, write_csv
 from lapledger.sources.journal import Journal
 from lapledger.sources.tables import Source, read_table, read_tables
 
-OPEN_YEARS = (2021,)
-"""The years that still receive late rows, so that their partitions need rebuilding."""
+# What Spark calls the partition of a null value.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def csv_export_round_trip(
@@ -71,31 +71,63 @@ class EntryTable:
         self._spark = spark
         self._folder = folder
 
-    def build(self, source: Source) -> None:
-        """Write all years, the rows without a year included."""
-        self._replace_years(_entries(*read_tables(self._spark, source, *self._INPUTS)))
-
-    def rebuild_year(self, source: Source, year: int) -> None:
-        """Replace one year's partition, aggregating only that year's pit stops."""
+    def catch_up(self, source: Source) -> None:
+        """Rebuild the years whose inputs have changed since the last run, and no others.
+
+        Each year's inputs are known by a digest, which is stored only after its partition is. So
+        new and late rows, and corrected drivers and races, are never missed.
+        """
+        journal = Journal(self._spark, self._folder)
+        before = dict(journal.latest().get("digests", []))
+        now = dict(_year_digests(*read_tables(self._spark, source, *self._INPUTS)).collect())
+        changed = {year for year in before | now if before.get(year) != now.get(year)}
+        if changed:
+            self.rebuild(source, changed)
+        if changed or not before:
+            journal.append({"digests": list(now.items())})
+
+    def rebuild(self, source: Source, years: Collection[int | None]) -> None:
+        """Replace the partitions of these years, aggregating only their pit stops."""
         results, drivers, races, pit_stops = read_tables(self._spark, source, *self._INPUTS)
-        races = races.where(F.col("year") == year)
-        results = attach(results, races, ["race_id"], "semi")
-        entries = _entries(results, drivers, races, attach(pit_stops, races, ["race_id"], "semi"))
-        if results.isEmpty():
-            # A dynamic overwrite would leave a year that has lost all its rows as it was.
-            entries.drop("year").write.mode("overwrite").parquet(f"{self._folder}/year={year:d}")
-        else:
-            self._replace_years(entries)
+        listed = F.col("year").isin([year for year in years if year is not None])
+        held = results.select("race_id").distinct().join(races, "race_id", "left")
+        races = scratch.snapshot(
+            held.where(F.coalesce(listed, F.lit(None in years))),
+            years=F.collect_set(F.array("year")),
+        )
+        results, pit_stops = (
+            attach(rows, races.rows, ["race_id"], "semi") for rows in (results, pit_stops)
+        )
+        entries = _entries(results, drivers, races.rows, pit_stops)
+        # Rebalancing gives a small year one file and splits a large one over many tasks.
+        writer = entries.hint("rebalance", "year").write.partitionBy("year")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+
+        # A dynamic overwrite leaves a year that has lost all its rows as it was.
+        for year in set(years) - {year for (year,) in races.figures["years"]}:
+            partition = f"{self._folder}/year={_NO_YEAR if year is None else year}"
+            entries.drop("year").limit(0).write.mode("overwrite").parquet(partition)
 
     def read(self) -> DataFrame:
         """Return the stored rows; a filter on ``year`` reads only that year's files."""
         schema = StructType.fromDDL(self.SCHEMA)
         return self._spark.read.schema(schema).parquet(self._folder).select(schema.names)
 
-    def _replace_years(self, entries: DataFrame) -> None:
-        # Rebalancing gives a small year one file and splits a large one over many tasks.
-        writer = entries.hint("rebalance", "year").write.partitionBy("year")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+
+def _year_digests(
+    results: DataFrame, drivers: DataFrame, races: DataFrame, pit_stops: DataFrame
+) -> DataFrame:
+    """Each year that has results, with its digest. Pit stops are only added, so a count will do."""
+    entry = F.to_json(F.struct("result_id", *ENTRY, "position_order", "surname", "dob"))
+    entries = results.join(drivers, "driver_id", "left").groupBy("race_id")
+    race = F.to_json(F.struct("entries", "count", "race_date"))
+    return (
+        entries.agg(F.bit_xor(F.xxhash64(entry)).alias("entries"))
+        .join(pit_stops.groupBy("race_id").count(), "race_id", "left")
+        .join(races, "race_id", "left")
+        .groupBy("year")
+        .agg(F.bit_xor(F.xxhash64(race)))
+    )
 
 
 def _entries(
@@ -121,20 +153,9 @@ def _entries(
 
 
 def entry_table_by_year(
-    spark: SparkSession,
-    source: Source,
-    folder: str | None = None,
-    open_years: Sequence[int] = OPEN_YEARS,
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
-    """Publish an analysis-ready table of race entries, stored by year.
-
-    The whole table is built once. Every run then rebuilds only the ``open_years``.
-    """
-    folder = scratch.folder_or_new(spark, folder, "entries")
-    table, journal = EntryTable(spark, folder), Journal(spark, folder)
-    if not journal.latest():
-        table.build(source)
-        journal.append({"built": True})
-    for year in open_years:
-        table.rebuild_year(source, year)
+    """Publish an analysis-ready table of race entries by year; a rerun rewrites changed years."""
+    table = EntryTable(spark, scratch.folder_or_new(spark, folder, "entries"))
+    table.catch_up(source)
     return table.read()

@@ -51,7 +51,7 @@ class KeyedTable:
 
     @property
     def progress(self) -> dict[str, Any]:
-        """The notes that were stored together with the latest merge."""
+        """The notes that were stored together with the merges; of each name, the latest."""
         return self._journal.latest().get("progress", {})
 
     @property
@@ -78,15 +78,25 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Store ``rows``, at most one per key, and the ``progress`` notes in one atomic step."""
-        parts = self._parts()
+        parts, progress = self._parts(), self.progress | progress
         parts.append(self._write(rows))
         if len(parts) > _MAX_PARTS:
             parts = self._fold(parts, _first_outweighed(parts))
         self._journal.append({"parts": parts, "progress": progress})
 
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, **progress: Any) -> None:
         """Store a batch that may hold several rows per key, of which only the winner is kept."""
-        self.upsert(top_per_group(rows, self._keys, self._winner_first))
+        self.upsert(self.winners(rows), **progress)
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """Keep the row of each key that takes precedence."""
+        return top_per_group(rows, self._keys, self._winner_first)
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Return those of ``rows`` that a merge would put in place of a lesser row or of none."""
+        stored = self.read_matching(rows.select(self._keys)).withColumn("_is_new", F.lit(False))
+        offered = rows.select(*self._schema.names, F.lit(True).alias("_is_new"))
+        return self._overlay([offered, stored]).where("_is_new").drop("_is_new")
 
     def compact(self) -> None:
         """Rewrite the table as one part, which can be read without a shuffle."""

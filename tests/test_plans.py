@@ -3,18 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lapledger.plans.pit_stops.strategy import undercut_outcomes
+from lapledger.plans.pit_stops.timing import pit_lane_traffic
 from lapledger.plans.reports import standard
-from lapledger.plans.stores.batches import loaded_between
+from lapledger.plans.stores.batches import next_batch
+from lapledger.plans.views.drivers import drivers_of_highest_age
+from lapledger.plans.views.results import first_and_last_finisher
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import read_table
-from tests.support import instant, plan_of, records
+from tests.support import assert_spread_over_tasks, instant, plan_of, records
 
-
-def rows_per_task(rows: DataFrame) -> list[int]:
-    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+LOPSIDED = [(40, 20_000), (20_000, 40)]
 
 
 def test_mean_pit_times_read_three_columns_and_shuffle_once(spark, sample_source):
@@ -35,14 +35,66 @@ def test_many_drivers_born_on_one_day_are_paired_by_many_tasks(spark, make_sourc
         drivers=records("driver_id dob", *((driver, "1990-01-01") for driver in range(3000))),
         results=records("result_id race_id driver_id", (1, 1, 1)),
     )
-    counts = rows_per_task(standard.age_extremes(spark, source))
-    assert sum(counts) == 3000**2
-    assert max(counts) < sum(counts) / 2
+    assert_spread_over_tasks(standard.age_extremes(spark, source), 3000**2)
+
+
+@pytest.mark.parametrize("job", [standard.age_extremes, first_and_last_finisher])
+@pytest.mark.parametrize("n_first, n_last", LOPSIDED)
+def test_a_small_tie_is_paired_with_a_large_one_by_many_tasks(
+    spark, make_source, job, n_first, n_last
+):
+    field = list(enumerate([("1960-01-01", "1")] * n_first + [("1990-01-01", "2")] * n_last))
+    entries = ((driver, 1, driver, place) for driver, (_, place) in field)
+    source = make_source(
+        drivers=records("driver_id dob", *((driver, dob) for driver, (dob, _) in field)),
+        results=records("result_id race_id driver_id position_order", *entries),
+    )
+    assert_spread_over_tasks(job(spark, source), n_first * n_last)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_birth_date_shared_across_many_races_is_joined_by_many_tasks(spark, make_source):
+    source = make_source(
+        drivers=records("driver_id dob", *((driver, "1900-01-01") for driver in range(2000))),
+        results=records("result_id race_id driver_id", *((n, n, n) for n in range(2000))),
+    )
+    assert_spread_over_tasks(drivers_of_highest_age(spark, source), 2000**2)
+
+
+@pytest.mark.parametrize("job", [standard.pit_stops_by_position, standard.pit_stops_with_codes])
+@pytest.mark.parametrize("n_results, n_means", [*LOPSIDED, (5000, 1000)])
+def test_equal_results_meet_their_means_in_many_tasks(spark, make_source, job, n_results, n_means):
+    results = ((number, 1, 1, "1") for number in range(n_results))
+    source = make_source(
+        drivers=records("driver_id", (1,)),
+        results=records("result_id race_id driver_id position_order", *results),
+        pit_stops=records("race_id driver_id duration", *((n, 1, "20") for n in range(n_means))),
+    )
+    assert_spread_over_tasks(job(spark, source), n_results * n_means)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_undercuts_among_tied_places_are_paired_by_many_tasks(spark, make_source):
+    stops = ((1, driver, 3 - driver % 2) for driver in range(4000))
+    laps = ((1, driver, 1, 1 + driver % 2) for driver in range(4000))
+    source = make_source(
+        pit_stops=records("race_id driver_id lap", *stops),
+        lap_times=records("race_id driver_id lap track_position", *laps),
+    )
+    assert_spread_over_tasks(undercut_outcomes(spark, source), 2000**2)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_stops_within_a_few_minutes_are_counted_by_many_tasks(spark, make_source):
+    stops = ((1, driver, instant(driver / 50), "20") for driver in range(5000))
+    source = make_source(pit_stops=records("race_id driver_id stopped_at duration", *stops))
+    traffic = pit_lane_traffic(spark, source)
+    assert_spread_over_tasks(traffic.where("n_in_lane = least(driver_id, 999)"), 5000)
 
 
-def test_arrival_cutoffs_reach_the_file_scan(spark, sample_source):
-    batch = loaded_between(read_table(spark, sample_source, "pit_stops"), instant(), None)
-    assert "GreaterThanOrEqual(loaded_at" in plan_of(batch)
+def test_the_mark_of_the_last_run_reaches_the_file_scan(spark, sample_source):
+    batch = next_batch(read_table(spark, sample_source, "pit_stops"), {"newest": 0, "n_newest": 0})
+    assert "GreaterThan(loaded_at" in plan_of(batch.rows)
 
 
 @pytest.mark.parametrize("n_keys, is_pushed", [(3, True), (1000, False)])

@@ -1,31 +1,40 @@
 """Stored tables under repeated, reordered and partial runs."""
 
 import csv
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapledger.plans.stores.amendments import AmendedResults
-from lapledger.plans.stores.batches import split_by_arrival
+from lapledger.plans.stores.amendments import AmendedResults, results_merge_amendments
 from lapledger.plans.stores.current_stops import (
-    BACKLOG_END,
     MeanPitTimeStore,
     PitStopStore,
+    avg_pit_stop_incremental,
     pit_stops_upsert,
 )
-from lapledger.plans.stores.exports import EntryTable, pit_stops_sorted_export
+from lapledger.plans.stores.exports import EntryTable, entry_table_by_year, pit_stops_sorted_export
+from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import read_table
 from lapledger.sql_statements import statement_for
 from tests.support import assert_matches_sql, assert_same_rows, instant, records
 
+BACKLOG_END = datetime(2021, 11, 20, tzinfo=UTC)
+REPORT = "race_id driver_id stop_no duration loaded_at"
+
+
+def split_by_arrival(rows: DataFrame, cutoff: datetime) -> list[DataFrame]:
+    return [rows.where(F.col("loaded_at") < cutoff), rows.where(F.col("loaded_at") >= cutoff)]
+
 
 def files_under(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
 def test_stop_batches_may_come_twice_and_in_any_order(spark, awkward_source, tmp_path):
-    early, late = split_by_arrival(read_table(spark, awkward_source, "pit_stops"), [BACKLOG_END])
+    early, late = split_by_arrival(read_table(spark, awkward_source, "pit_stops"), BACKLOG_END)
     for batch in (late, early, late):
         PitStopStore(spark, str(tmp_path)).merge(batch)
 
@@ -40,7 +49,7 @@ def test_refresh_rewrites_only_touched_means_and_a_repeat_writes_nothing(
     spark, make_source, tmp_path
 ):
     reports = records(
-        "race_id driver_id stop_no duration loaded_at",
+        REPORT,
         (1, 1, 1, "20", instant(0)),
         (1, 1, 2, "90", instant(0)),
         (1, 2, 1, "25", instant(0)),
@@ -48,21 +57,100 @@ def test_refresh_rewrites_only_touched_means_and_a_repeat_writes_nothing(
     )
     pit_stops = read_table(spark, make_source(pit_stops=reports), "pit_stops")
     folder = tmp_path / "store"
-    MeanPitTimeStore(spark, str(folder)).refresh(pit_stops, until=instant(10))
+    early, _ = split_by_arrival(pit_stops, instant(10))
+    MeanPitTimeStore(spark, str(folder)).catch_up(early)
     store = MeanPitTimeStore(spark, str(folder))
     first_files = set(store.means.read().inputFiles())
     assert_same_rows(store.means.read(), [(1, 1, 2, 55.0, 1), (2, 1, 1, 25.0, 1)])
 
-    store.refresh(pit_stops)
+    store.catch_up(pit_stops)
     assert_same_rows(store.means.read(), [(1, 1, 2, 25.0, 2), (2, 1, 1, 25.0, 1)])
     assert spark.read.parquet(*set(store.means.read().inputFiles()) - first_files).count() == 1
 
     before = files_under(folder)
-    store.refresh(pit_stops)
-    store.refresh(pit_stops, until=instant(10))
+    store.catch_up(pit_stops)
+    store.catch_up(early)
     assert files_under(folder) == before
 
 
+@pytest.mark.parametrize(
+    "job", [pit_stops_upsert, avg_pit_stop_incremental, results_merge_amendments, entry_table_by_year]
+)
+def test_a_rerun_on_unchanged_input_writes_nothing(spark, awkward_source, tmp_path, job):
+    job(spark, awkward_source, str(tmp_path))
+    before = files_under(tmp_path)
+    assert_matches_sql(job(spark, awkward_source, str(tmp_path)), awkward_source, statement_for(job))
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("delay", [0, 5], ids=["same-instant", "later"])
+def test_a_small_batch_writes_a_small_part(spark, make_source, tmp_path, delay):
+    first = [(1, driver, 1, "20", instant(0)) for driver in range(500)]
+    second = [*first, (1, 7, 1, "21", instant(delay)), (1, None, 1, "22", instant(delay))]
+    before, after = (
+        pit_stops_upsert(spark, make_source(pit_stops=records(REPORT, *rows)), str(tmp_path / "t"))
+        for rows in (first, second)
+    )
+    assert_same_rows(after.groupBy("duration").count(), [("20", 499), ("21", 1)])
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 1
+    assert PitStopStore(spark, str(tmp_path / "t")).quarantine.read().count() == 1
+
+
+def test_a_report_that_lands_late_in_the_last_instant_counts(spark, make_source, tmp_path):
+    first = [(1, 1, 1, "20", instant()), (1, 2, 1, "40", instant()), (1, 2, 1, "39", instant())]
+    for rows in (first, [*first, (1, 1, 2, "30", instant())]):
+        source = make_source(pit_stops=records(REPORT, *rows))
+        means = avg_pit_stop_incremental(spark, source, str(tmp_path / "store"))
+    assert_same_rows(means, [(1, 1, 2, 25.0, 2), (2, 1, 1, 40.0, 1)])
+
+
+def test_a_refresh_that_stops_between_its_two_tables_can_be_run_again(
+    spark, make_source, tmp_path, monkeypatch
+):
+    reports = records(REPORT, (1, 1, 1, "20", instant(0)), (1, 1, 2, "30", instant(0)))
+    folder = str(tmp_path / "store")
+    avg_pit_stop_incremental(spark, make_source(pit_stops=reports[:1]), folder)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(KeyedTable, "merge")
+        avg_pit_stop_incremental(spark, make_source(pit_stops=reports), folder)
+    means = avg_pit_stop_incremental(spark, make_source(pit_stops=reports), folder)
+    assert_same_rows(means, [(1, 1, 2, 25.0, 2)])
+
+
+def test_results_and_rulings_that_land_late_in_the_last_instant_count(spark, make_source, tmp_path):
+    results = records("result_id loaded_at", *((number, instant()) for number in (1, 2, 3)))
+    rulings = records(
+        "amendment_id result_id kind position_order issued_at loaded_at",
+        (1, 1, "upsert", "5", instant(), instant()),
+        (2, 9, "upsert", "6", instant(), instant()),
+        (3, 2, "delete", None, instant(), instant()),
+    )
+    for n_landed in (2, 3):
+        source = make_source(results=results[:n_landed], result_amendments=rulings[:n_landed])
+        amended = results_merge_amendments(spark, source, str(tmp_path / "store"))
+    assert_same_rows(amended.select("result_id", "position_order"), [(1, "5"), (3, None), (9, "6")])
+
+
+def test_a_second_run_of_the_entry_table_finds_the_changed_years(spark, make_source, tmp_path):
+    folder = tmp_path / "entries"
+
+    def years_after_run(races: list[tuple], results: list[tuple]) -> DataFrame:
+        source = make_source(
+            races=records("race_id year", *races), results=records("result_id race_id", *results)
+        )
+        return entry_table_by_year(spark, source, str(folder)).select("result_id", "year")
+
+    races, results = [(1, 2019), (2, 2020), (3, 2022)], [(1, 1), (2, 2)]
+    years_after_run(races, results)
+    untouched = files_under(folder / "year=2019")
+
+    results += [(3, 3), (4, 2), (5, 4)]
+    settled = [(1, 2019), (2, 2020), (3, 2022), (4, 2020)]
+    assert_same_rows(years_after_run(races, results), [*settled, (5, None)])
+    assert_same_rows(years_after_run([*races, (4, 2022)], results), [*settled, (5, 2022)])
+    assert files_under(folder / "year=2019") == untouched
+
+
 def test_late_older_upsert_does_not_revive_a_deleted_result(spark, make_source, tmp_path):
     rulings = records(
         "amendment_id result_id kind position_order issued_at loaded_at",
@@ -74,7 +162,7 @@ def test_late_older_upsert_does_not_revive_a_deleted_result(spark, make_source,
     results = records("result_id position_order", (1, "1"), (2, "2"))
     source = make_source(results=results, result_amendments=rulings)
     store = AmendedResults(spark, str(tmp_path / "store"))
-    for batch in split_by_arrival(read_table(spark, source, "result_amendments"), [instant(15)]):
+    for batch in split_by_arrival(read_table(spark, source, "result_amendments"), instant(15)):
         store.load(read_table(spark, source, "results"))
         store.amend(batch)
 
@@ -93,14 +181,14 @@ def test_rebuilding_a_year_leaves_the_other_partitions_alone(spark, make_source,
 
     folder = tmp_path / "entries"
     table = EntryTable(spark, str(folder))
-    table.build(source_with((1, 1), (2, 2), (3, None)))
+    table.catch_up(source_with((1, 1), (2, 2), (3, None)))
     untouched = files_under(folder / "year=2020")
 
-    table.rebuild_year(source_with((2, 2), (4, 2), (5, 1)), 2021)
+    table.rebuild(source_with((2, 2), (4, 2), (5, 1)), [2021])
     years = table.read().select("result_id", "year")
     assert_same_rows(years, [(1, 2020), (2, 2021), (3, None), (4, 2021)])
 
-    table.rebuild_year(source_with(), 2021)
+    table.rebuild(source_with(), [2021])
     assert_same_rows(table.read().select("result_id", "year"), [(1, 2020), (3, None)])
     assert files_under(folder / "year=2020") == untouched
 
