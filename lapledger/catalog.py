@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,19 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Find the jobs: the public functions whose first two parameters are ``spark, source``."""
+    """Find the batch and streaming jobs."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Find a module's jobs: its public functions whose first parameters are ``spark, source``."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if _is_job(member) and member.__module__ == module.__name__
     }
