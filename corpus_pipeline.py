@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of the documents.
+last return the columns of the documents, extra ones included whatever their names. Texts are read
+whole however long they are, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,47 @@ from lapledger.llm.corpus import read_corpus, save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or look unlike their language."""
+    """Drop documents that are too short, repeat themselves, or look unlike their language.
+
+    Null and empty texts are too short. Other nulls reject nothing, and repeated rows fare alike.
+    """
     return quality_rules.drop_poor_quality(docs, quality_rules.fit_references(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, a hash decides among equal ids, and one of repeated rows stays. All texts
+    without words, null ones included, are in one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count ``n_chars`` anew.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     redacted = pii.redact_personal_data(docs, pii.train_span_classifier(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice is two rows."""
+    """Bring the sources to their weights. A document that is taken twice is two rows.
+
+    Null is a source like any other, repeated rows are separate documents, and texts without words
+    are not taken.
+    """
     return queries.training_mix(docs).documents().select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each row lies in the training sequences."""
+    """Say where each piece of each row lies in the training sequences.
+
+    Repeated rows are each packed, and a null or empty text is its end mark alone.
+    """
     return queries.sequence_layout(docs)
 
 
