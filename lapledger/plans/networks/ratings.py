@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger import scratch
 from lapledger.functions import known
 from lapledger.operators.graphs import both_ways
-from lapledger.operators.iteration import CHAINED_STEPS, solve_linear
+from lapledger.operators.iteration import CHAINED_STEPS, StoredLinks, solve_linear
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import with_places
 from lapledger.plans import facts
@@ -22,7 +22,7 @@ PAGERANK_ERROR = 0.001
 ELO_START = 1500.0
 ELO_STEP = 16
 ELO_SCALE = 400
-_ELO_RESULT = "driver_id bigint, year int, n_duels bigint, rating double"
+_ELO_HISTORY = "array<struct<year: int, n_duels: bigint, rating: double>>"
 
 RIDGE_PENALTY = 5
 EFFECT_ERROR = 0.0003
@@ -32,7 +32,6 @@ EFFECT_ERROR = 0.0003
 _EFFECT_MOMENTUM = 0.42
 
 _PLACE = ["race_id", "position"]
-_PAIR = ["driver_id", "rival_driver_id"]
 
 
 def driver_pagerank(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,68 +132,99 @@ def _pairings(results: DataFrame) -> DataFrame:
 def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Rate drivers year by year from their duels with teammates, which cancels out the car.
 
-    Ratings change only at a year's end, so the years are rated in turn and each duel is read for
-    its own year alone. A few years are rated per saved step, among the drivers who race in them.
+    Ratings change only at a year's end. Each driver waits at their next unrated year, a pair of
+    teammates is scored once both have reached it, and a driver moves on when all their pairs are
+    scored. The steps needed follow the longest chain of teammates, not the calendar.
     """
-    results, races = read_tables(spark, source, "results", "races")
-    score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
-    records = scratch.snapshot(
-        facts.teammate_duels(results)
-        .join(facts.race_years(races), "race_id")
-        .groupBy(*_PAIR, "year")
-        .agg(F.count("*").alias("n"), F.sum(score).alias("score"))
-        .orderBy("year", *_PAIR),
-        years=F.collect_set("year"),
-    )
-    years, rate_year = sorted(records.figures["years"]), _elo_step()
-    rated = [spark.createDataFrame([], _ELO_RESULT).limit(0)]
-    for first in range(0, len(years), CHAINED_STEPS):
-        period = years[first : first + CHAINED_STEPS]
-        duels = records.rows.where(F.col("year").between(period[0], period[-1]))
-        start = scratch.materialize(_latest_ratings(duels, reduce(DataFrame.union, rated)))
-        state, alone = start, start.select("node", "node").toDF(*_PAIR)
-        for year in period:
-            pairs = duels.where(F.col("year") == year).unionByName(alone, allowMissingColumns=True)
-            state = rate_year(state, pairs)
-        rated.append(scratch.materialize(state.select("node", F.inline("history"))))
+    with StoredLinks(_elo_links(*read_tables(spark, source, "results", "races"))) as links:
+        state = links.rows.where("is_debut").select(
+            F.col("source").alias("node"), _arrival(F.lit(ELO_START)).alias("account")
+        )
+        step, rated, n_waiting = _elo_step(links), [], None
+        while n_waiting != 0:
+            state = state.withColumn("history", F.array().cast(_ELO_HISTORY))
+            for _ in range(CHAINED_STEPS):
+                state = step(state)
+            is_waiting = known("node.detail")
+            saved = scratch.snapshot(state, n=F.count_if(is_waiting))
+            rated.append(saved.rows.select(F.col("node.id").alias("driver_id"), F.inline("history")))
+            state, n_waiting = saved.rows.where(is_waiting), saved.figures["n"]
     return reduce(DataFrame.union, rated)
 
 
-def _latest_ratings(duels: DataFrame, rated: DataFrame) -> DataFrame:
-    """Each driver of ``duels`` as a ``node`` with the ``rating`` so far and an empty ``history``."""
-    drivers = duels.select(F.explode(F.array(_PAIR)).alias("driver_id"))
-    rating = F.coalesce(F.max_by("rating", "year"), F.lit(ELO_START)).alias("rating")
-    history = F.array().cast(f"array<{rated.drop('driver_id').schema.simpleString()}>")
-    return (
-        rated.unionByName(drivers, allowMissingColumns=True)
-        .groupBy(F.col("driver_id").alias("node"))
-        .agg(rating, F.bool_or(~known("year")).alias("races_now"))
-        .where("races_now")
-        .select("node", "rating", history.alias("history"))
-    )
-
+def _elo_links(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Link the years of teammates, with their ``n`` duels and the lower id's ``score`` in them.
 
-def _elo_step() -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Make the step that rates one year: a join and two partially aggregated sums.
-
-    Besides the year's pairs of teammates, each driver is paired with themselves, which carries
-    their state to the sum. So a step reads the state only once.
+    Each driver's year is also linked to itself, with its ``n_duels`` and the ``next_year``. So is
+    the null year in which a career ends.
     """
-    sides = F.posexplode(F.array_distinct(F.array(_PAIR))).alias("side", "node")
-    sign = 1 - 2 * F.col("side")
-    lead = F.sum(sign * F.col("rating"))
-    surprise = F.max("score") - F.max("n") / (1 + F.pow(10, -lead / ELO_SCALE))
-    own = F.first(F.when(~known("n"), F.struct("rating", "history"))).alias("own")
-    per_pair = [surprise.alias("surprise"), F.max("n").alias("n"), F.max("year").alias("year"), own]
-
-    before, n_duels = F.first("own", ignorenulls=True), F.sum("n")
-    rating = before["rating"] + ELO_STEP * F.coalesce(F.sum(sign * F.col("surprise")), F.lit(0))
-    entry = F.struct(F.max("year").alias("year"), n_duels.alias("n_duels"), rating.alias("rating"))
-    history = F.when(n_duels > 0, F.array_append(before["history"], entry))
-    per_driver = [rating.alias("rating"), history.otherwise(before["history"]).alias("history")]
-
-    def rate_year(state: DataFrame, pairs: DataFrame) -> DataFrame:
-        outcomes = attach(pairs.select("*", sides), state, ["node"]).groupBy(_PAIR).agg(*per_pair)
-        return outcomes.select("*", sides).groupBy("node").agg(*per_driver)
-
-    return rate_year
+    score = (F.signum(F.col("rival_position") - F.col("position")) + 1) / 2
+    driver, rival = (facts.graph_node(name, "year") for name in ("driver_id", "rival_driver_id"))
+    pairs = scratch.materialize(
+        both_ways(
+            facts.teammate_duels(results)
+            .join(facts.race_years(races), "race_id")
+            .groupBy(driver.alias("source"), rival.alias("target"))
+            .agg(F.count("*").alias("n"), F.sum(score).alias("score"))
+        )
+    )
+    career = Window.partitionBy("source.id").orderBy("source.detail")
+    years = pairs.groupBy("source").agg(F.sum("n").alias("n_duels")).withColumns(
+        {
+            "next_year": F.lead("source.detail").over(career),
+            "is_debut": F.row_number().over(career) == 1,
+        }
+    )
+    ends = pairs.select(facts.graph_node("source.id").alias("source")).distinct()
+    own = years.unionByName(ends, allowMissingColumns=True).withColumn("target", F.col("source"))
+    return pairs.unionByName(own, allowMissingColumns=True)
+
+
+def _arrival(rating: Column) -> Column:
+    return _account(rating, rating, F.lit(0).cast("bigint"), is_new=True)
+
+
+def _account(start: Column, rating: Column, n_scored: Column, is_new: bool) -> Column:
+    """A driver's rating at the ``start`` of the year they wait at, and after the duels so far."""
+    fields = {"start": start, "rating": rating, "n_scored": n_scored, "is_new": F.lit(is_new)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _elo_step(links: StoredLinks) -> Callable[[DataFrame], DataFrame]:
+    """Make the step: one join, a sum per pair and a sum per driver, each reduced in its tasks."""
+    pair = F.array_distinct(F.sort_array(F.array("source", "target"))).alias("pair")
+    start = F.col("account.start")
+    lead = F.sum(F.when(F.col("source") < F.col("target"), start).otherwise(-start))
+    gain = ELO_STEP * (F.max("score") - F.max("n") / (1 + F.pow(10, -lead / ELO_SCALE)))
+    has_just_met = (F.count("*") == 2) & F.bool_or("account.is_new")
+    own = F.when(~known("n"), F.struct("account", "history", "n_duels", "next_year"))
+    per_pair = [
+        gain.alias("gain"),
+        F.max("n").alias("n"),
+        F.first(own).alias("own"),
+        (has_just_met | F.max("n").isNull()).alias("counts_now"),
+    ]
+
+    sides = F.posexplode("pair").alias("side", "node")
+    before = F.first("own", ignorenulls=True)
+    per_driver = [
+        before.alias("own"),
+        F.sum(F.expr("coalesce(own.account.rating, (1 - 2 * side) * gain)")).alias("rating"),
+        F.sum(F.coalesce("own.account.n_scored", "n")).alias("n_duels"),
+    ]
+
+    rating, is_rated = F.col("rating"), F.col("n_duels") == F.col("own.n_duels")
+    entry = F.struct(F.col("node.detail").cast("int").alias("year"), "n_duels", rating)
+    waiting = _account(F.col("own.account.start"), rating, F.col("n_duels"), is_new=False)
+    outcomes = {
+        "node": (facts.graph_node("node.id", "own.next_year"), F.col("node")),
+        "account": (_arrival(rating), waiting),
+        "history": (F.array_append("own.history", entry), F.col("own.history")),
+    }
+    moved = [F.when(is_rated, a).otherwise(b).alias(name) for name, (a, b) in outcomes.items()]
+
+    def step(state: DataFrame) -> DataFrame:
+        scored = links.with_sources(state).groupBy(pair).agg(*per_pair).where("counts_now")
+        return scored.select("*", sides).groupBy("node").agg(*per_driver).select(moved)
+
+    return step
