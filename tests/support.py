@@ -2,7 +2,9 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +29,9 @@ _ARROW_TYPES = {
 # Joins without a key, row-by-row Python, and a sort or window over all rows in one task.
 _UNSCALABLE_STEPS = r"Cartesian|NestedLoop|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 
+# One fewer than the attempts that Spark allows a stage.
+_N_LOSSES = 3
+
 LARGE_DATA_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -118,6 +123,25 @@ def assert_spread_over_tasks(rows: DataFrame, n_rows: int) -> None:
     assert max(counts) < n_rows / 3, counts
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Drop all shuffle output a few times during the block, as the death of executors would."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_output() -> None:
+        for _ in range(_N_LOSSES):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with the last step first."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,32 +1,15 @@
 """Jobs that depend on how rows are cut into tasks stay right when work has to be redone."""
 
-import threading
-
 import pytest
 
 from lapledger.plans.networks.teams import teammate_groups
 from lapledger.plans.stores.exports import pit_stops_sorted_export
 from lapledger.plans.views.standings import standings_numbered
-from tests.support import assert_job_matches_sql
-
-# One fewer than the attempts that Spark allows a stage.
-N_LOSSES = 3
+from tests.support import assert_job_matches_sql, losing_shuffle_output
 
 
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("job", [pit_stops_sorted_export, standings_numbered, teammate_groups])
 def test_result_survives_losing_all_shuffle_output(spark, sample_source, job):
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose_output_as_a_dead_executor_would() -> None:
-        for _ in range(N_LOSSES):
-            if not finished.wait(0.6):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_output_as_a_dead_executor_would)
-    saboteur.start()
-    try:
+    with losing_shuffle_output(spark, every_seconds=0.6):
         assert_job_matches_sql(spark, job, sample_source)
-    finally:
-        finished.set()
-        saboteur.join()
