@@ -143,7 +143,8 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     )
     with_zero = variants.where("value = rest").select("wildcard", "rest")
     with_one = variants.where("value <> rest")
-    pairs = with_one.join(with_zero, ["wildcard", "rest"])
+    # Spark would size the variants as they were before they multiplied, and broadcast them.
+    pairs = with_one.join(with_zero.hint("merge"), ["wildcard", "rest"])
     return pairs.select("segment", "value", F.col("rest").alias("other_value"))
 
 
