@@ -66,14 +66,16 @@ def classify_by_perplexity(
     model: LanguageModel,
     quantiles: tuple[float, float] = (0.25, 0.75),
     reach: float = 5.0,
+    spare_bits: float = 256.0,
     shard_grams: int = 1 << 22,
 ) -> DataFrame:
     """Return each row's ``doc_id``, ``lang``, ``perplexity``, ``bucket``, ``threshold``, ``kept``.
 
     Perplexity is per byte, the end mark included. The two exact ``quantiles`` of each language's
     different texts part its ``head``, ``middle`` and ``tail``. On a log scale, the threshold lies
-    ``reach`` times their distance above the upper one, so a clean corpus loses next to nothing;
-    with ``reach`` 0 the whole tail goes. Rows up to the threshold are kept, ties too.
+    ``reach`` times their distance above the upper one, so a clean corpus loses next to nothing.
+    Each text may cost ``spare_bits`` more in all, so that one stray line does not sink a short one.
+    With both at 0 the whole tail goes. Rows up to their threshold are kept, ties too.
 
     Null and empty texts have no perplexity and are not kept. A null language is the empty one.
     Under a language without trusted text all texts tie, and are kept. Copies are judged alike.
@@ -91,7 +93,7 @@ def classify_by_perplexity(
     # Rounded bits take few enough values for exact quantiles to be summed up in parts.
     marks = scored.rows.groupBy("lang").agg(F.percentile("bits", list(quantiles)).alias("marks"))
     bits, (lower, upper) = F.col("bits"), (F.col("marks")[index] for index in range(2))
-    limit = upper + reach * (upper - lower)
+    limit = upper + reach * (upper - lower) + spare_bits / F.col("n_symbols")
     bucket = F.when(bits <= lower, "head").when(bits <= upper, "middle").when(bits > upper, "tail")
     marked = attach(scored.rows, marks, ["lang"]).drop("lang")
     return attach(rows.rows, marked, ["digest"], "left").select(
