@@ -29,16 +29,16 @@ SEQUENCE_TOKENS = 2048
 VECTOR_SCALE, QUERY_EVERY, N_NEIGHBOURS = 64, 20, 20
 
 
-def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    docs = read_corpus(spark, folder, "documents")
+    docs = read_corpus(spark, source, "documents")
     groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words the training mix takes of each document, and in which shards."""
-    return training_mix(read_corpus(spark, folder, "documents")).usage()
+    return training_mix(read_corpus(spark, source, "documents")).usage()
 
 
 def training_mix(docs: DataFrame) -> mixing.Mix:
@@ -49,9 +49,9 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.Mix(docs, numbered.withColumn("weight", weight), MIX_SIZE_FACTOR, MAX_EPOCHS)
 
 
-def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each document's licenses. The four best-known names count even where a rule outranks them."""
-    scanned = licenses.scan_licenses(read_corpus(spark, folder, "documents"))
+    scanned = licenses.scan_licenses(read_corpus(spark, source, "documents"))
     base = F.filter("detections", lambda detection: detection["rule"] < len(PLAIN_NAMES))
 
     def listed(labels: Column) -> Column:
@@ -68,17 +68,17 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to passages seen earlier, and a digest of the rest."""
-    docs = read_corpus(spark, folder, "documents")
+    docs = read_corpus(spark, source, "documents")
     return substrings.remove_repeated_passages(docs, PASSAGE_WORDS).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "longest_repeat"
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_corpus(spark, folder, "documents"))
+    return sequence_layout(read_corpus(spark, source, "documents"))
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
@@ -88,20 +88,20 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
-    docs = read_corpus(spark, folder, "documents")
+    docs = read_corpus(spark, source, "documents")
     return quality_rules.judge_quality(docs, quality_rules.fit_references(docs))
 
 
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
-    return chat.format_chats(read_corpus(spark, folder, "conversations"))
+    return chat.format_chats(read_corpus(spark, source, "conversations"))
 
 
-def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
-    docs = read_corpus(spark, folder, "documents")
+    docs = read_corpus(spark, source, "documents")
     found = pii.find_personal_data(docs, pii.train_span_classifier(docs))
     base = F.filter("spans", lambda span: span["certain"])
 
@@ -120,16 +120,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product."""
     vector = top_k.quantized("embedding", VECTOR_SCALE).alias("vector")
-    vectors = read_corpus(spark, folder, "embeddings").select("vec_id", vector)
+    vectors = read_corpus(spark, source, "embeddings").select("vec_id", vector)
     asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return top_k.top_inner_products(asked, vectors, N_NEIGHBOURS)
 
 
-def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def perplexity_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
-    docs, labels = (read_corpus(spark, folder, name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
     model = kneser_ney.train_language_model(perplexity.trusted_documents(docs, labels))
     return perplexity.classify_by_perplexity(docs, model)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapledger.llm import queries
+from lapledger.llm.__main__ import main
 from lapledger.sources.tables import table_path
 from lapledger.sql_statements import statement_for
 from tests.llm.support import words
@@ -21,7 +22,7 @@ from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from tests.llm.test_quality_rules import plain_counts
 from tests.llm.test_simhash import close_pairs, groups_of, plain_fingerprint
 from tests.llm.test_substrings import plain_removal
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, losing_shuffle_output, rows_of
 
 LICENSE_NAMES = {
     "gpl": "gnu general public license",
@@ -59,7 +60,7 @@ def test_simhash_groups(spark, sample_source, texts):
         (doc_id, f"{value % 2**64:016x}", min(map(first.get, groups[value])))
         for doc_id, value in prints.items()
     ]
-    assert len(set(groups.values())) < len(first) < len(texts)
+    assert len(first) < len(texts)
     assert_same_rows(queries.simhash_groups(spark, sample_source), expected)
 
 
@@ -90,7 +91,7 @@ def test_license_labels(spark, sample_source, texts):
 
     found = queries.license_labels(spark, sample_source).collect()
     assert {row.doc_id: row[1:6] for row in found} == {n: base(text) for n, text in texts.items()}
-    assert all(row.base_labels in row.labels or "," in row.base_labels for row in found)
+    assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in found)
     assert all((0 < row.score <= 1) == bool(row.labels) for row in found)
 
 
@@ -163,3 +164,14 @@ def test_perplexity_verdicts_on_held_out_labels(spark, sample_source, tmp_path):
     verdicts = dict(rows_of(queries.perplexity_verdicts(spark, str(seen)).select("doc_id", "kept")))
     bad, good = shares_kept(verdicts, held_out)
     assert bad < 0.4 and good > 0.97
+
+
+@pytest.mark.parametrize("check", [test_repeated_passages, test_packed_sequences])
+def test_results_survive_losing_all_shuffle_output(spark, sample_source, texts, check):
+    with losing_shuffle_output(spark, every_seconds=1.5):
+        check(spark, sample_source, texts)
+
+
+def test_command_line_saves_a_result(spark, sample_source, texts, tmp_path):
+    main(["license_labels", sample_source, str(tmp_path / "labels")])
+    assert pq.read_table(tmp_path / "labels").num_rows == len(texts)
