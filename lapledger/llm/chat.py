@@ -114,7 +114,7 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), part_bytes: int = 1 <
 
 
 def _edge_states(tables: DataFrame, costs: Costs) -> DataFrame:
-    """The states in which a cheapest repair enters and leaves each part, from a tree of products."""
+    """The states in which a cheapest repair enters and leaves each part, by a tree of products."""
     members = F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("members")
     grouped = tables.groupBy("conv_id", F.expr(f"part DIV {_FAN_IN}").alias("group")).agg(members)
     groups = save(grouped.withColumnRenamed("group", "part"), last=F.max("part"))

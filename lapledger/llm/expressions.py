@@ -40,7 +40,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that keeps Spark from copying them into later loops or filters."""
+    """Add costly columns so that Spark cannot copy them into later loops or filters."""
     fields = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(fields)))
 

@@ -48,7 +48,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def _detect(rules: Sequence[Rule]) -> Column:
-    """All matches of the rules that ``words`` lets through: by start, the longer and stronger first."""
+    """All matches of the rules that ``words`` lets through, by start, length and priority."""
     # Each word is followed by one space, so counting spaces counts words.
     table = [
         rule._asdict() | {"rule": number, "pattern": f"(?<![^ ])(?:{rule.pattern}) "}

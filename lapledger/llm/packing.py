@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join the ``ids`` of each ``sequence_id``, and list its pieces' ``doc_ids`` and ``offsets``."""
+    """Join the ``ids`` of each ``sequence_id``, and list its ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces)
     return sequences.select(
@@ -124,9 +124,8 @@ def _dominating_set(stock: Counter[int], length: int, capacity: int) -> list[int
     """The lengths of a set with this piece that is at least as good as any other, if provable."""
     room = capacity - length
     # No test below looks at more than three pieces of one length.
-    others = sorted(
-        size for size, n in stock.items() if size <= room for _ in range(min(3, n - (size == length)))
-    )
+    fitting = {size: min(3, n - (size == length)) for size, n in stock.items() if size <= room}
+    others = sorted(Counter(fitting).elements())
     if not others:
         return [length]
     longest = others[-1]

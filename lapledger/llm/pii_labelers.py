@@ -41,7 +41,9 @@ museum national noreply null park placeholder public redacted republic school so
 """
 
 # Words before a value that say it numbers a thing and not a person.
-_THING_CUES = "version build release section chapter isbn issn doi order invoice serial sku tracking"
+_THING_CUES = """
+version build release section chapter isbn issn doi order invoice serial sku tracking
+"""
 
 _SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 _STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive"
@@ -240,7 +242,8 @@ def _filler(candidate: Column) -> Column:
 
 
 def _listed(candidate: Column, gazetteer: int) -> Column:
-    return by_kind(candidate, lambda kind: _mentions(candidate["value"], kind.gazetteers[gazetteer]))
+    value = candidate["value"]
+    return by_kind(candidate, lambda kind: _mentions(value, kind.gazetteers[gazetteer]))
 
 
 def _unlisted(candidate: Column) -> Column:

@@ -129,7 +129,7 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
     docs, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
     model = kneser_ney.train_language_model(perplexity.trusted_documents(docs, labels))
     return perplexity.classify_by_perplexity(docs, model)

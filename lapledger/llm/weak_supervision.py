@@ -34,7 +34,7 @@ def fit(kinds: np.ndarray, votes: np.ndarray, traits: np.ndarray, counts: np.nda
     """Fit both models. Row i stands for ``counts[i]`` candidates, and ``kinds`` is one-hot."""
     base_rates, reliabilities = _estimate_reliabilities(kinds, votes, counts)
     features = np.hstack([kinds, votes, traits])
-    by_votes = np.concatenate([_logit(base_rates), _logit(reliabilities), np.zeros(traits.shape[1])])
+    by_votes = np.hstack([_logit(base_rates), _logit(reliabilities), np.zeros(traits.shape[1])])
     likely = _sigmoid(features @ by_votes)
 
     # Each candidate is also shown with each labeler silenced in turn. The classifier then has to

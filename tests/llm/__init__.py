@@ -1 +1 @@
-"""Tests of the corpus operators. All texts, names, addresses and credentials in them are made up."""
+"""Tests of the corpus operators. Their texts, names, addresses and credentials are made up."""

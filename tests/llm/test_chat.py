@@ -65,7 +65,8 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, large_
     assert [len(cut[conv_id]) > 300 for conv_id in (7, 8, 9)] == [True, False, False]
     for conv_id, (expected,) in whole.items():
         assert sum(part.cost for part in cut[conv_id]) == expected.cost
-        spoken = [" ".join(s for _, s in messages_of(p)).split() for p in (cut[conv_id], [expected])]
+        both = map(messages_of, (cut[conv_id], [expected]))
+        spoken = [" ".join(said for _, said in messages).split() for messages in both]
         assert spoken[0] == spoken[1]
 
 

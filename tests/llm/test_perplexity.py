@@ -19,7 +19,8 @@ class PlainModel:
         for n in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
-            self.discounts[n] = [0, *(self.discount(k, Counter(counts.values())) for k in (1, 2, 3))]
+            n_with = Counter(counts.values())
+            self.discounts[n] = [0, *(self.discount(k, n_with) for k in (1, 2, 3))]
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):

@@ -128,7 +128,8 @@ def test_quality_verdicts(spark, sample_source, texts):
 
 def test_formatted_chats(spark, sample_source):
     said = defaultdict(list)
-    for conv_id, _, text in sorted(stored(sample_source, "conversations", "conv_id", "turn", "text")):
+    turns = stored(sample_source, "conversations", "conv_id", "turn", "text")
+    for conv_id, _, text in sorted(turns):
         said[conv_id] += text.split()
     rendered = {
         row.conv_id: " ".join(text for _, text in messages_of([row])).split()

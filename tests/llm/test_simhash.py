@@ -44,7 +44,9 @@ def rows():
     return with_odd_rows(numbered([*texts, *edited, *[texts[7].upper()] * 20]))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", prose(1, 40_000)], ids=lambda t: str(t)[:8])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d", prose(1, 40_000)], ids=lambda text: str(text)[:8]
+)
 def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert simhash.fingerprint((text or "").encode(), 3) == plain_fingerprint(text)
 

@@ -22,7 +22,8 @@ def plain_search(queries, rows, k):
 
 def assert_exact(spark, queries, rows, k, **options):
     asked, stored = (frame(spark, given, VECTORS) for given in (queries, rows))
-    assert_same_rows(top_inner_products(asked, stored, k, **options), plain_search(queries, rows, k))
+    found = top_inner_products(asked, stored, k, **options)
+    assert_same_rows(found, plain_search(queries, rows, k))
 
 
 @pytest.mark.usefixtures("large_data_plans")
