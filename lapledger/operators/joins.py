@@ -104,7 +104,7 @@ def _with_copies(rows: DataFrame, may_repeat: bool) -> DataFrame:
 
 
 def _in_tiles(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    """Deal each row's copies in turn to the side's ``own`` salts, for each of the ``other`` ones."""
+    """Deal each row's copies in turn to the side's ``own`` salts, once per ``other`` salt."""
     columns = rows.drop(_COPIES, f"_n{own}", f"_n{other}").columns
     n_salts, turn = _number_of(own), F.col("_turn")
     dealt = rows.withColumn("_turn", _each_below(F.least(_COPIES, n_salts))).select(

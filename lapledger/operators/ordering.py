@@ -28,7 +28,7 @@ _SAMPLED_PER_SLICE = 32
 
 
 class Fold(Protocol):
-    """A summary of a group's rows, mostly the earlier ones, that can be put together from slices."""
+    """A summary of a group's rows, mostly the earlier ones, that can be built from slices."""
 
     def within_slice(self, window: WindowSpec) -> Column:
         """Summarize those of the rows that lie in the current slice."""

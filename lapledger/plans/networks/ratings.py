@@ -147,9 +147,9 @@ def driver_elo_by_year(spark: SparkSession, source: Source) -> DataFrame:
                 state = step(state)
             is_waiting = known("node.detail")
             saved = scratch.snapshot(state, n=F.count_if(is_waiting))
-            rated.append(saved.rows.select(F.col("node.id").alias("driver_id"), F.inline("history")))
+            rated.append(saved.rows.select("node.id", F.inline("history")))
             state, n_waiting = saved.rows.where(is_waiting), saved.figures["n"]
-    return reduce(DataFrame.union, rated)
+    return reduce(DataFrame.union, rated).withColumnRenamed("id", "driver_id")
 
 
 def _elo_links(results: DataFrame, races: DataFrame) -> DataFrame:

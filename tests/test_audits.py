@@ -65,8 +65,8 @@ def test_two_edits_make_a_duplicate_and_three_do_not(spark, make_source):
 
 def test_deliveries_are_checked_and_scanned_by_their_own_headers(spark, make_source):
     body = '\N{BYTE ORDER MARK}"dob",driverId,code\r\n\\N,07,"A,""B"""\r\n\r\n"open,8\r\n""\r\n'
-    files = (1, "drivers", body), (2, "races", "name,x,year,raceId"), (3, "races", ""), (4, "x", "a\nb")
-    source = make_source(csv_files=records("file_id dataset body", *files))
+    files = (1, "drivers", body), (2, "races", "name,x,year,raceId"), (3, "races", "")
+    source = make_source(csv_files=records("file_id dataset body", *files, (4, "x", "a\nb")))
     verdicts = [
         (1, "drivers", "missing_columns", "forename,surname", 3),
         (2, "races", "ok", None, 0),

@@ -37,8 +37,8 @@ def test_form_looks_at_five_earlier_starts_unplaced_ones_included(spark, make_so
 
 
 def test_a_standing_loaded_at_midnight_comes_too_late_for_that_day(spark, make_source):
-    midnight, just_before = instant(hours=12), instant(-1e-6, hours=12)
-    standings = (1, 1, 5.0, "1", just_before), (2, 1, 6.0, "x", just_before), (3, 1, 9.0, "2", midnight)
+    midnight, earlier = instant(hours=12), instant(-1e-6, hours=12)
+    standings = (1, 1, 5.0, "1", earlier), (2, 1, 6.0, "x", earlier), (3, 1, 9.0, "2", midnight)
     source = make_source(
         races=JUNE,
         results=records("result_id race_id driver_id", (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 99, 1)),
@@ -74,8 +74,9 @@ def test_performance_is_grouped_by_whole_years_on_race_day(spark, make_source):
 
 
 def test_an_age_trend_needs_two_different_years(spark, make_source):
+    people = (1, "1980-07-01", "A"), (2, "1988-07-01", None)
     source = make_source(
-        drivers=records("driver_id dob nationality", (1, "1980-07-01", "A"), (2, "1988-07-01", None)),
+        drivers=records("driver_id dob nationality", *people),
         races=records("race_id year", (1, 2000), (2, 2004), (3, 2004)),
         results=records("race_id driver_id", (1, 1), (2, 1), (3, 1), (2, 2)),
     )
@@ -90,7 +91,7 @@ def test_an_age_trend_needs_two_different_years(spark, make_source):
 def test_a_record_includes_the_other_races_of_the_same_day(spark, make_source):
     source = make_source(
         races=[*JUNE, {"race_id": 10, "race_date": date(2020, 6, 1)}],
-        results=records(PLACED, (1, 1, "NC"), (1, 2, "2"), (10, 2, "1"), (2, 1, "NC"), (2, 3, "NC")),
+        results=records(PLACED, (1, 1, "NC"), (1, 2, "2"), (10, 2, "1"), (2, 1, "NC"), (2, 3, "")),
     )
     expected = [(1, 2, 1, 2, 1), (10, 2, 1, 2, 1), (2, 1, 0, 1, 0)]
     assert_same_rows(most_wins_and_losses(spark, source), expected)
@@ -162,8 +163,9 @@ def test_duels_use_a_drivers_lowest_team_and_groups_use_all(spark, make_source):
 
 
 def test_a_lineage_ends_at_an_unknown_team_and_is_lost_in_a_cycle(spark, make_source):
+    links = (1, 99), (2, 1), (3, 2), (4, 4), (5, 4)
     source = make_source(
-        constructors=records("constructor_id predecessor_id", (1, 99), (2, 1), (3, 2), (4, 4), (5, 4)),
+        constructors=records("constructor_id predecessor_id", *links),
         results=records("constructor_id position_order", (1, "1"), (3, "01"), (3, "2"), (5, "1")),
     )
     expected = [(1, 1, 0, 2), (2, 1, 1, 2), (3, 1, 2, 2), *((n, None, None, None) for n in (4, 5))]

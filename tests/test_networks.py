@@ -102,7 +102,7 @@ def test_effects_are_close_to_the_exact_ridge_solution(spark, any_source):
 
 
 @pytest.mark.usefixtures("large_data_plans")
-def test_graph_jobs_are_also_right_with_links_laid_out_by_source(spark, awkward_source, monkeypatch):
+def test_graph_jobs_stay_right_with_links_laid_out_by_source(spark, awkward_source, monkeypatch):
     monkeypatch.setattr(iteration, "MANY_LINKS", 0)
     assert_job_matches_sql(spark, teams.teammate_groups, awkward_source)
     test_separation_equals_a_breadth_first_search(spark, awkward_source)

@@ -137,7 +137,7 @@ def test_pairs_within_a_group_are_formed_once_and_spread(spark):
     groups = {1: range(150), 2: range(2), 3: range(1), 4: range(11)}
     rows = [(key, member) for key, members in groups.items() for member in members]
     pairs = pairs_within(spark.createDataFrame(rows, "key int, id int"), ["key"], rows_per_salt=10)
-    expected = [(key, *pair) for key, members in groups.items() for pair in combinations(members, 2)]
+    expected = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
     assert_same_rows(pairs.select("key", "lower.id", F.col("higher.id").alias("other")), expected)
     assert_spread_over_tasks(pairs, len(expected))
 

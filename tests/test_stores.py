@@ -74,12 +74,14 @@ def test_refresh_rewrites_only_touched_means_and_a_repeat_writes_nothing(
 
 
 @pytest.mark.parametrize(
-    "job", [pit_stops_upsert, avg_pit_stop_incremental, results_merge_amendments, entry_table_by_year]
+    "job",
+    [pit_stops_upsert, avg_pit_stop_incremental, results_merge_amendments, entry_table_by_year],
 )
 def test_a_rerun_on_unchanged_input_writes_nothing(spark, awkward_source, tmp_path, job):
     job(spark, awkward_source, str(tmp_path))
     before = files_under(tmp_path)
-    assert_matches_sql(job(spark, awkward_source, str(tmp_path)), awkward_source, statement_for(job))
+    again = job(spark, awkward_source, str(tmp_path))
+    assert_matches_sql(again, awkward_source, statement_for(job))
     assert files_under(tmp_path) == before
 
 

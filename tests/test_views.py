@@ -16,7 +16,9 @@ DAYS = 14_606
 
 EXPECTED = {
     drivers.driver_names: [ANA, BO, CY],
-    drivers.parsed_birth_dates: [(1, str(BORN), BORN), (2, "1990-02-30", None), (3, str(BORN), BORN)],
+    drivers.parsed_birth_dates: [
+        *((1, str(BORN), BORN), (2, "1990-02-30", None), (3, str(BORN), BORN))
+    ],
     drivers.births_after_today: [(1, BORN, False), (2, None, None), (3, BORN, False)],
     drivers.ages_in_days: [(*ANA, DAYS), (*BO, None), (*CY, DAYS)],
     drivers.ages_in_whole_years: [(*ANA, 39), (*BO, None), (*CY, 39)],
@@ -36,9 +38,13 @@ EXPECTED = {
     results.winning_results: [(1, 10, 1), (3, 10, 9)],
     results.race_winners: [(1, 10, 2020, "Alpha GP", *ANA)],
     results.first_and_last_finisher: [(10, 1, 1, 2, 10), (10, 9, 1, 2, 10)],
-    results.mean_position_by_year: [(1, 2020, 1.5), (2, 2020, 10.0), (9, 2020, 1.0), (2, 2021, None)],
+    results.mean_position_by_year: [
+        *((1, 2020, 1.5), (2, 2020, 10.0), (9, 2020, 1.0), (2, 2021, None))
+    ],
     standings.standings_with_names: [(1, 10, *ANA, 10), (2, 10, *BO, 9), (3, 10, *CY, None)],
-    standings.standings_numbered: [(1, 10, 1, 10, 2, 2), (2, 10, 2, 9, 1, 3), (3, 10, 3, None, 3, 1)],
+    standings.standings_numbered: [
+        *((1, 10, 1, 10, 2, 2), (2, 10, 2, 9, 1, 3), (3, 10, 3, None, 3, 1))
+    ],
     standings.top_standings: [(2, 10, *BO, 9)],
     standings.top_standings_labelled: [(2, 10, *BO, 9)],
     standings.worst_standings: [(3, 10, *CY, None)],
@@ -76,5 +82,5 @@ def test_view(spark, source, job):
 def test_ages_can_be_taken_on_any_day_and_default_to_today(spark, source):
     bounds = drivers.race_age_bounds(spark, source, date(1982, 3, 1))
     assert_same_rows(bounds, [(10, -4, -4), (11, None, None)])
-    (days_today,) = drivers.driver_ages(spark, source).where("driver_id = 1").select("age_days").first()
+    days_today = drivers.driver_ages(spark, source).where("driver_id = 1").first().age_days
     assert abs(days_today - (date.today() - BORN).days) <= 1
