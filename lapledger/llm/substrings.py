@@ -87,6 +87,9 @@ def remove_repeated_passages(
         decisive = length == window_words
         questions = map_batches(level.rows, partial(_ask, load, n_shards, decisive), _QUESTIONS)
         answers = map_groups([questions], ["shard"], partial(_answer, decisive), _ANSWERS)
+        if level is blocks:
+            # The names of all windows are the largest shuffle by far. This frees its disk early.
+            answers = save(answers).rows
         double = partial(_double, load, length, decisive)
         candidates = map_groups([level.rows, answers], ["block"], double, _CANDIDATES)
         longer = save(candidates, n=n_windows)
