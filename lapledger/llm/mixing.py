@@ -74,7 +74,7 @@ class Mix:
         self._placed = attach(taken, self._blocks, ["source", "block"])
 
     def usage(self) -> DataFrame:
-        """Each row's ``doc_id``, ``size``, ``source_size``, source's ``target`` and words ``taken``."""
+        """Each row's ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         uses = self._placed.groupBy("row_no").agg(
             F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
@@ -87,7 +87,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: ``shard``, ``epoch`` and the input row ``doc``, shuffled within shards."""
+        """The mix: ``shard``, ``epoch`` and the input row ``doc``, shuffled within shards."""
         rows = fetch(self._docs, self._placed.select("key", "shard", "epoch", "turn"))
         shuffled = rows.repartition("shard").sortWithinPartitions("shard", "turn")
         return shuffled.select("shard", "epoch", "doc")
@@ -109,6 +109,8 @@ def deal_blocks(quotas: DataFrame, n_blocks: int, shard_blocks: int, seed: int)
         shares = map_groups([shares], ["first_shard"], split, _SHARES)
     own_range = F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))")
     draws = shares.select("source", own_range.alias("draw"), F.col("first_shard").alias("shard"))
+    # Unless they are stored, Spark takes the draws to be as few as the sources and broadcasts them.
+    draws = save(draws).rows
 
     blocks = quotas.select("source", F.expr("explode(sequence(0, quota - 1))").alias("block"))
     lots = blocks.withColumn("lot", F.xxhash64(F.lit(seed), "source", "block"))
