@@ -36,7 +36,10 @@ class Batch:
 
 
 def next_batch(rows: DataFrame, mark: dict[str, Any] | None) -> Batch | None:
-    """What is new since ``mark``, if anything. Rows must not land with an earlier ``loaded_at``."""
+    """What is new since ``mark``, if anything. Without a mark, that is all rows.
+
+    Once there is one, rows must not land with an earlier ``loaded_at``, or without any.
+    """
     loaded_at = F.col("loaded_at")
     later, again = rows, None
     if mark:
@@ -47,7 +50,6 @@ def next_batch(rows: DataFrame, mark: dict[str, Any] | None) -> Batch | None:
     pending = Batch(later, again, {}).rows
     (newest,) = pending.select(F.unix_micros(F.max(loaded_at))).first()
     if newest is None:
-        return None
-    until = F.timestamp_micros(F.lit(newest))
-    n_newest = rows.where(loaded_at == until).count()
-    return Batch(later.where(loaded_at <= until), again, {"newest": newest, "n_newest": n_newest})
+        return None if mark or rows.isEmpty() else Batch(rows, None, {})
+    n_newest = rows.where(loaded_at == F.timestamp_micros(F.lit(newest))).count()
+    return Batch(later, again, {"newest": newest, "n_newest": n_newest})

@@ -133,6 +133,12 @@ def test_results_and_rulings_that_land_late_in_the_last_instant_count(spark, mak
     assert_same_rows(amended.select("result_id", "position_order"), [(1, "5"), (3, None), (9, "6")])
 
 
+@pytest.mark.parametrize("other_arrival", [None, instant()])
+def test_a_first_run_takes_rows_without_an_arrival_time_too(spark, make_source, other_arrival):
+    source = make_source(results=records("result_id loaded_at", (1, None), (2, other_arrival)))
+    assert_same_rows(results_merge_amendments(spark, source).select("result_id"), [(1,), (2,)])
+
+
 def test_a_second_run_of_the_entry_table_finds_the_changed_years(spark, make_source, tmp_path):
     folder = tmp_path / "entries"
 
