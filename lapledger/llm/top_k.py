@@ -42,10 +42,7 @@ _COMPONENTS_AT_ONCE = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
 
 _TILE = ["query_block", "block"]
-_BLOCKS = (
-    "block bigint, n_rows bigint, longest double, ids binary, exact binary, heads binary, "
-    "residuals binary"
-)
+_BLOCKS = "block bigint, n_rows bigint, longest double, ids binary, exact binary"
 _MATCHES = (
     "query_block bigint, slot bigint, query_id bigint, query_length double, vec_id bigint, "
     "score bigint"
@@ -74,22 +71,23 @@ def top_inner_products(
     width = stored.figures["width"] or 1
     rotation = _Rotation.of(stored.rows, width)
     n_rows = max(k + 1, block_components // width)
-    blocks, asked = (_blocks(rows, rotation, n_rows) for rows in (stored.rows, _usable(queries)))
+    blocks, asked = (_blocks(rows, width, n_rows) for rows in (stored.rows, _usable(queries)))
     n_blocks = blocks.figures["n"]
 
     best = vectors.sparkSession.createDataFrame([], f"{_MATCHES}, rank int").limit(0)
     wave = range(min(1, n_blocks))
     while wave:
         asking = _with_floors(asked.rows.withColumnRenamed("block", "query_block"), best, k)
-        found = best.drop("rank").union(_search_wave(asking, blocks, wave, k))
-        order = [F.desc("score"), "vec_id"]
+        tiles = _tiles(asking, blocks, wave)
+        more = map_groups(tiles, _TILE, partial(_matches, rotation, k), _MATCHES)
+        found, order = best.drop("rank").union(more), [F.desc("score"), "vec_id"]
         best = save(first_per_group(found, ["query_block", "slot"], order, k, "rank")).rows
         wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_blocks))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """Add each block's ``floors``, and the least length that reaches any if all queries have one."""
+    """Add each block's ``floors``, and the ``least`` length that can still reach any."""
     needed = F.col("score") / F.greatest("query_length", F.lit(1)) / (1 + _ROUNDING)
     floors = (
         best.where(F.col("rank") == k)
@@ -100,14 +98,13 @@ def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
     return asked.join(floors, "query_block", "left").withColumn("least", least)
 
 
-def _search_wave(asking: DataFrame, blocks: Snapshot, wave: range, k: int) -> DataFrame:
-    """Send the two blocks of each tile that can matter to a task, and search there."""
+def _tiles(asking: DataFrame, blocks: Snapshot, wave: range) -> list[DataFrame]:
+    """The queries and the vectors of each of the wave's tiles that can matter."""
     numbers = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]).cast("bigint")))
     offered = asking.select("query_block", "least", numbers.alias("block"))
     measured = attach(offered, blocks.rows.select("block", "longest"), ["block"])
     tiles = measured.where("longest >= least").select(_TILE)
-    sides = [attach(tiles, asking, ["query_block"]), attach(tiles, blocks.rows, ["block"])]
-    return map_groups(sides, _TILE, partial(_matches, k), _MATCHES)
+    return [attach(tiles, asking, ["query_block"]), attach(tiles, blocks.rows, ["block"])]
 
 
 @dataclass(frozen=True)
@@ -135,13 +132,13 @@ class _Rotation:
 
 
 class _Block:
-    """The vectors of one stored block, by descending length."""
+    """A stored block's vectors, by descending length. Rotating costs less than shuffling would."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, rotation: _Rotation):
         self.ids = unpack(row["ids"], np.int64)
         self.exact = unpack(row["exact"], np.int64).reshape(len(self.ids), -1)
-        self.heads = np.frombuffer(row["heads"]).reshape(len(self.ids), -1)
-        self.residuals = np.frombuffer(row["residuals"])
+        self.heads, tails = np.hsplit(self.exact @ rotation.axes, [rotation.n_head])
+        self.residuals = np.linalg.norm(tails, axis=1)
         self.lengths = np.linalg.norm(self.exact, axis=1)
 
 
@@ -156,17 +153,15 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, width)
 
 
-def _blocks(vectors: DataFrame, rotation: _Rotation, n_rows: int) -> Snapshot:
-    """Sort by descending length, cut into numbered blocks, and rotate each."""
+def _blocks(vectors: DataFrame, width: int, n_rows: int) -> Snapshot:
+    """Sort by descending length and cut into numbered blocks."""
 
     def store(rows: pa.Table) -> list:
         rows = rows.sort_by("place")
-        exact = _matrix(rows["vector"].combine_chunks(), len(rotation.axes))
-        heads, tails = np.hsplit(exact @ rotation.axes, [rotation.n_head])
-        longest, residuals = np.linalg.norm(exact, axis=1).max(), np.linalg.norm(tails, axis=1)
+        exact = _matrix(rows["vector"].combine_chunks(), width)
+        longest = np.linalg.norm(exact, axis=1).max()
         block, ids = rows["block"][0].as_py(), rows["vec_id"].to_numpy()
-        arrays = pack(ids), pack(exact), heads.tobytes(), residuals.tobytes()
-        return as_columns([(block, len(ids), longest, *arrays)])
+        return as_columns([(block, len(ids), longest, pack(ids), pack(exact))])
 
     squares = F.transform(F.col("vector").cast("array<double>"), lambda x: x * x)
     measured = vectors.withColumn("square", total(squares, "double"))
@@ -175,12 +170,12 @@ def _blocks(vectors: DataFrame, rotation: _Rotation, n_rows: int) -> Snapshot:
     return save(map_groups([placed], ["block"], store, _BLOCKS), n=F.count("*"))
 
 
-def _matches(k: int, asking: pa.Table, block: pa.Table) -> list:
+def _matches(rotation: _Rotation, k: int, asking: pa.Table, block: pa.Table) -> list:
     (asked,), (stored,) = asking.to_pylist(), block.to_pylist()
-    queries, floors = _Block(asked), np.full(asked["n_rows"], _NO_SCORE)
+    queries, floors = _Block(asked, rotation), np.full(asked["n_rows"], _NO_SCORE)
     known = np.array(asked["floors"] or [], np.int64).reshape(-1, 2)
     floors[known[:, 0]] = known[:, 1]
-    scores, ids = _search(queries, _Block(stored), floors, k)
+    scores, ids = _search(queries, _Block(stored, rotation), floors, k)
     slots, _ = found = np.nonzero(scores > _NO_SCORE)
     about_query = [slots, queries.ids[slots], queries.lengths[slots]]
     return [np.full(len(slots), asked["query_block"]), *about_query, ids[found], scores[found]]
