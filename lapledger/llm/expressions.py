@@ -29,6 +29,16 @@ def words_of(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words in turn; null unless there are at least two runs."""
+
+    def window(first: Column) -> Column:
+        return F.xxhash64(*(words[first + offset] for offset in range(width)))
+
+    last = F.size(words) - width
+    return F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window))
+
+
 def constant(value: list, schema: str) -> Column:
     """A nested literal, handed to Spark in one call."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -14,8 +14,9 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.llm.copies import one_of_each_group
 from lapledger.llm.corpus import save, with_originals
-from lapledger.llm.expressions import WORD, let, or_empty, total, with_once, words_of
+from lapledger.llm.expressions import WORD, let, or_empty, total, window_hashes, with_once, words_of
 from lapledger.operators.extremes import first_per_group
 from lapledger.operators.joins import attach
 
@@ -57,13 +58,14 @@ def fit_references(
 ) -> DataFrame:
     """Describe each ``lang`` by ``char_shares``, ``common_words`` and their ``word_shares``.
 
-    All documents with a word give their characters, and all with ``min_words`` their words. A word
-    is common only if most of these have it, and shares are medians over the documents. So neither
-    junk nor copies can carry a reference away unless they are half of the language. The result is
-    stored, so that Spark knows whether it is small enough to broadcast.
+    A group of exact or near copies counts as one text, however large it is. All texts with a word
+    give their characters, and all with ``min_words`` their words. A word is common only if most of
+    these have it, and shares are medians over the texts. So junk cannot carry a reference away
+    unless it is half of the language's different texts. The result is stored, so that Spark knows
+    whether it is small enough to broadcast.
     """
     text, words = F.col("text"), F.col("words")
-    texts = docs.select("lang", "text").where(text.rlike(WORD))
+    texts = one_of_each_group(docs.where(text.rlike(WORD)))
     is_long = F.size(words) >= min_words
     worded = with_once(texts, words=words_of(text)).where(is_long)
     common = save(_common_words(worded, n_common_words))
@@ -128,7 +130,7 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
         n_chars=F.length(text),
         n_symbols=_count(F.col("rare"), _SYMBOLS).cast("bigint"),
         n_dup_lines=_n_duplicate_lines(text).cast("bigint"),
-        windows=_window_hashes(words),
+        windows=window_hashes(words, _REPEAT_WINDOW),
         char_counts=_char_counts(text, F.col("rare")),
         word_counts=_word_counts(words, F.col("common_words")),
     ).drop("words", "rare")
@@ -231,14 +233,6 @@ def _n_duplicate_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _window_hashes(words: Column) -> Column:
-    def window(first: Column) -> Column:
-        return F.xxhash64(*(words[first + offset] for offset in range(_REPEAT_WINDOW)))
-
-    last = F.size(words) - _REPEAT_WINDOW
-    return F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window))
-
-
 def _n_repeated_words(windows: Column) -> Column:
     """Count the words that repeated windows cover. Only texts that have any are sorted."""
 

@@ -60,6 +60,22 @@ def test_clean_text_stays_even_if_a_third_are_near_copies_of_one_odd_text(spark)
     assert sorted(row[0] for row in rows_of(kept)) == list(range(len(CLEAN)))
 
 
+@pytest.mark.parametrize("kind", ["exact", "edited", "repetitive"])
+def test_a_group_with_a_third_of_all_rows_does_not_take_over_its_language(spark, kind):
+    # Deliberately corrupted text, made up for the test.
+    shouted = words(prose(60, 200).upper())
+    group = {
+        "exact": [" ".join(shouted)] * 60,
+        "edited": [" ".join([*shouted[: 3 * n], str(n), *shouted[3 * n + 1 :]]) for n in range(60)],
+        "repetitive": [f"{'SPAM ' * 80}{n}" for n in range(60)],
+    }[kind]
+    languages = {"en": "e", "de": "ä", "fr": "é"}
+    clean = [(text.replace("e", e), lang) for lang, e in languages.items() for text in CLEAN]
+    texts = [*clean, *((text, "de") for text in group)]
+    result = judged(spark, [(doc_id, *text, "web") for doc_id, text in enumerate(texts)])
+    assert sorted(row[0] for row in rows_of(result.where("kept"))) == list(range(len(clean)))
+
+
 def test_guards_and_missing_references_leave_distances_null(spark):
     references = quality_rules.fit_references(frame(spark, numbered(CLEAN)))
     rows = [(0, "A B C D E F G H I J", "en", None), (1, JUNK[0], "fi", None)]
