@@ -34,11 +34,15 @@ _CONTEXT = ["lang", "n", "context"]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The discounted count of each n-gram, and each context's total and weight for backing off."""
+    """The discounted count of each n-gram, and each context's total and weight for backing off.
+
+    ``trusted`` is the ``lang`` and ``text`` that they were counted on.
+    """
 
     order: int
     grams: DataFrame
     contexts: DataFrame
+    trusted: DataFrame
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
         """Give each distinct ``lang`` and full-length ``gram`` its last symbol's ``probability``.
@@ -86,7 +90,8 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
         F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
     )
     discounted = (F.col("count") - F.col("discount")).alias("discounted")
-    return LanguageModel(order, grams.select(*_GRAM, discounted), save(contexts).rows)
+    grams = grams.select(*_GRAM, discounted)
+    return LanguageModel(order, grams, save(contexts).rows, trusted.select("lang", "text"))
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:

@@ -15,9 +15,10 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.llm.copies import one_of_each_group
 from lapledger.llm.corpus import save
 from lapledger.llm.expressions import or_empty
 from lapledger.llm.kneser_ney import (
@@ -26,6 +27,7 @@ from lapledger.llm.kneser_ney import (
     count_grams,
     grams_of,
     model_input,
+    train_language_model,
 )
 from lapledger.llm.tasks import (
     MAX_BLOCK_ROWS,
@@ -42,6 +44,9 @@ from lapledger.operators.joins import attach
 # Costs are whole millionths of a bit, so that their sums do not depend on the order of adding.
 _UNITS_PER_BIT = 1_000_000
 
+# What every byte costs under a language without trusted text.
+_UNIFORM_BITS = 8.0
+
 _DOC_BITS = np.uint64(MAX_BLOCK_ROWS.bit_length() - 1)
 _SYMBOLS_PER_TASK = 1 << 25
 
@@ -72,10 +77,13 @@ def classify_by_perplexity(
     """Return each row's ``doc_id``, ``lang``, ``perplexity``, ``bucket``, ``threshold``, ``kept``.
 
     Perplexity is per byte, the end mark included. The two exact ``quantiles`` of each language's
-    different texts part its ``head``, ``middle`` and ``tail``. On a log scale, the threshold lies
-    ``reach`` times their distance above the upper one, so a clean corpus loses next to nothing.
-    Each text may cost ``spare_bits`` more in all, so that one stray line does not sink a short one.
-    With both at 0 the whole tail goes. Rows up to their threshold are kept, ties too.
+    different texts part its ``head``, ``middle`` and ``tail``, which rank a text within ``docs``.
+
+    The threshold rests on the same quantiles of the language's held-out trusted texts, so no amount
+    of junk in ``docs`` moves it. On a log scale, it lies ``reach`` times their distance above the
+    upper one, so a clean corpus loses next to nothing. Each text may cost ``spare_bits`` more in
+    all, so that one stray line does not sink a short one. Rows up to their threshold are kept,
+    ties too.
 
     Null and empty texts have no perplexity and are not kept. A null language is the empty one.
     Under a language without trusted text all texts tie, and are kept. Copies are judged alike.
@@ -92,10 +100,12 @@ def classify_by_perplexity(
 
     # Rounded bits take few enough values for exact quantiles to be summed up in parts.
     marks = scored.rows.groupBy("lang").agg(F.percentile("bits", list(quantiles)).alias("marks"))
+    norms = save(_norms(_held_out_bits(model, shard_grams), quantiles))
     bits, (lower, upper) = F.col("bits"), (F.col("marks")[index] for index in range(2))
-    limit = upper + reach * (upper - lower) + spare_bits / F.col("n_symbols")
+    low, high = (F.coalesce(name, F.lit(_UNIFORM_BITS)) for name in ("low", "high"))
+    limit = high + reach * (high - low) + spare_bits / F.col("n_symbols")
     bucket = F.when(bits <= lower, "head").when(bits <= upper, "middle").when(bits > upper, "tail")
-    marked = attach(scored.rows, marks, ["lang"]).drop("lang")
+    marked = attach(attach(scored.rows, marks, ["lang"]), norms.rows, ["lang"], "left").drop("lang")
     return attach(rows.rows, marked, ["digest"], "left").select(
         *("doc_id", "lang"),
         F.pow(2, bits).alias("perplexity"),
@@ -105,6 +115,50 @@ def classify_by_perplexity(
     )
 
 
+def _norms(scores: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
+    """Each language's ``low`` and ``high`` quantile of ``bits``, one standard error further out.
+
+    Among few texts the two can lie close by chance, and the threshold would multiply that error.
+    """
+    language = Window.partitionBy("lang")
+    tally = scores.groupBy("lang", "bits").count()
+    ranked = tally.withColumn("n", F.sum("count").over(language))
+    ranked = ranked.withColumn("rank", F.sum("count").over(language.orderBy("bits")))
+
+    def mark(share: float, direction: int) -> Column:
+        n = F.col("n")
+        rank = n * share + direction * F.sqrt(n * share * (1 - share))
+        return F.min(F.when(F.col("rank") >= F.least(rank, n), F.col("bits")))
+
+    low, high = map(mark, quantiles, (-1, 1))
+    return ranked.groupBy("lang").agg(low.alias("low"), high.alias("high"))
+
+
+def _held_out_bits(model: LanguageModel, shard_grams: int) -> DataFrame:
+    """The ``lang`` and ``bits`` of every trusted text under a model that has not seen it.
+
+    The texts are cut in halves by a hash, and each half is scored by a model of the other. A group
+    of copies counts once, so that it neither fills the quantiles nor lies in both halves.
+    """
+    trusted = model.trusted.withColumn("lang", or_empty("lang")).where("length(text) > 0")
+    texts = save(
+        one_of_each_group(trusted),
+        n_docs=F.count("*"),
+        n_symbols=F.sum(F.octet_length("text") + 1),
+    )
+    digest = F.xxhash64("text")
+
+    # With its digit before the name, each half is a language of its own: one run serves both.
+    def halves(shift: int) -> DataFrame:
+        half = F.pmod(digest.bitwiseXOR(shift), 2).cast("string")
+        return texts.rows.withColumn("lang", F.concat(half, "lang"))
+
+    models = train_language_model(halves(0), model.order)
+    swapped = model_input(halves(1), digest.alias("digest"))
+    scored = _bits_per_symbol(swapped, models, shard_grams, **texts.figures)
+    return scored.select(F.substr("lang", F.lit(2)).alias("lang"), "bits")
+
+
 def _bits_per_symbol(
     texts: DataFrame, model: LanguageModel, shard_grams: int, n_docs: int, n_symbols: int | None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.llm.kneser_ney import train_language_model
 from lapledger.llm.perplexity import classify_by_perplexity, trusted_documents
@@ -76,6 +77,31 @@ def test_each_language_is_judged_by_its_own_quantiles(spark):
     assert_same_rows(sizes, [("head", 10), ("middle", 20), ("tail", 10)])
 
 
+def test_junk_goes_and_moves_no_threshold_even_as_a_third_of_a_language(spark):
+    clean = [prose(seed, 300) for seed in range(40)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [prose(seed, 300).upper() for seed in range(40, 60)]
+    model = train_language_model(frame(spark, numbered(clean[:20])), 3)
+    alone = classify_by_perplexity(frame(spark, numbered(clean)), model)
+    mixed = classify_by_perplexity(frame(spark, numbered([*clean, *junk])), model)
+    expected = rows_of(alone.select("doc_id", "threshold"))
+    assert_same_rows(mixed.where("kept").select("doc_id", "threshold"), expected)
+
+
+def test_thresholds_come_from_trusted_texts_that_their_model_has_not_seen(spark):
+    texts = [prose(seed, 100) for seed in range(12)]
+    trusted = frame(spark, numbered([*texts, *[texts[0]] * 12]))
+    half = dict(rows_of(trusted.select("text", F.pmod(F.xxhash64("text"), 2))))
+    others = [PlainModel([text for text in texts if half[text] != own], 2) for own in (0, 1)]
+    bits = [math.log2(others[half[text]].perplexity(text)) for text in texts]
+    # The quartiles of twelve have ranks 3 and 9, with a standard error of 1.5.
+    low, high = sorted(bits)[1], sorted(bits)[10]
+    docs = frame(spark, [(0, "a" * 255, "en", None), (1, "a" * 255, "fi", None)])
+    found = classify_by_perplexity(docs, train_language_model(trusted, 2))
+    expected = [("en", 2 ** (high + 5 * (high - low) + 1), False), ("fi", 512.0, True)]
+    assert_same_rows(found.select("lang", "threshold", "kept"), expected, tolerance=1e-3)
+
+
 def test_only_documents_without_any_bad_label_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, None), (1, 1, 1), (2, 0, 0), (3, None, 0), (4, 1, 0), (4, 0, 0)]
     labels = frame(spark, [*labels, (None, 1, 0)], "doc_id bigint, quality int, toxic int")
