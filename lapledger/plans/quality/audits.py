@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import known
 from lapledger.functions.parsing import present, whole_number
+from lapledger.operators.grouping import summarize_groups
 from lapledger.plans import facts
 from lapledger.plans.facts import ENTRY, SEASON, STOP
 from lapledger.sources.tables import Source, read_table, read_tables
@@ -67,9 +68,13 @@ def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.lit(name).alias("dataset"), *key, F.col(value).alias("value"))
         for name, (key, value) in AUDITED_TABLES.items()
     )
+    reports = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return summarize_groups(reports, ["dataset", *STOP], _repeated_keys)
+
+
+def _repeated_keys(reports: DataFrame) -> DataFrame:
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-        .groupBy("dataset", *STOP, "value")
+        reports.groupBy("dataset", *STOP, "value")
         .count()
         .groupBy("dataset", *STOP)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values"))
