@@ -1,7 +1,10 @@
 """What the reports send through their shuffles, on made-up drivers."""
 
+import re
+
+from lapledger.operators.extremes import join_back
 from lapledger.plans.reports import analyses
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def rows_sorted_by(result) -> int:
@@ -21,3 +24,11 @@ def test_equal_results_take_their_means_through_the_sort_in_batches(spark):
     n_batches, n_packs = 3, 1
     assert rows_sorted_by(pairs) == n_batches * n_packs
     assert_same_rows(pairs, [(1, 3, race, mean) for _, race, mean in means] * 130)
+
+
+def test_bounds_are_joined_back_without_being_grouped_again(spark):
+    bounds = spark.createDataFrame([(1, 5), (2, 5), (2, 5)], "race_id int, highest int")
+    drivers = spark.createDataFrame([(8, 5), (9, 6)], "driver_id int, age int")
+    joined = join_back(bounds, "highest", drivers, "age").select("race_id", "driver_id")
+    assert not re.search(r"hashpartitioning\([^)]*race_id", plan_of(joined))
+    assert_same_rows(joined, [(1, 8), (2, 8), (2, 8)])
