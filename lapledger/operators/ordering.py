@@ -3,8 +3,8 @@
 A window partitioned by a key sends each group to one task. Here the sort order is instead cut at
 the quantiles of a sample into slices of about equal size, wherever the cuts may fall. One shuffle
 sends each slice to its task, windows run within a slice, and the few groups that cross a cut are
-corrected from one summary row per slice. The numbers of cuts and of such rows are bounded by the
-number of shuffle partitions, so they can be broadcast.
+corrected from one summary row per slice. A larger input gets more slices, not larger ones. There is
+only one cut and one such row per task, so they can be broadcast.
 
 Orders are ascending with nulls first, and a null key is a group like any other.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lapledger import scratch
 from lapledger.functions import ColumnOrName, as_column
+from lapledger.operators.grouping import tasks_for
 from lapledger.operators.joins import attach
-from lapledger.session import shuffle_partitions
 
 _SLICE = "_slice"
 _FROM_END = "_from_end"
@@ -194,29 +194,30 @@ class _Slices:
     """Stored rows, each with the number of its slice. The cuts affect only the balance."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str]):
-        self._n_slices = shuffle_partitions(rows.sparkSession)
         self._stored = scratch.snapshot(rows, n=F.count("*"))
-        place = F.struct(*order)
-        self._cuts = self._quantiles(place)
-
-        def halve(n_below: Column, stride: Column) -> Column:
-            is_past = F.get(self._cuts, n_below + stride - 1) < place
-            return F.when(is_past, n_below + stride).otherwise(n_below)
-
-        strides = [1 << power for power in reversed(range(self._n_slices.bit_length()))]
-        self._slice = F.aggregate(F.lit(strides), F.lit(0), halve)
+        self._n_slices = tasks_for(rows.sparkSession, self._stored.figures["n"])
+        self._place = F.struct(*order)
+        self._cuts = self._quantiles(self._place)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with each slice in a task of its own."""
-        sliced = self._stored.rows.withColumn(_SLICE, self._slice)
-        return sliced.repartitionById(self._n_slices, _SLICE)
+        return self._with_slice(self._stored.rows).repartitionById(self._n_slices, _SLICE)
 
     def at_cuts(self, keys: Sequence[str]) -> DataFrame:
         """The rows of the groups that may go on in another slice: at most one group per cut."""
         cuts = self._stored.spark.range(0, 1, numPartitions=1).select(F.inline(self._cuts))
         crossing = attach(self._stored.rows, F.broadcast(cuts.select(*keys)), keys, "semi")
-        return crossing.withColumn(_SLICE, self._slice)
+        return self._with_slice(crossing)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Search the cuts by halving. Spark compiles one projection per step, but not a lambda."""
+        rows, n_below = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+        for power in reversed(range((self._n_slices - 1).bit_length())):
+            stride = 1 << power
+            is_past = F.get(self._cuts, n_below + (stride - 1)) < self._place
+            rows = rows.withColumn(_SLICE, F.when(is_past, n_below + stride).otherwise(n_below))
+        return rows
 
     def _quantiles(self, place: Column) -> Column:
         """A sorted array literal of fewer places than there are slices."""

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from lapledger import scratch
 from lapledger.functions import ColumnOrName, as_column, known
-from lapledger.operators.joins import attach
-from lapledger.operators.ordering import total_before, with_running
+from lapledger.operators.grouping import tasks_for
+from lapledger.operators.ordering import count_before, with_running
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], counter: str) -> GroupedData:
@@ -37,29 +38,31 @@ def with_overlap_counts(spans: DataFrame, keys: Sequence[str], start: str, end:
     """Count for each of the non-empty spans ``[start, end)`` the others in its group.
 
     Adds ``n_open``, those under way at its start, and ``n_overlapping``, those that share any
-    instant with it. No pairs are formed: both follow from the running totals of starts and ends
-    per instant, which are spread over the tasks however dense a group is.
+    instant with it. No pairs are formed: both follow from the running counts of starts and ends,
+    which are spread over tasks of bounded size however dense a group is.
     """
-    edges = spans.select(*keys, F.posexplode(F.array(start, end)).alias("_is_end", "_at"))
-    instants = edges.groupBy(*keys, "_at").agg(
-        F.sum(1 - F.col("_is_end")).alias("_starts"), F.sum("_is_end").alias("_ends")
-    )
+    numbered = spans.withColumn("_span", F.monotonically_increasing_id())
+    stored = scratch.snapshot(numbered, n=F.count("*"))
+    # Within an instant the ends come first, then the starts, then each new span takes stock.
+    marks = F.posexplode(F.array(end, start, start)).alias("_mark", "_at")
+    is_end, is_start, takes_stock = (F.col("_mark") == index for index in range(3))
     totals = with_running(
-        instants, keys, ["_at"], _started=total_before("_starts"), _ended=total_before("_ends")
+        stored.rows.select(*keys, "_span", marks),
+        keys,
+        ["_at", "_mark", "_span"],
+        _started=count_before(is_start),
+        _ended=count_before(is_end),
     )
     started, ended = F.col("_started"), F.col("_ended")
-    so_far = F.array(started, started + F.col("_starts"), ended + F.col("_ends"))
-    totals = totals.select(*keys, "_at", so_far)
-    counted = spans
-    for edge, name in ((start, "_at_start"), (end, "_at_end")):
-        counted = attach(counted, totals.toDF(*keys, edge, name), [*keys, edge])
-    started_by_start, ended_by_start = (F.col("_at_start")[index] for index in (1, 2))
-    started_before_end = F.col("_at_end")[0]
-    return counted.select(
-        *spans.columns,
-        (started_by_start - ended_by_start - 1).alias("n_open"),
-        (started_before_end - ended_by_start - 1).alias("n_overlapping"),
+    terms = totals.where(~is_start).select(
+        "_span",
+        F.when(takes_stock, started - ended).alias("n_open"),
+        F.when(takes_stock, -ended).otherwise(started).alias("n_overlapping"),
     )
+    n_tasks = tasks_for(stored.spark, stored.figures["n"])
+    terms, numbered = (rows.repartition(n_tasks, "_span") for rows in (terms, stored.rows))
+    others = ((F.sum(name) - 1).alias(name) for name in ("n_open", "n_overlapping"))
+    return numbered.join(terms.groupBy("_span").agg(*others).hint("merge"), "_span").drop("_span")
 
 
 def with_latest_before(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import known
 from lapledger.functions.dates import MICROS_PER_SECOND
+from lapledger.operators.grouping import summarize_groups
 from lapledger.operators.joins import attach
 from lapledger.operators.ordering import with_places
 from lapledger.operators.quantiles import distribution, quantile, tally
@@ -131,10 +132,13 @@ def pit_lane_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """For every pit-lane visit, count the others under way at its start and at any time in it."""
     visit = [*ENTRY, "stopped_at"]
     entered = F.unix_micros("stopped_at")
+
+    def longest(stops: DataFrame) -> DataFrame:
+        return facts.timed_stops(stops).groupBy(visit).agg(F.max("ms").alias("ms"))
+
+    reports = read_table(spark, source, "pit_stops").where(known(*visit))
     visits = (
-        facts.timed_stops(read_table(spark, source, "pit_stops").where(known(*visit)))
-        .groupBy(visit)
-        .agg(F.max("ms").alias("ms"))
+        summarize_groups(reports, visit, longest)
         .where(F.col("ms") > 0)
         .select(*ENTRY, entered.alias("entered"), (entered + F.col("ms") * 1000).alias("left"))
     )

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from lapledger.operators import grouping
 from lapledger.plans.pit_stops.strategy import undercut_outcomes
 from lapledger.plans.pit_stops.timing import pit_lane_traffic
 from lapledger.plans.reports import standard
 from lapledger.plans.stores.batches import next_batch
 from lapledger.plans.views.drivers import drivers_of_highest_age
 from lapledger.plans.views.results import first_and_last_finisher
+from lapledger.session import temporary_settings
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import read_table
 from tests.support import assert_spread_over_tasks, instant, plan_of, records
@@ -92,6 +94,18 @@ def test_stops_within_a_few_minutes_are_counted_by_many_tasks(spark, make_source
     assert_spread_over_tasks(traffic.where("n_in_lane = least(driver_id, 999)"), 5000)
 
 
+def test_stops_of_one_instant_get_more_tasks_than_the_session_offers(
+    spark, make_source, monkeypatch
+):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 500)
+    stops = ((1, driver, instant(), "20") for driver in range(2500))
+    source = make_source(pit_stops=records("race_id driver_id stopped_at duration", *stops))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        traffic = pit_lane_traffic(spark, source)
+        assert re.search(r"Exchange \w+\(\S*_slice\S* 15\)", plan_of(traffic))
+        assert_spread_over_tasks(traffic.where("n_in_lane = 2499 AND n_overlapping = 2499"), 2500)
+
+
 def test_the_mark_of_the_last_run_reaches_the_file_scan(spark, sample_source):
     batch = next_batch(read_table(spark, sample_source, "pit_stops"), {"newest": 0, "n_newest": 0})
     assert "GreaterThan(loaded_at" in plan_of(batch.rows)
