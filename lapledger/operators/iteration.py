@@ -4,13 +4,14 @@ import logging
 from collections.abc import Callable
 from functools import cached_property
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger import scratch
 from lapledger.functions import is_finite
-from lapledger.operators.joins import spread
+from lapledger.operators.grouping import ROWS_PER_TASK
 from lapledger.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ CHAINED_STEPS = 6
 MANY_LINKS = 500_000
 """More links than this are shuffled and sorted once, rather than joined anew in each step."""
 
+# Enough tasks to split a hub, even while the cluster has only a few of its cores.
+_FEWEST_TASKS = 8
+
 # Huge sums differ by about this share with the order of adding, and can settle no further.
 _ROUNDING_NOISE = 1e-12
 
@@ -45,7 +49,8 @@ class StoredLinks:
             salt = F.pmod(F.xxhash64("target"), F.coalesce("n_salts", F.lit(1)))
             salted = self._beside_hubs(self.rows, "source").withColumn("salt", salt).drop("n_salts")
             key = ["source", "salt"]
-            self._by_source = spread(salted, key).sortWithinPartitions(key).persist()
+            laid_out = salted.repartition(self._n_tasks, *key).sortWithinPartitions(key)
+            self._by_source = laid_out.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -70,10 +75,21 @@ class StoredLinks:
     def _beside_hubs(self, rows: DataFrame, node: str) -> DataFrame:
         return rows.join(F.broadcast(self._hubs.toDF(node, "n_salts")), node, "left")
 
+    @cached_property
+    def _n_tasks(self) -> int:
+        """As few tasks as keep the cores busy and each task's links bounded.
+
+        A task combines what its links bring to one target before the shuffle. The thinner the links
+        are spread, the less there is to combine, and every step pays for that.
+        """
+        spark = self._stored.spark
+        n_cores = max(_FEWEST_TASKS, spark.sparkContext.defaultParallelism)
+        return max(min(n_cores, shuffle_partitions(spark)), ceil(self.count / ROWS_PER_TASK))
+
     @cached_property
     def _hubs(self) -> DataFrame:
-        """The nodes with over a quarter of a task's links: at most four per shuffle partition."""
-        share = self.count / shuffle_partitions(self._stored.spark) / 4
+        """The nodes with over a quarter of a task's links: at most four per task."""
+        share = self.count / self._n_tasks / 4
         degrees = self.rows.groupBy("source").agg(F.ceil(F.count("*") / share).alias("n_salts"))
         return scratch.materialize(degrees.where("n_salts > 1"))
 

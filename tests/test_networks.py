@@ -9,6 +9,7 @@ import pytest
 
 from lapledger.operators import iteration
 from lapledger.plans.networks import ratings, teams
+from lapledger.session import temporary_settings
 from tests.support import (
     assert_job_matches_sql,
     assert_same_rows,
@@ -118,3 +119,17 @@ def test_a_step_shuffles_only_the_state_and_splits_a_hub(spark, monkeypatch):
         assert_spread_over_tasks(joined, 9000)
         shuffled = re.findall(r"hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan_of(joined))
         assert shuffled == ["node"]
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_links_get_tasks_by_their_number_not_by_the_shuffle_partitions(spark, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 10
+    monkeypatch.setattr(iteration, "MANY_LINKS", 0)
+    monkeypatch.setattr(iteration, "ROWS_PER_TASK", 100, raising=False)
+    nodes = spark.range(100 * n_tasks).toDF("node")
+    with (
+        temporary_settings(spark, {"spark.sql.shuffle.partitions": str(3 * n_tasks)}),
+        iteration.StoredLinks(nodes.selectExpr("node AS source", "0L AS target")) as links,
+    ):
+        tasks = links.with_sources(nodes).selectExpr("spark_partition_id()").collect()
+    assert (len(tasks), len(set(tasks))) == (100 * n_tasks, n_tasks)
