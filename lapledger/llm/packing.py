@@ -14,16 +14,14 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.corpus import save
+from lapledger.llm.corpus import save_in_small_batches
 from lapledger.operators.ordering import with_row_number
 
-_SLOTS = (
-    "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, "
-    "first_sequence bigint, first_offset bigint"
-)
+_SLOTS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -42,14 +40,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     piece = F.struct("*").alias("piece")
     rows = pieces.drop("sequence_id", "offset").select(piece, F.col("length").cast("bigint"))
-    stored = save(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    stored = save_in_small_batches(rows.withColumn("row_no", F.monotonically_increasing_id()))
     sized = stored.rows.where("length > 0")
     counts = dict(sized.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than {capacity} tokens")
 
     # Each length adds at most a few patterns, so the capacity bounds the number of slots.
-    slots = pieces.sparkSession.createDataFrame(list(_slots(plan(counts, capacity))), _SLOTS)
+    slots = pieces.sparkSession.createDataFrame(_slot_table(plan(counts, capacity)))
     lots = sized.select("row_no", "length", F.xxhash64(F.to_json("piece")).alias("lot"))
     ranked = with_row_number(lots, ["length"], ["lot", "row_no"], "rank")
     places = (
@@ -144,6 +142,12 @@ def _dominating_set(stock: Counter[int], length: int, capacity: int) -> list[int
     return [length, longest, second] if longest + second <= room else None
 
 
+def _slot_table(patterns: list[Pattern]) -> pa.Table:
+    """The slots in Arrow. To read a list, each executor would start more Python processes."""
+    schema = pa.schema([(name, pa.int64()) for name in _SLOTS])
+    return pa.Table.from_pylist([dict(zip(_SLOTS, slot)) for slot in _slots(patterns)], schema)
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
     """Give each run of each pattern its range of ranks among the pieces of its length."""
     next_rank: dict[int, int] = defaultdict(lambda: 1)

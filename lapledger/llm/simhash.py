@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lapledger.llm.corpus import boxed, fetch, save
+from lapledger.llm.corpus import boxed, fetch, save, save_in_small_batches
 from lapledger.llm.expressions import utf8
 from lapledger.llm.tasks import map_rows
 from lapledger.operators.graphs import connected_components
@@ -99,7 +99,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     texts = boxed(docs).select("key", utf8("doc.text").alias("text"))
-    rows = save(
+    rows = save_in_small_batches(
         map_rows(
             texts,
             lambda row: [(row["key"], fingerprint(row["text"], shingle_words))],
@@ -107,7 +107,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         )
     )
     prints = save(rows.rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    links = save(spanning_links(prints.rows.select("fingerprint"), max_distance))
+    links = save_in_small_batches(spanning_links(prints.rows.select("fingerprint"), max_distance))
 
     # Most fingerprints have no link at all, and stay out of the graph.
     linked = links.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()

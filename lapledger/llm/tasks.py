@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,31 +24,45 @@ MAX_BLOCK_ROWS = 1 << 16
 _CHUNK_BYTES = 1 << 20
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
+def map_partitions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on each Arrow batch. It yields pieces of the result as sequences of columns."""
+    """Run ``work`` on each task's Arrow batches. It yields pieces of the result as columns."""
     spark_schema, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in work(batch):
-                yield pa.record_batch(dict(zip(arrow_schema.names, columns)), arrow_schema)
+        for columns in work(batches):
+            yield pa.record_batch(dict(zip(arrow_schema.names, columns)), arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Run ``work`` on each Arrow batch. It yields pieces of the result as sequences of columns."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(work, batches)), schema)
+
+
 def map_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """Run ``work`` on each row of each Arrow batch. It yields rows of the result."""
+    return map_batches(rows, partial(row_by_row, work), schema)
+
+
+def row_by_row(work: Callable[[dict], Iterable[tuple]], batch: pa.RecordBatch) -> Iterator[list]:
+    """The rows that ``work`` yields for those of a batch, as pieces of columns."""
+    step = max(1, batch.num_rows * _CHUNK_BYTES // max(1, batch.nbytes))
+    for first in range(0, batch.num_rows, step):
+        made = [out for row in batch.slice(first, step).to_pylist() for out in work(row)]
+        if made:
+            yield as_columns(made)
 
-    def run(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        step = max(1, batch.num_rows * _CHUNK_BYTES // max(1, batch.nbytes))
-        for first in range(0, batch.num_rows, step):
-            made = [out for row in batch.slice(first, step).to_pylist() for out in work(row)]
-            if made:
-                yield as_columns(made)
 
-    return map_batches(rows, run, schema)
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_groups(

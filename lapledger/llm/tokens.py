@@ -5,17 +5,20 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
+from threading import Timer
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapledger.llm.expressions import or_empty
-from lapledger.llm.tasks import map_rows
+from lapledger.llm.tasks import map_partitions, release_memory, row_by_row
 
 ID_BYTES = 4
 """Ids are stored back to back as little-endian unsigned 32-bit numbers."""
@@ -29,6 +32,10 @@ _WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n!-/:;?])|[^\S\x1c-\x1f]*+[
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 24
 
+# The tasks of a stage follow each other at once, so such a pause means that the stage is over.
+_IDLE_SECONDS = 2
+_idle_timers: list[Timer] = []
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> Path:
     """Where a tokenizer lies in the folder that ``TOKENIZER_DIR`` names."""
@@ -49,7 +56,7 @@ def token_pieces(
     cutter = _Cutter(Path(tokenizer).read_text(encoding="utf-8"), max_tokens, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_rows(texts, cutter, schema)
+    return map_partitions(texts, cutter, schema)
 
 
 class WordEncoder(dict):
@@ -89,18 +96,40 @@ class _Cutter:
     max_tokens: int
     end_id: int
 
-    @cached_property
-    def encoder(self) -> WordEncoder:
-        return _encoder(self.definition)
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        with _borrowed_encoder(self.definition) as encoder:
+            for batch in batches:
+                yield from row_by_row(partial(self._pieces, encoder), batch)
 
-    def __call__(self, row: dict) -> Iterator[tuple]:
-        ids = self.encoder.encode(row["text"]) + struct.pack("<I", self.end_id)
+    def _pieces(self, encoder: WordEncoder, row: dict) -> Iterator[tuple]:
+        ids = encoder.encode(row["text"]) + struct.pack("<I", self.end_id)
         n_ids = len(ids) // ID_BYTES
         ends = range((n_ids - 1) % self.max_tokens + 1, n_ids + 1, self.max_tokens)
         for piece, (start, end) in enumerate(pairwise([0, *ends])):
             yield row["doc_id"], piece, start, end - start, ids[ID_BYTES * start : ID_BYTES * end]
 
 
+@contextmanager
+def _borrowed_encoder(definition: str) -> Iterator[WordEncoder]:
+    """Lend a task the worker's encoder. Once idle it forgets its words, to free their memory."""
+    while _idle_timers:
+        _idle_timers[-1].cancel()
+        _idle_timers.pop().join()
+    encoder = _encoder(definition)
+
+    def forget() -> None:
+        encoder.clear()
+        release_memory()
+
+    try:
+        yield encoder
+    finally:
+        timer = Timer(_IDLE_SECONDS, forget)
+        timer.daemon = True
+        timer.start()
+        _idle_timers.append(timer)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder per worker process, so that what it remembers outlasts a task."""
