@@ -5,6 +5,8 @@ four keys of two min-hashes each. An edit seldom changes all four, and a stock p
 up a whole one. Groups are worked out on the hashes alone, and no pairs are formed.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +18,59 @@ _WINDOW_WORDS = 5
 _N_KEYS = 4
 
 
+@dataclass(frozen=True)
+class Copies:
+    """The ``digest`` of all different ``texts``, and whether each ``copied`` one ``leads``."""
+
+    texts: DataFrame
+    copied: DataFrame
+
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Keep one row of each group. Rows with the same ``digest`` must be equal throughout."""
+        leaders = save(attach(rows, self.copied.where("leads"), ["digest"], "semi").distinct()).rows
+        return attach(rows, self.copied, ["digest"], "anti").unionByName(leaders)
+
+
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The ``lang`` and ``text`` of documents, with a language's exact and near copies taken once.
 
     Of texts that share a key, all give way to the one with the smallest hash, whatever their order.
     """
-    digest = F.col("digest")
-    texts = docs.select("lang", "text", F.xxhash64("lang", "text").alias("digest"))
-    rows = with_once(texts, words=words_of("text"))
-    rows = with_once(rows, windows=_telling_windows(F.col("words")))
-    keyed = save(rows.select(digest, _keys(F.col("lang"), F.col("windows")).alias("keys")))
+    texts = with_digest(docs.select("lang", "text"))
+    return find_copies(with_windows(texts)).once(texts).drop("digest")
+
+
+def with_digest(docs: DataFrame) -> DataFrame:
+    """Add the ``digest`` that a text shares with its exact copies in the same language."""
+    return docs.withColumn("digest", F.xxhash64("lang", "text"))
+
+
+def with_windows(docs: DataFrame, width: int = _WINDOW_WORDS) -> DataFrame:
+    """Add the hashes of the text's ``windows``. A text too short for two is a window itself."""
+
+    def windows(words: Column) -> Column:
+        return F.coalesce(window_hashes(words, width), F.array(F.xxhash64(words)))
 
-    members = keyed.rows.groupBy(digest, "keys").count().withColumn("key", F.explode("keys"))
+    return with_once(docs, windows=let(words_of("text"), windows))
+
+
+def find_copies(rows: DataFrame, *figures: str) -> Copies:
+    """Group rows with a ``lang``, ``digest`` and ``windows``.
+
+    The columns ``figures``, which must follow from the text, are stored with the different texts.
+    """
+    digest = F.col("digest")
+    keyed = save(_keyed(rows, figures))
+    members = keyed.rows.select(digest, "count", F.explode("keys").alias("key"))
     groups = members.groupBy("key").agg(F.min(digest).alias("first"), F.sum("count").alias("size"))
     copied = attach(members, groups.where("size > 1"), ["key"]).groupBy(digest, "count")
     copied = copied.agg(F.bool_and(digest == F.col("first")).alias("leads"))
     copied = save(copied.where("count > 1 OR NOT leads").drop("count")).rows
+    return Copies(keyed.rows.select(digest, *figures), copied)
 
-    leaders = save(attach(texts, copied.where("leads"), ["digest"], "semi").distinct()).rows
-    return attach(texts, copied, ["digest"], "anti").unionByName(leaders).drop("digest")
 
-
-def _telling_windows(words: Column) -> Column:
-    """The hashes of a text's windows. A text too short for two is a window itself.
+def _telling(windows: Column) -> Column:
+    """The windows by which a text is known.
 
     A text that mostly repeats itself has so few different windows that one edit would outweigh
     them. It is known by those that repeat.
@@ -47,20 +79,21 @@ def _telling_windows(words: Column) -> Column:
     def repeated(ordered: Column) -> Column:
         return F.filter(ordered, lambda window, place: window == F.get(ordered, place - 1))
 
-    def telling(windows: Column) -> Column:
-        mostly_repeats = 2 * F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(mostly_repeats, let(F.sort_array(windows), repeated)).otherwise(windows)
-
-    return let(F.coalesce(window_hashes(words, _WINDOW_WORDS), F.array(F.xxhash64(words))), telling)
-
+    mostly_repeats = 2 * F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(mostly_repeats, let(F.sort_array(windows), repeated)).otherwise(windows)
 
-def _keys(lang: Column, windows: Column) -> Column:
-    """For each of several orders of the windows, a hash of the first and the last."""
 
-    def key(hashes: Column) -> Column:
-        return F.xxhash64(lang, F.array_min(hashes), F.array_max(hashes))
+def _keyed(rows: DataFrame, figures: tuple[str, ...]) -> DataFrame:
+    """Each ``digest`` with its ``figures``, its ``count`` of rows and its ``keys``.
 
-    def reordered(number: int) -> Column:
-        return F.transform(windows, lambda window: F.xxhash64(window, F.lit(number)))
-
-    return F.array(key(windows), *(let(reordered(number), key) for number in range(1, _N_KEYS)))
+    A key is a hash of the first and the last window in one of several orders. Spark compiles these
+    aggregates, unlike loops over arrays, and reduces each text to one row before the shuffle.
+    """
+    text, window = ["digest", "lang", *figures], F.col("window")
+    orders = [window, *(F.xxhash64(window, F.lit(number)) for number in range(1, _N_KEYS))]
+    keys = F.array(*(F.xxhash64("lang", F.min(order), F.max(order)) for order in orders))
+    count = F.count_if(F.col("place") == 0)
+    rows = rows.select(*text, _telling(F.col("windows")).alias("windows"))
+    # No array is empty, but for a plain explode Spark would work each out twice to make sure.
+    rows = rows.select(*text, F.posexplode_outer("windows").alias("place", "window"))
+    return rows.groupBy(text).agg(count.alias("count"), keys.alias("keys")).drop("lang")

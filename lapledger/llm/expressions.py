@@ -26,14 +26,21 @@ def utf8(text: ColumnOrName) -> Column:
 
 def words_of(text: ColumnOrName) -> Column:
     """The words of a text; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    # Java splits at a single character without a regular expression, which is much faster.
+    spaced = or_empty(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def window_hashes(words: Column, width: int) -> Column:
-    """A hash of each run of ``width`` words in turn; null unless there are at least two runs."""
+    """A hash of each run of ``width`` words in turn; null unless there are at least two runs.
+
+    Bind ``words`` with ``let``: from a column, each word is unpacked anew for each of its runs.
+    """
 
     def window(first: Column) -> Column:
-        return F.xxhash64(*(words[first + offset] for offset in range(width)))
+        return F.xxhash64(words[first], *(words[first + offset] for offset in range(1, width)))
 
     last = F.size(words) - width
     return F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window))

@@ -76,6 +76,17 @@ def test_a_group_with_a_third_of_all_rows_does_not_take_over_its_language(spark,
     assert sorted(row[0] for row in rows_of(result.where("kept"))) == list(range(len(clean)))
 
 
+def test_fitted_texts_are_not_read_again_and_are_judged_like_any_others(spark, tmp_path):
+    rows = with_odd_rows(numbered([*CLEAN[:20], *JUNK[:3], *[f"{CLEAN[9]}\n{CLEAN[9]}"] * 2]))
+    rows += [(70, "a " * 12, None, None), (71, None, "a " * 12, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    references = quality_rules.fit_references(docs)
+    result = quality_rules.judge_quality(docs, references)
+    assert not set(result.inputFiles()) & set(docs.inputFiles())
+    assert_same_rows(result, rows_of(quality_rules.judge_quality(frame(spark, rows), references)))
+
+
 def test_guards_and_missing_references_leave_distances_null(spark):
     references = quality_rules.fit_references(frame(spark, numbered(CLEAN)))
     rows = [(0, "A B C D E F G H I J", "en", None), (1, JUNK[0], "fi", None)]
