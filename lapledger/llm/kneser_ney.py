@@ -11,6 +11,7 @@ extensions to either side, so none of these joins has a hot key.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.corpus import save
+from lapledger.llm.corpus import save, save_in_small_batches
 from lapledger.llm.expressions import or_empty, utf8
-from lapledger.llm.tasks import map_batches, text_blocks
+from lapledger.llm.tasks import map_partitions, run_starts, text_blocks
 
 MAX_ORDER = 6
 """Longer n-grams would leave no room for a document's number in 64 bits."""
@@ -28,6 +29,7 @@ MAX_ORDER = 6
 _START, _END = b"\xfe", b"\xff"
 _N_SYMBOLS = 256
 _BLOCK_BYTES = 4 << 20
+_MOST_WAITING_BYTES = 32 << 20
 _GRAM = ["lang", "n", "gram"]
 _CONTEXT = ["lang", "n", "context"]
 
@@ -54,7 +56,7 @@ class LanguageModel:
         suffixes = grams.select("lang", "gram").distinct().select("*", orders)
         suffixes = suffixes.withColumn("gram", _suffix(F.col("n"))).distinct()
         counted = suffixes.join(self.grams, _GRAM, "left").withColumn("context", _context())
-        terms = save(
+        terms = save_in_small_batches(
             counted.join(self.contexts, _CONTEXT, "left").select(
                 *_GRAM,
                 F.coalesce(F.col("discounted") / F.col("total"), F.lit(0.0)).alias("own"),
@@ -75,7 +77,7 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
     seen = count_grams(trusted, order).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    seen = save(seen).rows
+    seen = save_in_small_batches(seen).rows
 
     # A shorter n-gram counts the different symbols that were seen before it.
     shorter = F.explode(F.lit(list(range(1, order))).cast("array<int>")).alias("n")
@@ -95,9 +97,9 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """Partial counts: ``lang``, ``gram`` and ``count`` once for each batch of documents."""
+    """Partial counts: ``lang``, ``gram`` and ``count`` once for each block of documents."""
     schema = "lang string, gram bigint, count bigint"
-    return map_batches(model_input(docs), partial(_count, order), schema)
+    return map_partitions(model_input(docs), partial(_count, order), schema)
 
 
 def model_input(docs: DataFrame, *others: Column) -> DataFrame:
@@ -105,10 +107,23 @@ def model_input(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(or_empty("lang").alias("lang"), utf8("text").alias("text"), *others)
 
 
-def blocks_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Each language of a batch of ``model_input``, with its rows in blocks."""
-    for lang in batch["lang"].unique():
-        yield lang.as_py(), text_blocks(batch.filter(pc.equal(batch["lang"], lang)), _BLOCK_BYTES)
+def blocks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The rows of ``model_input`` in blocks of one language, each with that language.
+
+    A block is filled from as many batches as it takes, unless too much text is waiting.
+    """
+    waiting: dict[str, pa.RecordBatch] = {}
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["lang"], lang))
+            if lang in waiting:
+                rows = pa.concat_batches([waiting[lang], rows])
+            *full, waiting[lang] = text_blocks(rows, _BLOCK_BYTES)
+            yield from ((lang, block) for block in full)
+        if sum(block.get_total_buffer_size() for block in waiting.values()) > _MOST_WAITING_BYTES:
+            yield from waiting.items()
+            waiting.clear()
+    yield from waiting.items()
 
 
 def grams_of(texts: pa.Array, order: int) -> np.ndarray:
@@ -120,16 +135,19 @@ def grams_of(texts: pa.Array, order: int) -> np.ndarray:
     sizes = pc.binary_length(texts).to_numpy() + 1
     spans = np.stack([np.full_like(sizes, len(padding)), sizes], axis=1).ravel()
     is_predicted = np.repeat(np.tile([False, True], len(sizes)), spans)
-    return windows[is_predicted].astype(np.uint64) & np.uint64(_N_SYMBOLS**order - 1)
+    grams = windows[is_predicted].byteswap(inplace=True).view("<u8")
+    grams &= np.uint64(_N_SYMBOLS**order - 1)
+    return grams
+
 
+def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def tally(lang: str, block: pa.RecordBatch) -> list:
+        grams = grams_of(block["text"], order).view(np.int64)
+        grams.sort()
+        firsts = run_starts(grams)
+        return [pa.repeat(lang, len(firsts)), grams[firsts], np.diff(firsts, append=len(grams))]
 
-def _count(order: int, batch: pa.RecordBatch) -> Iterator[list]:
-    for lang, blocks in blocks_by_language(batch):
-        tallies = [np.unique_counts(grams_of(block["text"], order)) for block in blocks]
-        grams, counts = map(np.concatenate, zip(*tallies))
-        grams, which = np.unique_inverse(grams)
-        counts = np.bincount(which, counts).astype(np.int64)
-        yield [pa.repeat(lang, len(grams)), grams.view(np.int64), counts]
+    return starmap(tally, blocks_by_language(batches))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:

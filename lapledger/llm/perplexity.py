@@ -10,7 +10,7 @@ n-gram is spread over tasks, because each shard is copied to as many lanes as it
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, starmap
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.copies import one_of_each_group
-from lapledger.llm.corpus import save
+from lapledger.llm.corpus import save, save_in_small_batches
 from lapledger.llm.expressions import or_empty
 from lapledger.llm.kneser_ney import (
     LanguageModel,
@@ -34,6 +34,7 @@ from lapledger.llm.tasks import (
     as_columns,
     map_batches,
     map_groups,
+    map_partitions,
     pack,
     run_starts,
     shard_runs,
@@ -96,11 +97,11 @@ def classify_by_perplexity(
         n_symbols=F.sum("n_symbols"),
     )
     texts = model_input(docs, digest).where("length(text) > 0")
-    scored = save(_bits_per_symbol(texts, model, shard_grams, **rows.figures))
+    scored = save_in_small_batches(_bits_per_symbol(texts, model, shard_grams, **rows.figures))
 
     # Rounded bits take few enough values for exact quantiles to be summed up in parts.
     marks = scored.rows.groupBy("lang").agg(F.percentile("bits", list(quantiles)).alias("marks"))
-    norms = save(_norms(_held_out_bits(model, shard_grams), quantiles))
+    norms = save_in_small_batches(_norms(_held_out_bits(model, shard_grams), quantiles))
     bits, (lower, upper) = F.col("bits"), (F.col("marks")[index] for index in range(2))
     low, high = (F.coalesce(name, F.lit(_UNIFORM_BITS)) for name in ("low", "high"))
     limit = high + reach * (high - low) + spare_bits / F.col("n_symbols")
@@ -180,7 +181,7 @@ def _bits_per_symbol(
     keyed = map_batches(costs, partial(_with_shard, order, n_shards), schema)
     shards = map_groups([keyed], ["lang", "shard"], _pack_shard, _SHARDS)
     shards = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    postings = map_batches(texts, partial(_postings, order, n_shards), _POSTINGS)
+    postings = map_partitions(texts, partial(_postings, order, n_shards), _POSTINGS)
     postings = postings.withColumn("lane", F.spark_partition_id() % n_lanes)
     schema = "lang string, digest bigint, costs bigint, counts bigint"
     sums = map_groups([shards, postings], ["lang", "shard", "lane"], _partial_sums, schema)
@@ -213,31 +214,45 @@ def _pack_shard(rows: pa.Table) -> list:
     return as_columns([(rows["lang"][0].as_py(), rows["shard"][0].as_py(), *arrays)])
 
 
-def _postings(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[list]:
+def _postings(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Per block and shard: the steps between its keys, their numbers of uses, and by whom.
 
     Uses are sorted by key and document. Each is written as the gap to the document before, counted
     round the block, and most gaps are 0 or small.
     """
-    for lang, blocks in blocks_by_language(batch):
-        for block in blocks:
-            uses = _scrambled(grams_of(block["text"], order), order)
-            uses <<= _DOC_BITS
-            n_docs, sizes = block.num_rows, pc.binary_length(block["text"]).to_numpy() + 1
-            uses |= np.repeat(np.arange(n_docs, dtype=np.uint16), sizes)
-            uses.sort()
-            owners = uses.astype(np.uint16)
-            uses >>= _DOC_BITS
-            shards, edges = shard_runs(uses, n_shards, 8 * order)
-            for shard, part in zip(shards, starmap(slice, pairwise(edges))):
-                firsts = run_starts(uses[part])
-                steps = np.diff(uses[part][firsts].view(np.int64), prepend=0)
-                present = np.bincount(owners[part], minlength=n_docs) > 0
-                numbers = (np.cumsum(present, dtype=np.int32) - 1)[owners[part]]
-                gaps = np.diff(numbers, prepend=np.int32(0)) % np.int32(present.sum())
-                digests, counts = block["digest"].to_numpy(), np.diff(firsts, append=len(gaps))
-                arrays = (digests[present], steps, counts, gaps.astype(np.uint16))
-                yield [[lang], [shard], *([pack(values)] for values in arrays)]
+    for lang, block in blocks_by_language(batches):
+        keys, bounds, owners = _uses(block["text"], order)
+        shards, edges = shard_runs(keys, n_shards, 8 * order)
+        for shard, (first, end) in zip(shards, pairwise(edges)):
+            steps = np.diff(keys[first:end].view(np.int64), prepend=0)
+            present, gaps = _gaps(owners[bounds[first] : bounds[end]], block.num_rows)
+            digests, counts = block["digest"].to_numpy(), np.diff(bounds[first : end + 1])
+            arrays = (digests[present], steps, counts, gaps)
+            yield [[lang], [shard], *([pack(values)] for values in arrays)]
+
+
+def _uses(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct keys in order, the edges between their uses, and each use's document."""
+    uses = _scrambled(grams_of(texts, order), order)
+    uses <<= _DOC_BITS
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    uses |= np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
+    uses.sort()
+    owners = uses.astype(np.uint16)
+    uses >>= _DOC_BITS
+    firsts = run_starts(uses)
+    return uses[firsts], np.append(firsts, len(uses)), owners
+
+
+def _gaps(owners: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents are among ``owners``, and the gaps between their numbers among these."""
+    present = np.zeros(n_docs, bool)
+    present[owners] = True
+    numbers = (np.cumsum(present) - 1).astype(np.uint16)[owners]
+    gaps = numbers.astype(np.int32)
+    gaps[1:] -= numbers[:-1]
+    gaps %= np.int32(present.sum())
+    return present, gaps.astype(np.uint16)
 
 
 def _partial_sums(shard: pa.Table, postings: pa.Table) -> list:
@@ -249,7 +264,8 @@ def _partial_sums(shard: pa.Table, postings: pa.Table) -> list:
     def of_block(number: int) -> np.ndarray:
         (row,) = postings.slice(number, 1).to_pylist()
         digests, steps, sizes = (unpack(row[n], np.int64) for n in ("digests", "steps", "sizes"))
-        owners = np.cumsum(unpack(row["gaps"], np.uint16), dtype=np.int64) % len(digests)
+        owners = np.cumsum(unpack(row["gaps"], np.uint16), dtype=np.int64)
+        owners %= len(digests)
         paid = np.repeat(costs[np.searchsorted(keys, np.cumsum(steps))].astype(float), sizes)
         return np.stack([digests, np.bincount(owners, paid).astype(np.int64), np.bincount(owners)])
 
