stream_stops_with_results: stop reading state before every write

Symptom: The stream join used 1,384 CPU seconds per input GB, nearly all of it in the stage that keeps both feeds in RocksDB.
Evidence: That stage took 80 of 85 JVM CPU seconds at 0.06 GB, and stack samples lie mostly in RocksDB's get and put. Each row is written twice, and Spark looks each key up first only to count the state's rows for a metric.
Fix: Streaming jobs no longer count the rows in RocksDB, unless the session asks for it. Results and the layout of checkpoints are unchanged; numRowsTotal is no longer filled in by default.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1305 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9255 -> 7360 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1423 -> 1098 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,6 +26,7 @@ _WATERMARK_SLACK = timedelta(seconds=1)
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # A query copies the session's settings as it starts, so jobs take turns to lend it theirs.
 _starting = threading.Lock()
@@ -139,6 +140,9 @@ def _query_settings(spark: SparkSession) -> dict[str, str]:
     # A cluster's state can outgrow the heap, where Spark keeps it by default.
     if not is_local(spark) and not spark.conf.get(STATE_STORE, None):
         settings[STATE_STORE] = ROCKSDB
+    # Counting the rows in RocksDB costs a lookup before every write, and feeds only a metric.
+    if not spark.conf.get(COUNT_STATE_ROWS, None):
+        settings[COUNT_STATE_ROWS] = "false"
     return settings
 
 

@@ -10,13 +10,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapledger.session import temporary_settings
 from lapledger.sources.tables import SCHEMAS, table_path
 from lapledger.sql_statements import statement_for
 from lapledger.streaming import classifications, pit_lane
 from lapledger.streaming.ingest import ingest_pit_stop_files
-from lapledger.streaming.job import ROCKSDB, STATE_STORE, Pace
+from lapledger.streaming.job import COUNT_STATE_ROWS, ROCKSDB, STATE_STORE, Pace
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, instant, records
 
 FEEDS = {
@@ -62,6 +63,19 @@ def landing(tmp_path: Path) -> Landing:
     return Landing(tmp_path)
 
 
+@pytest.fixture
+def started_queries(monkeypatch: pytest.MonkeyPatch) -> list[StreamingQuery]:
+    """The queries that a test starts, whose progress can still be read once they have ended."""
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer: DataStreamWriter, **options: str) -> StreamingQuery:
+        queries.append(start(writer, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    return queries
+
+
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
 def test_batches_restarts_and_a_replay_change_nothing(spark, awkward_source, landing, job):
     for name in SCHEMAS.keys() - FEEDS[job]:
@@ -112,6 +126,34 @@ def test_live_job_takes_in_files_that_arrive_while_it_runs(spark, landing):
     assert_same_rows(run.result(), [(None, 1, 3, 0, None)])
 
 
+def test_join_writes_its_state_without_reading_it_first(spark, awkward_source, started_queries):
+    job = classifications.stream_stops_with_results
+    for settings in ({COUNT_STATE_ROWS: "true"}, {}):
+        with temporary_settings(spark, {STATE_STORE: ROCKSDB, **settings}):
+            assert_matches_sql(job(spark, awkward_source), awkward_source, statement_for(job))
+    counted, plain = (run.lastProgress.stateOperators[0].customMetrics for run in started_queries)
+    assert counted["rocksdbGetCount"] - plain["rocksdbGetCount"] == plain["rocksdbPutCount"] > 0
+
+
+def test_join_resumes_from_counted_state_with_null_keys_and_repeats(spark, landing):
+    def deliver(name: str, columns: str, *rows: tuple) -> None:
+        named = records(f"race_id driver_id loaded_at {columns}", *rows)
+        landing.deliver(name, arrow_table(name, named))
+
+    def matches(settings: dict[str, str]):
+        with temporary_settings(spark, {STATE_STORE: ROCKSDB, **settings}):
+            return classifications.stream_stops_with_results(spark, landing.source, landing.folder)
+
+    stop, keyless = (1, 1, instant(), None), (1, None, instant(), "20")
+    deliver("pit_stops", "duration", stop, stop, keyless)
+    deliver("results", "result_id")
+    assert_same_rows(matches({COUNT_STATE_ROWS: "true"}), [])
+
+    in_time, late = (1, 1, instant(hours=72), 7, ""), (1, 1, instant(1, hours=72), 8, "2")
+    deliver("results", "result_id position_order", (1, None, instant(), 6, "1"), in_time, late)
+    assert_same_rows(matches({}), [(7, 1, 1, None, None, None)] * 2)
+
+
 def test_late_report_joins_two_waves(spark, landing):
     def waves():
         return pit_lane.stream_pit_waves(spark, landing.source, landing.folder)
