op4_substring_dedup: keep blocks in buckets instead of shuffling them

Symptom: Passage removal wrote and read 4,256 MB of shuffle for 0.51 GB of documents, 8.35 times its input.
Evidence: 14 of its 38 exchanges only moved stored blocks to where their small answers were: the texts twice, at 380 MB each, and the candidates of every level once.
Fix: Blocks are saved in buckets by block number, one row group each, and are grouped where they lie, so only names and flags are shuffled. Nothing is broadcast. Each bucketed table is listed in the session's catalog for a moment.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1060 -> 1089 s, shuffle 4.51 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.39 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5252 -> 4931 s, shuffle 46.21 -> 25.21 GB, spill 0.00 -> 0.00 GB, read 44.35 -> 44.48 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 573 -> 588 s, shuffle 1.08 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,6 +14,11 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+_ROW_BY_ROW = {
+    "parquet.block.row.count.limit": "1",
+    "parquet.column.statistics.enabled": "false",
+    "spark.sql.parquet.compression.codec": "none",
+}
 
 
 def read_corpus(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
@@ -24,12 +29,24 @@ def read_corpus(spark: SparkSession, folder: str | PathLike, name: str) -> DataF
     return rows.repartition(cores) if is_small else rows
 
 
-def save(rows: DataFrame, **figures: Column) -> scratch.Snapshot:
+def save(rows: DataFrame, bucket_by: str | None = None, **figures: Column) -> scratch.Snapshot:
     """Write a table to the shared folder, and free the disk that its shuffles took at once."""
     with temporary_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        if bucket_by:
+            return scratch.bucketed_snapshot(rows, bucket_by, **figures)
         return scratch.snapshot(rows, **figures)
 
 
+def save_blocks(rows: DataFrame, **figures: Column) -> scratch.BucketedSnapshot:
+    """``save`` rows that each hold a compressed ``block``, in buckets by that column.
+
+    Parquet would keep copies of such rows to buffer, summarize and compress them. Without that,
+    writers and readers hold one block at a time, however many files they have open.
+    """
+    with temporary_settings(rows.sparkSession, _ROW_BY_ROW):
+        return save(rows, bucket_by="block", **figures)
+
+
 def save_in_small_batches(rows: DataFrame, **figures: Column) -> scratch.Snapshot:
     """``save`` a table for which texts go to Python, about a megabyte of them at a time.
 

@@ -7,7 +7,8 @@ until no candidate is left. A window is known by a 64-bit name, made from the na
 
 The corpus is stored in blocks of a few megabytes. At each level a block sends its distinct names
 to the shards that own them and gets back a flag per name. A passage that fills a third of the
-corpus therefore reaches its shard only once per block. Every level is saved to the shared folder.
+corpus therefore reaches its shard only once per block. Every level is saved to the shared folder,
+in buckets by block, so that the flags travel to the blocks and these are never shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lapledger.llm.corpus import save
+from lapledger.llm.corpus import save, save_blocks
 from lapledger.llm.expressions import utf8
 from lapledger.llm.tasks import (
     as_columns,
@@ -79,7 +80,7 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     packed = map_batches(texts, partial(_store, block_bytes), "n_windows bigint, docs binary")
     n_windows = F.sum("n_windows")
-    blocks = save(packed.withColumn("block", F.monotonically_increasing_id()), n=n_windows)
+    blocks = save_blocks(packed.withColumn("block", F.monotonically_increasing_id()), n=n_windows)
 
     level, load = blocks, partial(_Windows.of_texts, length)
     while True:
@@ -91,15 +92,16 @@ def remove_repeated_passages(
             # The names of all windows are the largest shuffle by far. This frees its disk early.
             answers = save(answers).rows
         double = partial(_double, load, length, decisive)
-        candidates = map_groups([level.rows, answers], ["block"], double, _CANDIDATES)
-        longer = save(candidates, n=n_windows)
+        candidates = map_groups([level.buckets, answers], ["block"], double, _CANDIDATES)
+        longer = save_blocks(candidates, n=n_windows)
         if level is not blocks:
             level.folder.remove()
         level, load, length = longer, _Windows.of_row, 2 * length
         if not level.figures["n"]:
             break
 
-    cut = map_groups([blocks.rows, level.rows], ["block"], partial(_cut, window_words), _RESULT)
+    sides = [blocks.buckets, level.buckets]
+    cut = map_groups(sides, ["block"], partial(_cut, window_words), _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 

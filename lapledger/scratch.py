@@ -5,6 +5,7 @@ the loss of any executor. A local session without that setting uses a temporary
 """
 
 import tempfile
+import uuid
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.files import OwnedFolder
-from lapledger.session import is_local
+from lapledger.session import is_local, shuffle_partitions, temporary_settings
 
 _application_folders: dict[str, OwnedFolder] = {}
 
@@ -80,6 +81,36 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     return Snapshot(spark, folder, rows.schema, observation.get if figures else {})
 
 
+@dataclass(frozen=True)
+class BucketedSnapshot(Snapshot):
+    """A scratch table that is split by a key into one bucket per shuffle partition."""
+
+    buckets: DataFrame
+    """A scan with one task per bucket, which Spark groups by that key without a shuffle."""
+
+
+def bucketed_snapshot(rows: DataFrame, key: str, **figures: Column) -> BucketedSnapshot:
+    """A ``snapshot`` in buckets by ``key``, written without a shuffle or a sort.
+
+    A task keeps a file open for each bucket that it has rows for, so these should be few.
+    """
+    spark = rows.sparkSession
+    folder, n_buckets = new_folder(spark, "table"), shuffle_partitions(spark)
+    observation = Observation()
+    if figures:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
+    # Spark learns of buckets only from its catalog. The files and the scan outlive the entry there.
+    table = f"lapledger_{uuid.uuid4().hex}"
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(n_buckets + 1)}
+    with temporary_settings(spark, unsorted):
+        rows.write.bucketBy(n_buckets, key).saveAsTable(table, "parquet", path=folder.path)
+    try:
+        buckets = spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    return BucketedSnapshot(spark, folder, rows.schema, observation.get if figures else {}, buckets)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The result has no lineage, and a true size for planning joins."""
     return snapshot(rows).rows

@@ -1,13 +1,18 @@
 """Passage removal against a table of all windows."""
 
 import math
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from lapledger.llm import substrings, tasks
+from lapledger.llm.corpus import save_blocks
 from lapledger.llm.substrings import remove_repeated_passages
+from lapledger.session import temporary_settings
 from tests.llm.support import frame, numbered, prose, with_odd_rows, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def windows_of(found, length):
@@ -39,6 +44,34 @@ def test_removal_matches_all_windows_across_blocks_and_shards(spark, length, len
     assert_same_rows(found.drop("removed"), plain_removal(rows, length, lengths))
 
 
+def test_only_names_and_flags_are_shuffled(spark, monkeypatch):
+    shuffled_by = []
+
+    def map_groups(*arguments):
+        rows = tasks.map_groups(*arguments)
+        shuffled_by.append(re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(substrings, "map_groups", map_groups)
+    remove_repeated_passages(frame(spark, numbered([prose(3, 10)] * 2)))
+    first_level, second_level, cut = [["shard"], ["block"]], [["shard"], ["block", "shard"]], []
+    assert shuffled_by == [*first_level, *second_level, cut]
+
+
+def test_odd_rows_come_out_whole_after_the_shuffle_partitions_change(spark):
+    rows = with_odd_rows(numbered([prose(1, 25), prose(2, 30), prose(2, 30)]))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = remove_repeated_passages(frame(spark, rows), block_bytes=100)
+    assert_same_rows(found.drop("removed"), plain_removal(rows, 20, [5, 10, 20]))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_saved_blocks_can_be_read_one_at_a_time(spark):
+    blocks = spark.range(0, 40, numPartitions=1).selectExpr("id AS block", "binary('x') AS docs")
+    footers = [pq.read_metadata(path) for path in save_blocks(blocks).rows.inputFiles()]
+    assert sum(footer.num_row_groups for footer in footers) == 40
+
+
 def test_a_window_never_spans_two_documents(spark):
     found = remove_repeated_passages(frame(spark, numbered([prose(3, 10)] * 12)).coalesce(1))
     assert rows_of(found.select("n_removed", "longest_repeat")) == [(0, 10)] * 12
