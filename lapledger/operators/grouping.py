@@ -7,7 +7,7 @@ Narrow rows take many times those bytes in a hash table, so here tasks are sized
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger import scratch
@@ -35,11 +35,18 @@ def summarize_groups(
     they are, and only once. The few crowded groups are reduced first, so that none swamps a task.
     A sample tells the two apart, which affects only the balance. ``rows`` should be cheap to read.
     """
-    n_rows = rows.count()
-    share = min(1.0, 4 * _SAMPLED_IF_CROWDED / ROWS_PER_TASK)
-    sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    is_crowded = F.col("count") >= _SAMPLED_IF_CROWDED
-    crowded = F.broadcast(scratch.materialize(sampled.where(is_crowded).select(*keys)))
-    small, large = (attach(rows, crowded, keys, how) for how in ("anti", "semi"))
+    n_rows, crowded = _size_and_crowded_keys(rows, keys)
+    small, large = (attach(rows, F.broadcast(crowded), keys, how) for how in ("anti", "semi"))
     small = small.repartition(tasks_for(rows.sparkSession, n_rows), *keys)
     return summarize(small).unionByName(summarize(large))
+
+
+def _size_and_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame]:
+    """Count and sample the rows in one pass. Those outside the sample count under a null key."""
+    share = min(1.0, 4 * _SAMPLED_IF_CROWDED / ROWS_PER_TASK)
+    sampled = rows.select(F.when(F.rand(seed=0) < share, F.struct(*keys)).alias("key"))
+    total = Observation()
+    counts = sampled.groupBy("key").count().observe(total, F.sum("count").alias("n"))
+    is_crowded = F.col("key").isNotNull() & (F.col("count") >= _SAMPLED_IF_CROWDED)
+    crowded = scratch.materialize(counts.where(is_crowded).select("key.*"))
+    return total.get["n"] or 0, crowded

@@ -122,13 +122,18 @@ def latest_before(count: int, *names: str) -> Fold:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n_stored: int | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add a column per fold, summarizing the rows of the same group that come earlier.
 
-    ``order`` must tell all rows of a group apart.
+    ``order`` must tell all rows of a group apart. The rows are read three times, so they are stored
+    first. If they already follow row by row from a stored table, give their number as ``n_stored``.
     """
-    slices = _Slices(rows, [*keys, *order])
+    slices = _Slices(rows, [*keys, *order], n_stored)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     local, summaries, carries, combined = [], [], [], []
@@ -193,21 +198,26 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: st
 class _Slices:
     """Stored rows, each with the number of its slice. The cuts affect only the balance."""
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
-        self._stored = scratch.snapshot(rows, n=F.count("*"))
-        self._n_slices = tasks_for(rows.sparkSession, self._stored.figures["n"])
+    def __init__(self, rows: DataFrame, order: Sequence[str], n_stored: int | None = None):
+        self._spark = rows.sparkSession
+        if n_stored is None:
+            stored = scratch.snapshot(rows, n=F.count("*"))
+            self._scan, self._n_rows = lambda: stored.rows, stored.figures["n"]
+        else:
+            self._scan, self._n_rows = lambda: rows, n_stored
+        self._n_slices = tasks_for(self._spark, self._n_rows)
         self._place = F.struct(*order)
         self._cuts = self._quantiles(self._place)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with each slice in a task of its own."""
-        return self._with_slice(self._stored.rows).repartitionById(self._n_slices, _SLICE)
+        return self._with_slice(self._scan()).repartitionById(self._n_slices, _SLICE)
 
     def at_cuts(self, keys: Sequence[str]) -> DataFrame:
         """The rows of the groups that may go on in another slice: at most one group per cut."""
-        cuts = self._stored.spark.range(0, 1, numPartitions=1).select(F.inline(self._cuts))
-        crossing = attach(self._stored.rows, F.broadcast(cuts.select(*keys)), keys, "semi")
+        cuts = self._spark.range(0, 1, numPartitions=1).select(F.inline(self._cuts))
+        crossing = attach(self._scan(), F.broadcast(cuts.select(*keys)), keys, "semi")
         return self._with_slice(crossing)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -221,9 +231,9 @@ class _Slices:
 
     def _quantiles(self, place: Column) -> Column:
         """A sorted array literal of fewer places than there are slices."""
-        share = min(1.0, _SAMPLED_PER_SLICE * self._n_slices / max(1, self._stored.figures["n"]))
+        share = min(1.0, _SAMPLED_PER_SLICE * self._n_slices / max(1, self._n_rows))
         places = F.sort_array(F.collect_list(place)).alias("places")
-        sample = self._stored.rows.sample(share, seed=0).agg(places)
+        sample = self._scan().sample(share, seed=0).agg(places)
         step = F.ceil(F.size("places") / self._n_slices)
         cuts = F.filter("places", lambda _, index: (index > 0) & (index % step == 0))
         (listed,) = sample.select(F.to_json(cuts)).first()

@@ -50,6 +50,7 @@ def with_overlap_counts(spans: DataFrame, keys: Sequence[str], start: str, end:
         stored.rows.select(*keys, "_span", marks),
         keys,
         ["_at", "_mark", "_span"],
+        n_stored=3 * stored.figures["n"],
         _started=count_before(is_start),
         _ended=count_before(is_end),
     )

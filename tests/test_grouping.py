@@ -19,6 +19,26 @@ def test_many_keys_are_audited_by_more_tasks_than_the_session_offers(spark, empt
         assert_spread_over_tasks(repeated, 400_000)
 
 
+def test_rows_are_counted_and_sampled_in_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).mapInArrow(note, "id bigint")
+    counts = grouping.summarize_groups(rows, ["id"], lambda part: part.groupBy("id").count())
+    assert n_read.value == 1000
+    assert_same_rows(counts, [(key, 1) for key in range(1000)])
+
+
+def test_no_rows_give_no_groups(spark):
+    rows = spark.range(10).where(F.lit(False))
+    counts = grouping.summarize_groups(rows, ["id"], lambda part: part.groupBy("id").count())
+    assert_same_rows(counts, [])
+
+
 def test_a_crowded_group_is_summarized_whole_without_meeting_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 1000)
     rows = spark.range(0, 9000, numPartitions=8).selectExpr("nullif(least(id, 100), 100) AS key")

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from lapledger.operators import grouping
@@ -14,7 +15,7 @@ from lapledger.plans.views.results import first_and_last_finisher
 from lapledger.session import temporary_settings
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.tables import read_table
-from tests.support import assert_spread_over_tasks, instant, plan_of, records
+from tests.support import assert_same_rows, assert_spread_over_tasks, instant, plan_of, records
 
 LOPSIDED = [(40, 20_000), (20_000, 40)]
 
@@ -106,6 +107,18 @@ def test_stops_of_one_instant_get_more_tasks_than_the_session_offers(
         assert_spread_over_tasks(traffic.where("n_in_lane = 2499 AND n_overlapping = 2499"), 2500)
 
 
+def test_traffic_is_counted_from_one_stored_row_per_visit(spark, make_source):
+    repeated = [(1, 1, instant(0), duration) for duration in ("20", "20", "5", None)]
+    others = [(1, 2, instant(0), "1"), (1, 2, instant(19), "2"), (1, 3, instant(20), "1:00")]
+    keyless = [(None, 1, instant(), "9"), (1, None, instant(), "9"), (1, 1, None, "9")]
+    untimed = [(1, 4, instant(), "0"), (1, 5, instant(), "")]
+    stops = records("race_id driver_id stopped_at duration", *repeated, *others, *keyless, *untimed)
+    traffic = pit_lane_traffic(spark, make_source(pit_stops=stops))
+    assert sum(pq.read_metadata(path).num_rows for path in traffic.inputFiles()) == 4
+    expected = [(1, 20.0, 1, 2), (2, 1.0, 1, 1), (2, 2.0, 1, 2), (3, 60.0, 1, 1)]
+    assert_same_rows(traffic.drop("race_id", "stopped_at"), expected)
+
+
 def test_the_mark_of_the_last_run_reaches_the_file_scan(spark, sample_source):
     batch = next_batch(read_table(spark, sample_source, "pit_stops"), {"newest": 0, "n_newest": 0})
     assert "GreaterThan(loaded_at" in plan_of(batch.rows)
